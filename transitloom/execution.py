@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -10,7 +10,8 @@ from types import ModuleType
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitloom.files import OwnFolder
 
@@ -69,12 +70,22 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Spread a scan over all cores before costly per-row work, unless it already has the splits."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)
+def computed_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns so that later filters use their values instead of computing them again.
+
+    The optimizer copies a column's expression into every filter on it, but not past a generator.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    kept = [name for name in df.columns if name not in columns]
+    return df.select(*kept, F.inline(F.array(values)))
+
+
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan over all cores before costly per-row work, if most of them would stay idle."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming or scan.rdd.getNumPartitions() > cores // 2:
+        return scan
+    return scan.repartition(cores, *keys)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -12,6 +12,7 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 _CLOCK_TIME = r"\A[0-9]{1,3}:[0-9]{1,3}:[0-9]{1,3}\z"
+_USUAL_CLOCK_TIME = r"\A[0-9]{1,3}:[0-9][0-9]:[0-9][0-9]\z"
 _COMPACT_DATE = r"(?U)\A\s*((?!0000)[0-9]{8})\s*\z"
 _COMPACT_DATE_TIME = r"\A[0-9]{8}T[0-9]{6}\z"
 _DATE_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
@@ -25,10 +26,12 @@ def is_clock_time(text: Column) -> Column:
 
 def clock_seconds(text: Column) -> Column:
     """Seconds since the service day began ('25:10:00' is 90600); null if malformed."""
-    hours = F.substring_index(text, ":", 1).cast("int")
-    minutes = F.substring_index(F.substring_index(text, ":", 2), ":", -1).cast("int")
-    seconds = F.substring_index(text, ":", -1).cast("int")
-    return F.when(is_clock_time(text), (hours * 60 + minutes) * 60 + seconds)
+    # Nearly all times have two-digit minutes and seconds, and are read as one decimal number.
+    digits = F.when(text.rlike(_USUAL_CLOCK_TIME), F.replace(text, F.lit(":")).cast("int"))
+    usual = truncated_div(digits, 10_000) * 3600 + truncated_div(digits, 100) % 100 * 60
+    hours, minutes, seconds = (F.split(text, ":")[part].cast("int") for part in range(3))
+    unusual = F.when(is_clock_time(text), hours * 3600 + minutes * 60 + seconds)
+    return F.coalesce((usual + digits % 100).cast("int"), unusual)
 
 
 def clock_text(seconds: Column) -> Column:
@@ -98,7 +101,7 @@ def local_date(instant: Column | str, zone: str, day_start_hour: int = 0) -> Col
 
 def utc_date(instant: Column | str) -> Column:
     """The date in UTC."""
-    return local_date(instant, "UTC")
+    return F.date_from_unix_date(floor_div(F.unix_micros(instant), DAY).cast("int"))
 
 
 def local_time_of_day(instant: Column | str, zone: str) -> Column:

@@ -8,7 +8,8 @@ _DECIMAL = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 def parse_int(text: Column) -> Column:
     """A 32-bit integer, surrounding blanks aside; null for anything else."""
-    return text.try_cast("int")
+    # A failed cast is slow, and empty cells are common.
+    return F.nullif(text, F.lit("")).try_cast("int")
 
 
 def parse_double(text: Column) -> Column:

@@ -43,7 +43,9 @@ def _contract(links: DataFrame, keys: Sequence[str], seed: int) -> tuple[DataFra
 def _labels(links: DataFrame, keys: Sequence[str], task_rows: int, depth: int = 0) -> DataFrame:
     """A `label` per `node` that is equal exactly within a component."""
     small, large = split_by_group_size(materialize(links), keys, task_rows)
-    packed = small.groupBy(*keys).agg(F.collect_list(F.struct("src", "dst")).alias("links"))
+    packed = small.groupBy(*keys).agg(
+        F.collect_list(F.struct("src", "dst")).alias("links"), F.count("*").alias("work")
+    )
     labels = run_kernel(packed, keys, kernels.component_labels, "node string, label string")
     if large is None:
         return labels

@@ -1,4 +1,8 @@
-"""Runs inside tasks: array versions of the graph steps, for one graph of checked size each."""
+"""Runs inside tasks: array versions of the graph steps, for graphs of checked size.
+
+Each input row packs one graph into list columns. A kernel treats the graphs of many rows as the
+pieces of a single one, and yields its results together with the `row` that each belongs to.
+"""
 
 from collections.abc import Callable, Iterator, Sequence
 
@@ -8,74 +12,97 @@ import pyarrow.compute as pc
 
 Chunks = Iterator[dict[str, pa.Array | np.ndarray]]
 
+_WORK_PER_CALL = 1 << 19
 _PATH_NODES_PER_CHUNK = 1 << 20
 
 
-def run_per_row(
+def run_on_rows(
     kernel: Callable[..., Chunks], keys: Sequence[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Call the kernel on each row's list columns, and put the row's keys before its results."""
+    """Give the kernel as many rows at a time as their `work` allows, and add their keys."""
     for batch in batches:
-        lists = {name: batch[name] for name in batch.schema.names if name not in keys}
-        for row in range(batch.num_rows):
-            for chunk in kernel(**{name: column[row].values for name, column in lists.items()}):
-                repeated = np.full(len(next(iter(chunk.values()))), row)
-                yield pa.record_batch({key: batch[key].take(repeated) for key in keys} | chunk)
+        call_no = np.cumsum(batch["work"].to_numpy()) // _WORK_PER_CALL
+        _, starts, lengths = np.unique(call_no, return_index=True, return_counts=True)
+        for part in map(batch.slice, starts, lengths):
+            names = part.drop_columns([*keys, "work"]).schema.names
+            for chunk in kernel(**{name: _flat(part[name]) for name in names}):
+                rows = chunk.pop("row")
+                yield pa.record_batch({key: part[key].take(rows) for key in keys} | chunk)
+
+
+def _flat(lists: pa.ListArray) -> pa.RecordBatch:
+    """The structs of all the lists, with the `row` they come from."""
+    rows = np.repeat(np.arange(len(lists)), lists.value_lengths())
+    return pa.RecordBatch.from_struct_array(lists.flatten()).append_column("row", pa.array(rows))
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The integers of all the given ranges, one range after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts + lengths - np.cumsum(lengths), lengths)
+
 
+class _Nodes:
+    """Numbers the nodes that the given columns name, in order of row and then of name."""
 
-def _numbered(*columns: pa.Array) -> tuple[pa.Array, list[np.ndarray]]:
-    """The sorted distinct names in the columns, and the columns as places in that list."""
-    names = pc.unique(pa.concat_arrays(columns)).sort()
-    return names, [pc.index_in(column, names).to_numpy().astype(np.int64) for column in columns]
+    def __init__(self, *columns: tuple[pa.RecordBatch, str]):
+        named = pa.concat_arrays([table[column] for table, column in columns])
+        rows = np.concatenate([table["row"] for table, _ in columns])
+        words = pc.unique(named).sort()
+        codes = rows * len(words) + pc.index_in(named, words).to_numpy()
+        distinct, numbers = np.unique(codes, return_inverse=True)
+        self.rows, self.names = distinct // len(words), words.take(distinct % len(words))
+        self.columns = np.split(numbers, np.cumsum([len(table) for table, _ in columns[:-1]]))
 
 
 class _Search:
     """A breadth-first search from many sources at once, over edges sorted by src and dst.
 
-    A state is a source's place times the number of nodes, plus a node.
+    There is one state for each source and each node of that source's graph.
     """
 
-    def __init__(self, edges: pa.StructArray, sources: pa.Array):
-        self.names, (self.tails, self.heads, roots) = _numbered(
-            edges.field("src"), edges.field("dst"), sources
+    def __init__(self, edges: pa.RecordBatch, sources: pa.RecordBatch):
+        self.nodes = _Nodes((edges, "src"), (edges, "dst"), (sources, "source"))
+        tails, heads, roots = self.nodes.columns
+        self._stride = heads - tails
+        self._first_edge = np.searchsorted(tails, np.arange(len(self.nodes.rows) + 1))
+        first_node, end_node = (
+            np.searchsorted(self.nodes.rows, sources["row"], side) for side in ("left", "right")
         )
-        self.size = len(self.names)
-        self.first_edge = np.searchsorted(self.tails, np.arange(self.size + 1))
-        self.starts = np.arange(len(roots)) * self.size + roots
+        self.node_of = _ranges(first_node, end_node - first_node)
+        self.root_of = np.repeat(roots, end_node - first_node)
+        self._starts = frontier = np.flatnonzero(self.node_of == self.root_of)
 
-        self.hops = np.full(len(roots) * self.size, -1, np.int32)
-        self.path_count = np.zeros(len(self.hops))
-        self.parent = np.full(len(self.hops), -1)
+        self.hops = np.full(len(self.node_of), -1, np.int32)
+        self.path_count = (self.node_of == self.root_of).astype(float)
         self.steps = []
-        self.path_count[self.starts] = 1
-        frontier = self.starts
+        self._parent = np.full(len(self.hops), -1)
+        finder = np.full(len(self.hops), np.iinfo(np.int64).max)
         while frontier.size:
             self.hops[frontier] = len(self.steps)
-            step = self.leaving(frontier)
-            origin, edge, target = step[:, self.hops[step[2]] < 0]
+            origin, edge, target = self._leaving(frontier)
+            onward = self.hops[target] < 0
+            origin, edge, target = origin[onward], edge[onward], target[onward]
             self.steps.append((origin, edge, target))
             np.add.at(self.path_count, target, self.path_count[origin])
             # The frontier stays sorted by path, so a state's first finder lies on its least path.
-            first = np.sort(np.unique(target, return_index=True)[1])
+            np.minimum.at(finder, target, np.arange(len(target)))
+            first = finder[target] == np.arange(len(target))
             frontier = target[first]
-            self.parent[frontier] = origin[first]
+            self._parent[frontier] = origin[first]
 
-    def leaving(self, states: np.ndarray) -> np.ndarray:
-        """Three rows: the state, the edge and the next state of every way out of `states`."""
-        nodes = states % self.size
-        begin, end = self.first_edge[nodes], self.first_edge[nodes + 1]
-        degree = end - begin
-        origin = np.repeat(states, degree)
-        edge = np.arange(len(origin)) + np.repeat(end - np.cumsum(degree), degree)
-        return np.stack([origin, edge, origin - self.tails[edge] + self.heads[edge]])
+    def _leaving(self, states: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The state, the edge and the next state of every way out of `states`."""
+        nodes = self.node_of[states]
+        degree = self._first_edge[nodes + 1] - self._first_edge[nodes]
+        origin, edge = np.repeat(states, degree), _ranges(self._first_edge[nodes], degree)
+        return origin, edge, origin + self._stride[edge]
 
     def distances(self, weights: np.ndarray) -> np.ndarray:
         """The least total weight with which each state can be reached."""
-        distance = np.full(len(self.hops), np.inf)
-        distance[self.starts] = 0
-        improved = self.starts
+        distance, improved = np.full(len(self.hops), np.inf), self._starts
+        distance[improved] = 0
         while improved.size:
-            origin, edge, target = self.leaving(improved)
+            origin, edge, target = self._leaving(improved)
             offer = distance[origin] + weights[edge]
             improved = np.unique(target[offer < distance[target]])
             np.minimum.at(distance, target, offer)
@@ -86,31 +113,30 @@ class _Search:
         ends = np.cumsum(self.hops[states] + 1)
         nodes, place = np.empty(ends[-1], np.int64), ends - 1
         while states.size:
-            nodes[place] = states % self.size
-            goes_on = self.parent[states] >= 0
-            states, place = self.parent[states][goes_on], place[goes_on] - 1
-        return pa.ListArray.from_arrays(np.append(0, ends), self.names.take(nodes))
+            nodes[place] = self.node_of[states]
+            goes_on = self._parent[states] >= 0
+            states, place = self._parent[states][goes_on], place[goes_on] - 1
+        return pa.ListArray.from_arrays(np.append(0, ends), self.nodes.names.take(nodes))
 
 
-def shortest_paths(edges: pa.StructArray, sources: pa.Array, with_path: bool) -> Chunks:
+def shortest_paths(edges: pa.RecordBatch, sources: pa.RecordBatch, with_path: bool) -> Chunks:
     """Hops and path counts from each source, with distances if the edges have a weight."""
     search = _Search(edges, sources)
     measures = {"hops": search.hops, "path_count": search.path_count}
-    if "weight" in edges.type.names:
-        measures["distance"] = search.distances(edges.field("weight").to_numpy())
-    reached = np.flatnonzero(search.hops >= 0)
-    length = max(1, _PATH_NODES_PER_CHUNK // len(search.steps))
-    for start in range(0, len(reached), length):
-        states = reached[start : start + length]
-        source, node = np.divmod(states, search.size)
-        chunk = {"source": sources.take(source), "node": search.names.take(node)}
+    if "weight" in edges.schema.names:
+        measures["distance"] = search.distances(edges["weight"].to_numpy())
+    reached, names = np.flatnonzero(search.hops >= 0), search.nodes.names
+    length = _PATH_NODES_PER_CHUNK // len(search.steps)
+    for states in np.split(reached, range(length, len(reached), length)):
+        root, node = search.root_of[states], search.node_of[states]
+        chunk = {"source": names.take(root), "node": names.take(node)}
         chunk |= {name: values[states] for name, values in measures.items()}
         if with_path:
             chunk["path"] = search.paths(states)
-        yield chunk
+        yield chunk | {"row": search.nodes.rows[node]}
 
 
-def edge_loads(edges: pa.StructArray, sources: pa.Array) -> Chunks:
+def edge_loads(edges: pa.RecordBatch, sources: pa.RecordBatch) -> Chunks:
     """Each edge's share of the fewest-edge paths from the sources, summed over all targets."""
     search = _Search(edges, sources)
     beyond, load = np.zeros(len(search.hops)), np.zeros(len(edges))
@@ -118,38 +144,38 @@ def edge_loads(edges: pa.StructArray, sources: pa.Array) -> Chunks:
         flow = search.path_count[origin] / search.path_count[target] * (1 + beyond[target])
         np.add.at(beyond, origin, flow)
         np.add.at(load, edge, flow)
-    yield {"src": edges.field("src"), "dst": edges.field("dst"), "load": load}
+    yield {"row": edges["row"], "src": edges["src"], "dst": edges["dst"], "load": load}
 
 
-def component_labels(links: pa.StructArray) -> Chunks:
+def component_labels(links: pa.RecordBatch) -> Chunks:
     """The least node of each node's component."""
-    names, (left, right) = _numbered(links.field("src"), links.field("dst"))
-    label = np.arange(len(names))
+    nodes = _Nodes((links, "src"), (links, "dst"))
+    (left, right), label = nodes.columns, np.arange(len(nodes.rows))
     while (label[left] != label[right]).any():
-        low, high = np.sort([label[left], label[right]], axis=0)
-        np.minimum.at(label, high, low)
+        ends = label[left], label[right]
+        np.minimum.at(label, np.maximum(*ends), np.minimum(*ends))
         while (label != label[label]).any():
             label = label[label]
-    yield {"node": names, "label": names.take(label)}
+    yield {"row": nodes.rows, "node": nodes.names, "label": nodes.names.take(label)}
 
 
 def earliest_arrivals(
-    calls: pa.StructArray, walks: pa.StructArray, origins: pa.Array, start_s: int
+    calls: pa.RecordBatch, walks: pa.RecordBatch, origins: pa.RecordBatch, start_s: int
 ) -> Chunks:
     """The earliest second at each stop, given the calls in trip order and the walks."""
-    names, (stop, walk_from, walk_to, origin) = _numbered(
-        calls.field("stop_id"), walks.field("stop_id"), walks.field("to_stop_id"), origins
+    stops = _Nodes(
+        (calls, "stop_id"), (walks, "stop_id"), (walks, "to_stop_id"), (origins, "origin_stop_id")
     )
+    stop, walk_from, walk_to, origin = stops.columns
     never, not_aboard = 1 << 62, 1 << 32
     board, leave = (
-        calls.field(name).cast(pa.int64()).fill_null(-never).to_numpy()
-        for name in ("board_s", "leave_s")
+        calls[name].cast(pa.int64()).fill_null(-never).to_numpy() for name in ("board_s", "leave_s")
     )
-    begins_trip = calls.field("call_no").to_numpy() == 0
+    begins_trip = calls["call_no"].to_numpy() == 0
     # Lowering each trip below all earlier ones makes one running minimum restart with every trip.
     lowered = np.cumsum(begins_trip) * 2 * not_aboard
 
-    best, previous = np.full(len(names), never), None
+    best, previous = np.full(len(stops.rows), never), None
     best[origin] = start_s
     while not np.array_equal(best, previous):
         previous = best.copy()
@@ -157,6 +183,6 @@ def earliest_arrivals(
         aboard_since = np.roll(np.minimum.accumulate(boarded - lowered) + lowered, 1)
         leaves = ~begins_trip & (leave >= aboard_since)
         np.minimum.at(best, stop[leaves], leave[leaves])
-        np.minimum.at(best, walk_to, best[walk_from] + walks.field("walk_s").to_numpy())
-    reached = np.flatnonzero(best < never)
-    yield {"stop_id": names.take(reached), "arrival_s": best[reached]}
+        np.minimum.at(best, walk_to, best[walk_from] + walks["walk_s"].to_numpy())
+    found = np.flatnonzero(best < never)
+    yield {"row": stops.rows[found], "stop_id": stops.names.take(found), "arrival_s": best[found]}

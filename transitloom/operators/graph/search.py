@@ -86,14 +86,14 @@ class Graphs:
         self, edges: DataFrame, sources: DataFrame | None, edge: Sequence[Column | str]
     ) -> DataFrame:
         """One row per graph and block of its `sources`, with all its `edges`."""
-        graphs = (
+        source = F.when(F.col("source").isNotNull(), F.struct("source"))
+        length = F.ceil(_BLOCK_WORK / F.size("edges")).cast("int")
+        return (
             self._mark_sources(edges, sources)
             .groupBy(*self.keys)
-            .agg(sorted_rows(*edge).alias("edges"), sorted_set("source").alias("sources"))
+            .agg(sorted_rows(*edge).alias("edges"), sorted_set(source).alias("sources"))
             .where(F.size("sources") > 0)
-        )
-        length = F.ceil(_BLOCK_WORK / F.size("edges")).cast("int")
-        firsts = F.explode(F.sequence(F.lit(1), F.size("sources"), length))
-        return graphs.withColumn("first", firsts).select(
-            *self.keys, "edges", F.slice("sources", "first", length).alias("sources")
+            .withColumn("first", F.explode(F.sequence(F.lit(1), F.size("sources"), length)))
+            .select(*self.keys, "edges", F.slice("sources", "first", length).alias("sources"))
+            .withColumn("work", F.size("edges") * F.size("sources"))
         )

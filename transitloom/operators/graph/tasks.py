@@ -18,7 +18,7 @@ TASK_ROWS = 200_000
 def run_kernel(
     packed: DataFrame, keys: Sequence[str], kernel: Callable[..., kernels.Chunks], returns: str
 ) -> DataFrame:
-    """Run the kernel on the list columns of every row, spread evenly over the cluster."""
+    """Run the kernel, spread evenly over the cluster, on rows of keys, lists and their `work`."""
     schema = StructType([packed.schema[key] for key in keys] + StructType.fromDDL(returns).fields)
     cores = packed.sparkSession.sparkContext.defaultParallelism
-    return packed.repartition(cores).mapInArrow(partial(kernels.run_per_row, kernel, keys), schema)
+    return packed.repartition(cores).mapInArrow(partial(kernels.run_on_rows, kernel, keys), schema)

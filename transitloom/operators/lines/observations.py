@@ -92,19 +92,25 @@ def observed_journeys(calls: DataFrame) -> DataFrame:
 
 
 def first_visits(calls: DataFrame) -> DataFrame:
-    """Each journey's first call at every station, with the run to the next station new to it."""
+    """Each journey's first call at every station, with the run to the next station new to it.
+
+    `call_before` and `call_after` name the stations of the adjacent calls, if those are firsts too.
+    """
     visits = calls.groupBy(*JOURNEY, "station").agg(
         F.min("call_no").alias("call_no"),
         (F.count("*") == 1).alias("only_visit"),
         F.min_by("exp_arr_time", "call_no").alias("arrival"),
         F.min_by("exp_dep_time", "call_no").alias("departure"),
     )
-    journey = along_journey()
+    journey, call_no = along_journey(), F.col("call_no")
+    last_station, next_station = F.lag("station").over(journey), F.lead("station").over(journey)
     return visits.select(
         *JOURNEY,
         "call_no",
         "station",
         "only_visit",
-        F.lead("station").over(journey).alias("next_station"),
+        next_station.alias("next_station"),
         (micros_between("departure", F.lead("arrival").over(journey)) / SECOND).alias("run_s"),
+        F.when(F.lag(call_no).over(journey) == call_no - 1, last_station).alias("call_before"),
+        F.when(F.lead(call_no).over(journey) == call_no + 1, next_station).alias("call_after"),
     )

@@ -9,7 +9,7 @@ from transitloom.execution import materialize
 from transitloom.network import ManualLink
 from transitloom.operators.graph.components import connected_components, undirected
 from transitloom.operators.lines.observations import JOURNEY, LINE_DAY
-from transitloom.operators.rows import digest, keep_greatest, sorted_rows
+from transitloom.operators.rows import keep_greatest
 
 EDGE = [*LINE_DAY, "src", "dst"]
 
@@ -25,42 +25,31 @@ def _runs(visits: DataFrame) -> DataFrame:
     return runs.withColumnsRenamed({"station": "src", "next_station": "dst"})
 
 
-def _stopping_patterns(visits: DataFrame) -> DataFrame:
-    """The distinct ways in which journeys call at the stations they pass only once."""
-    return (
-        visits.where("only_visit")
-        .groupBy(*JOURNEY)
-        .agg(sorted_rows("call_no", "station").alias("calls"))
-        .select(*LINE_DAY, "calls")
-        .distinct()
-        .withColumn("pattern", digest("calls"))
-        .select(*LINE_DAY, "pattern", F.inline("calls"))
-    )
-
-
 def line_edges(visits: DataFrame) -> DataFrame:
     """The pairs of neighbouring stations, with the median running time between them.
 
     Successive stations of one journey aren't neighbours if another journey stops between them.
-    Only the pairs seen in succession are tested for that, and only against distinct stopping
-    patterns, so the work doesn't grow with the square of a journey's length.
+    Only the pairs seen in succession are tested for that, so the work doesn't grow with the square
+    of a journey's length.
     """
-    successive = (
+    successive = materialize(
         _runs(visits)
         .groupBy(*EDGE)
         .agg(F.count("*").alias("observations"), F.median("run_s").alias("time_s"))
     )
-    patterns = _stopping_patterns(visits)
-    at_src = patterns.withColumnsRenamed({"station": "src", "call_no": "src_call"})
-    at_dst = patterns.withColumnsRenamed({"station": "dst", "call_no": "dst_call"})
-    return (
-        successive.join(at_src, [*LINE_DAY, "src"], "left")
-        .join(at_dst, [*LINE_DAY, "pattern", "dst"], "left")
-        .groupBy(*successive.columns)
-        .agg(F.count_if(F.col("dst_call") - F.col("src_call") >= 2).alias("stopping_between"))
-        .where(F.col("stopping_between") == 0)
-        .drop("stopping_between")
+    single = visits.where("only_visit")
+    at_dst = single.select(*JOURNEY, "station", "call_no").toDF(*JOURNEY, "dst", "dst_call_no")
+    # Most candidates are the journey's own last or next call, and needn't be looked up.
+    dst = F.col("dst")
+    is_adjacent = dst.eqNullSafe(F.col("call_before")) | dst.eqNullSafe(F.col("call_after"))
+    indirect = (
+        single.withColumnRenamed("station", "src")
+        .join(successive, [*LINE_DAY, "src"])
+        .where(~is_adjacent)
+        .join(at_dst, [*JOURNEY, "dst"])
+        .where(F.col("dst_call_no") >= F.col("call_no") + 2)
     )
+    return successive.join(indirect.select(*EDGE).distinct(), EDGE, "left_anti")
 
 
 def _edge(src: Column, dst: Column, time_s: Column, origin: str) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from transitloom.execution import computed_once
 from transitloom.functions.clock import parse_instant
 from transitloom.network import DEFAULT_NETWORK, Network
 from transitloom.operators.rows import keep_greatest
@@ -52,7 +53,7 @@ def recency() -> list[Column]:
 
 
 def _call_times(call: Column) -> dict[str, Column]:
-    return {name: parse_instant(call[field]).alias(name) for name, field in _TIME_FIELDS.items()}
+    return {name: parse_instant(call[field]) for name, field in _TIME_FIELDS.items()}
 
 
 def _destination(journey: Column) -> list[Column]:
@@ -91,7 +92,9 @@ def flatten_estimated_calls(responses: DataFrame, stop_points: DataFrame) -> Dat
         *_destination(journey),
         _is_long_train(journey).alias("longtrain"),
         F.posexplode(journey["EstimatedCalls"]["EstimatedCall"]).alias("call_no", "call"),
-    ).select(
+    )
+    latest = F.greatest("exp_dep_time", "exp_arr_time", "polled_at")
+    return computed_once(calls, _call_times(call)).select(
         "response_id",
         "journey_no",
         "call_no",
@@ -104,10 +107,9 @@ def flatten_estimated_calls(responses: DataFrame, stop_points: DataFrame) -> Dat
         "longtrain",
         call["DepartureStatus"].alias("dep_status"),
         call["ArrivalStatus"].alias("arr_status"),
-        *_call_times(call).values(),
+        *_TIME_FIELDS,
+        (latest == F.col("polled_at")).alias("is_past"),
     )
-    latest = F.greatest("exp_dep_time", "exp_arr_time", "polled_at")
-    return calls.withColumn("is_past", latest == F.col("polled_at"))
 
 
 def newest_calls(calls: DataFrame) -> DataFrame:
@@ -164,7 +166,7 @@ def past_monitored_calls(visits: DataFrame) -> DataFrame:
         journey["OperatorRef"]["value"].alias("operator_ref"),
         call["ArrivalStatus"].alias("arr_status"),
         call["DepartureStatus"].alias("dep_status"),
-        *(times[name] for name in sorted(times)),
+        *(times[name].alias(name) for name in sorted(times)),
         call["Order"].alias("call_order"),
         *_destination(journey),
         _is_long_train(journey).alias("long_train"),

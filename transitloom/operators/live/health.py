@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitloom.execution import spread
 from transitloom.functions.clock import HOUR, MINUTE, micros_between, slot_start, whole_seconds
 from transitloom.functions.numbers import floor_div
 from transitloom.operators.live.calls import recency
@@ -23,7 +24,7 @@ def poll_health(responses: DataFrame) -> DataFrame:
     hour_start = slot_start("polled_at", HOUR).alias("hour_start")
     copies, failed = F.col("copies"), has_failed()
     contents = (
-        with_payload(responses)
+        with_payload(spread(responses, "response_id"))
         .groupBy(
             "endpoint",
             "polled_at",

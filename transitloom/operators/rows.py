@@ -50,6 +50,12 @@ def digest(*columns: Column | str) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
 
 
+def set_fingerprint(column: str) -> Column:
+    """Aggregate a group's non-null values, all distinct, into 128 bits that stand for their set."""
+    given = F.col(column).isNotNull()
+    return F.struct(*(F.bit_xor(F.when(given, F.xxhash64(F.lit(half), column))) for half in (0, 1)))
+
+
 def split_by_group_size(
     df: DataFrame, keys: Sequence[str], limit: int
 ) -> tuple[DataFrame, DataFrame | None]:

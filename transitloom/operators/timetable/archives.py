@@ -28,7 +28,7 @@ def _bad_numbers(file: str) -> dict[str, Column]:
 
 
 def _by_file(checks: dict[str, Column]) -> Column:
-    return reduce(or_, ((F.col("file") == file) & check for file, check in checks.items()))
+    return F.coalesce(*(F.when(F.col("file") == file, check) for file, check in checks.items()))
 
 
 def validate_archives(archives: DataFrame, unpacked: DataFrame) -> DataFrame:
@@ -44,8 +44,8 @@ def validate_archives(archives: DataFrame, unpacked: DataFrame) -> DataFrame:
         has_bad_number[file] = reduce(or_, _bad_numbers(file).values(), F.lit(False))
     per_file = unpacked.groupBy("resource_id", "file").agg(
         F.count_if(~is_header()).alias("records"),
-        F.bool_or(is_header() & _by_file(lacks_column)).alias("missing_column"),
-        F.bool_or(~is_header() & _by_file(has_bad_number)).alias("bad_number"),
+        F.bool_or(F.when(is_header(), _by_file(lacks_column))).alias("missing_column"),
+        F.bool_or(F.when(~is_header(), _by_file(has_bad_number))).alias("bad_number"),
     )
     findings = per_file.groupBy("resource_id").agg(
         sorted_set("file").alias("files"),

@@ -1,13 +1,15 @@
 """Which services run on which day, and which snapshot decides it."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitloom.execution import materialize
+from transitloom.execution import computed_once, materialize
 from transitloom.functions.clock import parse_compact_date, utc_date
-from transitloom.operators.rows import sorted_rows, sorted_set, union_all
+from transitloom.functions.numbers import floor_to
+from transitloom.operators.rows import set_fingerprint, sorted_rows, sorted_set, union_all
 from transitloom.operators.timetable.snapshots import first_records
 from transitloom.sources.gtfs import SNAPSHOT, WEEKDAYS, Feed
 
@@ -18,18 +20,28 @@ DAY_TYPE = [*SNAPSHOT, "day_type"]
 DAY_ADDED = 1
 DAY_REMOVED = 2
 
+# Sets of days are bit masks over blocks of eight weeks, with bit 0 for a block's first Monday.
+_BLOCK_DAYS = 56
+_EVERY_WEEK = sum(1 << day for day in range(0, _BLOCK_DAYS, 7))
+_ALL_WEEKDAYS = 0b1111111
+_FIRST_MONDAY_OF_1970 = 4
+
 
 def _calendar_rules(feed: Feed) -> DataFrame:
-    """Weekly calendars and exceptions alike as periods; an exception is a period of one day."""
-    weekly = feed.calendar.select(
+    """Weekly calendars and exceptions alike as periods, with the weekdays they add and remove."""
+    runs = [F.when(F.col(day) == 1, 1 << bit).otherwise(0) for bit, day in enumerate(WEEKDAYS)]
+    dates = {name: parse_compact_date(F.col(name)) for name in ("start_date", "end_date")}
+    weekly = computed_once(feed.calendar, dates).select(*SERVICE, *dates, sum(runs).alias("adds"))
+
+    kind = F.col("exception_type")
+    exceptions = computed_once(
+        feed.calendar_dates, {"end_date": parse_compact_date(F.col("date"))}
+    ).select(
         *SERVICE,
-        parse_compact_date(F.col("start_date")).alias("start_date"),
-        parse_compact_date(F.col("end_date")).alias("end_date"),
-        F.array(*WEEKDAYS).alias("weekdays"),
-    )
-    day = parse_compact_date(F.col("date"))
-    exceptions = feed.calendar_dates.select(
-        *SERVICE, day.alias("start_date"), day.alias("end_date"), "exception_type"
+        F.col("end_date").alias("start_date"),
+        "end_date",
+        F.when(kind == DAY_ADDED, _ALL_WEEKDAYS).alias("adds"),
+        F.when(kind == DAY_REMOVED, _ALL_WEEKDAYS).alias("removes"),
     )
     return (
         union_all([weekly, exceptions])
@@ -68,11 +80,12 @@ def governed_windows(feed: Feed) -> DataFrame:
     return materialize(cut_by_successors(service_windows(feed)))
 
 
-def service_days(feed: Feed, windows: DataFrame | None = None) -> DataFrame:
-    """One row per snapshot, `service_date` and active `service_id`.
+def _bits_below(bit: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), bit) - 1
 
-    Given `windows`, periods are clipped to them first, so superseded days are never generated.
-    """
+
+def _service_blocks(feed: Feed, windows: DataFrame | None) -> DataFrame:
+    """For each service and block of days from `block_start`, the mask of the `days` it runs."""
     rules = _calendar_rules(feed)
     if windows is not None:
         rules = rules.join(windows, SNAPSHOT).withColumns(
@@ -81,67 +94,88 @@ def service_days(feed: Feed, windows: DataFrame | None = None) -> DataFrame:
                 "end_date": F.least("end_date", "last_day"),
             }
         )
-    days = rules.where(
-        F.col("service_id").isNotNull() & (F.col("start_date") <= F.col("end_date"))
-    ).withColumn("service_date", F.explode(F.sequence("start_date", "end_date")))
-
-    runs_weekly = F.get("weekdays", F.weekday("service_date")) == 1
-    effect = F.when(runs_weekly, DAY_ADDED).otherwise(F.col("exception_type"))
+    start, end, block = F.unix_date("start_date"), F.unix_date("end_date"), F.col("block_start")
+    first_block = floor_to(start - _FIRST_MONDAY_OF_1970, _BLOCK_DAYS) + _FIRST_MONDAY_OF_1970
+    first_bit = F.greatest(start - block, F.lit(0))
+    period = _bits_below(F.least(end - block + 1, F.lit(_BLOCK_DAYS))) - _bits_below(first_bit)
+    added, removed = (
+        F.zeroifnull(F.bit_or(period.bitwiseAND(F.col(weekdays) * _EVERY_WEEK)))
+        for weekdays in ("adds", "removes")
+    )
     return (
-        days.where(effect.isin(DAY_ADDED, DAY_REMOVED))
-        .groupBy(*SNAPSHOT, "service_date", "service_id")
-        .agg(F.bool_and(effect == DAY_ADDED).alias("active"))
-        .where("active")
-        .drop("active")
+        rules.where(F.col("service_id").isNotNull() & (start <= end))
+        .withColumn("block_start", F.explode(F.sequence(first_block, end, F.lit(_BLOCK_DAYS))))
+        .groupBy(*SERVICE, "block_start")
+        .agg(added.bitwiseAND(F.bitwise_not(removed)).alias("days"))
     )
 
 
-def _days_with_services(feed: Feed, windows: DataFrame) -> DataFrame:
-    """The service days within the windows, plus a row without a service for each of their days."""
-    every_day = windows.select(
-        *SNAPSHOT, F.explode(F.sequence("first_day", "last_day")).alias("service_date")
+def _days_of(blocks: DataFrame) -> DataFrame:
+    service_date = F.date_from_unix_date(F.col("block_start") + F.col("bit"))
+    return (
+        blocks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_DAYS - 1))))
+        .where(F.bit_get("days", "bit") == 1)
+        .select(*SNAPSHOT, service_date.alias("service_date"), "service_id")
     )
-    return union_all([service_days(feed, windows), every_day])
+
+
+def service_days(feed: Feed, windows: DataFrame | None = None) -> DataFrame:
+    """One row per snapshot, `service_date` and active `service_id`, within `windows` if given.
+
+    Periods and exceptions are combined as bit masks, so the days themselves are never shuffled.
+    """
+    return _days_of(_service_blocks(feed, windows))
+
+
+def _window_days(windows: DataFrame) -> DataFrame:
+    every_day = F.explode(F.sequence("first_day", "last_day"))
+    return windows.select(*SNAPSHOT, every_day.alias("service_date"))
 
 
 def governing_snapshots(feed: Feed) -> DataFrame:
     """For each dataset and day, the snapshot in force and how many of its services run."""
+    windows = governed_windows(feed)
     return (
-        _days_with_services(feed, governed_windows(feed))
+        union_all([service_days(feed, windows), _window_days(windows)])
         .groupBy("slug", "service_date", "snapshot_at")
         .agg(F.count("service_id").alias("active_services"))
     )
 
 
-def day_types(feed: Feed, windows: DataFrame) -> DataFrame:
-    """Group the windows' days by the set of `services` that run, as a written table.
+class DayTypes(NamedTuple):
+    """Days grouped by the set of services that run; a `day_type` is the first day of its group.
 
-    A year has only a handful of such sets, so whatever is computed per day type rather than per
-    day costs a small fraction. `dates` lists a type's days, and `day_type` is the first of them.
+    A year has few such sets, so what is computed per day type rather than per day costs little.
     """
-    return materialize(
-        _days_with_services(feed, windows)
-        .groupBy(*SNAPSHOT, "service_date")
-        .agg(sorted_set("service_id").alias("services"))
-        .groupBy(*SNAPSHOT, "services")
-        .agg(F.min("service_date").alias("day_type"), sorted_set("service_date").alias("dates"))
-    )
+
+    days: DataFrame
+    services: DataFrame
 
 
-def services_of(types: DataFrame) -> DataFrame:
-    """One row per day type and `service_id` that runs on it."""
-    return types.select(*DAY_TYPE, F.explode("services").alias("service_id"))
+def day_types(feed: Feed, windows: DataFrame) -> DayTypes:
+    """The type of each `service_date` of the windows, and each `service_id` that runs on a type."""
+    running = _days_of(materialize(_service_blocks(feed, windows)))
+    alike = Window.partitionBy(*SNAPSHOT, "services")
+    days = materialize(
+        union_all([running, _window_days(windows)])
+        .groupBy(*SNAPSHOT, "service_date")
+        .agg(set_fingerprint("service_id").alias("services"))
+        .select(*SNAPSHOT, "service_date", F.min("service_date").over(alike).alias("day_type"))
+    )
+    firsts = days.where(F.col("service_date") == F.col("day_type"))
+    typical = running.withColumnRenamed("service_date", "day_type")
+    return DayTypes(days, typical.join(firsts, DAY_TYPE, "left_semi"))
 
 
-def daily_trip_lists(types: DataFrame, trips: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+def daily_trip_lists(types: DayTypes, trips: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     """For every day of the day types, the `trip_ids` that run, sorted by `order` and then by id."""
     lists = (
-        services_of(types)
-        .join(trips, SERVICE)
+        types.services.join(trips, SERVICE)
         .groupBy(*DAY_TYPE)
         .agg(sorted_rows(*order, "trip_id")["trip_id"].alias("trip_ids"))
     )
-    return types.join(lists, DAY_TYPE, "left").select(
+    dates = types.days.groupBy(*DAY_TYPE).agg(sorted_set("service_date").alias("dates"))
+    return dates.join(lists, DAY_TYPE, "left").select(
         *SNAPSHOT,
         F.explode("dates").alias("service_date"),
         F.coalesce("trip_ids", F.array()).alias("trip_ids"),

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitloom.execution import concurrently, materialize
 from transitloom.functions.codes import BOARDING_RULES, label
 from transitloom.functions.geo import distance_m, on_globe
-from transitloom.operators.rows import union_all
+from transitloom.operators.rows import set_fingerprint, union_all
 from transitloom.operators.timetable import calendars
 from transitloom.operators.timetable.calendars import DAY_TYPE, SERVICE
 from transitloom.operators.timetable.snapshots import first_records
@@ -47,49 +48,74 @@ def route_daily_service(feed: Feed) -> DataFrame:
 
 
 def _departures_per_service(feed: Feed) -> DataFrame:
-    """Count the calls at which riders can board, per service, stop and second."""
+    """Per service and stop, the number of `departures` and the distinct `seconds` of them."""
     return (
         timed_calls(feed.stop_times)
         .withColumn("goes_on", F.lead("line_no").over(along_trip()).isNotNull())
         .where(F.col("goes_on") & ~label("pickup_type", BOARDING_RULES).eqNullSafe("forbidden"))
         .dropna(subset=["stop_id", "departure_s"])
         .join(calendars.published_trips(feed), TRIP)
-        .groupBy(*SERVICE, "stop_id", "departure_s")
-        .agg(F.count("*").alias("departures"))
+        .groupBy(*SERVICE, "stop_id")
+        .agg(F.count("*").alias("departures"), F.collect_set("departure_s").alias("seconds"))
     )
 
 
+def _distinct_days(kind_services: DataFrame, types: calendars.DayTypes) -> DataFrame:
+    """For each kind of stop, one day type per distinct mix of its services, with those services.
+
+    `days` counts the days that have this mix, by weekday.
+    """
+    running = kind_services.join(types.services, SERVICE)
+    weekdays = [F.count_if(F.weekday("service_date") == day) for day in range(7)]
+    days = types.days.groupBy(*DAY_TYPE).agg(F.array(*weekdays).alias("days"))
+    mixes = (
+        running.groupBy(*DAY_TYPE, "kind")
+        .agg(set_fingerprint("service_id").alias("mix"))
+        .join(days, DAY_TYPE)
+        .groupBy(*SNAPSHOT, "kind", "mix")
+        .agg(
+            F.min("day_type").alias("day_type"),
+            F.array(*(F.sum(F.get("days", day)) for day in range(7))).alias("days"),
+        )
+    )
+    return mixes.join(running, [*DAY_TYPE, "kind"])
+
+
 def stop_scheduled_headways(feed: Feed) -> DataFrame:
     """How often each stop is served on each weekday (1 is Monday), over the whole history.
 
-    Departures are put in order once per day type, and the result is weighted by its days.
+    A stop's departures are put in order once for each mix of its services that ever runs, and the
+    result is weighted by the number of such days.
     """
-    types = calendars.day_types(feed, calendars.governed_windows(feed))
-    stop_day = [*DAY_TYPE, "stop_id"]
-    # However busy the stop, this window holds at most one row per second of the service day.
-    previous = F.lag("departure_s").over(Window.partitionBy(*stop_day).orderBy("departure_s"))
+    offers, types = concurrently(
+        feed.spark,
+        lambda: materialize(_departures_per_service(feed)),
+        lambda: calendars.day_types(feed, calendars.governed_windows(feed)),
+    )
+    # Stops at which the same services call are of one kind, and share their mixes.
+    stop = [*SNAPSHOT, "stop_id"]
+    kinds = offers.groupBy(*stop).agg(set_fingerprint("service_id").alias("kind"))
+    offers = offers.join(materialize(kinds), stop)
+    kind_services = materialize(offers.select(*SERVICE, "kind").distinct())
+
+    # Each list holds the departures from one stop on one day.
+    seconds = F.col("seconds")
+    gaps_s = F.zip_with(seconds, F.slice(seconds, 2, F.size(seconds)), lambda a, b: b - a)
     per_day = (
-        _departures_per_service(feed)
-        .join(calendars.services_of(types), SERVICE)
-        .groupBy(*stop_day, "departure_s")
-        .agg(F.sum("departures").alias("departures"))
-        .withColumn("gap_s", F.zeroifnull(F.col("departure_s") - previous))
-        .groupBy(*stop_day)
+        offers.join(_distinct_days(kind_services, types), [*SERVICE, "kind"])
+        .groupBy(*stop, "day_type", "days")
         .agg(
             F.sum("departures").alias("departures"),
-            F.sum("gap_s").alias("span_s"),
-            F.max("gap_s").alias("max_gap_s"),
+            F.sort_array(F.flatten(F.collect_list(seconds))).alias("seconds"),
         )
+        .withColumn("max_gap_s", F.zeroifnull(F.array_max(gaps_s)))
+        .withColumn("span_s", F.array_max(seconds) - F.array_min(seconds))
+        .select("*", F.posexplode("days").alias("weekday", "day_count"))
     )
-    weekdays = (
-        types.select(*DAY_TYPE, F.explode("dates").alias("service_date"))
-        .groupBy(*DAY_TYPE, (F.weekday("service_date") + 1).alias("weekday"))
-        .agg(F.count("*").alias("days"))
-    )
-    days, gaps = F.col("days"), F.col("departures") - 1
+    days, gaps = F.col("day_count"), F.col("departures") - 1
     return (
-        per_day.join(weekdays, DAY_TYPE)
-        .groupBy("slug", "stop_id", "weekday")
+        per_day.where(days > 0)
+        .groupBy("slug", "stop_id", (F.col("weekday") + 1).alias("weekday"))
         .agg(
             F.sum(days).alias("days_served"),
             F.sum(days * F.col("departures")).alias("departures"),

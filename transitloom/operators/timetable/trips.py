@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitloom.functions.codes import BIKE_RULES, TRANSFER_TYPES, label
-from transitloom.operators.timetable.calendars import daily_trip_lists
+from transitloom.operators.timetable.calendars import DayTypes, daily_trip_lists
 from transitloom.operators.timetable.dimensions import route_periods, stop_periods
 from transitloom.operators.timetable.stop_times import TRIP
 from transitloom.operators.timetable.versions import (
@@ -85,10 +85,10 @@ def merge_transfers(
     )
 
 
-def merge_trip_dates(types: DataFrame, id_map: DataFrame, stored: DataFrame) -> DataFrame:
+def merge_trip_dates(types: DayTypes, id_map: DataFrame, stored: DataFrame) -> DataFrame:
     """List the trips of each new day, and keep the stored days before a dataset's first new one."""
     new_days = daily_trip_lists(types, id_map, order=["line_no"])
-    starts = types.groupBy("slug").agg(F.min("day_type").alias("first_new_day"))
+    starts = types.days.groupBy("slug").agg(F.min("service_date").alias("first_new_day"))
     kept = stored.join(starts, "slug", "left").where(
         F.col("first_new_day").isNull() | (F.col("service_date") < F.col("first_new_day"))
     )

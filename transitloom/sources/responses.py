@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitloom.execution import spread
+from transitloom.execution import computed_once, spread
 
 ESTIMATED_TIMETABLE = "estimated-timetable"
 STOP_MONITORING = "stop-monitoring"
@@ -75,8 +75,7 @@ def with_payload(responses: DataFrame, schema: str = _ANY_OBJECT) -> DataFrame:
     # makes the same single parse also prove that nothing is cut off or left over.
     wrapped = F.concat(F.lit('{"payload":'), "body", F.lit(',"complete":true}'))
     document = F.from_json(wrapped, f"payload {schema}, complete boolean", _STRICT_JSON)
-    # Filters can't be pushed below a generator, where each would parse the body once more.
-    parsed = responses.withColumn("payload", F.explode(F.array(F.when(~has_failed(), document))))
+    parsed = computed_once(responses, {"payload": F.when(~has_failed(), document)})
     return parsed.withColumn("payload", F.when(F.col("payload.complete"), F.col("payload.payload")))
 
 
@@ -98,6 +97,6 @@ def response_fault() -> Column:
 
 def unreadable_responses(responses: DataFrame, endpoint: str) -> DataFrame:
     """One endpoint's responses that can't be read, with the `reason`."""
-    checked = with_payload(responses_of(responses, endpoint))
+    checked = with_payload(spread(responses_of(responses, endpoint), "response_id"))
     faults = checked.select("response_id", "polled_at", response_fault().alias("reason"))
     return faults.where(F.col("reason").isNotNull())

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from transitloom.sources.gtfs import FILES, Feed
+from transitloom.execution import spread
+from transitloom.sources.gtfs import FILES, SNAPSHOT, Feed
 
 SCHEMAS = {
     "feed_archives": """
@@ -44,7 +45,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_timetable_file(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one file of all unpacked snapshots, which are merged in order of publication."""
     records = read_table(spark, data_dir, f"gtfs_{name}")
-    return records.withColumn("snapshot_no", F.unix_micros("snapshot_at"))
+    records = records.withColumn("snapshot_no", F.unix_micros("snapshot_at"))
+    # Stop times compress so well that even millions can be a single split. Most jobs then group
+    # them by trip, and so reuse this shuffle.
+    return spread(records, *SNAPSHOT, "trip_id") if name == "stop_times" else records
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> Feed:
