@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
+from threading import Lock
 from types import ModuleType
 from typing import Any
 
@@ -98,6 +100,20 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in running]
 
 
+def shared_step(method: Callable[[Any], Any]) -> property:
+    """A property that is computed on first use, and only once even if several threads ask."""
+
+    @wraps(method)
+    def get(self: Any) -> Any:
+        state = vars(self).setdefault(method.__name__, {"lock": Lock()})
+        with state["lock"]:
+            if "value" not in state:
+                state["value"] = method(self)
+        return state["value"]
+
+    return property(get)
+
+
 def ship_with_tasks(module: ModuleType) -> None:
     """Send a module's code along with the tasks that use it, so executors needn't install it."""
     cloudpickle.register_pickle_by_value(module)

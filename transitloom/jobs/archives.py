@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from transitloom.execution import materialize, scratch_scope
 from transitloom.jobs.history import (
     LOG,
-    LOG_SCHEMA,
+    WATERMARK_SCHEMA,
+    WATERMARKS,
     Changes,
-    log_entries,
+    extended_log,
     open_history,
     prepare_merge,
     read_history,
-    row_counts,
+    read_log,
 )
 from transitloom.jobs.reports import write_report
 from transitloom.operators.timetable import archives as files
@@ -21,14 +22,12 @@ from transitloom.operators.timetable.catalog import (
     stale_resources,
     timetable_resources,
 )
+from transitloom.operators.timetable.history import VERSIONED_TABLES
 from transitloom.sources.archives import archive_feed, unpack_archives
 from transitloom.sources.gtfs import SNAPSHOT
 from transitloom.sources.landing import read_history_list
 from transitloom.sources.store import TableStore
 
-WATERMARKS = "watermarks"
-WATERMARK_SCHEMA = "slug string, watermark timestamp"
-
 FILE_READERS = {
     "stops": files.archive_stops,
     "trips": files.archive_trips,
@@ -59,8 +58,8 @@ def _merge_archives(
     # A usable archive that got no verdict has nothing but headers.
     judged = F.coalesce("reasons", F.lit(["missing_files"]))
     reasons = F.when(usable, judged).otherwise(F.array("status"))
-    verdicts = checked.join(changes.verdicts, SNAPSHOT, "left").withColumn("reasons", reasons)
-    return Changes(changes.replace, changes.append, verdicts)
+    outcomes = checked.join(changes.outcomes, SNAPSHOT, "left").withColumn("reasons", reasons)
+    return Changes(changes.replace, changes.append, outcomes)
 
 
 def collect_timetables(catalog: DataFrame, output_dir: str) -> DataFrame:
@@ -70,29 +69,38 @@ def collect_timetables(catalog: DataFrame, output_dir: str) -> DataFrame:
     same commit as the tables, so they are never ahead of them.
     """
     store = open_history(catalog.sparkSession, output_dir)
+    log, watermarks = read_log(store), store.read(WATERMARKS, if_missing=WATERMARK_SCHEMA)
+    stale = stale_resources(catalog, watermarks)
+    pending = pending_snapshots(stale.join(log, "resource_id", "left_anti"))
+    advanced = (
+        watermarks.union(stale.select("slug", "dataset_updated"))
+        .groupBy("slug")
+        .agg(F.max("watermark").alias("watermark"))
+    )
     with scratch_scope(store.spark):
-        stale = stale_resources(catalog, store.read(WATERMARKS, if_missing=WATERMARK_SCHEMA))
-        unlogged = stale.join(store.read(LOG, if_missing=LOG_SCHEMA), "resource_id", "left_anti")
-        snapshots = materialize(as_snapshots(pending_snapshots(unlogged), "merge_order"))
+        snapshots = materialize(as_snapshots(pending, "merge_order"))
         stored = read_history(store, store.partitions_of(snapshots))
         changes = _merge_archives(catalog, snapshots, stored)
-        watermarks = stale.groupBy("slug").agg(F.max("dataset_updated").alias("watermark"))
-        store.commit(
-            changes.replace | {WATERMARKS: watermarks},
-            changes.append | {LOG: log_entries(changes.verdicts, store)},
-        )
+        progress = {LOG: extended_log(log, changes.outcomes, store), WATERMARKS: advanced}
+        store.commit(changes.replace | progress, changes.append)
     return dataset_report(store)
 
 
 def dataset_report(store: TableStore) -> DataFrame:
     """Per dataset with a watermark: its merged and failed archives and its rows in each table."""
-    outcomes = (
-        store.read(LOG)
+    days = store.read("trip_dates").groupBy("slug").agg(F.count("*").alias("trip_dates"))
+    return (
+        read_log(store)
         .groupBy("slug")
-        .agg(F.count_if("merged").alias("merged"), F.count_if(~F.col("merged")).alias("failed"))
+        .agg(
+            F.count_if("merged").alias("merged"),
+            F.count_if(~F.col("merged")).alias("failed"),
+            *(F.sum(f"new_{name}").alias(name) for name in VERSIONED_TABLES),
+        )
+        .join(days, "slug", "left")
+        .join(store.read(WATERMARKS), "slug", "right")
+        .fillna(0)
     )
-    counts = outcomes.join(row_counts(read_history(store), ["slug"]), "slug", "left")
-    return counts.join(store.read(WATERMARKS), "slug", "right").fillna(0)
 
 
 def backfill_timetables(
@@ -115,7 +123,8 @@ def backfill_timetables(
         snapshots = materialize(as_snapshots(archives, "resource_id"))
         slugs = store.partitions_of(snapshots)
         changes = _merge_archives(archives, snapshots, read_history(store, slugs=set()))
-        log = {LOG: log_entries(changes.verdicts, store)}
+        other_datasets = read_log(store).join(snapshots, "slug", "left_anti")
+        log = {LOG: extended_log(other_datasets, changes.outcomes, store)}
         store.commit(changes.replace | changes.append | log, emptied=slugs)
     return store.read("trip_dates", slugs).select(
         "slug", "service_date", "trip_ids", F.col("snapshot_no").alias("resource_id")

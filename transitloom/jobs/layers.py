@@ -1,6 +1,9 @@
 """Exporting stop layers from the stored timetable history."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitloom.execution import materialize, scratch_scope
 from transitloom.jobs.history import open_history, read_history
@@ -15,8 +18,10 @@ def _stored_tables(
     return read_history(open_history(spark, history_dir), slugs, layers.LAYER_TABLES)
 
 
-def export_stop_layer(spark: SparkSession, history_dir: str, output_dir: str) -> DataFrame:
-    """Write one table of the stops of all complete datasets, with their modes and geometry."""
+def export_stop_layer(
+    spark: SparkSession, history_dir: str, output_dir: str, modes: Sequence[str] = ()
+) -> DataFrame:
+    """Write the stops of all complete datasets, or those that `modes` serve, with geometry."""
     history = _stored_tables(spark, history_dir)
     with scratch_scope(spark):
         datasets = materialize(layers.complete_datasets(history))
@@ -24,6 +29,8 @@ def export_stop_layer(spark: SparkSession, history_dir: str, output_dir: str) ->
             tables = ", ".join(layers.LAYER_TABLES)
             raise ValueError(f"No dataset in {history_dir} has rows in all of: {tables}")
         stops = layers.national_stop_layer(history, datasets)
+        if modes:
+            stops = stops.where(F.arrays_overlap("modes", F.lit(list(modes))))
         return export_table(layers.with_geometry(stops), output_dir)
 
 

@@ -11,6 +11,7 @@ from transitloom.functions.clock import clock_seconds, is_clock_time
 from transitloom.functions.codes import BIKE_RULES, BOARDING_RULES, LOCATION_TYPES, label
 from transitloom.operators.rows import sorted_set, union_all
 from transitloom.sources.archives import (
+    PARSERS,
     is_header,
     raw_cells,
     records_of,
@@ -20,15 +21,24 @@ from transitloom.sources.archives import (
 from transitloom.sources.gtfs import CALENDAR_FILES, FILES, REQUIRED_FILES
 
 
-def _bad_numbers(file: str) -> dict[str, Column]:
-    """For each numeric column, whether the cell is filled with something else."""
-    text, values = raw_cells(file), typed_cells(file)
-    numeric = [field.name for field in FILES[file] if field.kind != "string"]
-    return {name: (text[name] != "") & values[name].isNull() for name in numeric}
+def _of_file(values: dict[str, list], element_type: str) -> Column:
+    """The list that goes with a row's file."""
+    lists = [F.lit(listed).cast(f"array<{element_type}>") for listed in values.values()]
+    return F.try_element_at(F.map_from_arrays(F.lit(list(values)), F.array(*lists)), "file")
+
 
+def _has_bad_number(kind: str) -> Column:
+    """Whether a record of any file has a cell of this numeric kind filled with something else."""
+    places = {
+        file: [place for place, field in enumerate(fields) if field.kind == kind]
+        for file, fields in FILES.items()
+    }
 
-def _by_file(checks: dict[str, Column]) -> Column:
-    return F.coalesce(*(F.when(F.col("file") == file, check) for file, check in checks.items()))
+    def is_bad(place: Column) -> Column:
+        text = F.get("cells", place)
+        return (text != "") & PARSERS[kind](text).isNull()
+
+    return F.exists(_of_file(places, "int"), is_bad)
 
 
 def validate_archives(archives: DataFrame, unpacked: DataFrame) -> DataFrame:
@@ -37,15 +47,15 @@ def validate_archives(archives: DataFrame, unpacked: DataFrame) -> DataFrame:
     The status is the first that applies of 'bad_zip', 'missing_file', 'missing_column' and
     'bad_number', or else 'ok'.
     """
-    lacks_column, has_bad_number = {}, {}
-    for file, fields in FILES.items():
-        required = F.lit([field.name for field in fields if field.required])
-        lacks_column[file] = F.size(F.array_except(required, "cells")) > 0
-        has_bad_number[file] = reduce(or_, _bad_numbers(file).values(), F.lit(False))
+    required = {
+        file: [field.name for field in fields if field.required] for file, fields in FILES.items()
+    }
+    lacks_column = F.size(F.array_except(_of_file(required, "string"), "cells")) > 0
+    has_bad_number = _has_bad_number("int") | _has_bad_number("double")
     per_file = unpacked.groupBy("resource_id", "file").agg(
         F.count_if(~is_header()).alias("records"),
-        F.bool_or(F.when(is_header(), _by_file(lacks_column))).alias("missing_column"),
-        F.bool_or(F.when(~is_header(), _by_file(has_bad_number))).alias("bad_number"),
+        F.bool_or(is_header() & lacks_column).alias("missing_column"),
+        F.bool_or(~is_header() & has_bad_number).alias("bad_number"),
     )
     findings = per_file.groupBy("resource_id").agg(
         sorted_set("file").alias("files"),
@@ -109,7 +119,9 @@ def column_coverage(archives: DataFrame) -> DataFrame:
 
 def archive_problems(unpacked: DataFrame, file: str) -> DataFrame:
     """One row per unreadable archive, and per unreadable number or time in the given file."""
-    text, faults = raw_cells(file), _bad_numbers(file)
+    text, values = raw_cells(file), typed_cells(file)
+    numeric = [field.name for field in FILES[file] if field.kind != "string"]
+    faults = {name: (text[name] != "") & values[name].isNull() for name in numeric}
     if file == "stop_times":
         for name in ("arrival_time", "departure_time"):
             faults[name] = (text[name] != "") & ~is_clock_time(text[name])

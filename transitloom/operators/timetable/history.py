@@ -1,15 +1,16 @@
 """The eight history tables, and how merging snapshots into them is wired together."""
 
 from collections.abc import Mapping
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitloom.execution import concurrently, materialize
+from transitloom.execution import concurrently, materialize, shared_step
+from transitloom.operators.rows import union_all
 from transitloom.operators.timetable import calendars, dimensions, patterns, trips
 from transitloom.operators.timetable.versions import STORED
-from transitloom.sources.gtfs import Feed
+from transitloom.sources.gtfs import SNAPSHOT, Feed
 from transitloom.sources.tables import empty_table
 
 HISTORY_SCHEMAS = {
@@ -43,6 +44,7 @@ HISTORY_SCHEMAS = {
         slug string, service_date date, trip_ids array<bigint>, snapshot_no bigint,
         snapshot_at timestamp""",
 }
+VERSIONED_TABLES = [name for name in HISTORY_SCHEMAS if name != "trip_dates"]
 
 
 class HistoryMerge:
@@ -61,16 +63,35 @@ class HistoryMerge:
         """A whole history table, with the columns of `HISTORY_SCHEMAS`."""
         return getattr(self, f"_{name}").select(*self._stored(name).columns)
 
+    def tables(self, *names: str) -> dict[str, DataFrame]:
+        """Several whole tables, computed side by side."""
+        steps = [partial(self.table, name) for name in names]
+        return dict(zip(names, concurrently(self._spark, *steps)))
+
     def additions(self, name: str) -> DataFrame:
         """The versions that this merge adds to a table."""
-        added = getattr(self, f"_{name}").where(F.col("snapshot_no") != STORED)
-        return added.select(*self._stored(name).columns)
+        return self._added(name).select(*self._stored(name).columns)
+
+    def addition_counts(self) -> DataFrame:
+        """For each snapshot that adds any, its number of `new_` versions in each table."""
+        added = [
+            self._added(name).select("slug", "snapshot_no", "first_seen", F.lit(name))
+            for name in VERSIONED_TABLES
+        ]
+        return (
+            union_all([rows.toDF(*SNAPSHOT, "table") for rows in added])
+            .groupBy(*SNAPSHOT)
+            .agg(*(F.count_if(F.col("table") == t).alias(f"new_{t}") for t in VERSIONED_TABLES))
+        )
 
-    @cached_property
+    @shared_step
     def trip_id_map(self) -> DataFrame:
         """The history trip that stands for each published trip record."""
         return materialize(trips.trip_id_map(self._encoded_trips, self._trips))
 
+    def _added(self, name: str) -> DataFrame:
+        return getattr(self, f"_{name}").where(F.col("snapshot_no") != STORED)
+
     def _stored(self, name: str) -> DataFrame:
         if name in self._stored_tables:
             return self._stored_tables[name]
@@ -79,65 +100,70 @@ class HistoryMerge:
     def _stored_versions(self, name: str) -> DataFrame:
         return self._stored(name).withColumn("snapshot_no", F.lit(STORED))
 
-    @cached_property
+    @shared_step
     def _agencies(self) -> DataFrame:
         return dimensions.merge_agencies(self._feed.agency, self._stored_versions("agencies"))
 
-    @cached_property
+    @shared_step
     def _routes(self) -> DataFrame:
         stored = self._stored_versions("routes")
         return dimensions.merge_routes(self._feed.routes, stored, self._agencies)
 
-    @cached_property
+    @shared_step
     def _unlinked_stops(self) -> DataFrame:
         return dimensions.merge_stops(self._feed.stops, self._stored_versions("stops"))
 
-    @cached_property
+    @shared_step
     def _stops(self) -> DataFrame:
         return dimensions.link_parents(self._unlinked_stops)
 
-    @cached_property
+    @shared_step
     def _profiles(self) -> DataFrame:
         return materialize(patterns.trip_profiles(self._feed.stop_times))
 
-    @cached_property
+    @shared_step
     def _patterns(self) -> DataFrame:
         profiles, stops = concurrently(
             self._spark, lambda: self._profiles, lambda: self._unlinked_stops
         )
         return materialize(patterns.snapshot_patterns(profiles, stops))
 
-    @cached_property
+    @shared_step
     def _sequences(self) -> DataFrame:
         return patterns.merge_sequences(self._patterns, self._stored_versions("sequences"))
 
-    @cached_property
+    @shared_step
     def _timed_patterns(self) -> DataFrame:
         sequences = self._sequences
         return materialize(patterns.snapshot_timings(self._profiles, self._patterns, sequences))
 
-    @cached_property
+    @shared_step
     def _timings(self) -> DataFrame:
         return patterns.merge_timings(self._timed_patterns, self._stored_versions("timings"))
 
-    @cached_property
+    @shared_step
     def _encoded_trips(self) -> DataFrame:
         routes, timings = concurrently(self._spark, lambda: self._routes, lambda: self._timings)
         schedules = patterns.trip_schedules(self._profiles, self._timed_patterns, timings)
         return materialize(trips.encode_trips(self._feed.trips, routes, schedules))
 
-    @cached_property
+    @shared_step
     def _trips(self) -> DataFrame:
         return trips.merge_trips(self._encoded_trips, self._stored_versions("trips"))
 
-    @cached_property
+    @shared_step
+    def _located_transfers(self) -> DataFrame:
+        stops, routes = self._unlinked_stops, self._routes
+        return materialize(trips.locate_transfers(self._feed.transfers, stops, routes))
+
+    @shared_step
     def _transfers(self) -> DataFrame:
-        id_map, stored = self.trip_id_map, self._stored_versions("transfers")
-        return trips.merge_transfers(
-            self._feed.transfers, stored, self._unlinked_stops, self._routes, id_map
+        rules, id_map = concurrently(
+            self._spark, lambda: self._located_transfers, lambda: self.trip_id_map
         )
+        return trips.merge_transfers(rules, self._stored_versions("transfers"), id_map)
 
-    @cached_property
+    @shared_step
     def _trip_dates(self) -> DataFrame:
         types, id_map = concurrently(
             self._spark,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitloom.execution import materialize
 from transitloom.functions.codes import BIKE_RULES, TRANSFER_TYPES, label
 from transitloom.operators.timetable.calendars import DayTypes, daily_trip_lists
 from transitloom.operators.timetable.dimensions import route_periods, stop_periods
@@ -63,23 +64,33 @@ def trip_id_map(encoded: DataFrame, trips: DataFrame) -> DataFrame:
     return with_version_id(encoded, trips, "trip_id", TRIP_ATTRIBUTES).drop(*TRIP_ATTRIBUTES)
 
 
-def merge_transfers(
-    records: DataFrame, stored: DataFrame, stops: DataFrame, routes: DataFrame, id_map: DataFrame
-) -> DataFrame:
-    """Add the transfer rules that are new once their ids are history ids."""
+def locate_transfers(records: DataFrame, stops: DataFrame, routes: DataFrame) -> DataFrame:
+    """The transfer records with labelled types, and their stops and routes in history ids."""
     rules = records.withColumn("transfer_type", label("transfer_type", TRANSFER_TYPES))
     stop_ids, route_ids = stop_periods(stops), route_periods(routes)
-    trip_ids = id_map.groupBy(*SNAPSHOT, "original_trip_id").agg(F.max("trip_id").alias("trip_id"))
     for end in ("from", "to"):
         rules = translate_ids(rules, f"{end}_stop_id", stop_ids)
         rules = translate_ids(rules, f"{end}_route_id", route_ids)
+    return rules
+
+
+def merge_transfers(rules: DataFrame, stored: DataFrame, id_map: DataFrame) -> DataFrame:
+    """Add the located rules that are new. A published trip id holds within its snapshot only."""
+    published = [*SNAPSHOT, "original_trip_id"]
+    named = rules.select(*SNAPSHOT, F.explode(F.array("from_trip_id", "to_trip_id")))
+    trip_ids = (
+        id_map.join(named.dropna().toDF(*published), published, "left_semi")
+        .groupBy(*published)
+        .agg(F.max("trip_id").alias("trip_id"))
+    )
+    for end in ("from", "to"):
         rules = (
             rules.withColumnRenamed(f"{end}_trip_id", "original_trip_id")
-            .join(trip_ids, [*SNAPSHOT, "original_trip_id"], "left")
+            .join(trip_ids, published, "left")
             .drop("original_trip_id")
             .withColumnRenamed("trip_id", f"{end}_trip_id")
         )
-    additions = unseen_rows(rules, stored, TRANSFER_ATTRIBUTES, "line_no")
+    additions = materialize(unseen_rows(rules, stored, TRANSFER_ATTRIBUTES, "line_no"))
     return stored.unionByName(
         additions.withColumnRenamed("snapshot_at", "first_seen").drop("line_no")
     )

@@ -8,7 +8,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitloom.execution import concurrently, scratch_folder
+from transitloom.execution import scratch_folder
 from transitloom.jobs import history as jobs
 from transitloom.operators.timetable import changes, dimensions, patterns, quality, stop_times
 from transitloom.operators.timetable.history import HistoryMerge
@@ -104,9 +104,7 @@ def trip_id_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_id_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest history id of each publisher's agency, route and stop id."""
-    merge = _merge(spark, data_dir)
-    routes, stops = concurrently(spark, lambda: merge.table("routes"), lambda: merge.table("stops"))
-    return dimensions.latest_ids(merge.table("agencies"), routes, stops)
+    return dimensions.latest_ids(**_merge(spark, data_dir).tables("agencies", "routes", "stops"))
 
 
 def stop_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +114,8 @@ def stop_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restore_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop times decoded from the trips, sequences and timings of the history alone."""
-    merge = _merge(spark, data_dir)
-    return patterns.restore_stop_times(*map(merge.table, ["trips", "sequences", "timings"]))
+    history = _merge(spark, data_dir).tables("trips", "sequences", "timings")
+    return patterns.restore_stop_times(**history)
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,7 @@ from transitloom.sources.tables import read_feed
 
 def _history(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The tables that layers are built from, merged from all snapshots, faulty ones too."""
-    merge = HistoryMerge(read_feed(spark, data_dir))
-    return {name: merge.table(name) for name in reversed(LAYER_TABLES)}
+    return HistoryMerge(read_feed(spark, data_dir)).tables(*LAYER_TABLES)
 
 
 def _stored_history(spark: SparkSession, data_dir: str) -> str:

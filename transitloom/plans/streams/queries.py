@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transitloom.execution import scratch_folder
 from transitloom.jobs.collectors import CALLS, MONITORED_CALLS, open_daily_store, stored_disruptions
-from transitloom.jobs.history import open_history
 from transitloom.operators.live.calls import CALL_COLUMNS
 from transitloom.sources.responses import (
     ESTIMATED_TIMETABLE,
@@ -74,6 +73,6 @@ def stream_timetable_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dataset's day-by-day timetable, kept current as archives land in any order."""
     catalog = read_table(spark, data_dir, "feed_archives")
     stream = replay(catalog, "resource_id", scratch_folder(spark, "landing"))
-    store = open_history(spark, scratch_folder(spark, "timetables"))
+    store = timetables.open_timetable_store(spark, scratch_folder(spark, "timetables"))
     timetables.start_timetable_days(stream, store).awaitTermination()
     return timetables.timetable_days(store)

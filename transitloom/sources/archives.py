@@ -14,7 +14,7 @@ from transitloom.sources.gtfs import FILES, SNAPSHOT, Feed
 
 ship_with_tasks(unzip)
 
-_PARSERS = {
+PARSERS = {
     "string": lambda text: F.nullif(text, F.lit("")),
     "int": parse_int,
     "double": parse_double,
@@ -57,7 +57,7 @@ def raw_cells(file: str) -> dict[str, Column]:
 def typed_cells(file: str) -> dict[str, Column]:
     """A record's values in their declared types: null if absent, empty or unreadable."""
     text = raw_cells(file)
-    return {field.name: _PARSERS[field.kind](text[field.name]) for field in FILES[file]}
+    return {field.name: PARSERS[field.kind](text[field.name]) for field in FILES[file]}
 
 
 def archive_feed(unpacked: DataFrame, snapshots: DataFrame) -> Feed:

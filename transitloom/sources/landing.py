@@ -1,8 +1,69 @@
 """Readers that turn files, as fetchers land them, into the library's input tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitloom.functions.clock import parse_instant, parse_local_instant
+from transitloom.network import DEFAULT_NETWORK, Network
+from transitloom.sources.responses import PAYLOAD_SCHEMAS
+
+_DATASET_SCHEMA = """
+    slug string, type string, updated string,
+    history array<struct<
+        id: bigint, updated_at: string, payload: struct<format: string, permanent_url: string>
+    >>"""
+
+# <endpoint>/[<line code>/[<stop point id>/]]<UTC time of the poll>.json
+_RESPONSE_PATH = rf"/({'|'.join(PAYLOAD_SCHEMAS)})/(?:([^/]+)/)?(?:([^/]+)/)?([0-9T]+)\.json\z"
+
+
+def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    options = {"pathGlobFilter": pattern, "recursiveFileLookup": True}
+    return spark.read.format("binaryFile").options(**options).load(folder)
+
+
+def _path_part(path: Column | str, place: int) -> Column:
+    return F.split_part(path, F.lit("/"), F.lit(place))
+
+
+def read_catalog(
+    spark: SparkSession, datasets_path: str, archives_dir: str, watermarks_dir: str | None = None
+) -> DataFrame:
+    """The `feed_archives` table, from the catalog's JSON documents and the downloaded archives.
+
+    An archive is the file named like the end of its URL; one that wasn't downloaded is null.
+    `watermarks_dir` holds the `<slug>/last_update.txt` files of an earlier installation.
+    """
+    entry = F.col("entry")
+    url = entry["payload"]["permanent_url"]
+    catalog = (
+        spark.read.json(datasets_path, _DATASET_SCHEMA, multiLine=True, mode="FAILFAST")
+        .withColumn("entry", F.explode("history"))
+        .select(
+            F.coalesce(entry["id"], F.xxhash64("slug", entry)).alias("resource_id"),
+            "slug",
+            F.col("type").alias("dataset_type"),
+            parse_instant(F.col("updated")).alias("dataset_updated"),
+            parse_instant(entry["updated_at"]).alias("updated_at"),
+            entry["payload"]["format"].alias("payload_format"),
+            url.alias("permanent_url"),
+            _path_part(url, -1).alias("file_name"),
+        )
+        .dropna(subset=["slug", "updated_at"])
+    )
+    if watermarks_dir is None:
+        catalog = catalog.withColumn("last_update", F.lit(None).cast("string"))
+    else:
+        text = F.btrim(F.col("content").cast("string"), F.lit(" \r\n"))
+        watermarks = _files(spark, watermarks_dir, "last_update.txt").select(
+            _path_part("path", -2).alias("slug"), text.alias("last_update")
+        )
+        catalog = catalog.join(watermarks, "slug", "left")
+    downloads = _files(spark, archives_dir, "*").select(
+        _path_part("path", -1).alias("file_name"), F.col("content").alias("archive")
+    )
+    return catalog.join(downloads, "file_name", "left").drop("file_name")
+
 
 def read_history_list(spark: SparkSession, path: str) -> DataFrame:
     """An exported resource history (CSV) as `resource_id` and `permanent_url`, each id once."""
@@ -12,3 +73,53 @@ def read_history_list(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.min("permanent_url").alias("permanent_url"))
         .dropna()
     )
+
+
+def read_response_files(
+    spark: SparkSession, folder: str, network: Network = DEFAULT_NETWORK
+) -> DataFrame:
+    """The `live_responses` table, from response bodies saved one to a file.
+
+    Files are named like `stop-monitoring/<line code>/<stop point id>/20250331T170000.json`, with
+    the poll's time in UTC and only the folders that apply to the endpoint. Ids don't follow the
+    order of landing.
+    """
+    endpoint, line_code, arrid, polled = (
+        F.nullif(F.regexp_extract("path", _RESPONSE_PATH, group), F.lit("")) for group in range(1, 5)
+    )
+    return (
+        _files(spark, folder, "*.json")
+        .select(
+            F.xxhash64(endpoint, line_code, arrid, polled).alias("response_id"),
+            endpoint.alias("endpoint"),
+            parse_local_instant(polled, "UTC").alias("polled_at"),
+            line_code.alias("line_code"),
+            network.stop_ref(arrid).alias("stop_ref"),
+            F.lit(200).alias("http_status"),
+            F.col("content").cast("string").alias("body"),
+        )
+        .dropna(subset=["polled_at"])
+    )
+
+
+def stop_register(
+    stops: DataFrame, zones: DataFrame, perimeter: DataFrame, network: Network = DEFAULT_NETWORK
+) -> DataFrame:
+    """The `stop_points` table, from the three lists in which a network publishes it.
+
+    `stops` has `arrid`, `arrname` and `zdaid`, `zones` has `zdaid` and `zdaname`, and `perimeter`
+    pairs the ref of each monitored `line` with its stop refs, as `ns2_stoppointref`.
+    """
+    zone_names = zones.groupBy("zdaid").agg(F.min("zdaname").alias("zdaname"))
+    monitored = perimeter.groupBy(F.col("ns2_stoppointref").alias("stop_ref")).agg(
+        F.sort_array(F.collect_set("line")).alias("perimeter_lines")
+    )
+    return (
+        stops.dropna(subset=["arrid"])
+        .groupBy(F.col("arrid").cast("string").alias("arrid"))
+        .agg(F.max(F.struct("arrname", "zdaid")).alias("stop"))
+        .select("arrid", "stop.*", network.stop_ref("arrid").alias("stop_ref"))
+        .join(zone_names, "zdaid", "left")
+        .join(monitored, "stop_ref", "left")
+        .select("arrid", "arrname", F.col("zdaid").cast("string"), "zdaname", "perimeter_lines")
+    )

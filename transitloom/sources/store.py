@@ -1,17 +1,16 @@
-"""Partitioned Parquet tables that change together or not at all.
+"""Parquet tables that change together or not at all.
 
     <folder>/<table>/commit=<id>/<column>=<value>/*.parquet
     <folder>/_manifests/<number>.json
 
-A commit writes new folders, then publishes a manifest naming the folders that make up each
-partition. Readers follow the newest manifest, so an interrupted write is never seen. Nothing is
-overwritten or removed. A store has one writer at a time.
+A commit writes new folders, then publishes a manifest naming the folders that make up each table.
+Readers follow the newest manifest, so an interrupted write is never seen. Nothing is overwritten
+or removed. A store has one writer at a time; a second one fails instead of undoing the first.
 """
 
 import json
 import uuid
 from collections.abc import Iterable, Mapping
-from copy import deepcopy
 from functools import partial
 from urllib.parse import unquote
 
@@ -27,18 +26,24 @@ from transitloom.sources.tables import empty_table, restore_columns, write_parti
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _value_of(partition_folder: str) -> str:
-    value = unquote(partition_folder.partition("=")[2])
+def _partition_of(folder: str) -> str:
+    value = unquote(folder.rpartition("=")[2])
     return "" if value == _EMPTY_VALUE else value
 
 
 class TableStore:
-    """The tables under `folder`, all partitioned by the never-null column `partition_by`."""
+    """The tables under `folder`, as of the moment it was opened and its own commits since.
 
-    def __init__(self, spark: SparkSession, folder: str, partition_by: str):
+    They are partitioned by the never-null column `partition_by`, except the `unpartitioned` ones.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, partition_by: str, unpartitioned: Iterable[str] = ()
+    ):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.partition_by = partition_by
+        self._unpartitioned = set(unpartitioned)
         self._root = SharedPath(spark, folder)
         self._manifests = self._root / "_manifests"
         published = [name for name in self._manifests.names() if name.endswith(".json")]
@@ -65,12 +70,16 @@ class TableStore:
             if if_missing is None:
                 raise FileNotFoundError(f"{self.folder} holds no table '{table}'")
             return empty_table(self.spark, if_missing)
-        schema = StructType.fromJson(self._tables[table]["schema"])
-        folders = self._current_folders(table, partitions)
-        if not folders:
+        schema, base = StructType.fromJson(self._tables[table]["schema"]), f"{self.folder}/{table}"
+        paths = [
+            f"{base}/{folder}"
+            for folder in self._tables[table]["folders"]
+            if partitions is None or _partition_of(folder) in partitions
+        ]
+        if not paths:
             return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{table}")
-        return restore_columns(reader.parquet(*folders), schema, self.partition_by)
+        rows = self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
+        return restore_columns(rows, schema, self.partition_by)
 
     def read_beside(self, table: str, rows: DataFrame) -> DataFrame:
         """Read the stored rows of just those partitions that `rows` would go to."""
@@ -85,8 +94,8 @@ class TableStore:
     ) -> None:
         """Write rows to several tables and make them visible at once.
 
-        Rows in `replace` supersede the partitions they belong to, and the partitions named in
-        `emptied` even if no row goes there. Rows in `append` are added to theirs.
+        Rows in `append` are added. Rows in `replace` supersede an unpartitioned table whole, and
+        otherwise the partitions they belong to as well as those named in `emptied`.
         """
         replace, emptied = replace or {}, set(emptied)
         changes = {**replace, **(append or {})}
@@ -95,47 +104,39 @@ class TableStore:
             self.spark, *(partial(self._write, name, commit, df) for name, df in changes.items())
         )
 
-        tables = deepcopy(self._tables)
+        tables = dict(self._tables)
         for (name, rows), new_folders in zip(changes.items(), written):
-            commits_by_folder = tables.get(name, {}).get("partitions", {})
-            if name in replace:
-                superseded = emptied | set(map(_value_of, new_folders))
-                commits_by_folder = {
-                    folder: commits
-                    for folder, commits in commits_by_folder.items()
-                    if _value_of(folder) not in superseded
-                }
-            for folder in new_folders:
-                commits_by_folder.setdefault(folder, []).append(commit)
-            tables[name] = {"schema": rows.schema.jsonValue(), "partitions": commits_by_folder}
+            kept = tables.get(name, {}).get("folders", [])
+            if name in replace and name in self._unpartitioned:
+                kept = []
+            elif name in replace:
+                superseded = emptied | set(map(_partition_of, new_folders))
+                kept = [folder for folder in kept if _partition_of(folder) not in superseded]
+            tables[name] = {"schema": rows.schema.jsonValue(), "folders": kept + new_folders}
         self._publish(tables)
 
     def unused_folders(self) -> list[str]:
         """The superseded or never published folders, for a retention job to remove."""
         unused = []
-        for table in self._tables:
-            current = set(self._current_folders(table))
-            for commit in (self._root / table).names():
-                written = self._root / table / commit
-                folders = (f"{written.location}/{name}" for name in self._folders_in(written))
-                unused += [folder for folder in folders if folder not in current]
-        return unused
-
-    def _current_folders(self, table: str, partitions: set[str] | None = None) -> list[str]:
-        return [
-            f"{self.folder}/{table}/{commit}/{folder}"
-            for folder, commits in self._tables[table]["partitions"].items()
-            if partitions is None or _value_of(folder) in partitions
-            for commit in commits
-        ]
-
-    def _folders_in(self, written: SharedPath) -> list[str]:
-        return [name for name in written.names() if name.startswith(f"{self.partition_by}=")]
+        for table, entry in self._tables.items():
+            commits = (self._root / table).names()
+            written = {folder for commit in commits for folder in self._folders(table, commit)}
+            unused += [f"{self.folder}/{table}/{name}" for name in written - set(entry["folders"])]
+        return sorted(unused)
+
+    def _folders(self, table: str, commit: str) -> list[str]:
+        if table in self._unpartitioned:
+            return [commit]
+        names = (self._root / f"{table}/{commit}").names()
+        return [f"{commit}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
 
     def _write(self, table: str, commit: str, rows: DataFrame) -> list[str]:
-        target = self._root / f"{table}/{commit}"
-        write_partitioned(rows, target.location, self.partition_by)
-        return self._folders_in(target)
+        target = f"{self.folder}/{table}/{commit}"
+        if table in self._unpartitioned:
+            rows.hint("rebalance").write.parquet(target)
+        else:
+            write_partitioned(rows, target, self.partition_by)
+        return self._folders(table, commit)
 
     def _publish(self, tables: dict[str, dict]) -> None:
         number = self.commits + 1

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,41 +24,45 @@ _LANDED_SCHEMA = """
     first_day date, last_day date"""
 
 
+def open_timetable_store(spark: SparkSession, folder: str) -> TableStore:
+    """The store of day-by-day timetables in `folder`, which needn't exist yet."""
+    return TableStore(spark, folder, "slug", unpartitioned=[LANDED_ARCHIVES])
+
+
 def update_timetable_days(catalog_rows: DataFrame, store: TableStore) -> None:
     """Log each new archive with its status, and let it take over the days it governs.
 
     An archive can only ever lose days to others. So just the days that the new archives win are
     computed, and stored days are kept where their archive still governs them.
     """
+    offered = timetable_resources(catalog_rows)
+    log = store.read(LANDED_ARCHIVES, if_missing=_LANDED_SCHEMA)
+    new = as_snapshots(offered, "resource_id").join(log, "resource_id", "left_anti").distinct()
     with scratch_scope(store.spark):
-        offered = timetable_resources(catalog_rows)
-        slugs = store.partitions_of(offered)
-        logged = store.read(LANDED_ARCHIVES, slugs, _LANDED_SCHEMA)
         unpacked = materialize(unpack_archives(offered), partition_by="file")
-        new = as_snapshots(offered, "resource_id").distinct().join(logged, "resource_id", "left_anti")
         checked = materialize(validate_archives(new, unpacked))
-        feed = archive_feed(unpacked, checked.where(F.col("status") == "ok"))
-        landed = materialize(
-            checked.join(calendars.service_windows(feed), SNAPSHOT, "left").select(*logged.columns)
-        )
+        usable = checked.where(F.col("status") == "ok")
+        feed = archive_feed(unpacked, usable)
+        landed = checked.join(calendars.service_windows(feed), SNAPSHOT, "left")
+        log = materialize(log.unionByName(landed.select(*log.columns)))
 
-        known = logged.unionByName(landed).select(*SNAPSHOT, "first_day", "last_day")
+        known = log.select(*SNAPSHOT, "first_day", "last_day")
         windows = materialize(calendars.cut_by_successors(known, ["snapshot_at", "snapshot_no"]))
-        types = calendars.day_types(feed, windows.join(landed, SNAPSHOT, "left_semi"))
+        types = calendars.day_types(feed, windows.join(usable, SNAPSHOT, "left_semi"))
         won = calendars.daily_trip_lists(types, calendars.published_trips(feed))
         kept = (
-            store.read(TIMETABLE_DAYS, slugs, won.schema)
+            store.read(TIMETABLE_DAYS, store.partitions_of(usable), won.schema)
             .join(windows, SNAPSHOT)
             .where(F.col("service_date") <= F.col("last_day"))
             .select(*won.columns)
         )
-        store.commit({TIMETABLE_DAYS: kept.unionByName(won)}, {LANDED_ARCHIVES: landed})
+        store.commit({TIMETABLE_DAYS: kept.unionByName(won), LANDED_ARCHIVES: log})
 
 
 def start_timetable_days(
     catalog_rows: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `timetable_days` current in a store that is partitioned by slug."""
+    """Keep `timetable_days` current."""
     merge = partial(update_timetable_days, store=store)
     return start_into_store(catalog_rows, store, TIMETABLE_DAYS, merge, every)
 
