@@ -47,7 +47,7 @@ class Archive:
                 for name in FILES
                 if entry.filename.endswith(f"{name}.txt")
             }
-            return {name: archive.read(entry).decode("utf-8-sig") for name, entry in entries.items()}
+            return {name: archive.read(entries[name]).decode("utf-8-sig") for name in entries}
         except (zipfile.BadZipFile, zlib.error, UnicodeDecodeError):
             return None
 

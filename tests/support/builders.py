@@ -153,12 +153,12 @@ def estimated_call(arrid: str | None, departure: str | None = None, **fields) ->
     return {"StopPointRef": ref, "ExpectedDepartureTime": departure} | fields
 
 
-def estimated_journey(line: str, journey: str | None, calls: list | None, **fields) -> dict:
+def estimated_journey(line: str, journey: str | None, calls: list | None) -> dict:
     return {
         "LineRef": {"value": line_ref(line)},
         "DatedVehicleJourneyRef": {"value": journey},
         "EstimatedCalls": {"EstimatedCall": calls},
-    } | fields
+    }
 
 
 def estimated_timetable(*frames: list) -> dict:

@@ -1,4 +1,4 @@
-"""The timetable history in plain Python, one snapshot at a time, to check the Spark jobs against."""
+"""The timetable history in plain Python, snapshot by snapshot, to check the Spark jobs against."""
 
 import re
 from collections import defaultdict
@@ -71,10 +71,10 @@ class DatasetHistory:
             self._merge_dimensions(files)
             trips = self._merge_trips(files)
             self._merge_transfers(files["transfers"], trips)
-            new_days = {
-                day: ([id_ for row, id_ in trips if row["service_id"] in services], published, source)
-                for day, services in services_by_day(files, published).items()
-            }
+            new_days = {}
+            for day, services in services_by_day(files, published).items():
+                running = [id_ for row, id_ in trips if row["service_id"] in services]
+                new_days[day] = running, published, source
             self.days = supersede(self.days, new_days)
 
     def rows(self, slug: str, table: str) -> list[dict]:
@@ -99,6 +99,7 @@ class DatasetHistory:
             return {row[column] for row in files[file] for column in columns} - {None}
 
         agencies = {self._agency_id(row) for row in files["agency"]}
+        routes = cells("routes", "route_id") | set(self.newest["routes"])
         stops = cells("stops", "stop_id") | set(self.newest["stops"])
         dates = cells("calendar", "start_date", "end_date") | cells("calendar_dates", "date")
         return (
@@ -107,7 +108,7 @@ class DatasetHistory:
             and None not in map(day_of, dates)
             and bool(services_by_day(files, published))
             and cells("routes", "agency_id") <= agencies
-            and cells("trips", "route_id") <= cells("routes", "route_id") | set(self.newest["routes"])
+            and cells("trips", "route_id") <= routes
             and cells("stop_times", "stop_id") <= stops
             and cells("transfers", "from_stop_id", "to_stop_id") <= stops
         )

@@ -265,8 +265,8 @@ class OddData:
         return calls + [call | {"line_ref": "other form"} for call in calls[:5]]
 
     def time_text(self, polled_at: datetime) -> str | None:
-        moment = polled_at.replace(minute=0) + timedelta(minutes=self.pick(-40, -5, 0, 0.01, 30, 95))
-        clock = moment.replace(tzinfo=None)
+        offset = timedelta(minutes=self.pick(-40, -5, 0, 0.01, 30, 95))
+        clock = polled_at.replace(minute=0, tzinfo=None) + offset
         local = f"{(clock + timedelta(hours=2)).isoformat()}+02:00"
         unreadable = ["", "inconnu", f"{clock:%Y-%m-%d}", "2025-02-30T10:00:00Z", None]
         return self.mostly(self.pick(f"{clock.isoformat()}Z", local, str(clock)), *unreadable)
@@ -293,14 +293,16 @@ class OddData:
         def journey() -> dict | None:
             line, ref = self.pick(*LINES[2:5]), self.pick("j0", "j1", "j1", None)
             calls = self.mostly(self.several(call, 0, 4))
-            return self.mostly(builders.estimated_journey(line, ref, calls, **self.journey_fields()))
+            return self.mostly(builders.estimated_journey(line, ref, calls) | self.journey_fields())
 
-        return builders.estimated_timetable(*self.several(lambda: self.several(journey, 0, 6), 0, 2))
+        frames = self.several(lambda: self.several(journey, 0, 6), 0, 2)
+        return builders.estimated_timetable(*frames)
 
     def monitoring_body(self, polled_at: datetime) -> dict:
         def journey() -> dict | None:
-            call = self.mostly(self.call_fields(polled_at) | {"Order": self.pick(1, None)}, {}, None)
-            return self.mostly(self.journey_fields() | {"MonitoredCall": call})
+            call = self.call_fields(polled_at) | {"Order": self.pick(1, None)}
+            visit = {"MonitoredCall": self.mostly(call, {}, None)}
+            return self.mostly(self.journey_fields() | visit)
 
         journeys = self.several(journey, 0, 4)
         return builders.stop_monitoring(self.mostly(journeys + journeys[:1]))
@@ -315,9 +317,9 @@ class OddData:
             return {"begin": begin, "end": self.pick("20250402T000000", "20250331T090000")}
 
         def impacted() -> dict:
-            kinds = self.random.sample(["impacted_section", "impacted_rail_section"], self.pick(1, 2))
+            kinds = ["impacted_section", "impacted_rail_section"]
             line = {"pt_object": {"id": f"line:NET:{self.pick(*LINES[2:4])}"}}
-            return line | {kind: section() for kind in kinds}
+            return line | {kind: section() for kind in self.random.sample(kinds, self.pick(1, 2))}
 
         def message() -> dict:
             channel = self.mostly({"name": self.pick("titre", "moteur", "sms")})

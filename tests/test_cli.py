@@ -55,10 +55,10 @@ def test_from_catalog_to_stop_layers(spark, run, land, tmp_path):
     history = [entry("2025-01-01"), entry("2025-02-01"), entry("2025-03-01")]
     stops = [stop("A", parent="hall"), stop("B"), stop("hall")]
     land("datasets.json", [dataset | {"history": history}])
-    land("downloads/2025-02-01.zip", zipped(csv_entries(timetable(stops=stops))))
+    land("zips/2025-02-01.zip", zipped(csv_entries(timetable(stops=stops))))
     land("old/town/last_update.txt", b"2025-01-15 00:00:00+00:00\n")
 
-    run("import-catalog --datasets @datasets.json --landing @downloads --watermarks @old --data @in")
+    run("import-catalog --datasets @datasets.json --landing @zips --watermarks @old --data @in")
     run("collect-timetables --data @in --history @history")
     log = read_log(open_history(spark, f"{tmp_path}/history"))
     expected = [(utc("2025-02-01T10:00"), []), (utc("2025-03-01T10:00"), ["bad_zip"])]
@@ -108,7 +108,8 @@ def test_from_responses_to_line_series(spark, run, land, tmp_path):
     assert values_of(disruptions, "file_date", "line") == [(date(2025, 4, 1), "X")]
 
     def result(name: str, *columns: str) -> list[tuple]:
-        return values_of(spark.read.parquet(f"{tmp_path}/{name}").select(*columns).distinct(), *columns)
+        written = spark.read.parquet(f"{tmp_path}/{name}")
+        return values_of(written.select(*columns).distinct(), *columns)
 
     run("zone-frequency --data @in --calls @live --output @frequency")
     assert result("frequency/zones", "frequency_rank", "zdaname") == [(1, "Centre"), (2, None)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import graph_model
 from tests.support.compare import assert_same_rows, rows_of, values_of
-from transitloom.operators.graph import search
+from transitloom.operators.graph import kernels, search
 from transitloom.operators.graph.components import connected_components
 from transitloom.operators.graph.search import Graphs
 from transitloom.operators.timetable.routing import earliest_arrivals
@@ -70,8 +70,10 @@ def test_shortest_paths(spark, task_rows):
     assert_same_rows(rows_of(paths), expected_paths())
 
 
-def test_sources_split_into_many_blocks(spark, monkeypatch):
-    monkeypatch.setattr(search, "_BLOCK_WORK", 30)
+def test_work_split_into_many_blocks_and_portions(spark, monkeypatch):
+    monkeypatch.setattr(search, "_BLOCK_WORK", 60)
+    monkeypatch.setattr(search, "_MIN_BLOCK_SOURCES", 1)
+    monkeypatch.setattr(kernels, "_PORTION", 20)
     paths = graphs_of(spark, 1000).shortest_paths(weight=F.col("time"), with_path=True)
     assert_same_rows(rows_of(paths), expected_paths())
 

@@ -56,7 +56,7 @@ def test_interrupted_and_repeated_runs_store_what_one_pass_would(spark, odd_dir,
     assert store.commits == 2
     for name, stored in read_history(store).items():
         assert_same_rows(rows_of(stored.drop("snapshot_no")), table_rows(histories, name))
-    merged_at = [[at for at, merged in history.outcomes if merged] for history in histories.values()]
+    merged_at = [[at for at, merged in each.outcomes if merged] for each in histories.values()]
     untouched = sum(bool(times) and max(times) < DAYS[1] for times in merged_at)
     assert len(first_files & set(store.read("stops").inputFiles())) == untouched > 0
 

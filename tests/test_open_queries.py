@@ -52,7 +52,8 @@ def test_delay_quantiles(results, data_dir):
     delays = defaultdict(list)
     for call in sql_rows("calls_by_service_date", data_dir):
         if not call["cancelled"] and call["delay_s"] is not None:
-            line, hour = call["line_ref"], call["call_time"].astimezone(ZoneInfo("Europe/Paris")).hour
+            line = call["line_ref"]
+            hour = call["call_time"].astimezone(ZoneInfo("Europe/Paris")).hour
             levels = [("line_hour", line, hour), ("line", line, -1), ("hour", "*", hour)]
             for group in [*levels, ("all", "*", -1)]:
                 delays[group].append(call["delay_s"])
@@ -113,7 +114,8 @@ def test_sampled_betweenness_of_a_large_tree(spark):
     below = [1] * size
     for node in range(size - 1, 0, -1):
         below[(node - 1) // 3] += below[node]
-    estimates = rows_of(approx_link_betweenness(spark.createDataFrame(links, ["slug", "src", "dst"])))
+    tree = spark.createDataFrame(links, ["slug", "src", "dst"])
+    estimates = rows_of(approx_link_betweenness(tree))
     assert len(estimates) == len(links)
     for row in estimates:
         cut_off = below[int(row["node_b"])]
@@ -124,7 +126,8 @@ def test_sampled_betweenness_of_a_large_tree(spark):
 def test_delay_forecast_beats_no_change_on_the_held_out_day(results, sample_dir):
     forecasts = results("learn_next_stop_delay", sample_dir)
     legs = grouped(sql_rows("journey_legs", sample_dir), "service_date")
-    assert_same_rows([{k: row[k] for k in legs[max(legs)][0]} for row in forecasts], legs[max(legs)])
+    held_out = legs[max(legs)]
+    assert_same_rows([{name: row[name] for name in held_out[0]} for row in forecasts], held_out)
 
     def error(column: str) -> float:
         return mean(abs(row[column] - row["actual_delay_s"]) for row in forecasts)

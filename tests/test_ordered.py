@@ -22,12 +22,14 @@ def skewed(spark):
 
 def test_numbering_equals_a_window(skewed):
     order = [F.desc("value"), "name"]
-    expected = skewed.withColumn("no", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
+    window = Window.partitionBy("key").orderBy(*order)
+    expected = skewed.withColumn("no", F.row_number().over(window))
     assert_same_rows(rows_of(number_rows(skewed, ["key"], order, "no", 1)), rows_of(expected))
 
 
 def test_sums_and_maxima_equal_a_window(skewed):
     window, value = Window.partitionBy("key").orderBy("name"), F.col("value")
-    expected = skewed.withColumns({"sum": F.sum(value).over(window), "max": F.max(value).over(window)})
+    totals = {"sum": F.sum(value).over(window), "max": F.max(value).over(window)}
+    expected = skewed.withColumns(totals)
     actual = running_totals(skewed, ["key"], ["name"], {"sum": value}, {"max": value})
     assert_same_rows(rows_of(actual), rows_of(expected))

@@ -42,7 +42,7 @@ def run_with_interruptions(*starters) -> None:
 
     def run_all() -> list:
         with ThreadPoolExecutor(len(starters)) as pool:
-            runs = [pool.submit(lambda start=start: start().awaitTermination()) for start in starters]
+            runs = [pool.submit(start().awaitTermination) for start in starters]
         return [run.exception() for run in runs]
 
     for published in (False, True):

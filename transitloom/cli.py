@@ -201,12 +201,13 @@ def corridor(spark: SparkSession, args: Arguments) -> DataFrame:
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a store current as Parquet files of responses land."""
     responses = watch_folder(spark, args.landing, SCHEMAS["live_responses"])
-    store, network = collectors.open_daily_store(spark, args.store), _network(args)
-    inputs = responses, read_table(spark, args.data, "stop_points"), store, args.every
+    target = collectors.open_daily_store(spark, args.store), args.every
+    inputs = responses, read_table(spark, args.data, "stop_points"), *target
+    network = _network(args)
     start = {
         "calls": lambda: live_streams.start_latest_calls(*inputs),
         "monitored-calls": lambda: live_streams.start_monitored_calls(*inputs, network),
-        "disruptions": lambda: live_streams.start_disruptions(responses, store, args.every, network),
+        "disruptions": lambda: live_streams.start_disruptions(responses, *target, network),
         "delay-windows": lambda: delays.start_delay_windows(*inputs),
         "journey-progress": lambda: progress.start_journey_progress(*inputs),
         "disrupted-journeys": lambda: disrupted_journeys.start_disrupted_journeys(*inputs, network),

@@ -17,7 +17,7 @@ def undirected(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     return links.select(*keys, *ends).distinct()
 
 
-def _contract(links: DataFrame, keys: Sequence[str], seed: int) -> tuple[DataFrame, DataFrame]:
+def _shrink(links: DataFrame, keys: Sequence[str], seed: int) -> tuple[DataFrame, DataFrame]:
     """Merge every node into a leader: the first of itself and its neighbours in a random order.
 
     This removes a constant share of the nodes on average, however long the paths are (Bögeholz,
@@ -43,14 +43,12 @@ def _contract(links: DataFrame, keys: Sequence[str], seed: int) -> tuple[DataFra
 def _labels(links: DataFrame, keys: Sequence[str], task_rows: int, depth: int = 0) -> DataFrame:
     """A `label` per `node` that is equal exactly within a component."""
     small, large = split_by_group_size(materialize(links), keys, task_rows)
-    packed = small.groupBy(*keys).agg(
-        F.collect_list(F.struct("src", "dst")).alias("links"), F.count("*").alias("work")
-    )
+    packed = small.groupBy(*keys).agg(F.collect_list(F.struct("src", "dst")).alias("links"))
     labels = run_kernel(packed, keys, kernels.component_labels, "node string, label string")
     if large is None:
         return labels
-    leaders, contracted = _contract(large, keys, seed=depth)
-    inner = _labels(contracted, keys, task_rows, depth + 1).withColumnRenamed("node", "leader")
+    leaders, shrunk = _shrink(large, keys, seed=depth)
+    inner = _labels(shrunk, keys, task_rows, depth + 1).withColumnRenamed("node", "leader")
     merged = leaders.join(inner, [*keys, "leader"], "left")
     return labels.unionByName(
         merged.select(*keys, "node", F.coalesce("label", "leader").alias("label"))

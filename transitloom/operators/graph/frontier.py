@@ -74,15 +74,15 @@ def shortest_paths(
     return paths.join(minimize(start, state, "distance", advance), state)
 
 
-def edge_loads(edges: DataFrame, sources: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each edge's share of the fewest-edge paths from the sources, in several rows to be summed.
+def edge_loads(edges: DataFrame, sources: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """The edges' shares of the fewest-edge paths from the sources, level by level, to be summed.
 
     Going back from the farthest level, a node's `share` is the load that each path to it carries.
     """
     *nearer, farthest = _levels(edges, sources, keys, with_path=False)
     own_share = (1 / F.col("path_count")).alias("share")
     shares = farthest.select(*keys, "source", F.col("node").alias("dst"), own_share)
-    loads = [edges.select(*keys, "src", "dst", F.lit(0.0).alias("load"))]
+    loads = []
     for level in reversed(nearer):
         flows = materialize(_leaving(level, edges, keys).join(shares, [*keys, "source", "dst"]))
         load = F.col("path_count") * F.col("share")
@@ -93,4 +93,4 @@ def edge_loads(edges: DataFrame, sources: DataFrame, keys: Sequence[str]) -> Dat
             .groupBy(*keys, "source", "dst")
             .agg(F.sum("share").alias("share"))
         )
-    return union_all(loads)
+    return loads

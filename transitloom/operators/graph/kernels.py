@@ -12,24 +12,29 @@ import pyarrow.compute as pc
 
 Chunks = Iterator[dict[str, pa.Array | np.ndarray]]
 
-_WORK_PER_CALL = 1 << 19
-_PATH_NODES_PER_CHUNK = 1 << 20
+# Work is done in portions of about this many array elements, which bounds a task's memory.
+_PORTION = 1 << 20
 
 
 def run_on_rows(
     kernel: Callable[..., Chunks], keys: Sequence[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Give the kernel as many rows at a time as their `work` allows, and add their keys."""
+    """Give the kernel the list columns of a portion of rows at a time, and add the rows' keys."""
     for batch in batches:
-        call_no = np.cumsum(batch["work"].to_numpy()) // _WORK_PER_CALL
-        _, starts, lengths = np.unique(call_no, return_index=True, return_counts=True)
-        for part in map(batch.slice, starts, lengths):
-            names = part.drop_columns([*keys, "work"]).schema.names
-            for chunk in kernel(**{name: _flat(part[name]) for name in names}):
+        lists = batch.drop_columns(keys).schema.names
+        for start, length in _portions(batch[lists[0]].value_lengths().to_numpy()):
+            part = batch.slice(start, length)
+            for chunk in kernel(**{name: _flat(part[name]) for name in lists}):
                 rows = chunk.pop("row")
                 yield pa.record_batch({key: part[key].take(rows) for key in keys} | chunk)
 
 
+def _portions(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cut a list of items of the given sizes into runs, as pairs of start and length."""
+    portion = np.cumsum(sizes, dtype=np.int64) // _PORTION
+    return zip(*np.unique(portion, return_index=True, return_counts=True)[1:])
+
+
 def _flat(lists: pa.ListArray) -> pa.RecordBatch:
     """The structs of all the lists, with the `row` they come from."""
     rows = np.repeat(np.arange(len(lists)), lists.value_lengths())
@@ -54,22 +59,29 @@ class _Nodes:
         self.columns = np.split(numbers, np.cumsum([len(table) for table, _ in columns[:-1]]))
 
 
-class _Search:
-    """A breadth-first search from many sources at once, over edges sorted by src and dst.
-
-    There is one state for each source and each node of that source's graph.
-    """
+class _Adjacency:
+    """Edges sorted by src and dst, indexed for searches from the given sources."""
 
     def __init__(self, edges: pa.RecordBatch, sources: pa.RecordBatch):
         self.nodes = _Nodes((edges, "src"), (edges, "dst"), (sources, "source"))
-        tails, heads, roots = self.nodes.columns
-        self._stride = heads - tails
-        self._first_edge = np.searchsorted(tails, np.arange(len(self.nodes.rows) + 1))
-        first_node, end_node = (
-            np.searchsorted(self.nodes.rows, sources["row"], side) for side in ("left", "right")
-        )
-        self.node_of = _ranges(first_node, end_node - first_node)
-        self.root_of = np.repeat(roots, end_node - first_node)
+        tails, heads, self._roots = self.nodes.columns
+        self.stride = heads - tails
+        self.first_edge = np.searchsorted(tails, np.arange(len(self.nodes.rows) + 1))
+        self._work = np.bincount(edges["row"])[sources["row"]]
+
+    def searches(self) -> Iterator["_Search"]:
+        """Search from all the sources, from as many at a time as fit in memory."""
+        for start, length in _portions(self._work):
+            yield _Search(self, self._roots[start : start + length])
+
+
+class _Search:
+    """A breadth-first search with one state for each root and each node of that root's graph."""
+
+    def __init__(self, graph: _Adjacency, roots: np.ndarray):
+        self._graph, rows = graph, graph.nodes.rows
+        begin, end = (np.searchsorted(rows, rows[roots], side) for side in ("left", "right"))
+        self.node_of, self.root_of = _ranges(begin, end - begin), np.repeat(roots, end - begin)
         self._starts = frontier = np.flatnonzero(self.node_of == self.root_of)
 
         self.hops = np.full(len(self.node_of), -1, np.int32)
@@ -92,10 +104,10 @@ class _Search:
 
     def _leaving(self, states: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The state, the edge and the next state of every way out of `states`."""
-        nodes = self.node_of[states]
-        degree = self._first_edge[nodes + 1] - self._first_edge[nodes]
-        origin, edge = np.repeat(states, degree), _ranges(self._first_edge[nodes], degree)
-        return origin, edge, origin + self._stride[edge]
+        first_edge, nodes = self._graph.first_edge, self.node_of[states]
+        degree = first_edge[nodes + 1] - first_edge[nodes]
+        origin, edge = np.repeat(states, degree), _ranges(first_edge[nodes], degree)
+        return origin, edge, origin + self._graph.stride[edge]
 
     def distances(self, weights: np.ndarray) -> np.ndarray:
         """The least total weight with which each state can be reached."""
@@ -116,34 +128,36 @@ class _Search:
             nodes[place] = self.node_of[states]
             goes_on = self._parent[states] >= 0
             states, place = self._parent[states][goes_on], place[goes_on] - 1
-        return pa.ListArray.from_arrays(np.append(0, ends), self.nodes.names.take(nodes))
+        return pa.ListArray.from_arrays(np.append(0, ends), self._graph.nodes.names.take(nodes))
 
 
 def shortest_paths(edges: pa.RecordBatch, sources: pa.RecordBatch, with_path: bool) -> Chunks:
     """Hops and path counts from each source, with distances if the edges have a weight."""
-    search = _Search(edges, sources)
-    measures = {"hops": search.hops, "path_count": search.path_count}
-    if "weight" in edges.schema.names:
-        measures["distance"] = search.distances(edges["weight"].to_numpy())
-    reached, names = np.flatnonzero(search.hops >= 0), search.nodes.names
-    length = _PATH_NODES_PER_CHUNK // len(search.steps)
-    for states in np.split(reached, range(length, len(reached), length)):
-        root, node = search.root_of[states], search.node_of[states]
-        chunk = {"source": names.take(root), "node": names.take(node)}
-        chunk |= {name: values[states] for name, values in measures.items()}
-        if with_path:
-            chunk["path"] = search.paths(states)
-        yield chunk | {"row": search.nodes.rows[node]}
+    graph = _Adjacency(edges, sources)
+    for search in graph.searches():
+        measures = {"hops": search.hops, "path_count": search.path_count}
+        if "weight" in edges.schema.names:
+            measures["distance"] = search.distances(edges["weight"].to_numpy())
+        reached = np.flatnonzero(search.hops >= 0)
+        for start, length in _portions(search.hops[reached] + 1):
+            states = reached[start : start + length]
+            root, node = search.root_of[states], search.node_of[states]
+            chunk = {"source": graph.nodes.names.take(root), "node": graph.nodes.names.take(node)}
+            chunk |= {name: values[states] for name, values in measures.items()}
+            if with_path:
+                chunk["path"] = search.paths(states)
+            yield chunk | {"row": graph.nodes.rows[node]}
 
 
 def edge_loads(edges: pa.RecordBatch, sources: pa.RecordBatch) -> Chunks:
     """Each edge's share of the fewest-edge paths from the sources, summed over all targets."""
-    search = _Search(edges, sources)
-    beyond, load = np.zeros(len(search.hops)), np.zeros(len(edges))
-    for origin, edge, target in reversed(search.steps):
-        flow = search.path_count[origin] / search.path_count[target] * (1 + beyond[target])
-        np.add.at(beyond, origin, flow)
-        np.add.at(load, edge, flow)
+    load = np.zeros(len(edges))
+    for search in _Adjacency(edges, sources).searches():
+        beyond = np.zeros(len(search.hops))
+        for origin, edge, target in reversed(search.steps):
+            flow = search.path_count[origin] / search.path_count[target] * (1 + beyond[target])
+            np.add.at(beyond, origin, flow)
+            np.add.at(load, edge, flow)
     yield {"row": edges["row"], "src": edges["src"], "dst": edges["dst"], "load": load}
 
 

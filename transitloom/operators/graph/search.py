@@ -1,7 +1,8 @@
 """Shortest paths and betweenness in any number of graphs of any size.
 
-Spark cuts the work into pairs of a graph and a block of its sources, and each task searches a few
-such pairs. Graphs with too many edges for that are searched by joins, with the same results.
+Spark cuts large graphs into their connected pieces, and the work into pairs of a piece and a block
+of its sources. Each task searches some of these pairs. A piece with too many edges for a task is
+searched by joins instead, with the same results.
 """
 
 from collections.abc import Sequence
@@ -12,11 +13,16 @@ from pyspark.sql import functions as F
 
 from transitloom.execution import materialize
 from transitloom.operators.graph import frontier, kernels
+from transitloom.operators.graph.components import connected_components
 from transitloom.operators.graph.tasks import TASK_ROWS, run_kernel
-from transitloom.operators.rows import sorted_rows, sorted_set, split_by_group_size
+from transitloom.operators.rows import sorted_rows, sorted_set, split_by_group_size, union_all
 
-# Sources times edges in one block of work, which bounds a task's memory.
+# A graph with at most this many edges isn't worth cutting into pieces.
+_WHOLE_GRAPH_EDGES = 5000
+
+# A block has about this many sources times edges, but enough sources to repay copying the edges.
 _BLOCK_WORK = 4_000_000
+_MIN_BLOCK_SOURCES = 64
 
 
 class Graphs:
@@ -29,7 +35,13 @@ class Graphs:
     def __init__(self, edges: DataFrame, keys: Sequence[str], task_rows: int = TASK_ROWS):
         self.keys = list(keys)
         self.edges = materialize(edges)
-        self._small, self._large = split_by_group_size(self.edges, keys, task_rows)
+        whole, to_cut = split_by_group_size(self.edges, keys, min(_WHOLE_GRAPH_EDGES, task_rows))
+        self._small, self._large = whole.withColumn("piece", F.lit("")), None
+        if to_cut is not None:
+            nodes = connected_components(to_cut, keys).select(*keys, "node", "component")
+            pieces = materialize(to_cut.join(nodes.toDF(*keys, "src", "piece"), [*keys, "src"]))
+            small, self._large = split_by_group_size(pieces, [*keys, "piece"], task_rows)
+            self._small = self._small.unionByName(small)
 
     def degrees(self) -> DataFrame:
         """One row per `node`, with its number of neighbours as `degree`."""
@@ -54,23 +66,23 @@ class Graphs:
         if with_path:
             returns += ", path array<string>"
 
-        blocks = self._blocks(self._small, sources, edge)
         kernel = partial(kernels.shortest_paths, with_path=with_path)
-        paths = run_kernel(blocks, self.keys, kernel, returns)
+        paths = run_kernel(self._blocks(sources, edge), self.keys, kernel, returns)
         if self._large is None:
             return paths
-        edges, starts = self._large.select(*self.keys, *edge), self._starts(self._large, sources)
+        edges, starts = self._large.select(*self.keys, *edge), self._large_sources(sources)
         return paths.unionByName(frontier.shortest_paths(edges, starts, self.keys, with_path))
 
     def edge_loads(self, sources: DataFrame | None = None) -> DataFrame:
         """Each edge's `load`: its share of the fewest-edge paths, over sources and all targets."""
-        blocks = self._blocks(self._small, sources, ["src", "dst"])
-        returns = "src string, dst string, load double"
-        loads = run_kernel(blocks, self.keys, kernels.edge_loads, returns)
+        edge, returns = ["src", "dst"], "src string, dst string, load double"
+        loads = [
+            self.edges.select(*self.keys, *edge, F.lit(0.0).alias("load")),
+            run_kernel(self._blocks(sources, edge), self.keys, kernels.edge_loads, returns),
+        ]
         if self._large is not None:
-            starts = self._starts(self._large, sources)
-            loads = loads.unionByName(frontier.edge_loads(self._large, starts, self.keys))
-        return loads.groupBy(*self.keys, "src", "dst").agg(F.sum("load").alias("load"))
+            loads += frontier.edge_loads(self._large, self._large_sources(sources), self.keys)
+        return union_all(loads).groupBy(*self.keys, *edge).agg(F.sum("load").alias("load"))
 
     def _mark_sources(self, edges: DataFrame, sources: DataFrame | None) -> DataFrame:
         """Add `source`, which is the edge's `src` if that is a source, and else null."""
@@ -79,21 +91,19 @@ class Graphs:
         marks = sources.select(*self.keys, "source").distinct().withColumn("src", F.col("source"))
         return edges.join(marks, [*self.keys, "src"], "left")
 
-    def _starts(self, edges: DataFrame, sources: DataFrame | None) -> DataFrame:
-        return self._mark_sources(edges, sources).select(*self.keys, "source").dropna().distinct()
+    def _large_sources(self, sources: DataFrame | None) -> DataFrame:
+        marked = self._mark_sources(self._large, sources)
+        return marked.select(*self.keys, "source").dropna().distinct()
 
-    def _blocks(
-        self, edges: DataFrame, sources: DataFrame | None, edge: Sequence[Column | str]
-    ) -> DataFrame:
-        """One row per graph and block of its `sources`, with all its `edges`."""
+    def _blocks(self, sources: DataFrame | None, edge: Sequence[Column | str]) -> DataFrame:
+        """One row per small piece and block of its `sources`, with all its `edges`."""
         source = F.when(F.col("source").isNotNull(), F.struct("source"))
-        length = F.ceil(_BLOCK_WORK / F.size("edges")).cast("int")
+        length = F.greatest(_BLOCK_WORK / F.size("edges"), F.lit(_MIN_BLOCK_SOURCES)).cast("int")
         return (
-            self._mark_sources(edges, sources)
-            .groupBy(*self.keys)
+            self._mark_sources(self._small, sources)
+            .groupBy(*self.keys, "piece")
             .agg(sorted_rows(*edge).alias("edges"), sorted_set(source).alias("sources"))
             .where(F.size("sources") > 0)
             .withColumn("first", F.explode(F.sequence(F.lit(1), F.size("sources"), length)))
             .select(*self.keys, "edges", F.slice("sources", "first", length).alias("sources"))
-            .withColumn("work", F.size("edges") * F.size("sources"))
         )

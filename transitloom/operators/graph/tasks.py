@@ -12,13 +12,13 @@ from transitloom.operators.graph import kernels
 ship_with_tasks(kernels)
 
 # The most rows of one graph that a task is given. Larger graphs are solved by joins instead.
-TASK_ROWS = 200_000
+TASK_ROWS = 500_000
 
 
 def run_kernel(
     packed: DataFrame, keys: Sequence[str], kernel: Callable[..., kernels.Chunks], returns: str
 ) -> DataFrame:
-    """Run the kernel, spread evenly over the cluster, on rows of keys, lists and their `work`."""
+    """Run the kernel on the list columns of every row, spread evenly over the cluster."""
     schema = StructType([packed.schema[key] for key in keys] + StructType.fromDDL(returns).fields)
     cores = packed.sparkSession.sparkContext.defaultParallelism
     return packed.repartition(cores).mapInArrow(partial(kernels.run_on_rows, kernel, keys), schema)

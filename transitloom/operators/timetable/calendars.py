@@ -65,6 +65,7 @@ def service_windows(feed: Feed) -> DataFrame:
 def cut_by_successors(windows: DataFrame, order: Sequence[str] = ("snapshot_no",)) -> DataFrame:
     """End each window before the first day of any later snapshot; drop those left without days."""
     has_days = F.col("first_day") <= F.col("last_day")
+    # However large a dataset is, it has one row per snapshot here.
     later = (
         Window.partitionBy("slug")
         .orderBy(*map(F.desc, order))

@@ -1,9 +1,10 @@
 """Deciding which archives of the catalog are new."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitloom.functions.clock import parse_instant, utc_date
+from transitloom.operators.ordered import number_rows
 
 TRANSIT_DATASET_TYPE = "public-transit"
 TIMETABLE_FORMAT = "GTFS"
@@ -34,11 +35,8 @@ def stale_resources(catalog: DataFrame, watermarks: DataFrame | None = None) ->
 
 def pending_snapshots(stale: DataFrame) -> DataFrame:
     """The stale resources published since the watermark, numbered in the order to merge them."""
-    in_time = Window.partitionBy("slug").orderBy("updated_at", "resource_id")
-    return _after_watermark(stale, "updated_at").select(
-        "resource_id",
-        "slug",
-        "updated_at",
-        utc_date("updated_at").alias("snapshot_date"),
-        F.row_number().over(in_time).alias("merge_order"),
+    pending = _after_watermark(stale, "updated_at").select(
+        "resource_id", "slug", "updated_at", utc_date("updated_at").alias("snapshot_date")
     )
+    numbered = number_rows(pending, ["slug"], ["updated_at", "resource_id"], "merge_order", 1)
+    return numbered.withColumn("merge_order", F.col("merge_order").cast("int"))

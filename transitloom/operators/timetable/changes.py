@@ -71,6 +71,7 @@ def snapshot_changes(feed: Feed) -> DataFrame:
 def stop_validity_periods(stops: DataFrame) -> DataFrame:
     """The runs of consecutive snapshots that list a stop unchanged, for as-of lookups."""
     attributes = _attributes("stops", "stop_id")
+    # However large a dataset is, it has one row per snapshot in this window.
     in_time = Window.partitionBy("slug").orderBy("snapshot_no")
     snapshots = (
         stops.select(*SNAPSHOT)

@@ -70,7 +70,6 @@ def _search_in_tasks(connections: DataFrame, start_s: int) -> DataFrame:
         F.sort_array(F.collect_list(F.when(is_call, call))).alias("calls"),
         F.collect_list(F.when(~is_call, walk)).alias("walks"),
         F.array(F.struct("origin_stop_id")).alias("origins"),
-        F.count("*").alias("work"),
     )
     kernel = partial(kernels.earliest_arrivals, start_s=start_s)
     return run_kernel(packed, _SEARCH, kernel, "stop_id string, arrival_s bigint")

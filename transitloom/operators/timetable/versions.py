@@ -89,5 +89,5 @@ def translate_ids(
         & begun
         & (period["until"].isNull() | (snapshot_no < period["until"]))
     )
-    packed = periods.select(F.struct("*").alias("period"))
-    return rows.join(packed, applies, "left").withColumn(column, period["history_id"]).drop("period")
+    matched = rows.join(periods.select(F.struct("*").alias("period")), applies, "left")
+    return matched.withColumn(column, period["history_id"]).drop("period")

@@ -84,9 +84,8 @@ def read_response_files(
     the poll's time in UTC and only the folders that apply to the endpoint. Ids don't follow the
     order of landing.
     """
-    endpoint, line_code, arrid, polled = (
-        F.nullif(F.regexp_extract("path", _RESPONSE_PATH, group), F.lit("")) for group in range(1, 5)
-    )
+    parts = (F.regexp_extract("path", _RESPONSE_PATH, group) for group in range(1, 5))
+    endpoint, line_code, arrid, polled = (F.nullif(part, F.lit("")) for part in parts)
     return (
         _files(spark, folder, "*.json")
         .select(
