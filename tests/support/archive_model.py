@@ -5,6 +5,7 @@ import io
 import re
 import zipfile
 import zlib
+from itertools import product
 
 from tests.support.builders import Files, read_rows
 from transitloom.sources.gtfs import CALENDAR_FILES, FILES, REQUIRED_FILES
@@ -26,7 +27,7 @@ class Archive:
     """A catalog row with its files' `headers` and `records`; both are empty for a bad ZIP."""
 
     def __init__(self, row: dict):
-        self.row, self.headers, self.records = row, {}, {}
+        self.row, self.headers, self.records, self.error = row, {}, {}, None
         texts = self._texts()
         self.readable = texts is not None
         for name, text in (texts or {}).items():
@@ -39,17 +40,17 @@ class Archive:
             ]
 
     def _texts(self) -> dict[str, str] | None:
+        texts = {}
         try:
             archive = zipfile.ZipFile(io.BytesIO(self.row["archive"] or b""))
-            entries = {
-                name: entry
-                for entry in reversed(archive.infolist())
-                for name in FILES
-                if entry.filename.endswith(f"{name}.txt")
-            }
-            return {name: archive.read(entries[name]).decode("utf-8-sig") for name in entries}
-        except (zipfile.BadZipFile, zlib.error, UnicodeDecodeError):
-            return None
+            for entry, name in product(archive.infolist(), FILES):
+                if name not in texts and entry.filename.endswith(f"{name}.txt"):
+                    texts[name] = archive.read(entry).decode("utf-8-sig")
+        except UnicodeDecodeError:
+            self.error = f"{entry.filename} is not UTF-8"
+        except (zipfile.BadZipFile, zlib.error) as error:
+            self.error = str(error)
+        return None if self.error else texts
 
     @property
     def status(self) -> str:

@@ -24,12 +24,15 @@ def day_of(text: str | None) -> date | None:
         return None
 
 
-def services_by_day(files: Files, published: datetime) -> dict[date, set[str]]:
-    """Every day that the snapshot speaks for, with the services that run on it."""
+def _calendar_rules(files: Files) -> list[tuple[date, date, dict]]:
     rules = [(row["start_date"], row["end_date"], row) for row in files["calendar"]]
     rules += [(row["date"], row["date"], row) for row in files["calendar_dates"]]
-    rules = [(day_of(a), day_of(b), row) for a, b, row in rules if day_of(a) and day_of(b)]
-    days = {}
+    return [(day_of(a), day_of(b), row) for a, b, row in rules if day_of(a) and day_of(b)]
+
+
+def services_by_day(files: Files, published: datetime) -> dict[date, set[str]]:
+    """Every day that the snapshot speaks for, with the services that run on it."""
+    rules, days = _calendar_rules(files), {}
     day = max(min((start for start, _, _ in rules), default=date.max), published.date())
     while day <= max((end for _, end, _ in rules), default=date.min):
         effects = defaultdict(set)
@@ -62,11 +65,15 @@ class DatasetHistory:
         self.parents = {}
         self.days = {}
         self.outcomes = []
+        self.rejections = []
 
     def offer(self, files: Files, published: datetime, source=None) -> None:
         files = defaultdict(list, files)
-        self.outcomes.append((published, self._is_sound(files, published)))
-        if self.outcomes[-1][1]:
+        faults = self._faults(files, published)
+        self.outcomes.append((published, not faults))
+        if faults:
+            self.rejections.append((published, faults))
+        else:
             self._published = published
             self._merge_dimensions(files)
             trips = self._merge_trips(files)
@@ -94,7 +101,7 @@ class DatasetHistory:
             ]
         return [dict(zip(columns, (slug, *row), strict=True)) for row in rows]
 
-    def _is_sound(self, files: Files, published: datetime) -> bool:
+    def _faults(self, files: Files, published: datetime) -> list[str]:
         def cells(file: str, *columns: str) -> set:
             return {row[column] for row in files[file] for column in columns} - {None}
 
@@ -102,16 +109,18 @@ class DatasetHistory:
         routes = cells("routes", "route_id") | set(self.newest["routes"])
         stops = cells("stops", "stop_id") | set(self.newest["stops"])
         dates = cells("calendar", "start_date", "end_date") | cells("calendar_dates", "date")
-        return (
-            all(files[name] for name in REQUIRED_FILES)
-            and None not in map(seconds, cells("stop_times", "arrival_time", "departure_time"))
-            and None not in map(day_of, dates)
-            and bool(services_by_day(files, published))
-            and cells("routes", "agency_id") <= agencies
-            and cells("trips", "route_id") <= routes
-            and cells("stop_times", "stop_id") <= stops
-            and cells("transfers", "from_stop_id", "to_stop_id") <= stops
-        )
+        times = cells("stop_times", "arrival_time", "departure_time")
+        visited = cells("stop_times", "stop_id") | cells("transfers", "from_stop_id", "to_stop_id")
+        dangling = [cells("routes", "agency_id") - agencies, cells("trips", "route_id") - routes]
+        faults = {
+            "missing_files": not all(files[name] for name in REQUIRED_FILES),
+            "bad_times": None in map(seconds, times),
+            "bad_dates": None in map(day_of, dates),
+            "no_calendar": not _calendar_rules(files),
+            "expired_calendar": _calendar_rules(files) and not services_by_day(files, published),
+            "unknown_references": any([*dangling, visited - stops]),
+        }
+        return [name for name, found in faults.items() if found]
 
     @staticmethod
     def _agency_id(row: dict) -> str:

@@ -4,6 +4,8 @@ import json
 import struct
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.builders import (
@@ -16,7 +18,9 @@ from tests.support.builders import (
     stop_monitoring,
     stop_ref,
     timetable,
+    unpacked_tables,
     utc,
+    write_data,
     zipped,
 )
 from tests.support.compare import values_of
@@ -76,6 +80,35 @@ def test_from_catalog_to_stop_layers(spark, run, land, tmp_path):
     assert values_of(stations, "stop_id", "station_name") == [(0, "hall"), (1, "B"), (2, "hall")]
 
 
+def test_merging_goes_on_from_an_imported_history(spark, run, tmp_path):
+    unsigned, slug = pa.uint32(), "old town+"
+    tables = {
+        "stops": {"stop_id": pa.array([0, 1], unsigned), "original_stop_id": ["B", "gone"]},
+        "timings": {
+            "timing_id": pa.array([0], unsigned),
+            "stopping_time": pa.array([[30, 2**32 - 30, None]], pa.large_list(unsigned)),
+        },
+        "trip_dates": {"date": [date(2025, 1, 31), date(2025, 6, 1)], "trip_id": [[7], [7]]},
+    }
+    (tmp_path / "old" / slug).mkdir(parents=True)
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), tmp_path / "old" / slug / f"{name}.parquet")
+    snapshot = slug, utc("2025-04-30T10:00"), timetable(stops=[stop("A")])
+    write_data(tmp_path / "in", **unpacked_tables([snapshot]))
+
+    run("import-history --landing @old --history @history")
+    with pytest.raises(ValueError, match="already"):
+        run("import-history --landing @old --history @history")
+    run("build-history --data @in --history @history")
+
+    store = open_history(spark, f"{tmp_path}/history")
+    assert values_of(store.read("sequences"), "slug", "stop_ids") == [(slug, [2, 0])]
+    timings = values_of(store.read("timings"), "timing_id", "stopping_times")
+    assert timings == [(0, [30, -30, None]), (1, [0, 0])]
+    days = values_of(store.read("trip_dates"), "service_date", "trip_ids")
+    assert days == [(date(2025, 1, 31), [7]), (date(2025, 4, 30), [0])]
+
+
 def test_from_responses_to_line_series(spark, run, land, tmp_path):
     register = {
         "stops": ([(1, "Port", 7), (2, "Gare", 7), (3, "Lycée", 8)], ["arrid", "arrname", "zdaid"]),

@@ -81,9 +81,7 @@ def test_a_rejected_snapshot_lends_no_ids(spark, tmp_path):
         return timetable(stops=[stop(listed)], stop_times=trip_calls("trip", (used, "8:00:00")))
 
     chain = [using("A", "A"), using("?", "B"), using("B", "C"), using("C", "D"), using("A", "E")]
-    stored = read_history(open_history(spark, str(tmp_path / "none")))
-    feed = feed_of(spark, tmp_path, *chain, using("E", "?"))
-    verdicts = judge_snapshots(feed, stored["routes"], stored["stops"])
+    verdicts = judge_snapshots(feed_of(spark, tmp_path, *chain, using("E", "?")))
     dangling = ["unknown_references"]
     expected = [[], dangling, dangling, dangling, [], []]
     assert values_of(verdicts, "snapshot_at", "reasons") == list(zip(DAYS, expected))

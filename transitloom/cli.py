@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transitloom.jobs import analyses, archives, collectors, history, layers
 from transitloom.network import DEFAULT_NETWORK, ManualLink, Network
+from transitloom.operators.timetable.history import HISTORY_SCHEMAS
 from transitloom.plans.index import queries
 from transitloom.session import build_session
 from transitloom.sources import landing
@@ -114,6 +115,16 @@ def import_calls(spark: SparkSession, args: Arguments) -> None:
     collectors.import_daily_calls(read_table(spark, args.data, "daily_calls"), store)
 
 
+@_command("--landing", "--history")
+def import_history(spark: SparkSession, args: Arguments) -> None:
+    """Take history tables kept as <slug>/<table>.parquet into the history, with their ids."""
+    tables = {
+        name: landing.read_dataset_files(spark, args.landing, name, schema)
+        for name, schema in HISTORY_SCHEMAS.items()
+    }
+    history.import_history(tables, history.open_history(spark, args.history))
+
+
 @_command("--data", "--history")
 def collect_timetables(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge the archives published since each dataset's watermark into the history."""

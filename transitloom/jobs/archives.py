@@ -46,11 +46,10 @@ def as_snapshots(resources: DataFrame, order: str) -> DataFrame:
 
 
 def _merge_archives(
-    archives: DataFrame, snapshots: DataFrame, stored: dict[str, DataFrame]
+    unpacked: DataFrame, snapshots: DataFrame, stored: dict[str, DataFrame]
 ) -> Changes:
-    """Unpack the archives of the snapshots, once, and merge those that pass every check."""
-    wanted = archives.join(snapshots, "resource_id", "left_semi")
-    unpacked = materialize(unpack_archives(wanted), partition_by="file")
+    """Merge those of the snapshots' archives that pass every check. Each is unzipped only once."""
+    unpacked = materialize(unpacked, partition_by="file")
     checked = materialize(files.validate_archives(snapshots, unpacked))
     usable = F.col("status") == "ok"
     changes = prepare_merge(archive_feed(unpacked, checked.where(usable)), stored)
@@ -80,7 +79,10 @@ def collect_timetables(catalog: DataFrame, output_dir: str) -> DataFrame:
     with scratch_scope(store.spark):
         snapshots = materialize(as_snapshots(pending, "merge_order"))
         stored = read_history(store, store.partitions_of(snapshots))
-        changes = _merge_archives(catalog, snapshots, stored)
+        # Ids mostly rise with time, so this bound lets the scan skip the archives of earlier runs.
+        lowest_id = F.lit(snapshots.agg(F.min("resource_id")).first()[0])
+        recent = catalog.where(F.col("resource_id") >= lowest_id)
+        changes = _merge_archives(unpack_archives(recent, only=snapshots), snapshots, stored)
         progress = {LOG: extended_log(log, changes.outcomes, store), WATERMARKS: advanced}
         store.commit(changes.replace | progress, changes.append)
     return dataset_report(store)
@@ -103,6 +105,13 @@ def dataset_report(store: TableStore) -> DataFrame:
     )
 
 
+def _listed_archives(archives: DataFrame, listed: DataFrame) -> DataFrame:
+    """The first archive of each listed URL, under the list's resource id."""
+    first_copies = archives.groupBy("permanent_url").agg(F.min("resource_id").alias("copy"))
+    chosen = listed.join(first_copies, "permanent_url").select("resource_id", "copy")
+    return materialize(archives.withColumnRenamed("resource_id", "copy").join(chosen, "copy"))
+
+
 def backfill_timetables(
     catalog: DataFrame, output_dir: str, history_list: str | None = None
 ) -> DataFrame:
@@ -113,16 +122,12 @@ def backfill_timetables(
     """
     store = open_history(catalog.sparkSession, output_dir)
     archives = timetable_resources(catalog)
-    if history_list is not None:
-        listed = read_history_list(store.spark, history_list)
-        first_copies = archives.groupBy("permanent_url").agg(F.min("resource_id").alias("copy"))
-        chosen = listed.join(first_copies, "permanent_url").select("resource_id", "copy")
-        archives = archives.withColumnRenamed("resource_id", "copy").join(chosen, "copy")
-
     with scratch_scope(store.spark):
-        snapshots = materialize(as_snapshots(archives, "resource_id"))
-        slugs = store.partitions_of(snapshots)
-        changes = _merge_archives(archives, snapshots, read_history(store, slugs=set()))
+        if history_list is not None:
+            archives = _listed_archives(archives, read_history_list(store.spark, history_list))
+        snapshots = as_snapshots(archives, "resource_id")
+        slugs, nothing_stored = store.partitions_of(snapshots), read_history(store, slugs=set())
+        changes = _merge_archives(unpack_archives(archives), snapshots, nothing_stored)
         other_datasets = read_log(store).join(snapshots, "slug", "left_anti")
         log = {LOG: extended_log(other_datasets, changes.outcomes, store)}
         store.commit(changes.replace | changes.append | log, emptied=slugs)
@@ -134,6 +139,6 @@ def backfill_timetables(
 def extract_file(catalog: DataFrame, file: str, report_dir: str) -> DataFrame:
     """One of the `FILE_READERS` files of all archives as a typed table, reporting what is bad."""
     unpacked = materialize(unpack_archives(timetable_resources(catalog), [file]))
-    problems = files.archive_problems(unpacked, file)
+    problems = files.archive_problems(unpacked)
     write_report(problems, report_dir, f"unreadable archives and cells of {file}")
     return FILE_READERS[file](unpacked)

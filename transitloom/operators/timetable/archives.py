@@ -1,24 +1,30 @@
 """Validating, profiling and reading timetable archives."""
 
-from functools import reduce
-from operator import or_
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitloom.execution import materialize
-from transitloom.functions.clock import clock_seconds, is_clock_time
+from transitloom.functions.clock import clock_seconds, parse_compact_date
 from transitloom.functions.codes import BIKE_RULES, BOARDING_RULES, LOCATION_TYPES, label
-from transitloom.operators.rows import sorted_set, union_all
+from transitloom.functions.numbers import parse_double, parse_int
+from transitloom.operators.rows import sorted_set
 from transitloom.sources.archives import (
-    PARSERS,
     is_header,
     raw_cells,
     records_of,
     typed_cells,
     unpack_archives,
 )
-from transitloom.sources.gtfs import CALENDAR_FILES, FILES, REQUIRED_FILES
+from transitloom.sources.gtfs import (
+    CALENDAR_FILES,
+    DATE_COLUMNS,
+    FILES,
+    REQUIRED_FILES,
+    TIME_COLUMNS,
+    Field,
+)
 
 
 def _of_file(values: dict[str, list], element_type: str) -> Column:
@@ -27,18 +33,31 @@ def _of_file(values: dict[str, list], element_type: str) -> Column:
     return F.try_element_at(F.map_from_arrays(F.lit(list(values)), F.array(*lists)), "file")
 
 
-def _has_bad_number(kind: str) -> Column:
-    """Whether a record of any file has a cell of this numeric kind filled with something else."""
+def _bad_places(applies: Callable[[Field], bool], parse: Callable[[Column], Column]) -> Column:
+    """The places, in a record of any file, of the filled cells of such fields that don't parse."""
     places = {
-        file: [place for place, field in enumerate(fields) if field.kind == kind]
+        file: [place for place, field in enumerate(fields) if applies(field)]
         for file, fields in FILES.items()
     }
 
     def is_bad(place: Column) -> Column:
         text = F.get("cells", place)
-        return (text != "") & PARSERS[kind](text).isNull()
+        return (text != "") & parse(text).isNull()
+
+    return F.filter(_of_file(places, "int"), is_bad)
+
+
+def _bad_numbers() -> Column:
+    ints = _bad_places(lambda field: field.kind == "int", parse_int)
+    return F.concat(ints, _bad_places(lambda field: field.kind == "double", parse_double))
 
-    return F.exists(_of_file(places, "int"), is_bad)
+
+def _missing_columns() -> Column:
+    """The required columns that a header lacks."""
+    required = {
+        file: [field.name for field in fields if field.required] for file, fields in FILES.items()
+    }
+    return F.array_except(_of_file(required, "string"), "cells")
 
 
 def validate_archives(archives: DataFrame, unpacked: DataFrame) -> DataFrame:
@@ -47,15 +66,10 @@ def validate_archives(archives: DataFrame, unpacked: DataFrame) -> DataFrame:
     The status is the first that applies of 'bad_zip', 'missing_file', 'missing_column' and
     'bad_number', or else 'ok'.
     """
-    required = {
-        file: [field.name for field in fields if field.required] for file, fields in FILES.items()
-    }
-    lacks_column = F.size(F.array_except(_of_file(required, "string"), "cells")) > 0
-    has_bad_number = _has_bad_number("int") | _has_bad_number("double")
     per_file = unpacked.groupBy("resource_id", "file").agg(
         F.count_if(~is_header()).alias("records"),
-        F.bool_or(is_header() & lacks_column).alias("missing_column"),
-        F.bool_or(~is_header() & has_bad_number).alias("bad_number"),
+        F.bool_or(is_header() & (F.size(_missing_columns()) > 0)).alias("missing_column"),
+        F.bool_or(~is_header() & (F.size(_bad_numbers()) > 0)).alias("bad_number"),
     )
     findings = per_file.groupBy("resource_id").agg(
         sorted_set("file").alias("files"),
@@ -117,32 +131,29 @@ def column_coverage(archives: DataFrame) -> DataFrame:
     )
 
 
-def archive_problems(unpacked: DataFrame, file: str) -> DataFrame:
-    """One row per unreadable archive, and per unreadable number or time in the given file."""
-    text, values = raw_cells(file), typed_cells(file)
-    numeric = [field.name for field in FILES[file] if field.kind != "string"]
-    faults = {name: (text[name] != "") & values[name].isNull() for name in numeric}
-    if file == "stop_times":
-        for name in ("arrival_time", "departure_time"):
-            faults[name] = (text[name] != "") & ~is_clock_time(text[name])
-    findings = [
-        F.when(faulty, F.struct(F.lit(name).alias("column_name"), text[name].alias("detail")))
-        for name, faulty in faults.items()
-    ]
-    cells = (
-        records_of(unpacked, file)
-        .where(reduce(or_, faults.values()))
-        .select(
-            "resource_id",
-            F.lit("unreadable_cell").alias("reason"),
-            "line_no",
-            F.inline(F.array_compact(F.array(*findings))),
-        )
+def archive_problems(unpacked: DataFrame) -> DataFrame:
+    """One row per unreadable archive, missing column and unreadable number, time or date."""
+    bad_cells = F.concat(
+        _bad_numbers(),
+        _bad_places(lambda field: field.name in TIME_COLUMNS, clock_seconds),
+        _bad_places(lambda field: field.name in DATE_COLUMNS, parse_compact_date),
     )
-    archives = unpacked.where(F.col("file").isNull()).select(
-        "resource_id", F.lit("bad_zip").alias("reason"), F.get("cells", 0).alias("detail")
+    names = _of_file({file: [field.name for field in FILES[file]] for file in FILES}, "string")
+
+    def problem(reason: str, column_name: Column | None, detail: Column | None) -> Column:
+        values = {"reason": reason, "column_name": column_name, "detail": detail}
+        return F.struct(*(F.lit(values[name]).cast("string").alias(name) for name in values))
+
+    def bad_cell(place: Column) -> Column:
+        return problem("unreadable_cell", F.get(names, place), F.get("cells", place))
+
+    missing = F.transform(_missing_columns(), lambda name: problem("missing_column", name, None))
+    problems = (
+        F.when(F.col("file").isNull(), F.array(problem("bad_zip", None, F.get("cells", 0))))
+        .when(is_header(), missing)
+        .otherwise(F.transform(bad_cells, bad_cell))
     )
-    return union_all([cells, archives])
+    return unpacked.select("resource_id", "file", "line_no", F.inline(problems))
 
 
 def archive_stops(unpacked: DataFrame) -> DataFrame:

@@ -57,18 +57,14 @@ def with_version_id(
 
 def id_periods(versions: DataFrame, original_id: str, id_column: str) -> DataFrame:
     """For each publisher's id, its highest history id from snapshot `since` to before `until`."""
-    successive = Window.partitionBy("slug", "original_id").orderBy("since")
+    successive = Window.partitionBy("slug", "original_id").orderBy("history_id")
     return (
-        versions.groupBy(
-            "slug", F.col(original_id).alias("original_id"), F.col("snapshot_no").alias("since")
-        )
-        .agg(F.max(id_column).alias("history_id"))
-        .withColumns(
-            {
-                "until": F.lead("since").over(successive),
-                "is_first": F.row_number().over(successive) == 1,
-            }
-        )
+        versions.select("slug", original_id, id_column, "snapshot_no")
+        .toDF("slug", "original_id", "history_id", "since")
+        .where(F.col("original_id").isNotNull())
+        .withColumn("until", F.lead("since").over(successive))
+        .where(~F.col("since").eqNullSafe(F.col("until")))
+        .withColumn("is_first", F.row_number().over(successive) == 1)
     )
 
 

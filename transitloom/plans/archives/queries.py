@@ -39,6 +39,12 @@ def validate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.validate_archives(resources.select("resource_id", "slug"), unpacked)
 
 
+def archive_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What publishers must fix: each unreadable archive, missing column and unreadable cell."""
+    resources = catalog.timetable_resources(_catalog(spark, data_dir))
+    return archives.archive_problems(unpack_archives(resources))
+
+
 def archive_column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns publishers supply in each file, and how well they fill them."""
     return archives.column_coverage(catalog.timetable_resources(_catalog(spark, data_dir)))

@@ -52,6 +52,12 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rejected_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the merge: the snapshots that it would reject, and why."""
+    verdicts = quality.judge_snapshots(read_feed(spark, data_dir))
+    return verdicts.where(F.size("reasons") > 0).drop("snapshot_no")
+
+
 def unmapped_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agency, route and stop ids that a snapshot uses without listing them."""
     return quality.unmapped_references(read_feed(spark, data_dir))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from transitloom.execution import scratch_folder
 from transitloom.jobs.collectors import CALLS, MONITORED_CALLS, open_daily_store, stored_disruptions
 from transitloom.operators.live.calls import CALL_COLUMNS
+from transitloom.operators.rows import union_all
 from transitloom.sources.responses import (
     ESTIMATED_TIMETABLE,
     LINE_REPORTS,
@@ -20,11 +21,13 @@ from transitloom.streaming.runner import replay
 def _live(
     spark: SparkSession, data_dir: str, *endpoints: str
 ) -> tuple[DataFrame, DataFrame, TableStore]:
-    """The endpoints' responses as a stream, the stop register and an empty store."""
+    """The union of one stream per endpoint, the stop register and an empty store."""
     responses, stop_points = read_tables(spark, data_dir, "live_responses", "stop_points")
-    landing_dir = scratch_folder(spark, "landing")
-    stream = replay(responses_of(responses, *endpoints), "response_id", landing_dir)
-    return stream, stop_points, open_daily_store(spark, scratch_folder(spark, "live"))
+    streams = [
+        replay(responses_of(responses, endpoint), "response_id", scratch_folder(spark, endpoint))
+        for endpoint in endpoints
+    ]
+    return union_all(streams), stop_points, open_daily_store(spark, scratch_folder(spark, "live"))
 
 
 def stream_latest_calls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the split costs a following step an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Timetables compress very well, so a file's size alone would invite oversized broadcasts.
+    "spark.sql.sources.fileCompressionFactor": "8",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams and graph searches repeat their plans, so keep the code compiled for them.
@@ -16,6 +18,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
@@ -23,5 +26,9 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 
     No result depends on these settings, so the library also runs in a session of your own.
     """
-    builder = SparkSession.builder.appName("transitloom")
-    return builder.config(map=SETTINGS | (settings or {})).getOrCreate()
+    settings = SETTINGS | (settings or {})
+    spark = SparkSession.builder.appName("transitloom").config(map=settings).getOrCreate()
+    # Left alone, Spark starts one task per folder just to list a partitioned table.
+    if not spark.sparkContext.getConf().contains(_LISTING_TASKS):
+        spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, 16))
+    return spark

@@ -14,7 +14,7 @@ from transitloom.sources.gtfs import FILES, SNAPSHOT, Feed
 
 ship_with_tasks(unzip)
 
-PARSERS = {
+_PARSERS = {
     "string": lambda text: F.nullif(text, F.lit("")),
     "int": parse_int,
     "double": parse_double,
@@ -22,18 +22,25 @@ PARSERS = {
 
 
 def unpack_archives(
-    archives: DataFrame, files: Iterable[str] = tuple(FILES), as_published: bool = False
+    archives: DataFrame,
+    files: Iterable[str] = tuple(FILES),
+    as_published: bool = False,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """One row (`resource_id`, `file`, `line_no`, `cells`) per CSV record of the given files.
 
     A file is the archive's first entry whose name ends like it. Its line 0 holds the header's
     names. Cells follow the declared columns or, with `as_published`, that header. An unreadable
-    archive gives a single row without a file, whose one cell is the error.
+    archive gives a single row without a file, whose one cell is the error. `only` limits the work
+    to the resource ids it holds.
     """
     wanted = {
         file: None if as_published else [field.name for field in FILES[file]] for file in files
     }
-    return spread(archives.select("resource_id", "archive"), "resource_id").mapInArrow(
+    packed = spread(archives.select("resource_id", "archive"), "resource_id")
+    if only is not None:
+        packed = packed.join(only, "resource_id", "left_semi")
+    return packed.mapInArrow(
         partial(unzip.split_archives, list(FILES), wanted),
         "resource_id bigint, file string, line_no bigint, cells array<string>",
     )
@@ -57,7 +64,7 @@ def raw_cells(file: str) -> dict[str, Column]:
 def typed_cells(file: str) -> dict[str, Column]:
     """A record's values in their declared types: null if absent, empty or unreadable."""
     text = raw_cells(file)
-    return {field.name: PARSERS[field.kind](text[field.name]) for field in FILES[file]}
+    return {field.name: _PARSERS[field.kind](text[field.name]) for field in FILES[file]}
 
 
 def archive_feed(unpacked: DataFrame, snapshots: DataFrame) -> Feed:

@@ -80,6 +80,10 @@ FILES = {
     ),
 }
 
+# The text columns that hold clock times and dates.
+TIME_COLUMNS = ["arrival_time", "departure_time"]
+DATE_COLUMNS = ["start_date", "end_date", "date"]
+
 # A timetable needs all of the first and at least one of the second.
 REQUIRED_FILES = ["agency", "routes", "stop_times", "stops", "trips"]
 CALENDAR_FILES = ["calendar", "calendar_dates"]
@@ -123,3 +127,8 @@ class Feed:
         """Keep the records of the given snapshots."""
         wanted = snapshots.select(*SNAPSHOT)
         return self.map(lambda table: table.join(wanted, SNAPSHOT, "left_semi"))
+
+    def without(self, snapshots: DataFrame) -> "Feed":
+        """Drop the records of the given snapshots."""
+        unwanted = snapshots.select(*SNAPSHOT)
+        return self.map(lambda table: table.join(unwanted, SNAPSHOT, "left_anti"))

@@ -79,9 +79,9 @@ def with_payload(responses: DataFrame, schema: str = _ANY_OBJECT) -> DataFrame:
     return parsed.withColumn("payload", F.when(F.col("payload.complete"), F.col("payload.payload")))
 
 
-def responses_of(responses: DataFrame, *endpoints: str) -> DataFrame:
-    """The responses of the given endpoints."""
-    return responses.where(F.col("endpoint").isin(*endpoints))
+def responses_of(responses: DataFrame, endpoint: str) -> DataFrame:
+    """The responses of one endpoint."""
+    return responses.where(F.col("endpoint") == endpoint)
 
 
 def parse_responses(responses: DataFrame, endpoint: str) -> DataFrame:

@@ -43,6 +43,15 @@ def _open_text(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> io.TextIOWra
     return io.TextIOWrapper(archive.open(entry), encoding="utf-8-sig", newline="")
 
 
+def _read_through(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> None:
+    try:
+        with _open_text(archive, entry) as text:
+            while text.read(_CHUNK_CHARACTERS):
+                pass
+    except UnicodeDecodeError as error:
+        raise ValueError(f"{entry.filename} is not UTF-8") from error
+
+
 def _checked_entries(archive: zipfile.ZipFile, files: Iterable[str]) -> dict[str, zipfile.ZipInfo]:
     """Each file's first entry, read through once so that a bad archive yields no record at all."""
     entries = {}
@@ -50,9 +59,7 @@ def _checked_entries(archive: zipfile.ZipFile, files: Iterable[str]) -> dict[str
         for file in files:
             if file not in entries and entry.filename.endswith(f"{file}.txt"):
                 entries[file] = entry
-                with _open_text(archive, entry) as text:
-                    while text.read(_CHUNK_CHARACTERS):
-                        pass
+                _read_through(archive, entry)
     return entries
 
 
