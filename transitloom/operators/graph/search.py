@@ -5,7 +5,7 @@ of its sources. Each task searches some of these pairs. A piece with too many ed
 searched by joins instead, with the same results.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -67,7 +67,7 @@ class Graphs:
             returns += ", path array<string>"
 
         kernel = partial(kernels.shortest_paths, with_path=with_path)
-        paths = run_kernel(self._blocks(sources, edge), self.keys, kernel, returns)
+        paths = self._in_tasks(kernel, returns, sources, edge)
         if self._large is None:
             return paths
         edges, starts = self._large.select(*self.keys, *edge), self._large_sources(sources)
@@ -78,7 +78,7 @@ class Graphs:
         edge, returns = ["src", "dst"], "src string, dst string, load double"
         loads = [
             self.edges.select(*self.keys, *edge, F.lit(0.0).alias("load")),
-            run_kernel(self._blocks(sources, edge), self.keys, kernels.edge_loads, returns),
+            self._in_tasks(kernels.edge_loads, returns, sources, edge),
         ]
         if self._large is not None:
             loads += frontier.edge_loads(self._large, self._large_sources(sources), self.keys)
@@ -95,11 +95,13 @@ class Graphs:
         marked = self._mark_sources(self._large, sources)
         return marked.select(*self.keys, "source").dropna().distinct()
 
-    def _blocks(self, sources: DataFrame | None, edge: Sequence[Column | str]) -> DataFrame:
-        """One row per small piece and block of its `sources`, with all its `edges`."""
+    def _in_tasks(
+        self, kernel: Callable, returns: str, sources: DataFrame | None, edge: list[Column | str]
+    ) -> DataFrame:
+        """Run the kernel on the `edges` of each small piece, once per block of its `sources`."""
         source = F.when(F.col("source").isNotNull(), F.struct("source"))
         length = F.greatest(_BLOCK_WORK / F.size("edges"), F.lit(_MIN_BLOCK_SOURCES)).cast("int")
-        return (
+        blocks = (
             self._mark_sources(self._small, sources)
             .groupBy(*self.keys, "piece")
             .agg(sorted_rows(*edge).alias("edges"), sorted_set(source).alias("sources"))
@@ -107,3 +109,4 @@ class Graphs:
             .withColumn("first", F.explode(F.sequence(F.lit(1), F.size("sources"), length)))
             .select(*self.keys, "edges", F.slice("sources", "first", length).alias("sources"))
         )
+        return run_kernel(blocks, self.keys, kernel, returns, split_by=["sources"])

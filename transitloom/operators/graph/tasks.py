@@ -16,9 +16,17 @@ TASK_ROWS = 500_000
 
 
 def run_kernel(
-    packed: DataFrame, keys: Sequence[str], kernel: Callable[..., kernels.Chunks], returns: str
+    packed: DataFrame,
+    keys: Sequence[str],
+    kernel: Callable[..., kernels.Chunks],
+    returns: str,
+    split_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Run the kernel on the list columns of every row, spread evenly over the cluster."""
+    """Run the kernel on every row's list columns, spread over the cluster by keys and `split_by`.
+
+    Rows are placed by hash rather than in turn, so that a retried task gets the same ones.
+    """
     schema = StructType([packed.schema[key] for key in keys] + StructType.fromDDL(returns).fields)
     cores = packed.sparkSession.sparkContext.defaultParallelism
-    return packed.repartition(cores).mapInArrow(partial(kernels.run_on_rows, kernel, keys), schema)
+    placed = packed.repartition(cores, *keys, *split_by)
+    return placed.mapInArrow(partial(kernels.run_on_rows, kernel, keys), schema)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from transitloom.execution import materialize
@@ -50,10 +50,11 @@ def digest(*columns: Column | str) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
 
 
-def set_fingerprint(column: str) -> Column:
-    """Aggregate a group's non-null values, all distinct, into 128 bits that stand for their set."""
+def set_fingerprint(column: str, over: WindowSpec | None = None) -> Column:
+    """128 bits that stand for the set of a group's or window's non-null values, all distinct."""
     given = F.col(column).isNotNull()
-    return F.struct(*(F.bit_xor(F.when(given, F.xxhash64(F.lit(half), column))) for half in (0, 1)))
+    halves = [F.bit_xor(F.when(given, F.xxhash64(F.lit(seed), column))) for seed in (0, 1)]
+    return F.struct(*(half if over is None else half.over(over) for half in halves))
 
 
 def split_by_group_size(

@@ -15,6 +15,7 @@ from transitloom.sources.gtfs import Feed
 _SKETCH_BITS = 14
 _HOURS = range(24)
 _CLUSTERING_SEEDS = range(5)
+_CENTRE_TOLERANCE = 0.002
 
 
 def approx_distinct_patterns(stop_times: DataFrame) -> DataFrame:
@@ -75,13 +76,15 @@ def hourly_shares(feed: Feed) -> DataFrame:
 
 def cluster_service_profiles(shares: DataFrame, clusters: int = 6) -> DataFrame:
     """Add a `cluster_id` by k-means on `hour_shares`, starting afresh if a cluster runs empty."""
-    shares = materialize(shares)
-    if shares.isEmpty():
+    shares, features = materialize(shares), array_to_vector("hour_shares")
+    profiles = materialize(shares.groupBy("hour_shares").count()).withColumn("features", features)
+    attainable = min(clusters, profiles.count())
+    if attainable < 2:
         return shares.withColumn("cluster_id", F.lit(0))
-    points = shares.withColumn("features", array_to_vector("hour_shares"))
+    kmeans = KMeans(k=clusters, maxIter=100, tol=_CENTRE_TOLERANCE, weightCol="count")
     for seed in _CLUSTERING_SEEDS:
-        kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.002, predictionCol="cluster_id")
-        model = kmeans.fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == len(model.clusterCenters()):
+        model = kmeans.setSeed(seed).fit(profiles)
+        if sum(size > 0 for size in model.summary.clusterSizes) == attainable:
             break
-    return model.transform(points).drop("features")
+    clustered = model.transform(shares.withColumn("features", features))
+    return clustered.select(*shares.columns, F.col("prediction").alias("cluster_id"))

@@ -87,16 +87,15 @@ def stop_scheduled_headways(feed: Feed) -> DataFrame:
     A stop's departures are put in order once for each mix of its services that ever runs, and the
     result is weighted by the number of such days.
     """
+    # Stops at which the same services call are of one kind, and share their mixes.
+    stop = [*SNAPSHOT, "stop_id"]
+    kind = set_fingerprint("service_id", over=Window.partitionBy(*stop))
     offers, types = concurrently(
         feed.spark,
-        lambda: materialize(_departures_per_service(feed)),
+        lambda: materialize(_departures_per_service(feed).withColumn("kind", kind)),
         lambda: calendars.day_types(feed, calendars.governed_windows(feed)),
     )
-    # Stops at which the same services call are of one kind, and share their mixes.
-    stop = [*SNAPSHOT, "stop_id"]
-    kinds = offers.groupBy(*stop).agg(set_fingerprint("service_id").alias("kind"))
-    offers = offers.join(materialize(kinds), stop)
-    kind_services = materialize(offers.select(*SERVICE, "kind").distinct())
+    kind_services = offers.select(*SERVICE, "kind").distinct()
 
     # Each list holds the departures from one stop on one day.
     seconds = F.col("seconds")
