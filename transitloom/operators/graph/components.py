@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from transitloom.execution import materialize
 from transitloom.operators.graph import kernels
 from transitloom.operators.graph.tasks import TASK_ROWS, run_kernel
-from transitloom.operators.rows import split_by_group_size
+from transitloom.operators.rows import split_by_group_size, with_group_totals
 
 
 def undirected(links: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,19 +40,21 @@ def _shrink(links: DataFrame, keys: Sequence[str], seed: int) -> tuple[DataFrame
     return leaders, undirected(links.where(F.col("src") != F.col("dst")), keys)
 
 
+def _in_tasks(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+    packed = links.groupBy(*keys).agg(F.collect_list(F.struct("src", "dst")).alias("links"))
+    returns = "node string, component string, component_size bigint"
+    return run_kernel(packed, keys, kernels.components, returns)
+
+
 def _labels(links: DataFrame, keys: Sequence[str], task_rows: int, depth: int = 0) -> DataFrame:
-    """A `label` per `node` that is equal exactly within a component."""
-    small, large = split_by_group_size(materialize(links), keys, task_rows)
-    packed = small.groupBy(*keys).agg(F.collect_list(F.struct("src", "dst")).alias("links"))
-    labels = run_kernel(packed, keys, kernels.component_labels, "node string, label string")
-    if large is None:
-        return labels
-    leaders, shrunk = _shrink(large, keys, seed=depth)
-    inner = _labels(shrunk, keys, task_rows, depth + 1).withColumnRenamed("node", "leader")
-    merged = leaders.join(inner, [*keys, "leader"], "left")
-    return labels.unionByName(
-        merged.select(*keys, "node", F.coalesce("label", "leader").alias("label"))
-    )
+    """For graphs too large for a task, a `label` per `node` that is equal within a component."""
+    leaders, shrunk = _shrink(links, keys, seed=depth)
+    small, large = split_by_group_size(materialize(shrunk), keys, task_rows)
+    inner = _in_tasks(small, keys).select(*keys, "node", F.col("component").alias("label"))
+    if large is not None:
+        inner = inner.unionByName(_labels(large, keys, task_rows, depth + 1))
+    merged = leaders.join(inner.withColumnRenamed("node", "leader"), [*keys, "leader"], "left")
+    return materialize(merged.select(*keys, "node", F.coalesce("label", "leader").alias("label")))
 
 
 def connected_components(
@@ -66,10 +68,14 @@ def connected_components(
     graph = list(keys) or ["graph"]
     if not keys:
         links = links.withColumn("graph", F.lit(0))
-    labels = materialize(_labels(undirected(links, graph), graph, task_rows))
-    components = labels.groupBy(*graph, "label").agg(
-        F.min("node").alias("component"), F.count("*").alias("component_size")
-    )
-    return labels.join(components, [*graph, "label"]).select(
-        *keys, "node", "component", "component_size"
-    )
+    small, large = split_by_group_size(materialize(undirected(links, graph)), graph, task_rows)
+    nodes = _in_tasks(small, graph)
+    if large is not None:
+        named = with_group_totals(
+            _labels(large, graph, task_rows),
+            [*graph, "label"],
+            F.min("node").alias("component"),
+            F.count("*").alias("component_size"),
+        )
+        nodes = nodes.unionByName(named.drop("label"))
+    return nodes.select(*keys, "node", "component", "component_size")

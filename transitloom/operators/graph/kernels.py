@@ -161,8 +161,8 @@ def edge_loads(edges: pa.RecordBatch, sources: pa.RecordBatch) -> Chunks:
     yield {"row": edges["row"], "src": edges["src"], "dst": edges["dst"], "load": load}
 
 
-def component_labels(links: pa.RecordBatch) -> Chunks:
-    """The least node of each node's component."""
+def components(links: pa.RecordBatch) -> Chunks:
+    """The least node and the size of each node's component."""
     nodes = _Nodes((links, "src"), (links, "dst"))
     (left, right), label = nodes.columns, np.arange(len(nodes.rows))
     while (label[left] != label[right]).any():
@@ -170,7 +170,8 @@ def component_labels(links: pa.RecordBatch) -> Chunks:
         np.minimum.at(label, np.maximum(*ends), np.minimum(*ends))
         while (label != label[label]).any():
             label = label[label]
-    yield {"row": nodes.rows, "node": nodes.names, "label": nodes.names.take(label)}
+    found = {"component": nodes.names.take(label), "component_size": np.bincount(label)[label]}
+    yield {"row": nodes.rows, "node": nodes.names} | found
 
 
 def earliest_arrivals(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitloom.execution import computed_once
+from transitloom.execution import computed_once, materialize
 from transitloom.functions.clock import parse_instant
 from transitloom.network import DEFAULT_NETWORK, Network
 from transitloom.operators.rows import keep_greatest
@@ -67,12 +67,17 @@ def _is_long_train(journey: Column) -> Column:
     return F.get(journey["VehicleFeatureRef"], 0) == LONG_TRAIN_FEATURE
 
 
+def tracked_lines(stop_points: DataFrame) -> DataFrame:
+    """The lines monitored at any stop point, as a written table whose small size Spark can see."""
+    lines = stop_points.select(F.explode("perimeter_lines").alias("line_ref"))
+    return materialize(lines.distinct())
+
+
 def flatten_estimated_calls(responses: DataFrame, stop_points: DataFrame) -> DataFrame:
     """One row per reported call of a tracked line; `is_past` tells observations from forecasts."""
     delivery = F.get("payload.Siri.ServiceDelivery.EstimatedTimetableDelivery", 0)
     frame = F.get(delivery["EstimatedJourneyVersionFrame"], 0)
     journey, call = F.col("journey"), F.col("call")
-    tracked = stop_points.select(F.explode("perimeter_lines").alias("line_ref")).distinct()
     journeys = (
         parse_responses(responses, ESTIMATED_TIMETABLE)
         .select(
@@ -81,7 +86,7 @@ def flatten_estimated_calls(responses: DataFrame, stop_points: DataFrame) -> Dat
             F.posexplode(frame["EstimatedVehicleJourney"]).alias("journey_no", "journey"),
         )
         .withColumn("line_ref", journey["LineRef"]["value"])
-        .join(tracked, "line_ref", "left_semi")
+        .join(tracked_lines(stop_points), "line_ref", "left_semi")
     )
     calls = journeys.select(
         "response_id",

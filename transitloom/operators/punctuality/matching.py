@@ -34,11 +34,9 @@ def planned_vs_observed(
     seen, windows = concurrently(
         calls.sparkSession, lambda: materialize(counts), lambda: calendars.governed_windows(feed)
     )
+    per_service = calendars.published_trips(feed).groupBy(*SERVICE, "route_id").count()
     planned = (
-        calendars.published_trips(feed)
-        .groupBy(*SERVICE, "route_id")
-        .count()
-        .join(calendars.service_days(feed, windows), SERVICE)
+        calendars.on_service_days(per_service, feed, windows)
         .groupBy(*_ROUTE_DAY)
         .agg(F.sum("count").alias("planned"))
     )

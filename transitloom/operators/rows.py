@@ -57,6 +57,14 @@ def set_fingerprint(column: str, over: WindowSpec | None = None) -> Column:
     return F.struct(*(half if over is None else half.over(over) for half in halves))
 
 
+def with_group_totals(df: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """Add to every row the aggregates of its group, without sending a whole group to one task.
+
+    The aggregates are written first: Spark splits a hot join key only between two plain shuffles.
+    """
+    return df.join(materialize(df.groupBy(*keys).agg(*totals)), list(keys))
+
+
 def split_by_group_size(
     df: DataFrame, keys: Sequence[str], limit: int
 ) -> tuple[DataFrame, DataFrame | None]:

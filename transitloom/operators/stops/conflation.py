@@ -16,7 +16,7 @@ from transitloom.execution import materialize
 from transitloom.functions.geo import earth_axes, grid_cell, grid_cells_within, is_located
 from transitloom.functions.names import name_key
 from transitloom.operators.graph.components import connected_components
-from transitloom.operators.rows import sorted_set, union_all
+from transitloom.operators.rows import sorted_set, union_all, with_group_totals
 from transitloom.operators.stops.layers import STOP, stop_modes
 from transitloom.operators.stops.proximity import distance_between
 
@@ -24,7 +24,7 @@ SAME_NAME_WITHIN_M = 200.0
 SAME_FAMILY_WITHIN_M = 500.0
 
 _SITE_SIDE_M = 25.0
-_NAME_END_LENGTH = 4
+_SHORT_NAME = 8
 
 
 def _with_sites(stops: DataFrame) -> DataFrame:
@@ -43,37 +43,43 @@ def _with_sites(stops: DataFrame) -> DataFrame:
     return keyed.withColumn("site", F.coalesce(F.concat(cell, F.lit(" "), "name_key"), own_site))
 
 
-def _similar_names(a: Column, b: Column) -> Column:
-    """Equal keys, or long ones that are one edit apart and hold the same digits."""
-    long_enough = F.least(F.length(a), F.length(b)) >= 2 * _NAME_END_LENGTH
-    same_digits = F.regexp_replace(a, r"\D", "") == F.regexp_replace(b, r"\D", "")
-    return (a == b) | (long_enough & (F.levenshtein(a, b, 1) >= 0) & same_digits)
+def _similar_names(sites: DataFrame) -> DataFrame:
+    """The pairs of name keys that are equal, or become so by losing at most one letter each.
 
+    Joining on those shortened forms brings only similar names together. Digits must agree, and
+    short names must agree whole.
+    """
+    name = F.col("name_key")
 
-def _namesakes(versions: DataFrame, radius_m: float) -> DataFrame:
-    """The pairs of close sites with similar names.
+    def without_letter(place: Column) -> Column:
+        is_digit = F.substring(name, place, 1).rlike(r"\p{N}")
+        may_go = ~is_digit & (F.length(name) > _SHORT_NAME)
+        return F.when(may_go, F.overlay(name, F.lit(""), place, 1)).otherwise(name)
 
-    One edit leaves a long name's beginning or its end intact, so only sites that share one of the
-    two, and a grid cell, are compared.
-    """
-    sites = (
+    forms = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(name) + 1), without_letter))
+    spelled = sites.select(name).distinct().withColumn("form", F.explode(forms))
+    alike = spelled.join(spelled.withColumnRenamed("name_key", "other_key"), "form")
+    return alike.drop("form").distinct()
+
+
+def _namesakes(versions: DataFrame, radius_m: float) -> DataFrame:
+    """The pairs of close sites with similar names."""
+    sites = materialize(
         versions.dropna(subset=["name_key", "stop_lat"])
         .groupBy("site", "name_key")
         .agg(F.min(F.struct("stop_lat", "stop_lon")).alias("position"))
         .select("site", "name_key", "position.*")
     )
-    length = F.lit(_NAME_END_LENGTH)
-    name_ends = F.array_distinct(F.array(F.left("name_key", length), F.right("name_key", length)))
-    blocked = sites.withColumn("name_end", F.explode(name_ends))
     lat, lon, side_m = F.col("stop_lat"), F.col("stop_lon"), 5 * radius_m
-    site = F.struct(*sites.columns)
-    around = F.explode(grid_cells_within(lat, lon, side_m, radius_m))
-    probes = blocked.select(site.alias("a"), "name_end", around.alias("cell"))
-    targets = blocked.select(site.alias("b"), "name_end", grid_cell(lat, lon, side_m).alias("cell"))
-    return probes.join(targets, ["cell", "name_end"]).where(
-        (F.col("a.site") < F.col("b.site"))
-        & (distance_between("a", "b") <= radius_m)
-        & _similar_names(F.col("a.name_key"), F.col("b.name_key"))
+    site = F.struct("site", lat, lon)
+    probes = (
+        sites.withColumn("cells", grid_cells_within(lat, lon, side_m, radius_m))
+        .join(_similar_names(sites), "name_key")
+        .select(site.alias("a"), "other_key", F.explode("cells").alias("cell"))
+    )
+    targets = sites.select(site, "name_key", grid_cell(lat, lon, side_m))
+    return probes.join(targets.toDF("b", "other_key", "cell"), ["cell", "other_key"]).where(
+        (F.col("a.site") < F.col("b.site")) & (distance_between("a", "b") <= radius_m)
     )
 
 
@@ -92,15 +98,15 @@ def _relatives(versions: DataFrame, radius_m: float) -> DataFrame:
     )
 
 
-def _describe_stations(members: DataFrame) -> DataFrame:
-    """Per component: a lasting id, a name, the centre of its stops, their datasets and modes."""
+def _station_summary() -> list[Column]:
+    """Aggregates of a station's stops: a lasting id, a name, their centre, datasets and modes."""
     x, y, z = (F.avg(axis) for axis in earth_axes(F.col("stop_lat"), F.col("stop_lon")))
     name, is_child = F.col("stop_name"), F.col("parent_station_id").isNotNull()
     eldest = F.min(F.struct("first_seen", *STOP))
     # Prefer a station's name to a platform's, and mixed case to capitals.
     naming = F.struct(is_child, name == F.upper(name), "first_seen", name)
     modes = F.array_distinct(F.array_compact(F.flatten(sorted_set("modes"))))
-    return members.groupBy("component").agg(
+    return [
         F.concat_ws(":", eldest["slug"], eldest["stop_id"]).alias("station_id"),
         F.min(F.when(name.isNotNull(), naming))["stop_name"].alias("station_name"),
         F.round(F.degrees(F.atan2(z, F.hypot(x, y))), 6).alias("station_lat"),
@@ -108,7 +114,7 @@ def _describe_stations(members: DataFrame) -> DataFrame:
         F.count("*").alias("station_stops"),
         F.count_distinct("slug").alias("station_datasets"),
         F.sort_array(modes).alias("station_modes"),
-    )
+    ]
 
 
 def conflate_stations(
@@ -128,5 +134,6 @@ def conflate_stations(
         .withColumn("component", F.coalesce("component", "site"))
         .join(stop_modes(history), STOP, "left")
     )
-    stops = members.select(*STOP, "original_stop_id", "stop_name", "component")
-    return stops.join(_describe_stations(members), "component").drop("component")
+    stations = with_group_totals(members, ["component"], *_station_summary())
+    summary = [name for name in stations.columns if name not in members.columns]
+    return stations.select(*STOP, "original_stop_id", "stop_name", *summary)

@@ -108,6 +108,7 @@ def _service_blocks(feed: Feed, windows: DataFrame | None) -> DataFrame:
         .withColumn("block_start", F.explode(F.sequence(first_block, end, F.lit(_BLOCK_DAYS))))
         .groupBy(*SERVICE, "block_start")
         .agg(added.bitwiseAND(F.bitwise_not(removed)).alias("days"))
+        .where(F.col("days") != 0)
     )
 
 
@@ -116,16 +117,22 @@ def _days_of(blocks: DataFrame) -> DataFrame:
     return (
         blocks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_DAYS - 1))))
         .where(F.bit_get("days", "bit") == 1)
-        .select(*SNAPSHOT, service_date.alias("service_date"), "service_id")
+        .withColumn("service_date", service_date)
+        .drop("block_start", "days", "bit")
     )
 
 
+def on_service_days(rows: DataFrame, feed: Feed, windows: DataFrame) -> DataFrame:
+    """Repeat each row for every `service_date` of the windows on which its service runs."""
+    return _days_of(rows.join(_service_blocks(feed, windows), SERVICE))
+
+
 def service_days(feed: Feed, windows: DataFrame | None = None) -> DataFrame:
     """One row per snapshot, `service_date` and active `service_id`, within `windows` if given.
 
     Periods and exceptions are combined as bit masks, so the days themselves are never shuffled.
     """
-    return _days_of(_service_blocks(feed, windows))
+    return _days_of(_service_blocks(feed, windows)).select(*SNAPSHOT, "service_date", "service_id")
 
 
 def _window_days(windows: DataFrame) -> DataFrame:
@@ -190,4 +197,4 @@ def published_trips(feed: Feed) -> DataFrame:
 
 def running_trips(feed: Feed, windows: DataFrame) -> DataFrame:
     """One row per day of the windows and trip that runs on it."""
-    return service_days(feed, windows).join(published_trips(feed), SERVICE)
+    return on_service_days(published_trips(feed), feed, windows)

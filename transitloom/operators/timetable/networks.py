@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from transitloom.execution import concurrently, materialize
 from transitloom.operators.graph.components import connected_components, undirected
 from transitloom.operators.graph.search import Graphs
+from transitloom.operators.rows import with_group_totals
 from transitloom.operators.timetable.snapshots import first_records, latest_snapshots
 from transitloom.operators.timetable.stop_times import along_trip
 from transitloom.sources.gtfs import SNAPSHOT, Feed
@@ -53,17 +54,19 @@ def approx_link_betweenness(links: DataFrame, sources: int = BETWEENNESS_SOURCES
     """
     between = links.where(F.col("src") != F.col("dst"))
     both_ways = between.union(between.select("slug", "dst", "src"))
-    nodes = _nodes(links)
-    sizes = nodes.groupBy("slug").agg(F.count("*").alias("nodes"))
-    drawn = nodes.join(sizes, "slug").where(F.pmod(F.xxhash64("slug", "node"), "nodes") < sources)
+
+    def draw_sources() -> DataFrame:
+        nodes = with_group_totals(_nodes(links), ["slug"], F.count("*").alias("nodes"))
+        drawn = nodes.where(F.pmod(F.xxhash64("slug", "node"), "nodes") < sources)
+        return materialize(drawn.withColumnRenamed("node", "source"))
+
     graphs, sample = concurrently(
-        links.sparkSession,
-        lambda: Graphs(both_ways, ["slug"]),
-        lambda: materialize(drawn.withColumnRenamed("node", "source")),
+        links.sparkSession, lambda: Graphs(both_ways, ["slug"]), draw_sources
     )
+    sizes = materialize(sample.groupBy("slug", "nodes").agg(F.count("*").alias("sources")))
     return (
         graphs.edge_loads(sample)
-        .join(sample.groupBy("slug", "nodes").agg(F.count("*").alias("sources")), "slug")
+        .join(sizes, "slug")
         .groupBy(
             "slug",
             F.least("src", "dst").alias("node_a"),

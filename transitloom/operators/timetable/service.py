@@ -43,8 +43,8 @@ def route_daily_service(feed: Feed) -> DataFrame:
         F.sum("vehicle_seconds").alias("vehicle_seconds"),
     ]
     per_service = trips.groupBy(*SERVICE, "route_id").agg(*totals)
-    days = calendars.service_days(feed, calendars.governed_windows(feed))
-    return days.join(per_service, SERVICE).groupBy("slug", "service_date", "route_id").agg(*totals)
+    days = calendars.on_service_days(per_service, feed, calendars.governed_windows(feed))
+    return days.groupBy("slug", "service_date", "route_id").agg(*totals)
 
 
 def _departures_per_service(feed: Feed) -> DataFrame:
@@ -131,9 +131,8 @@ def service_gaps(feed: Feed) -> DataFrame:
         F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")
     )
     every_day = F.explode(F.sequence("first_day", "last_day")).alias("service_date")
-    served = calendars.service_days(feed, windows).join(
-        calendars.published_trips(feed).select(*SERVICE).distinct(), SERVICE
-    )
+    used_services = calendars.published_trips(feed).select(*SERVICE).distinct()
+    served = calendars.on_service_days(used_services, feed, windows)
     marks = [
         extent.select("slug", every_day),
         windows.select("slug", every_day, F.lit(True).alias("governed")),

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitloom.operators.ordered import number_rows
-from transitloom.operators.rows import join_null_safe
+from transitloom.operators.ordered import running_totals
+from transitloom.operators.rows import join_null_safe, union_all
 
 STORED = -(2**63)
 
@@ -30,12 +30,13 @@ def append_versions(
     stored: DataFrame, additions: DataFrame, id_column: str, order: Sequence[str]
 ) -> DataFrame:
     """The stored versions plus the additions, numbered on from each dataset's last id."""
-    next_ids = stored.groupBy("slug").agg((F.max(id_column) + 1).alias("next_id"))
+    # A dataset's stored versions enter the running count as one row that weighs as much as all.
+    taken = stored.groupBy("slug", "snapshot_no").agg((F.max(id_column) + 1).alias("ids"))
+    weighted = union_all([additions.withColumn("ids", F.lit(1)), taken])
     numbered = (
-        number_rows(additions, ["slug"], ["snapshot_no", *order], id_column)
-        .join(next_ids, "slug", "left")
-        .withColumn(id_column, F.col(id_column) + F.zeroifnull("next_id"))
-        .withColumnRenamed("snapshot_at", "first_seen")
+        running_totals(weighted, ["slug"], ["snapshot_no", *order], sums={"used": F.col("ids")})
+        .where(F.col("snapshot_no") != STORED)
+        .withColumns({id_column: F.col("used") - 1, "first_seen": F.col("snapshot_at")})
     )
     return stored.unionByName(numbered.select(*stored.columns))
 
