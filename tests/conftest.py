@@ -21,6 +21,7 @@ def spark():
             # On the tests' many tiny plans, the JVM's optimizing compiler only costs time.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.crossJoin.enabled": "false",
             # Neither UTC nor the network's zone, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",
         }

@@ -6,8 +6,9 @@ import pytest
 
 from transitloom.operators.live.calls import flatten_estimated_calls
 from transitloom.operators.timetable.patterns import trip_profiles
+from transitloom.operators.timetable.versions import unseen_rows
 from transitloom.plans.index import queries
-from transitloom.sources.tables import read_feed, read_tables
+from transitloom.sources.tables import empty_table, read_feed, read_tables
 
 
 @pytest.fixture
@@ -34,6 +35,12 @@ def test_one_shuffle_suffices(spark, sample_dir, plan_of, name):
     assert operators(plan_of(queries()[name](spark, sample_dir)), "Exchange") == 1
 
 
+def test_a_first_merge_joins_nothing(spark, sample_dir, plan_of):
+    stored = empty_table(spark, "slug string, agency_name string")
+    unseen = unseen_rows(read_feed(spark, sample_dir).agency, stored, ["agency_name"], "line_no")
+    assert "Join" not in plan_of(unseen)
+
+
 def test_filters_parse_no_body_and_no_time_twice(spark, sample_dir, plan_of):
     inputs = read_tables(spark, sample_dir, "live_responses", "stop_points")
     plan = plan_of(flatten_estimated_calls(*inputs).where("is_past"))

@@ -55,7 +55,8 @@ def read_feed(spark: SparkSession, data_dir: str) -> Feed:
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins and unions with it vanish."""
     row_type = f"struct<{schema}>" if isinstance(schema, str) else schema
-    return spark.range(0).limit(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*")
+    one_row = spark.range(1).select(F.lit(None).cast(row_type).alias("row")).select("row.*")
+    return one_row.where(F.lit(False))
 
 
 def write_partitioned(df: DataFrame, folder: str, partition_by: str) -> None:
