@@ -103,8 +103,8 @@ def _station_summary() -> list[Column]:
     x, y, z = (F.avg(axis) for axis in earth_axes(F.col("stop_lat"), F.col("stop_lon")))
     name, is_child = F.col("stop_name"), F.col("parent_station_id").isNotNull()
     eldest = F.min(F.struct("first_seen", *STOP))
-    # Prefer a station's name to a platform's, and mixed case to capitals.
-    naming = F.struct(is_child, name == F.upper(name), "first_seen", name)
+    # Prefer a station's name to a platform's, mixed case to capitals, and short to long.
+    naming = F.struct(is_child, name == F.upper(name), F.length(name), name)
     modes = F.array_distinct(F.array_compact(F.flatten(sorted_set("modes"))))
     return [
         F.concat_ws(":", eldest["slug"], eldest["stop_id"]).alias("station_id"),

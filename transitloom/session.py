@@ -10,6 +10,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Timetables compress very well, so a file's size alone would invite oversized broadcasts.
     "spark.sql.sources.fileCompressionFactor": "8",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A row can be a whole archive, so a row group must be able to end after very few.
+    "spark.hadoop.parquet.page.size.row.check.min": "1",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams and graph searches repeat their plans, so keep the code compiled for them.
