@@ -1,15 +1,18 @@
 import os
-from collections.abc import Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from tests.support.builders import write_data
 from tests.support.compare import rows_of
 from tests.support.odd_data import OddData
 from transitloom.plans.index import queries
 from transitloom.session import build_session
 
+# On the tests' many tiny plans, the JVM's optimizing compiler only costs time.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,8 +21,7 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.buffer.pageSize": "1m",
-            # On the tests' many tiny plans, the JVM's optimizing compiler only costs time.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.crossJoin.enabled": "false",
             # Neither UTC nor the network's zone, so that any reliance on the session's zone shows.
@@ -41,33 +43,42 @@ def odd_dir(tmp_path_factory) -> str:
     return OddData(seed=1).write(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_data(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(params=["sample_dir", "odd_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
 class Results:
-    """Runs each query once per data folder. Small queries mostly wait, so several run at a time."""
+    """The rows of a query on a data folder: from the background if announced, else on demand."""
 
     def __init__(self, spark, pool: ThreadPoolExecutor):
         self._spark, self._pool = spark, pool
-        self._runs: dict[tuple[str, str], Future] = {}
+        self._announced: dict[tuple[str, str], Future] = {}
 
-    def start(self, names: Iterable[str], data_dir: str) -> None:
-        for name in names:
-            if (name, data_dir) not in self._runs:
-                self._runs[name, data_dir] = self._pool.submit(self._run, name, data_dir)
+    def announce(self, query: str, data_dir: str) -> None:
+        self._announced[query, data_dir] = self._pool.submit(self._run, query, data_dir)
 
-    def __call__(self, name: str, data_dir: str) -> list[dict]:
-        self.start([name], data_dir)
-        return self._runs[name, data_dir].result()
+    def __call__(self, query: str, data_dir: str) -> list[dict]:
+        run = self._announced.pop((query, data_dir), None)
+        return self._run(query, data_dir) if run is None or run.cancel() else run.result()
 
-    def _run(self, name: str, data_dir: str) -> list[dict]:
-        return rows_of(queries()[name](self._spark, data_dir))
+    def _run(self, query: str, data_dir: str) -> list[dict]:
+        return rows_of(queries()[query](self._spark, data_dir))
 
 
-@pytest.fixture(scope="module")
-def results(spark):
-    pool = ThreadPoolExecutor(6)
-    yield Results(spark, pool)
+@pytest.fixture(scope="session", autouse=True)
+def results(spark, request):
+    """Small queries mostly wait, so tests with a `query` and a `data_dir` get theirs in advance."""
+    pool = ThreadPoolExecutor(4)
+    results = Results(spark, pool)
+    for test in request.session.items:
+        params = test.callspec.params if hasattr(test, "callspec") else {}
+        if {"query", "data_dir"} <= params.keys():
+            results.announce(params["query"], request.getfixturevalue(params["data_dir"]))
+    yield results
     pool.shutdown(cancel_futures=True)

@@ -1,5 +1,6 @@
 """Interrupting jobs at the worst moments."""
 
+from pathlib import Path
 from unittest import mock
 
 from transitloom.sources.store import TableStore
@@ -9,12 +10,12 @@ class Interruption(Exception):
     pass
 
 
-def interrupted_commit(number: int, published: bool = False):
-    """Fail a store's given commit after its data is written, just before or after it is visible."""
+def interrupted_commit(folder: Path, number: int, published: bool = False):
+    """Fail the given commit of the stores under `folder`, just before or after it is visible."""
     publish = TableStore._publish
 
     def publish_or_fail(store: TableStore, tables: dict) -> None:
-        fails = store.commits + 1 == number
+        fails = store.commits + 1 == number and Path(store.folder).is_relative_to(folder)
         if published or not fails:
             publish(store, tables)
         if fails:

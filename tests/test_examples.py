@@ -103,7 +103,6 @@ def test_a_forked_line_with_an_express_and_a_short_turn(results, tmp_path):
         for place, station in enumerate(course)
     ]
     data_dir = write_data(tmp_path, daily_calls=calls, stop_points=REGISTER)
-    results.start(["line_layout", "classify_journeys"], data_dir)
     positions = dict(columns(results("line_layout", data_dir), "station", "position_s"))
     assert positions == {"a": -120, "b": -60, "c": 0, "d": 60, "e": 120, "f": 120}
     journeys = results("classify_journeys", data_dir)

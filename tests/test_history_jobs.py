@@ -47,7 +47,7 @@ def test_interrupted_and_repeated_runs_store_what_one_pass_would(spark, odd_dir,
     earlier = feed.map(lambda records: records.where(F.col("snapshot_at") < DAYS[1]))
     merge_feed(earlier, open_history(spark, str(tmp_path)))
     first_files = set(open_history(spark, str(tmp_path)).read("stops").inputFiles())
-    with interrupted_commit(2), pytest.raises(Interruption):
+    with interrupted_commit(tmp_path, 2), pytest.raises(Interruption):
         merge_feed(feed, open_history(spark, str(tmp_path)))
     for _ in range(2):
         merge_feed(feed, open_history(spark, str(tmp_path)))

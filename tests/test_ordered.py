@@ -11,13 +11,13 @@ from transitloom.operators.ordered import number_rows, running_totals
 @pytest.fixture
 def skewed(spark):
     """Half of the rows have the null key. Slices aren't merged, as they wouldn't be at scale."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    yield spark.range(5000).select(
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session.range(5000).select(
         F.when(F.col("id") % 2 == 0, F.col("id") % 14).alias("key"),
         F.xxhash64("id").cast("string").alias("name"),
         (F.hash("id") % 100).alias("value"),
     )
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def test_numbering_equals_a_window(skewed):

@@ -2,7 +2,6 @@
 
 import pytest
 
-from tests.support.builders import write_data
 from tests.support.compare import assert_same_rows, sql_rows
 from transitloom.plans.index import queries, sql_files
 
@@ -10,23 +9,17 @@ STATED = [name for name in queries() if name in sql_files()]
 EMPTY_ON_NO_INPUT = sorted(queries().keys() - {"national_stop_modes", "approx_distinct_patterns"})
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return write_data(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_sql(results, data_dir, name):
-    results.start(STATED[STATED.index(name) :][:6], data_dir)
-    expected = sql_rows(name, data_dir)
+@pytest.mark.parametrize("query", STATED)
+def test_query_equals_its_sql(results, data_dir, query):
+    expected = sql_rows(query, data_dir)
     assert expected
-    assert_same_rows(results(name, data_dir), expected)
+    assert_same_rows(results(query, data_dir), expected)
 
 
-@pytest.mark.parametrize("name", EMPTY_ON_NO_INPUT)
-def test_empty_tables_give_an_empty_result(results, empty_dir, name):
-    results.start(EMPTY_ON_NO_INPUT[EMPTY_ON_NO_INPUT.index(name) :][:12], empty_dir)
-    assert results(name, empty_dir) == []
+@pytest.mark.parametrize("query", EMPTY_ON_NO_INPUT)
+@pytest.mark.parametrize("data_dir", ["empty_dir"], indirect=True)
+def test_empty_tables_give_an_empty_result(results, data_dir, query):
+    assert results(query, data_dir) == []
 
 
 def test_stop_layer_needs_a_complete_dataset(results, empty_dir):

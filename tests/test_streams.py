@@ -37,7 +37,7 @@ LIVE_STREAMS = {
 }
 
 
-def run_with_interruptions(*starters) -> None:
+def run_with_interruptions(folder, *starters) -> None:
     """Fail the second batch before its commit, then again just after it, then run to the end."""
 
     def run_all() -> list:
@@ -46,7 +46,7 @@ def run_with_interruptions(*starters) -> None:
         return [run.exception() for run in runs]
 
     for published in (False, True):
-        with interrupted_commit(2, published):
+        with interrupted_commit(folder, 2, published):
             for error in run_all():
                 assert isinstance(error, StreamingQueryException) and "Interruption" in str(error)
     assert not any(run_all())
@@ -64,7 +64,7 @@ def live_stores(spark, odd_dir, tmp_path_factory):
     def starter(name: str):
         return lambda: LIVE_STREAMS[name][0](stream, stop_points, reopen(name))
 
-    run_with_interruptions(*map(starter, LIVE_STREAMS))
+    run_with_interruptions(folder, *map(starter, LIVE_STREAMS))
     return reopen
 
 
@@ -91,7 +91,7 @@ def test_timetable_stream_survives_interruptions(spark, odd_dir, tmp_path):
     def reopen():
         return timetables.open_timetable_store(spark, str(tmp_path / "store"))
 
-    run_with_interruptions(lambda: timetables.start_timetable_days(stream, reopen()))
+    run_with_interruptions(tmp_path, lambda: timetables.start_timetable_days(stream, reopen()))
     days = timetables.timetable_days(reopen())
     assert_same_rows(rows_of(days), stream_timetable_archives(odd_dir))
     logged = reopen().read(timetables.LANDED_ARCHIVES)
