@@ -15,9 +15,21 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self.location}/{name}")
 
+    @property
+    def qualified(self) -> str:
+        """The path with its scheme and host, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def make_folder(self) -> None:
+        """Create this folder unless it exists."""
+        self._system.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
-        if not self._system.exists(self._path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
@@ -38,7 +50,7 @@ class SharedPath:
 
     def rename(self, target: "SharedPath") -> None:
         """Give this file the name of `target`, which must not exist."""
-        if self._system.exists(target._path) or not self._system.rename(self._path, target._path):
+        if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(target.location)
 
 
@@ -50,9 +62,9 @@ class OwnFolder(SharedPath):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        if self._system.exists(self._path):
+        if self.exists():
             raise FileExistsError(location)
-        self._system.mkdirs(self._path)
+        self.make_folder()
         self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:

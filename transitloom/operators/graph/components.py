@@ -46,15 +46,34 @@ def _in_tasks(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     return run_kernel(packed, keys, kernels.components, returns)
 
 
-def _labels(links: DataFrame, keys: Sequence[str], task_rows: int, depth: int = 0) -> DataFrame:
-    """For graphs too large for a task, a `label` per `node` that is equal within a component."""
-    leaders, shrunk = _shrink(links, keys, seed=depth)
-    small, large = split_by_group_size(materialize(shrunk), keys, task_rows)
-    inner = _in_tasks(small, keys).select(*keys, "node", F.col("component").alias("label"))
-    if large is not None:
-        inner = inner.unionByName(_labels(large, keys, task_rows, depth + 1))
-    merged = leaders.join(inner.withColumnRenamed("node", "leader"), [*keys, "leader"], "left")
-    return materialize(merged.select(*keys, "node", F.coalesce("label", "leader").alias("label")))
+def component_labels(links: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """A `label` for each `node` of the links; two nodes share it exactly if a path joins them.
+
+    The graph is contracted by joins until no link is left, which takes a number of steps that is
+    logarithmic in the size of the largest component. No task ever sees a whole component. `links`
+    is scanned twice, so it should be a written table.
+    """
+    contractions = []
+    while not (contractions and links.isEmpty()):
+        leaders, shrunk = _shrink(links, keys, seed=len(contractions))
+        contractions.append(leaders)
+        links = materialize(shrunk)
+
+    labels = contractions.pop().withColumnRenamed("leader", "label")
+    for leaders in reversed(contractions):
+        later = leaders.join(labels.withColumnRenamed("node", "leader"), [*keys, "leader"], "left")
+        labels = later.select(*keys, "node", F.coalesce("label", "leader").alias("label"))
+    return materialize(labels)
+
+
+def _by_contraction(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+    named = with_group_totals(
+        component_labels(links, keys),
+        [*keys, "label"],
+        F.min("node").alias("component"),
+        F.count("*").alias("component_size"),
+    )
+    return named.select(*keys, "node", "component", "component_size")
 
 
 def connected_components(
@@ -63,19 +82,12 @@ def connected_components(
     """For each `node`, its `component`, named by its least node, and the `component_size`.
 
     Links join the strings `src` and `dst` both ways; a node without neighbours takes part through
-    a link to itself. A graph is shrunk by joins until what is left of it fits a task.
+    a link to itself. `keys` tell many graphs apart, of which each with at most `task_rows` links is
+    solved in one task. Larger ones, and the single graph that has no keys, are contracted by joins.
     """
-    graph = list(keys) or ["graph"]
+    links = materialize(undirected(links, keys))
     if not keys:
-        links = links.withColumn("graph", F.lit(0))
-    small, large = split_by_group_size(materialize(undirected(links, graph)), graph, task_rows)
-    nodes = _in_tasks(small, graph)
-    if large is not None:
-        named = with_group_totals(
-            _labels(large, graph, task_rows),
-            [*graph, "label"],
-            F.min("node").alias("component"),
-            F.count("*").alias("component_size"),
-        )
-        nodes = nodes.unionByName(named.drop("label"))
-    return nodes.select(*keys, "node", "component", "component_size")
+        return _by_contraction(links, keys)
+    small, large = split_by_group_size(links, keys, task_rows)
+    nodes = _in_tasks(small, keys)
+    return nodes if large is None else nodes.unionByName(_by_contraction(large, keys))
