@@ -15,10 +15,8 @@ def keep_identified(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     Texts are shuffled once and by id, so a large group of copies is spread over all tasks. Of rows
     with the same id and text, each task passes on one, and the same one stays in every run.
     """
-    others = [docs[at] for at, name in enumerate(docs.columns) if name != "text"]
-    rows = docs.select(
-        identity(), F.to_json(F.struct(*others)).alias("rest"), F.struct("*").alias("row")
-    )
-    place = F.row_number().over(Window.partitionBy("identity").orderBy("rest"))
+    rows = docs.select(identity(), F.struct("*").alias("row"))
+    other_columns = F.col("row").dropFields("text").cast("string")
+    place = F.row_number().over(Window.partitionBy("identity").orderBy(other_columns))
     single = rows.withColumn("place", place).where(F.col("place") == 1)
     return single.join(chosen.select("identity"), "identity", "left_semi").select("row.*")

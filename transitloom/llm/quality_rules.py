@@ -167,7 +167,7 @@ def _judged(docs: DataFrame, model: Parameters | None, min_content_share: float)
 def apply_quality_rules(
     docs: DataFrame, model: Parameters | None = None, min_content_share: float = MIN_CONTENT_SHARE
 ) -> DataFrame:
-    """Judge every row by its whole text, without a shuffle. The model defaults to one fit on `docs`.
+    """Judge every row by its whole text, without a shuffle. By default the model is fit on them.
 
     Beside `doc_id` stand the counts `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` (non-blank
     lines equal to an earlier one) and `n_repeat_words`. `base_failed` is true for fewer than

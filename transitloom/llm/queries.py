@@ -1,12 +1,19 @@
 """The corpus operators applied to the `documents` and `pages` tables of a data folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitloom.execution import scratch_folder, spread
+from transitloom.llm import byte_pairs, warc
+from transitloom.llm.capture_index import CaptureIndex
 from transitloom.llm.exact_dedup import DigestIndex
+from transitloom.llm.language import fit_language_model, identify_languages
+from transitloom.llm.main_text import extract_main_text
 from transitloom.llm.packing import pack_batches
 from transitloom.llm.personal_data import BASE_RECOGNIZERS, find_personal_data
+from transitloom.llm.quality_classifier import fit_quality_model, score_quality
 from transitloom.llm.quality_rules import apply_quality_rules
 from transitloom.llm.simhash import near_duplicate_groups
 
@@ -16,6 +23,18 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
 
 
+def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table `pages` of a data folder."""
+    return spread(spark.read.parquet(f"{data_dir}/pages.parquet"), "page_id")
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive and index all pages, then find each by its URL and describe the record read back."""
+    pages, folder = read_pages(spark, data_dir), scratch_folder(spark, "crawl")
+    index = CaptureIndex.build(warc.write_archives(pages, folder), f"{folder}/index")
+    return warc.resolve_revisits(warc.read_records(index.lookup(pages), folder))
+
+
 def length_bucketed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket, batch and slot of every sequence of every document."""
     return pack_batches(read_documents(spark, data_dir))
@@ -29,6 +48,47 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
+def byte_pair_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode every document and decode it again, with digests of its ids and of the decoded bytes.
+
+    The ranks are `byte_bpe_50k.tiktoken` in `tokenizer_dir`, by default `$TOKENIZER_DIR`.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    vocabulary = byte_pairs.Vocabulary.from_rank_file(path)
+    encoded = byte_pairs.encode(read_documents(spark, data_dir), vocabulary)
+    spelled = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return byte_pairs.decode(encoded, vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(spelled, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's score from a classifier that learned from heuristics on the same corpus."""
+    docs = read_documents(spark, data_dir)
+    return score_quality(docs, fit_quality_model(docs))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page as plain text."""
+    return extract_main_text(read_pages(spark, data_dir))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from the four fifths that aren't `held_out`.
+
+    The folds go by id, so a document without one is held out.
+    """
+    docs = read_documents(spark, data_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+    predicted = identify_languages(docs, fit_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and its group of near duplicates."""
     groups = near_duplicate_groups(read_documents(spark, data_dir))

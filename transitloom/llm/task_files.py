@@ -1,0 +1,78 @@
+"""Files that tasks write and read themselves, for formats that need byte offsets.
+
+Locations are URIs that PyArrow can open from every executor, such as `hdfs:`, `s3:` or a shared
+`file:` mount.
+"""
+
+import hashlib
+import re
+import uuid
+from collections.abc import Callable, Iterator
+from itertools import batched
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+Rows = Iterator[dict]
+
+_ROWS_AT_ONCE = 256
+
+
+def _resolve(location: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe="/:@"))
+
+
+def open_for_ranges(location: str) -> pa.NativeFile:
+    """Open a file so that any range of it can be read."""
+    system, path = _resolve(location)
+    return system.open_input_file(path)
+
+
+class Draft:
+    """A file that is written under a hidden name and appears whole, named after its content.
+
+    A retried task writes the same file again or another one, but never other bytes under a name
+    that an earlier attempt has reported. A task that is lost leaves only a hidden file.
+    """
+
+    def __init__(self, folder: str):
+        self._system, self._folder = _resolve(folder)
+        self._path = f"{self._folder}/.{uuid.uuid4().hex}.draft"
+        self._stream = self._system.open_output_stream(self._path, None, buffer_size=1 << 20)
+        self._digest = hashlib.sha256()
+        self.size = 0
+
+    def append(self, data: bytes) -> dict[str, int]:
+        """Add bytes and return their `offset` and `length`."""
+        self._stream.write(data)
+        self._digest.update(data)
+        self.size += len(data)
+        return {"offset": self.size - len(data), "length": len(data)}
+
+    def publish(self, suffix: str) -> str:
+        """Finish the file and return its name."""
+        self._stream.close()
+        name = self._digest.hexdigest()[:32] + suffix
+        self._system.move(self._path, f"{self._folder}/{name}")
+        return name
+
+
+def stream_rows(df: DataFrame, step: Callable[[Rows], Rows], returns: str) -> DataFrame:
+    """Pass each partition's rows through a generator, of which only a few are held at a time."""
+    schema = to_arrow_schema(StructType.fromDDL(returns))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (
+            row
+            for batch in batches
+            for start in range(0, len(batch), _ROWS_AT_ONCE)
+            for row in batch[start : start + _ROWS_AT_ONCE].to_pylist()
+        )
+        for results in batched(step(rows), _ROWS_AT_ONCE):
+            yield pa.RecordBatch.from_pylist(list(results), schema)
+
+    return df.mapInArrow(run, returns)
