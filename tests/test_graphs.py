@@ -2,17 +2,22 @@
 
 import datetime
 import random
+from functools import partial
 from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import graph_model
+from tests.support.builders import line_ref, stop_ref, utc, write_data
 from tests.support.compare import assert_same_rows, rows_of, values_of
+from transitloom.execution import concurrently
 from transitloom.operators.graph import kernels, search
 from transitloom.operators.graph.components import connected_components
 from transitloom.operators.graph.search import Graphs
+from transitloom.operators.graph.tasks import TASK_ROWS_SETTING
 from transitloom.operators.timetable.routing import earliest_arrivals
+from transitloom.plans.index import queries
 from transitloom.sources.tables import read_feed
 
 SHAPES = {
@@ -58,7 +63,7 @@ def expected_paths():
                     "source": source,
                     "node": node,
                     "hops": len(paths[0]) - 1,
-                    "path_count": float(len(paths)),
+                    "path_count": len(paths),
                     "path": min(paths),
                     "distance": least_weights(neighbours, source)[node],
                 }
@@ -94,14 +99,17 @@ def test_edge_loads_from_chosen_sources(spark, task_rows):
     assert_same_rows(rows_of(graphs_of(spark, task_rows).edge_loads(sources)), expected)
 
 
-@pytest.mark.parametrize("task_rows", [10_000, 50, 0])
-def test_components_of_a_long_chain_a_star_and_a_loner(spark, task_rows):
+@pytest.mark.parametrize(("keys", "task_rows"), [(["graph"], 10_000), (["graph"], 50), ([], None)])
+def test_components_of_a_long_chain_a_star_and_a_loner(spark, capsys, keys, task_rows):
     chain = random.Random(3).sample([f"c{number}" for number in range(300)], 300)
     star = ["hub", *(f"s{number}" for number in range(200))]
     links = [*pairwise(chain), *((leaf, "hub") for leaf in star), ("alone", "alone")] * 2
-    found = connected_components(spark.createDataFrame(links, ["src", "dst"]), (), task_rows)
+    table = spark.createDataFrame(links, ["src", "dst"]).withColumn("graph", F.lit("one"))
+    found = connected_components(table, keys, task_rows)
     expected = [(node, min(part), len(part)) for part in (chain, star, ["alone"]) for node in part]
     assert values_of(found, "node", "component", "component_size") == sorted(expected)
+    found.explain()
+    assert keys or "collect_list" not in capsys.readouterr().out
 
 
 def test_routing_by_joins_equals_routing_in_tasks(spark, odd_dir):
@@ -110,3 +118,45 @@ def test_routing_by_joins_equals_routing_in_tasks(spark, odd_dir):
     in_tasks = rows_of(earliest_arrivals(feed, day, 7 * 3600, origins))
     assert any(row["arrival_s"] > 7 * 3600 for row in in_tasks)
     assert_same_rows(rows_of(earliest_arrivals(feed, day, 7 * 3600, origins, 0)), in_tasks)
+
+
+def line_dir(folder, courses: list[list[str]]) -> str:
+    calls = [
+        {
+            "file_date": datetime.date(2025, 3, 31),
+            "line_ref": line_ref("X"),
+            "journey_ref": str(number),
+            "stop_ref": stop_ref(station),
+            "exp_dep_time": utc("2025-03-31T08:00") + datetime.timedelta(minutes=place),
+        }
+        for number, course in enumerate(courses)
+        for place, station in enumerate(course)
+    ]
+    stations = {station for course in courses for station in course}
+    register = [{"arrid": station, "arrname": station} for station in stations]
+    return write_data(folder, daily_calls=calls, stop_points=register)
+
+
+def test_path_counts_are_exact_up_to_64_bits(spark, tmp_path):
+    courses = [[f"{n}", f"{n}{way}", f"{n + 1}"] for n in range(41) for way in "abc"]
+    paths = queries()["line_shortest_paths"](spark, line_dir(tmp_path, courses))
+    counts = dict(paths.where("src = '0'").select("dst", "path_count").collect())
+    assert [counts[end] for end in ("36", "39", "40", "41")] == [3**36, 3**39, None, None]
+
+
+def test_a_hub_with_thousands_of_neighbours_costs_no_square(spark, tmp_path):
+    courses = [*([f"in {n}", "hub", f"out {n}"] for n in range(20_000)), ["in 0", "out 0"]]
+    assert queries()["line_edges"](spark, line_dir(tmp_path, courses)).count() == 40_000
+
+
+def test_line_queries_agree_on_both_sides_of_the_task_limit(spark, tmp_path):
+    chain = [f"{n:02}" for n in range(14)]
+    data_dir = line_dir(tmp_path, [chain, ["03", "bypass", "05"], ["09", "spur"]])
+    by_joins = spark.newSession()
+    by_joins.conf.set(TASK_ROWS_SETTING, 0)
+
+    def compare(name: str) -> None:
+        assert_same_rows(*(rows_of(queries()[name](each, data_dir)) for each in (spark, by_joins)))
+
+    names = ["line_shortest_paths", "line_central_edge", "line_layout", "corridor_path"]
+    concurrently(spark, *(partial(compare, name) for name in names))

@@ -11,13 +11,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import graph_model
-from tests.support.builders import stop, unpacked_tables, utc, write_data
+from tests.support.builders import stop, trip_calls, unpacked_tables, utc, write_data
 from tests.support.compare import assert_same_rows, rows_of, sql_rows, values_of
 from transitloom.operators.punctuality.calls import calls_by_service_date
 from transitloom.operators.punctuality.forecast import forecast_last_day
 from transitloom.operators.timetable.networks import approx_link_betweenness
+from transitloom.operators.timetable.profiles import cluster_service_profiles
+from transitloom.plans.service.queries import approx_network_betweenness
 from transitloom.sources.tables import read_table
 
+LINK = ["slug", "node_a", "node_b"]
+
 
 def grouped(rows: list[dict], *keys: str) -> dict[tuple, list[dict]]:
     groups = defaultdict(list)
@@ -123,6 +127,36 @@ def test_sampled_betweenness_of_a_large_tree(spark):
         assert row["betweenness"] == pytest.approx(true_value, abs=0.03)
 
 
+def test_sampled_betweenness_keeps_its_bounds_on_a_chain_a_grid_and_many_pieces(spark, tmp_path):
+    square = np.arange(48 * 48).reshape(48, 48)
+    networks = {
+        "chain": [range(2000)],
+        "grid": [*square, *square.T],
+        "pieces": np.split(np.arange(3000), [900, *range(1500, 3000, 5)]),
+    }
+    snapshots = []
+    for slug, trips in networks.items():
+        courses = [[(str(node), None) for node in trip] for trip in trips]
+        calls = [call for n, course in enumerate(courses) for call in trip_calls(str(n), *course)]
+        snapshots.append((slug, utc("2025-01-01"), {"stop_times": calls}))
+    data_dir = write_data(tmp_path, **unpacked_tables(snapshots))
+
+    exact, sampled = (
+        values_of(approx_network_betweenness(spark, data_dir, **accuracy), *LINK, "betweenness")
+        for accuracy in ({"error": 0}, {})
+    )
+    assert ("chain", "1000", "999", pytest.approx(1000 / 1999)) in exact
+    for slug in networks:
+        errors = np.array([abs(a[-1] - b[-1]) for a, b in zip(exact, sampled) if a[0] == slug])
+        assert 1e-9 < errors.max() <= 0.1 and np.mean(errors <= 0.03) >= 0.99
+
+
+def test_clustering_fails_rather_than_leave_a_cluster_empty(spark):
+    shares = spark.range(9).select(F.array(F.col("id") / 9).alias("hour_shares"))
+    with pytest.raises(RuntimeError, match="all 6 clusters"):
+        cluster_service_profiles(shares, attempts=0)
+
+
 def test_delay_forecast_beats_no_change_on_the_held_out_day(results, sample_dir):
     forecasts = results("learn_next_stop_delay", sample_dir)
     legs = grouped(sql_rows("journey_legs", sample_dir), "service_date")

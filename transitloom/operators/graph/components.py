@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from transitloom.execution import materialize
 from transitloom.operators.graph import kernels
-from transitloom.operators.graph.tasks import TASK_ROWS, run_kernel
+from transitloom.operators.graph.tasks import rows_per_task, run_kernel
 from transitloom.operators.rows import split_by_group_size, with_group_totals
 
 
@@ -77,7 +77,7 @@ def _by_contraction(links: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def connected_components(
-    links: DataFrame, keys: Sequence[str] = (), task_rows: int = TASK_ROWS
+    links: DataFrame, keys: Sequence[str] = (), task_rows: int | None = None
 ) -> DataFrame:
     """For each `node`, its `component`, named by its least node, and the `component_size`.
 
@@ -88,6 +88,6 @@ def connected_components(
     links = materialize(undirected(links, keys))
     if not keys:
         return _by_contraction(links, keys)
-    small, large = split_by_group_size(links, keys, task_rows)
+    small, large = split_by_group_size(links, keys, rows_per_task(links.sparkSession, task_rows))
     nodes = _in_tasks(small, keys)
     return nodes if large is None else nodes.unionByName(_by_contraction(large, keys))

@@ -1,30 +1,51 @@
 """Graph searches as repeated joins, for graphs too large for one task.
 
-Every step is written to shared storage, so a lost executor costs at most that step.
+Each step writes only the states that it reaches or improves, to shared storage, so a lost executor
+costs at most that step.
 """
 
 from collections.abc import Callable, Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitloom.execution import materialize
+from transitloom.execution import materialize, scratch_folder
 from transitloom.operators.rows import union_all
 
 
+class _Steps(list[DataFrame]):
+    """The written results of successive steps, which one scan can also read all together."""
+
+    def __init__(self, first: DataFrame):
+        self._reader = first.sparkSession.read.schema(first.schema)
+        self._folder = scratch_folder(first.sparkSession, "steps")
+        self._schema = first.schema
+        self.add(first)
+
+    def add(self, rows: DataFrame) -> None:
+        folder = f"{self._folder}/{len(self)}"
+        rows.select(*(F.col(f.name).cast(f.dataType) for f in self._schema)).write.parquet(folder)
+        self.append(self._reader.parquet(folder))
+
+    def together(self) -> DataFrame:
+        return self._reader.parquet(self._folder, recursiveFileLookup=True)
+
+
 def minimize(
     start: DataFrame, state: Sequence[str], cost: str, advance: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """The least `cost` of every reachable state; `advance` gives the offers one step further."""
-    best = improved = materialize(start)
-    while not improved.isEmpty():
-        best = materialize(
-            union_all([best.withColumn("known", F.col(cost)), advance(improved)])
-            .groupBy(*state)
-            .agg(F.min(cost).alias(cost), F.min("known").alias("known"))
-        )
-        improved = best.where(~F.col(cost).eqNullSafe(F.col("known"))).drop("known")
-    return best.drop("known")
+
+    def least(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*state).agg(F.min(cost).alias(cost))
+
+    improvements = _Steps(start)
+    while not improvements[-1].isEmpty():
+        known = improvements.together().select(F.struct(*state), cost).toDF("at", "by")
+        is_no_better = (F.struct(*state) == F.col("at")) & (F.col(cost) >= F.col("by"))
+        improvements.add(least(advance(improvements[-1])).join(known, is_no_better, "left_anti"))
+    return least(improvements.together())
 
 
 def _leaving(states: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -32,34 +53,42 @@ def _leaving(states: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def _levels(
-    edges: DataFrame, sources: DataFrame, keys: Sequence[str], with_path: bool
-) -> list[DataFrame]:
-    """For each number of hops, the nodes that far from each source. The last level is empty."""
+    edges: DataFrame,
+    sources: DataFrame,
+    keys: Sequence[str],
+    measures: dict[str, tuple[Column, Column]],
+) -> _Steps:
+    """For each number of `hops`, the nodes that far from each source. The last level is empty.
+
+    Each measure has its value at a source, and an aggregate over the edges that reach a node.
+    """
     state = [*keys, "source", "node"]
-    start = {"node": F.col("source"), "path_count": F.lit(1.0)}
-    measures = [F.sum("path_count").alias("path_count")]
-    if with_path:
-        start["path"] = F.array("source")
-        measures.append(F.min(F.array_append("path", F.col("dst"))).alias("path"))
-
-    levels = [materialize(sources.withColumns(start))]
+    start = {"node": F.col("source"), "hops": F.lit(0)}
+    levels = _Steps(sources.withColumns(start | {name: of[0] for name, of in measures.items()}))
     while not levels[-1].isEmpty():
         reached = (
             _leaving(levels[-1], edges, keys)
             .groupBy(*keys, "source", F.col("dst").alias("node"))
-            .agg(*measures)
+            .agg(*(aggregate.alias(name) for name, (_, aggregate) in measures.items()))
+            .withColumn("hops", F.lit(len(levels)))
         )
         # Edges go both ways, so a neighbour that was reached before is at most one level back.
-        levels.append(materialize(reached.join(union_all(levels[-2:]), state, "left_anti")))
+        levels.add(reached.join(union_all(levels[-2:]), state, "left_anti"))
     return levels
 
 
 def shortest_paths(
-    edges: DataFrame, sources: DataFrame, keys: Sequence[str], with_path: bool
+    edges: DataFrame, sources: DataFrame, keys: Sequence[str], with_path: bool = False
 ) -> DataFrame:
     """Hops and path counts from each source, with distances if the edges have a weight."""
-    levels = _levels(edges, sources, keys, with_path)
-    paths = union_all([level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)])
+    # A count that no longer fits in 64 bits stays just above them, and ends up as null.
+    count = F.least(F.sum("path_count"), F.lit(Decimal(2**63)))
+    measures = {"path_count": (F.lit(1).cast("decimal(20)"), count)}
+    if with_path:
+        extended = F.min(F.array_append("path", F.col("dst")))
+        measures["path"] = (F.array("source").cast("array<string>"), extended)
+    paths = _levels(edges, sources, keys, measures).together()
+    paths = paths.withColumn("path_count", F.col("path_count").try_cast("bigint"))
     if "weight" not in edges.columns:
         return paths
 
@@ -79,7 +108,8 @@ def edge_loads(edges: DataFrame, sources: DataFrame, keys: Sequence[str]) -> lis
 
     Going back from the farthest level, a node's `share` is the load that each path to it carries.
     """
-    *nearer, farthest = _levels(edges, sources, keys, with_path=False)
+    counted = {"path_count": (F.lit(1.0), F.sum("path_count"))}
+    *nearer, farthest = _levels(edges, sources, keys, counted)
     own_share = (1 / F.col("path_count")).alias("share")
     shares = farthest.select(*keys, "source", F.col("node").alias("dst"), own_share)
     loads = []

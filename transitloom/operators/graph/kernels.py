@@ -120,6 +120,13 @@ class _Search:
             np.minimum.at(distance, target, offer)
         return distance
 
+    def exact_path_counts(self) -> pa.Array:
+        """The number of fewest-edge paths to each state; null if it doesn't fit in 64 bits."""
+        counts = (self.node_of == self.root_of).astype(np.int64)
+        for origin, _, target in self.steps:
+            np.add.at(counts, target, counts[origin])
+        return pa.array(counts, mask=(counts < 0) | (self.path_count > 1.5 * 2**63))
+
     def paths(self, states: np.ndarray) -> pa.ListArray:
         """The names along the least of the fewest-edge paths to each of the states."""
         ends = np.cumsum(self.hops[states] + 1)
@@ -135,7 +142,7 @@ def shortest_paths(edges: pa.RecordBatch, sources: pa.RecordBatch, with_path: bo
     """Hops and path counts from each source, with distances if the edges have a weight."""
     graph = _Adjacency(edges, sources)
     for search in graph.searches():
-        measures = {"hops": search.hops, "path_count": search.path_count}
+        measures = {"hops": search.hops, "path_count": search.exact_path_counts()}
         if "weight" in edges.schema.names:
             measures["distance"] = search.distances(edges["weight"].to_numpy())
         reached = np.flatnonzero(search.hops >= 0)
@@ -143,12 +150,33 @@ def shortest_paths(edges: pa.RecordBatch, sources: pa.RecordBatch, with_path: bo
             states = reached[start : start + length]
             root, node = search.root_of[states], search.node_of[states]
             chunk = {"source": graph.nodes.names.take(root), "node": graph.nodes.names.take(node)}
-            chunk |= {name: values[states] for name, values in measures.items()}
+            chunk |= {name: values.take(states) for name, values in measures.items()}
             if with_path:
                 chunk["path"] = search.paths(states)
             yield chunk | {"row": graph.nodes.rows[node]}
 
 
+def farthest_pairs(edges: pa.RecordBatch, sources: pa.RecordBatch) -> Chunks:
+    """Of each row, the least source and node with the most hops between them."""
+    graph = _Adjacency(edges, sources)
+    for search in graph.searches():
+        rows = graph.nodes.rows[search.node_of]
+        farthest_first = np.lexsort((-search.hops, rows))
+        states = farthest_first[np.unique(rows, return_index=True)[1]]
+        ends = {"source": search.root_of[states], "node": search.node_of[states]}
+        named = {end: graph.nodes.names.take(nodes) for end, nodes in ends.items()}
+        yield named | {"hops": search.hops[states], "row": rows[states]}
+
+
+def shortened_pairs(edges: pa.RecordBatch, sources: pa.RecordBatch) -> Chunks:
+    """Of each row, the number of sources and nodes whose distance is less than their hops."""
+    graph = _Adjacency(edges, sources)
+    for search in graph.searches():
+        shortened = search.distances(edges["weight"].to_numpy()) < search.hops
+        rows, starts = np.unique(graph.nodes.rows[search.node_of], return_index=True)
+        yield {"row": rows, "pairs": np.add.reduceat(shortened, starts, dtype=np.int64)}
+
+
 def edge_loads(edges: pa.RecordBatch, sources: pa.RecordBatch) -> Chunks:
     """Each edge's share of the fewest-edge paths from the sources, summed over all targets."""
     load = np.zeros(len(edges))
@@ -174,10 +202,20 @@ def components(links: pa.RecordBatch) -> Chunks:
     yield {"row": nodes.rows, "node": nodes.names} | found
 
 
+def _members_by_group(group_of: np.ndarray, groups: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A lookup of the places of all items that belong to some of the groups."""
+    by_group = np.argsort(group_of, kind="stable")
+    first = np.searchsorted(group_of[by_group], np.arange(groups + 1))
+    return lambda chosen: by_group[_ranges(first[chosen], first[chosen + 1] - first[chosen])]
+
+
 def earliest_arrivals(
     calls: pa.RecordBatch, walks: pa.RecordBatch, origins: pa.RecordBatch, start_s: int
 ) -> Chunks:
-    """The earliest second at each stop, given the calls in trip order and the walks."""
+    """The earliest second at each stop from each origin, given walks and calls in trip order.
+
+    Each leg rides only the trips that call at a stop which the leg before it reached earlier.
+    """
     stops = _Nodes(
         (calls, "stop_id"), (walks, "stop_id"), (walks, "to_stop_id"), (origins, "origin_stop_id")
     )
@@ -186,18 +224,34 @@ def earliest_arrivals(
     board, leave = (
         calls[name].cast(pa.int64()).fill_null(-never).to_numpy() for name in ("board_s", "leave_s")
     )
-    begins_trip = calls["call_no"].to_numpy() == 0
-    # Lowering each trip below all earlier ones makes one running minimum restart with every trip.
-    lowered = np.cumsum(begins_trip) * 2 * not_aboard
-
-    best, previous = np.full(len(stops.rows), never), None
-    best[origin] = start_s
-    while not np.array_equal(best, previous):
-        previous = best.copy()
-        boarded = np.where(board >= best[stop], board, not_aboard)
-        aboard_since = np.roll(np.minimum.accumulate(boarded - lowered) + lowered, 1)
-        leaves = ~begins_trip & (leave >= aboard_since)
-        np.minimum.at(best, stop[leaves], leave[leaves])
-        np.minimum.at(best, walk_to, best[walk_from] + walks["walk_s"].to_numpy())
-    found = np.flatnonzero(best < never)
-    yield {"row": stops.rows[found], "stop_id": stops.names.take(found), "arrival_s": best[found]}
+    begins_trip, walk_s = calls["call_no"].to_numpy() == 0, walks["walk_s"].to_numpy()
+    trip = np.cumsum(begins_trip) - 1
+    calls_at, walks_from = (_members_by_group(at, len(stops.rows)) for at in (stop, walk_from))
+    calls_of = _members_by_group(trip, begins_trip.sum())
+
+    def search(improved: np.ndarray) -> np.ndarray:
+        best = np.full(len(stops.rows), never)
+        best[improved] = start_s
+        while improved.size:
+            rides, walked = calls_of(np.unique(trip[calls_at(improved)])), walks_from(improved)
+            boarded = np.where(board[rides] >= best[stop[rides]], board[rides], not_aboard)
+            # Lowering each trip below all earlier ones restarts the running minimum with each.
+            lowered = trip[rides] * 2 * not_aboard
+            aboard_since = np.roll(np.minimum.accumulate(boarded - lowered) + lowered, 1)
+            left = rides[~begins_trip[rides] & (leave[rides] >= aboard_since)]
+            reached = np.r_[stop[left], walk_to[walked]]
+            offers = np.r_[leave[left], best[walk_from[walked]] + walk_s[walked]]
+            improved = np.unique(reached[offers < best[reached]])
+            np.minimum.at(best, reached, offers)
+        return best
+
+    # The rows' timetables don't touch, so one search serves one origin of every row.
+    origin_rows = stops.rows[origin]
+    turns = np.arange(len(origin)) - np.searchsorted(origin_rows, origin_rows)
+    for turn in np.unique(turns):
+        chosen = origin[turns == turn]
+        best = search(chosen)
+        found = np.flatnonzero(best < never)
+        own_origin = chosen[np.searchsorted(stops.rows[chosen], stops.rows[found])]
+        named = {"origin_stop_id": stops.names.take(own_origin), "stop_id": stops.names.take(found)}
+        yield named | {"arrival_s": best[found], "row": stops.rows[found]}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from transitloom.execution import materialize
 from transitloom.operators.graph import frontier, kernels
 from transitloom.operators.graph.components import connected_components
-from transitloom.operators.graph.tasks import TASK_ROWS, run_kernel
+from transitloom.operators.graph.tasks import rows_per_task, run_kernel
 from transitloom.operators.rows import sorted_rows, sorted_set, split_by_group_size, union_all
 
 # A graph with at most this many edges isn't worth cutting into pieces.
@@ -32,7 +32,8 @@ class Graphs:
     nodes are ignored, and without `sources` every node is one.
     """
 
-    def __init__(self, edges: DataFrame, keys: Sequence[str], task_rows: int = TASK_ROWS):
+    def __init__(self, edges: DataFrame, keys: Sequence[str], task_rows: int | None = None):
+        task_rows = rows_per_task(edges.sparkSession, task_rows)
         self.keys = list(keys)
         self.edges = materialize(edges)
         whole, to_cut = split_by_group_size(self.edges, keys, min(_WHOLE_GRAPH_EDGES, task_rows))
@@ -56,10 +57,11 @@ class Graphs:
     ) -> DataFrame:
         """One row per `source` and `node` it reaches, itself included.
 
-        `hops` is the fewest edges between them, `path_count` the number of paths that short and
-        `path` the least of those by name. `distance` is the least sum of a non-negative `weight`.
+        `hops` is the fewest edges between them, `path_count` the exact number of paths that short
+        (null beyond 64 bits) and `path` the least of those by name. `distance` is the least sum of
+        a non-negative `weight`.
         """
-        edge, returns = ["src", "dst"], "source string, node string, hops int, path_count double"
+        edge, returns = ["src", "dst"], "source string, node string, hops int, path_count bigint"
         if weight is not None:
             edge.append(weight.cast("double").alias("weight"))
             returns += ", distance double"
@@ -70,8 +72,33 @@ class Graphs:
         paths = self._in_tasks(kernel, returns, sources, edge)
         if self._large is None:
             return paths
-        edges, starts = self._large.select(*self.keys, *edge), self._large_sources(sources)
-        return paths.unionByName(frontier.shortest_paths(edges, starts, self.keys, with_path))
+        return paths.unionByName(self._by_joins(sources, edge, with_path))
+
+    def farthest_pairs(self) -> DataFrame:
+        """Each graph's least `source` and `node` with the most `hops` between them.
+
+        A task reports only the best pair of its block of sources.
+        """
+        edge, returns = ["src", "dst"], "source string, node string, hops int"
+        pairs = [self._in_tasks(kernels.farthest_pairs, returns, None, edge)]
+        if self._large is not None:
+            pairs.append(self._by_joins(None, edge))
+        best = F.min(F.struct(-F.col("hops"), "source", "node", "hops")).alias("best")
+        farthest = union_all(pairs).groupBy(*self.keys).agg(best)
+        return farthest.select(*self.keys, "best.source", "best.node", "best.hops")
+
+    def pairs_through(self, is_marked: Column) -> DataFrame:
+        """Each graph's number of ordered `pairs` with a fewest-edge path over a marked edge.
+
+        A task reports only the count of its block of sources.
+        """
+        # With the marked edges free, exactly the pairs whose shortest path can use one get closer.
+        edge = ["src", "dst", F.when(is_marked, 0.0).otherwise(1.0).alias("weight")]
+        counts = [self._in_tasks(kernels.shortened_pairs, "pairs bigint", None, edge)]
+        if self._large is not None:
+            is_shortened = (F.col("distance") < F.col("hops")).cast("bigint")
+            counts.append(self._by_joins(None, edge).withColumn("pairs", is_shortened))
+        return union_all(counts).groupBy(*self.keys).agg(F.sum("pairs").alias("pairs"))
 
     def edge_loads(self, sources: DataFrame | None = None) -> DataFrame:
         """Each edge's `load`: its share of the fewest-edge paths, over sources and all targets."""
@@ -95,6 +122,12 @@ class Graphs:
         marked = self._mark_sources(self._large, sources)
         return marked.select(*self.keys, "source").dropna().distinct()
 
+    def _by_joins(
+        self, sources: DataFrame | None, edge: list[Column | str], with_path: bool = False
+    ) -> DataFrame:
+        edges, starts = self._large.select(*self.keys, *edge), self._large_sources(sources)
+        return frontier.shortest_paths(edges, starts, self.keys, with_path)
+
     def _in_tasks(
         self, kernel: Callable, returns: str, sources: DataFrame | None, edge: list[Column | str]
     ) -> DataFrame:

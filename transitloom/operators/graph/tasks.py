@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from transitloom.execution import ship_with_tasks
@@ -11,8 +11,15 @@ from transitloom.operators.graph import kernels
 
 ship_with_tasks(kernels)
 
-# The most rows of one graph that a task is given. Larger graphs are solved by joins instead.
-TASK_ROWS = 500_000
+TASK_ROWS_SETTING = "spark.transitloom.graph.taskRows"
+
+
+def rows_per_task(spark: SparkSession, chosen: int | None = None) -> int:
+    """The most rows of one graph that a task is given: as chosen, or as the session has it.
+
+    It guards the executors' memory and changes no result: larger graphs are solved by joins.
+    """
+    return int(spark.conf.get(TASK_ROWS_SETTING, "500000")) if chosen is None else chosen
 
 
 def run_kernel(

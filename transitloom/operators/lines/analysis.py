@@ -8,7 +8,7 @@ from transitloom.execution import materialize
 from transitloom.network import DEFAULT_NETWORK, Network
 from transitloom.operators.graph.search import Graphs
 from transitloom.operators.lines.layout import LineAxes
-from transitloom.operators.lines.observations import LINE_DAY, first_visits, observed_calls
+from transitloom.operators.lines.observations import LINE_DAY, observed_calls, with_visits
 from transitloom.operators.lines.topology import line_edges, line_graph
 
 
@@ -18,18 +18,19 @@ class LineAnalysis:
     def __init__(
         self, daily_calls: DataFrame, stop_points: DataFrame, network: Network = DEFAULT_NETWORK
     ):
-        self.calls = observed_calls(daily_calls, stop_points, network)
+        self._observed = observed_calls(daily_calls, stop_points, network)
         self._manual_links = network.manual_links
 
     @cached_property
-    def visits(self) -> DataFrame:
-        """Each journey's first call at every station."""
-        return materialize(first_visits(self.calls))
+    def calls(self) -> DataFrame:
+        """The calls with their visits, read and put in journey order once for all later steps."""
+        unused = ["stop_ref", "mean_time", "aim_arr_time", "aim_dep_time"]
+        return materialize(with_visits(self._observed.drop(*unused)))
 
     @cached_property
     def edges(self) -> DataFrame:
         """The observed pairs of neighbouring stations."""
-        return line_edges(self.visits)
+        return line_edges(self.calls)
 
     @cached_property
     def two_way_edges(self) -> DataFrame:

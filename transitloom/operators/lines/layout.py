@@ -36,7 +36,7 @@ def all_shortest_paths(graphs: Graphs) -> DataFrame:
         F.col("source").alias("src"),
         F.col("node").alias("dst"),
         "hops",
-        F.col("path_count").try_cast("long").alias("path_count"),
+        "path_count",
         "path",
         F.col("distance").alias("travel_s"),
     )
@@ -89,15 +89,10 @@ class LineAxes:
 
     def central_edges(self) -> DataFrame:
         """Each line's central edge, and how many pairs of stations it joins going forward."""
-        free = self._central.select(*EDGE, F.lit(0).alias("toll"))
-        # With the central edge free, exactly the pairs whose shortest path can use it get closer.
-        tolled = Graphs(self._graphs.edges.join(free, EDGE, "left"), LINE_DAY)
-        pairs = (
-            tolled.shortest_paths(weight=F.coalesce("toll", F.lit(1)))
-            .groupBy(*LINE_DAY)
-            .agg(F.count_if(F.col("distance") < F.col("hops")).alias("forward_pairs"))
-        )
-        return self._central.join(pairs, LINE_DAY)
+        marks = self._central.select(*EDGE, F.lit(True).alias("is_central"))
+        marked = Graphs(self._graphs.edges.join(marks, EDGE, "left"), LINE_DAY)
+        pairs = marked.pairs_through(F.col("is_central"))
+        return self._central.join(pairs.withColumnRenamed("pairs", "forward_pairs"), LINE_DAY)
 
     def positions(self) -> DataFrame:
         """The `side` and signed running time, `position_s`, of the stations that have them."""

@@ -14,7 +14,7 @@ from transitloom.functions.clock import (
 )
 from transitloom.functions.numbers import floor_div
 from transitloom.network import DEFAULT_NETWORK, Network
-from transitloom.operators.rows import sorted_rows, sorted_set
+from transitloom.operators.rows import set_fingerprint, sorted_rows, sorted_set
 
 LINE_DAY = ["file_date", "line_ref"]
 JOURNEY = [*LINE_DAY, "journey_ref"]
@@ -91,26 +91,26 @@ def observed_journeys(calls: DataFrame) -> DataFrame:
     )
 
 
-def first_visits(calls: DataFrame) -> DataFrame:
-    """Each journey's first call at every station, with the run to the next station new to it.
+def with_visits(calls: DataFrame) -> DataFrame:
+    """Mark each journey's `first_visit` and `only_visit` of a station, without a further shuffle.
 
-    `call_before` and `call_after` name the stations of the adjacent calls, if those are firsts too.
+    A first visit also gets the `next_station` that is new to the journey, and the seconds `run_s`
+    to it. Journeys that call at the same stations in the same order have the same `course`.
     """
-    visits = calls.groupBy(*JOURNEY, "station").agg(
-        F.min("call_no").alias("call_no"),
-        (F.count("*") == 1).alias("only_visit"),
-        F.min_by("exp_arr_time", "call_no").alias("arrival"),
-        F.min_by("exp_dep_time", "call_no").alias("departure"),
+    at_station = Window.partitionBy(*JOURNEY, "station")
+    among_firsts = Window.partitionBy(*JOURNEY, "first_visit").orderBy("call_no")
+    next_arrival = F.lead("exp_arr_time").over(among_firsts)
+    marked = calls.withColumns(
+        {
+            "first_visit": F.col("call_no") == F.min("call_no").over(at_station),
+            "only_visit": F.count("*").over(at_station) == 1,
+            "course": F.struct("call_no", "station"),
+        }
     )
-    journey, call_no = along_journey(), F.col("call_no")
-    last_station, next_station = F.lag("station").over(journey), F.lead("station").over(journey)
-    return visits.select(
-        *JOURNEY,
-        "call_no",
-        "station",
-        "only_visit",
-        next_station.alias("next_station"),
-        (micros_between("departure", F.lead("arrival").over(journey)) / SECOND).alias("run_s"),
-        F.when(F.lag(call_no).over(journey) == call_no - 1, last_station).alias("call_before"),
-        F.when(F.lead(call_no).over(journey) == call_no + 1, next_station).alias("call_after"),
+    return marked.withColumns(
+        {
+            "next_station": F.when(F.col("first_visit"), F.lead("station").over(among_firsts)),
+            "run_s": micros_between("exp_dep_time", next_arrival) / SECOND,
+            "course": set_fingerprint("course", Window.partitionBy(*JOURNEY)),
+        }
     )

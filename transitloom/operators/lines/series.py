@@ -74,13 +74,8 @@ def time_distance_series(calls: DataFrame, axes: LineAxes) -> DataFrame:
 
 def farthest_stations(graphs: Graphs) -> DataFrame:
     """Each line's `from_station` and `to_station` with the most stops between them."""
-    pair = F.struct(
-        (-F.col("hops")).alias("nearness"),
-        F.col("source").alias("from_station"),
-        F.col("node").alias("to_station"),
-    )
-    farthest = graphs.shortest_paths().groupBy(*LINE_DAY).agg(F.min(pair).alias("pair"))
-    return farthest.select(*LINE_DAY, "pair.from_station", "pair.to_station")
+    ends = {"source": "from_station", "node": "to_station"}
+    return graphs.farthest_pairs().drop("hops").withColumnsRenamed(ends)
 
 
 def named_stations(graphs: Graphs, from_station: str, to_station: str) -> DataFrame:

@@ -29,27 +29,31 @@ def line_edges(visits: DataFrame) -> DataFrame:
     """The pairs of neighbouring stations, with the median running time between them.
 
     Successive stations of one journey aren't neighbours if another journey stops between them.
-    Only the pairs seen in succession are tested for that, so the work doesn't grow with the square
-    of a journey's length.
+    Only the pairs seen in succession are tested for that, once per distinct course, and each from
+    the end that has fewer such pairs. So the work grows with the square of neither a journey's
+    length nor the number of a hub's neighbours.
     """
+    leaving, entering = (
+        F.count("*").over(Window.partitionBy(*LINE_DAY, end)) for end in ("src", "dst")
+    )
     successive = materialize(
         _runs(visits)
         .groupBy(*EDGE)
         .agg(F.count("*").alias("observations"), F.median("run_s").alias("time_s"))
+        .withColumn("heading", F.when(leaving <= entering, 1).otherwise(-1))
+    )
+    onward, src, dst = F.col("heading") > 0, F.col("src"), F.col("dst")
+    probes = successive.withColumns(
+        {"station": F.when(onward, src).otherwise(dst), "other": F.when(onward, dst).otherwise(src)}
     )
-    single = visits.where("only_visit")
-    at_dst = single.select(*JOURNEY, "station", "call_no").toDF(*JOURNEY, "dst", "dst_call_no")
-    # Most candidates are the journey's own last or next call, and needn't be looked up.
-    dst = F.col("dst")
-    is_adjacent = dst.eqNullSafe(F.col("call_before")) | dst.eqNullSafe(F.col("call_after"))
+    course = [*LINE_DAY, "course"]
+    single = visits.where("only_visit").select(*course, "station", "call_no").distinct()
     indirect = (
-        single.withColumnRenamed("station", "src")
-        .join(successive, [*LINE_DAY, "src"])
-        .where(~is_adjacent)
-        .join(at_dst, [*JOURNEY, "dst"])
-        .where(F.col("dst_call_no") >= F.col("call_no") + 2)
+        single.join(probes, [*LINE_DAY, "station"])
+        .join(single.toDF(*course, "other", "other_call_no"), [*course, "other"])
+        .where((F.col("other_call_no") - F.col("call_no")) * F.col("heading") >= 2)
     )
-    return successive.join(indirect.select(*EDGE).distinct(), EDGE, "left_anti")
+    return successive.drop("heading").join(indirect.select(*EDGE).distinct(), EDGE, "left_anti")
 
 
 def _edge(src: Column, dst: Column, time_s: Column, origin: str) -> Column:

@@ -1,5 +1,7 @@
 """Each dataset's current timetable as a network of stations."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +13,8 @@ from transitloom.operators.timetable.snapshots import first_records, latest_snap
 from transitloom.operators.timetable.stop_times import along_trip
 from transitloom.sources.gtfs import SNAPSHOT, Feed
 
-# What one source contributes to a link lies in [0, 1] and has a variance of at most 1/16. By
-# Bernstein's inequality, this many sources miss by 0.03 with a probability below 0.0002.
-BETWEENNESS_SOURCES = 1500
+BETWEENNESS_ERROR = 0.03
+BETWEENNESS_CONFIDENCE = 0.9998
 
 
 def network_links(feed: Feed) -> DataFrame:
@@ -47,11 +48,28 @@ def network_components(links: DataFrame) -> DataFrame:
     return connected_components(links, ["slug"]).join(_nodes(links), ["slug", "node"])
 
 
-def approx_link_betweenness(links: DataFrame, sources: int = BETWEENNESS_SOURCES) -> DataFrame:
-    """Estimate each link's share of all shortest paths from a random sample of source nodes.
+def sources_needed(error: float, confidence: float) -> float:
+    """How many random sources put a link's estimate within `error` with that `confidence`.
+
+    What one source contributes to a link lies in [0, 1] and has a variance of about 1/16 at most;
+    the rest is Bernstein's inequality. Without any error or doubt, all are needed.
+    """
+    if error < 0 or not 0 < confidence <= 1:
+        raise ValueError("The error can't be negative, and the confidence is a probability.")
+    if error == 0 or confidence == 1:
+        return math.inf
+    return 2 * (1 / 16 + error / 3) * math.log(2 / (1 - confidence)) / error**2
+
+
+def approx_link_betweenness(
+    links: DataFrame, error: float = BETWEENNESS_ERROR, confidence: float = BETWEENNESS_CONFIDENCE
+) -> DataFrame:
+    """Estimate each link's share of all shortest paths, within `error` with that `confidence`.
 
-    The result is exact for a network with no more nodes than `sources`.
+    Paths are followed to every node from a random sample of sources, as large as those two demand.
+    An error of 0 takes every node as a source and is exact.
     """
+    sources = sources_needed(error, confidence)
     between = links.where(F.col("src") != F.col("dst"))
     both_ways = between.union(between.select("slug", "dst", "src"))
 

@@ -14,7 +14,6 @@ from transitloom.sources.gtfs import Feed
 # 2 ** 14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 _HOURS = range(24)
-_CLUSTERING_SEEDS = range(5)
 _CENTRE_TOLERANCE = 0.002
 
 
@@ -74,17 +73,22 @@ def hourly_shares(feed: Feed) -> DataFrame:
     return counts.select("slug", "stop_id", "calls", shares.alias("hour_shares"))
 
 
-def cluster_service_profiles(shares: DataFrame, clusters: int = 6) -> DataFrame:
-    """Add a `cluster_id` by k-means on `hour_shares`, starting afresh if a cluster runs empty."""
+def cluster_service_profiles(shares: DataFrame, clusters: int = 6, attempts: int = 20) -> DataFrame:
+    """Add a `cluster_id` by k-means on `hour_shares`, starting afresh if a cluster runs empty.
+
+    It is an error if one does so in all `attempts`.
+    """
     shares, features = materialize(shares), array_to_vector("hour_shares")
     profiles = materialize(shares.groupBy("hour_shares").count()).withColumn("features", features)
     attainable = min(clusters, profiles.count())
     if attainable < 2:
         return shares.withColumn("cluster_id", F.lit(0))
     kmeans = KMeans(k=clusters, maxIter=100, tol=_CENTRE_TOLERANCE, weightCol="count")
-    for seed in _CLUSTERING_SEEDS:
+    for seed in range(attempts):
         model = kmeans.setSeed(seed).fit(profiles)
         if sum(size > 0 for size in model.summary.clusterSizes) == attainable:
             break
+    else:
+        raise RuntimeError(f"None of {attempts} attempts filled all {attainable} clusters.")
     clustered = model.transform(shares.withColumn("features", features))
     return clustered.select(*shares.columns, F.col("prediction").alias("cluster_id"))

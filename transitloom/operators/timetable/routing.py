@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from transitloom.execution import materialize
 from transitloom.operators.graph import frontier, kernels
-from transitloom.operators.graph.tasks import TASK_ROWS, run_kernel
-from transitloom.operators.rows import split_by_group_size, union_all
+from transitloom.operators.graph.tasks import rows_per_task, run_kernel
+from transitloom.operators.rows import sorted_rows, split_by_group_size, union_all
 from transitloom.operators.timetable import calendars
 from transitloom.operators.timetable.stop_times import TRIP, stop_time_features
 from transitloom.sources.gtfs import Feed
@@ -18,6 +18,8 @@ from transitloom.sources.gtfs import Feed
 WALKABLE_TRANSFER_TYPES = [0, 1, 2]
 
 _SEARCH = ["slug", "origin_stop_id"]
+# About this many origins share one copy of their dataset's timetable.
+_BLOCK_ORIGINS = 64
 
 
 def day_connections(feed: Feed, day: datetime.date) -> DataFrame:
@@ -62,42 +64,48 @@ def busiest_stops(connections: DataFrame) -> DataFrame:
     return counts.groupBy("slug").agg(busiest.alias("origin_stop_id"))
 
 
-def _search_in_tasks(connections: DataFrame, start_s: int) -> DataFrame:
+def _search_in_tasks(connections: DataFrame, origins: DataFrame, start_s: int) -> DataFrame:
     is_call = F.col("trip_id").isNotNull()
     call = F.struct("trip_id", "call_no", "stop_id", "board_s", "leave_s")
     walk = F.struct("stop_id", "to_stop_id", "walk_s")
-    packed = connections.groupBy(*_SEARCH).agg(
+    timetables = connections.groupBy("slug").agg(
         F.sort_array(F.collect_list(F.when(is_call, call))).alias("calls"),
         F.collect_list(F.when(~is_call, walk)).alias("walks"),
-        F.array(F.struct("origin_stop_id")).alias("origins"),
     )
+    block = F.pmod(F.xxhash64("origin_stop_id"), F.ceil(F.col("count") / _BLOCK_ORIGINS))
+    blocks = (
+        origins.join(origins.groupBy("slug").count(), "slug")
+        .groupBy("slug", block.alias("block"))
+        .agg(sorted_rows("origin_stop_id").alias("origins"))
+    )
+    packed = timetables.join(blocks.drop("block"), "slug")
     kernel = partial(kernels.earliest_arrivals, start_s=start_s)
-    return run_kernel(packed, _SEARCH, kernel, "stop_id string, arrival_s bigint")
+    returns = "origin_stop_id string, stop_id string, arrival_s bigint"
+    return run_kernel(packed, ["slug"], kernel, returns, split_by=["origins"])
 
 
-def _search_by_joins(connections: DataFrame, start_s: int) -> DataFrame:
-    state, trip = [*_SEARCH, "stop_id"], [*_SEARCH, "trip_id"]
+def _search_by_joins(connections: DataFrame, origins: DataFrame, start_s: int) -> DataFrame:
+    state, trip, stop = [*_SEARCH, "stop_id"], [*_SEARCH, "trip_id"], ["slug", "stop_id"]
     calls = connections.where(F.col("trip_id").isNotNull())
     walks = connections.where(F.col("trip_id").isNull())
     catchable = F.col("board_s") >= F.col("arrival_s")
     before = Window.partitionBy(*trip).orderBy("call_no").rowsBetween(Window.unboundedPreceding, -1)
 
     def one_more_leg(improved: DataFrame) -> DataFrame:
-        caught = calls.join(improved, state).where(catchable)
+        caught = calls.join(improved, stop).where(catchable).select(*trip).distinct()
         rides = (
-            calls.join(caught, trip, "left_semi")
+            calls.join(caught, ["slug", "trip_id"])
             .join(improved, state, "left")
             .withColumn("aboard_since", F.min(F.when(catchable, F.col("board_s"))).over(before))
             .where(F.col("leave_s") >= F.col("aboard_since"))
             .select(*state, "leave_s")
         )
-        on_foot = walks.join(improved, state).select(
+        on_foot = walks.join(improved, stop).select(
             *_SEARCH, "to_stop_id", F.col("arrival_s") + F.col("walk_s")
         )
         return rides.union(on_foot).toDF(*state, "arrival_s")
 
-    start = connections.select(*_SEARCH).distinct()
-    start = start.withColumns(
+    start = origins.join(connections.select("slug").distinct(), "slug").withColumns(
         {"stop_id": F.col("origin_stop_id"), "arrival_s": F.lit(start_s).cast("long")}
     )
     return frontier.minimize(start, state, "arrival_s", one_more_leg)
@@ -108,18 +116,19 @@ def earliest_arrivals(
     day: datetime.date,
     start_s: int,
     origins: DataFrame | None = None,
-    task_rows: int = TASK_ROWS,
+    task_rows: int | None = None,
 ) -> DataFrame:
     """The earliest second at each stop reachable on `day` from an origin left at `start_s`.
 
     `origins` has `slug` and `origin_stop_id`, and defaults to each dataset's busiest stop. A day's
-    timetable of checked size is searched in one task, a larger one by joins, one leg at a time.
+    timetable of checked size is searched in tasks, by blocks of origins, and a larger one by joins,
+    one leg at a time.
     """
     connections = day_connections(feed, day)
     origins = busiest_stops(connections) if origins is None else origins.select(*_SEARCH).distinct()
-    searches = connections.join(materialize(origins), "slug")
-    small, large = split_by_group_size(searches, _SEARCH, task_rows)
-    arrivals = _search_in_tasks(small, start_s)
+    origins = materialize(origins)
+    small, large = split_by_group_size(connections, ["slug"], rows_per_task(feed.spark, task_rows))
+    arrivals = _search_in_tasks(small, origins, start_s)
     if large is not None:
-        arrivals = arrivals.unionByName(_search_by_joins(materialize(large), start_s))
+        arrivals = arrivals.unionByName(_search_by_joins(materialize(large), origins, start_s))
     return arrivals.select("slug", "stop_id", "origin_stop_id", "arrival_s")

@@ -20,7 +20,7 @@ def _lines(spark: SparkSession, data_dir: str) -> LineAnalysis:
 
 def observed_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored calls with filled times and station names, in journey order."""
-    return _lines(spark, data_dir).calls
+    return observations.observed_calls(*_inputs(spark, data_dir))
 
 
 def observed_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def line_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected pieces of each line's daily graph, which show where it is broken."""
     lines = _lines(spark, data_dir)
-    return topology.line_components(lines.visits, lines.two_way_edges)
+    return topology.line_components(lines.calls, lines.two_way_edges)
 
 
 def topology_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def topology_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_segment_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of typical and slow running times between stations, over all days."""
-    return topology.approx_segment_times(observations.first_visits(observed_calls(spark, data_dir)))
+    return topology.approx_segment_times(observations.with_visits(observed_calls(spark, data_dir)))
 
 
 def line_shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,9 +54,18 @@ def stop_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.network_components(networks.network_links(read_feed(spark, data_dir)))
 
 
-def approx_network_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of how critical each link of each dataset's current network is."""
-    return networks.approx_link_betweenness(networks.network_links(read_feed(spark, data_dir)))
+def approx_network_betweenness(
+    spark: SparkSession,
+    data_dir: str,
+    error: float = networks.BETWEENNESS_ERROR,
+    confidence: float = networks.BETWEENNESS_CONFIDENCE,
+) -> DataFrame:
+    """An estimate of how critical each link of each dataset's current network is.
+
+    Each is within `error` of the truth with the given `confidence`; an error of 0 makes it exact.
+    """
+    links = networks.network_links(read_feed(spark, data_dir))
+    return networks.approx_link_betweenness(links, error, confidence)
 
 
 def earliest_arrivals(
