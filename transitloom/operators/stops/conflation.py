@@ -5,6 +5,7 @@ Two stop versions are the same place if
 - one is the other's parent station, or
 - they are successive versions of one publisher's id,
 or if a chain of such matches joins them. The last two rules fail if the stops are far apart.
+A stop without coordinates joins just one of its relatives, so it never links two places.
 """
 
 from collections.abc import Mapping
@@ -43,8 +44,8 @@ def _with_sites(stops: DataFrame) -> DataFrame:
     return keyed.withColumn("site", F.coalesce(F.concat(cell, F.lit(" "), "name_key"), own_site))
 
 
-def _similar_names(sites: DataFrame) -> DataFrame:
-    """The pairs of name keys that are equal, or become so by losing at most one letter each.
+def _similar_names(probes: DataFrame, targets: DataFrame) -> DataFrame:
+    """In each `cell`, the name keys that are equal, or become so by losing at most one letter each.
 
     Joining on those shortened forms brings only similar names together. Digits must agree, and
     short names must agree whole.
@@ -57,8 +58,11 @@ def _similar_names(sites: DataFrame) -> DataFrame:
         return F.when(may_go, F.overlay(name, F.lit(""), place, 1)).otherwise(name)
 
     forms = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(name) + 1), without_letter))
-    spelled = sites.select(name).distinct().withColumn("form", F.explode(forms))
-    alike = spelled.join(spelled.withColumnRenamed("name_key", "other_key"), "form")
+    own, other = (
+        sites.select("cell", name).distinct().withColumn("form", F.explode(forms))
+        for sites in (probes, targets)
+    )
+    alike = own.join(other.withColumnRenamed("name_key", "other_key"), ["cell", "form"])
     return alike.drop("form").distinct()
 
 
@@ -71,31 +75,39 @@ def _namesakes(versions: DataFrame, radius_m: float) -> DataFrame:
         .select("site", "name_key", "position.*")
     )
     lat, lon, side_m = F.col("stop_lat"), F.col("stop_lon"), 5 * radius_m
-    site = F.struct("site", lat, lon)
-    probes = (
-        sites.withColumn("cells", grid_cells_within(lat, lon, side_m, radius_m))
-        .join(_similar_names(sites), "name_key")
-        .select(site.alias("a"), "other_key", F.explode("cells").alias("cell"))
-    )
-    targets = sites.select(site, "name_key", grid_cell(lat, lon, side_m))
-    return probes.join(targets.toDF("b", "other_key", "cell"), ["cell", "other_key"]).where(
-        (F.col("a.site") < F.col("b.site")) & (distance_between("a", "b") <= radius_m)
+    site, around = F.struct("site", lat, lon), grid_cells_within(lat, lon, side_m, radius_m)
+    probes = sites.select(site.alias("a"), "name_key", F.explode(around).alias("cell"))
+    targets = sites.select(site.alias("b"), "name_key", grid_cell(lat, lon, side_m).alias("cell"))
+    return (
+        probes.join(_similar_names(probes, targets), ["cell", "name_key"])
+        .join(targets.withColumnRenamed("name_key", "other_key"), ["cell", "other_key"])
+        .where((F.col("a.site") < F.col("b.site")) & (distance_between("a", "b") <= radius_m))
     )
 
 
 def _relatives(versions: DataFrame, radius_m: float) -> DataFrame:
-    """Each version paired with its parent and its predecessor, unless those lie far off."""
+    """Each version paired with its parent and its predecessor, unless those lie far off.
+
+    One without coordinates is paired with a single relative: a located one if it can be, and its
+    own parent or predecessor rather than a child or successor.
+    """
     place = F.struct("site", "stop_lat", "stop_lon")
     parents = versions.select("slug", F.col("stop_id").alias("parent_station_id"), place.alias("b"))
     successive = Window.partitionBy("slug", "original_stop_id").orderBy("stop_id")
-    pairs = [
+    elders = [
         versions.join(parents, ["slug", "parent_station_id"]),
         versions.dropna(subset=["original_stop_id"]).withColumn("b", F.lag(place).over(successive)),
     ]
-    return union_all([pair.select(place.alias("a"), "b") for pair in pairs]).where(
-        (F.col("a.site") != F.col("b.site"))
-        & (F.zeroifnull(distance_between("a", "b")) <= radius_m)
+    ranked = [of.select(place, "b", F.lit(n)).toDF("a", "b", "rank") for n, of in enumerate(elders)]
+    pairs = materialize(union_all(ranked).where(F.col("a.site") != F.col("b.site")))
+    preferred = F.min(F.struct(F.isnull("b.stop_lat"), "rank", "b"))["b"]
+    attached = (
+        pairs.union(pairs.select("b", "a", F.col("rank") + len(elders)))
+        .where(F.isnull("a.stop_lat"))
+        .groupBy("a")
+        .agg(preferred.alias("b"))
     )
+    return pairs.where(distance_between("a", "b") <= radius_m).drop("rank").unionByName(attached)
 
 
 def _station_summary() -> list[Column]:
