@@ -78,7 +78,8 @@ def results(spark, request):
     results = Results(spark, pool)
     for test in request.session.items:
         params = test.callspec.params if hasattr(test, "callspec") else {}
-        if {"query", "data_dir"} <= params.keys():
+        has_data = params.get("data_dir") != "sample_dir" or "TEST_DATA_DIR" in os.environ
+        if {"query", "data_dir"} <= params.keys() and has_data:
             results.announce(params["query"], request.getfixturevalue(params["data_dir"]))
     yield results
     pool.shutdown(cancel_futures=True)

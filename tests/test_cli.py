@@ -71,7 +71,11 @@ def test_from_catalog_to_stop_layers(spark, run, land, tmp_path):
     run("export-stop-layer --history @history --output @layer --mode bus --mode tram")
     run("export-main-stops --history @history --output @main --slug town")
     run("export-stations --history @history --output @stations")
-    point = struct.pack(">BIdd", 0, 1, 5.0, 45.0)
+    run("export-route-lines --history @history --output @routes")
+    run("export-feeds --history @history --output @feeds --period 2025-03-01 2025-03-31")
+    assert (tmp_path / "routes/slug=town").is_dir()
+    assert (tmp_path / "feeds/timetable-town.zip").is_file()
+    point = struct.pack("<BIdd", 1, 1, 5.0, 45.0)
     layer, main, stations = (
         spark.read.parquet(f"{tmp_path}/{name}") for name in ("layer", "main", "stations")
     )
@@ -126,9 +130,13 @@ def test_from_responses_to_line_series(spark, run, land, tmp_path):
     land("polls/stop-monitoring/X/1/20250331T091000.json", stop_monitoring(None))
     land("polls/line-reports/X/20250331T230000.json", report)
 
+    (tmp_path / "old").mkdir()
+    run("import-call-files --landing @old --store @live")
+    run("import-disruption-files --landing @old --store @live")
     run("import-register --register @stops @zones @perimeter --data @in")
     run("import-responses --landing @polls --data @in")
     run("stream calls --landing @in/live_responses.parquet --data @in --store @live")
+    run("list-unused --store @live")
     for collector in ("calls", "monitored-calls", "disruptions"):
         run(f"collect-{collector} --data @in --store @live")
     store = collectors.open_daily_store(spark, f"{tmp_path}/live")

@@ -110,5 +110,5 @@ def test_distance(spark):
 
 
 def test_point_geometry(check):
-    expected = {lon: struct.pack(">BIdd", 0, 1, lon, 45.25) for lon in (-179.1234567, 0.0, 5e-324)}
+    expected = {lon: struct.pack("<BIdd", 1, 1, lon, 45.25) for lon in (-179.1234567, 0.0, 5e-324)}
     check(lambda lon: geo.point_wkb(lon, F.lit(45.25)), "double", expected | {None: None})

@@ -21,7 +21,14 @@ from tests.support.compare import assert_same_rows, rows_of, values_of
 from tests.support.faults import Interruption, interrupted_commit
 from tests.support.history_model import histories_of, table_rows, unpacked_snapshots
 from transitloom.jobs.archives import backfill_timetables, collect_timetables, extract_file
-from transitloom.jobs.history import WATERMARKS, merge_feed, open_history, read_history, read_log
+from transitloom.jobs.history import (
+    WATERMARKS,
+    merge_feed,
+    open_history,
+    read_history,
+    read_log,
+    snapshot_report,
+)
 from transitloom.operators.timetable.history import HistoryMerge
 from transitloom.operators.timetable.quality import judge_snapshots
 from transitloom.sources.tables import read_feed, read_table
@@ -117,12 +124,27 @@ def test_daily_job_then_backfill(spark, tmp_path):
     ]
 
     listed = tmp_path / "history.csv"
-    listed.write_text("permanent_url,resource_history_id\nhttps://example.invalid/6.zip,70\n")
+    entries = [f"https://example.invalid/{entry}" for entry in ("6.zip,70", "9.zip,71", "1.zip,x")]
+    listed.write_text("\n".join(["permanent_url,resource_history_id", *entries]))
     days = backfill_timetables(catalog, folder, str(listed))
     assert values_of(days, "resource_id", "trip_ids") == [(70, [0]), (70, [0])]
     store = open_history(spark, folder)
     assert values_of(store.read("stops").groupBy("slug").count(), "count") == [(2,), (2,)]
     assert values_of(store.read(WATERMARKS), "watermark") == [(DAYS[0],), (DAYS[3],)]
+    logged = values_of(read_log(store).where("run_no = 3"), "resource_id", "reasons")
+    assert logged == [(None, ["no_id"]), (70, []), (71, ["not_found"])]
+
+
+def test_a_late_snapshot_is_logged_once_and_changes_no_table(spark, tmp_path):
+    feed = feed_of(spark, tmp_path / "in", timetable(stops=[*map(stop, "ABC")]), timetable())
+    store = open_history(spark, str(tmp_path / "history"))
+    merge_feed(feed.map(lambda records: records.where(F.col("snapshot_at") == DAYS[1])), store)
+    for _ in range(2):
+        merge_feed(feed, store)
+    assert values_of(read_log(store), "run_no", "reasons") == [(1, []), (2, ["late"])]
+    report = values_of(snapshot_report(store), "snapshot_at", "merged", "new_stops")
+    assert report == [(DAYS[0], False, 0), (DAYS[1], True, 2)]
+    assert (store.commits, store.read("stops").count()) == (2, 2)
 
 
 def test_unreadable_archives_and_cells_are_reported(spark, tmp_path):

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from transitloom.operators.lines.analysis import LineAnalysis
 from transitloom.operators.live.calls import flatten_estimated_calls
 from transitloom.operators.timetable.patterns import trip_profiles
+from transitloom.operators.timetable.snapshots import snapshots_of
 from transitloom.operators.timetable.versions import unseen_rows
 from transitloom.plans.index import queries
 from transitloom.sources.tables import empty_table, read_feed, read_tables
@@ -47,3 +49,15 @@ def test_filters_parse_no_body_and_no_time_twice(spark, sample_dir, plan_of):
     assert plan.count("from_json(") == 1
     assert not re.search("^Condition .*RLIKE", plan, re.MULTILINE)
     assert "EqualTo(endpoint,estimated-timetable)" in plan
+
+
+def test_a_resumed_merge_pushes_its_first_snapshot_into_the_scan(spark, sample_dir, plan_of):
+    feed = read_feed(spark, sample_dir)
+    news = snapshots_of(feed).where("snapshot_at >= '2025-03-02'")
+    plan = plan_of(feed.only_recent(news).stop_times)
+    assert re.search(r"stop_times.*\nPushedFilters.*GreaterThanOrEqual\(snapshot_at,2025-03", plan)
+
+
+def test_line_analyses_put_the_calls_in_order_once(spark, sample_dir, plan_of):
+    lines = LineAnalysis(*read_tables(spark, sample_dir, "daily_calls", "stop_points"))
+    assert "daily_calls" not in plan_of(lines.calls) + plan_of(lines.edges)

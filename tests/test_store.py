@@ -12,7 +12,7 @@ from tests.support.compare import values_of
 from tests.support.odd_data import SLUGS
 from transitloom.execution import materialize, scratch_scope, shared_folder
 from transitloom.files import OwnFolder
-from transitloom.sources.store import TableStore
+from transitloom.sources.store import FOLDERS_PER_FOLD, TableStore
 
 
 @pytest.fixture
@@ -62,6 +62,24 @@ def test_a_second_writer_cannot_undo_the_first(reopen, table):
     assert content(reopen(), "rows") == [("a", 1)]
 
 
+def test_appends_are_folded_without_losing_or_doubling_rows(reopen, table):
+    for number in range(FOLDERS_PER_FOLD + 1):
+        rows = table(("a", number), *[("b", 0)] * (number < FOLDERS_PER_FOLD))
+        reopen().commit(append={"parted": rows, "whole": rows})
+    expected = [("a", n) for n in range(FOLDERS_PER_FOLD + 1)] + [("b", 0)] * FOLDERS_PER_FOLD
+    assert content(reopen(), "parted") == content(reopen(), "whole") == expected
+    assert [len(reopen().read(name).inputFiles()) for name in ("parted", "whole")] == [2, 1]
+
+
+def test_a_store_frees_only_what_it_wrote_itself(spark, reopen, table, tmp_path):
+    reopen().commit({"rows": table(("a", 0))})
+    store = TableStore(spark, str(tmp_path), "key", keep_commits=1)
+    for value in range(1, 5):
+        store.commit({"rows": table(("a", value))})
+    remaining = sorted(path.name.partition("-")[0] for path in (tmp_path / "rows").iterdir())
+    assert remaining == ["commit=1", "commit=4", "commit=5"]
+
+
 def test_a_table_never_written(reopen):
     assert reopen().read("rows", if_missing="key string").isEmpty()
     with pytest.raises(FileNotFoundError):

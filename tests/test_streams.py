@@ -1,17 +1,31 @@
 """Every stream ends in the same state although it is interrupted and a batch is applied twice."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.support.builders import (
+    estimated_call,
+    estimated_journey,
+    estimated_timetable,
+    line_ref,
+    response,
+    utc,
+    write_data,
+)
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
 from tests.support.faults import interrupted_commit
 from tests.test_queries_against_models import stream_timetable_archives
+from transitloom.execution import concurrently
 from transitloom.jobs import collectors as jobs
 from transitloom.operators.live.calls import CALL_COLUMNS
+from transitloom.sources.store import FOLDERS_PER_FOLD
 from transitloom.sources.tables import read_table, read_tables
 from transitloom.streaming import collectors, delays, disrupted_journeys, progress, timetables
+from transitloom.streaming.disrupted_journeys import JOURNEY_POLLS
 from transitloom.streaming.runner import replay
 
 # For each query, how to start its stream and how to read its result from the store.
@@ -96,3 +110,35 @@ def test_timetable_stream_survives_interruptions(spark, odd_dir, tmp_path):
     assert_same_rows(rows_of(days), stream_timetable_archives(odd_dir))
     logged = reopen().read(timetables.LANDED_ARCHIVES)
     assert logged.count() == catalog.where("payload_format = 'GTFS'").count()
+
+
+def test_a_batch_costs_what_it_brings_however_many_came_before(spark, tmp_path):
+    past, batches = "2025-03-31T08:00:00Z", 30
+    calls = [estimated_call(arrid, past, AimedDepartureTime=past) for arrid in "ABCDE"]
+    bodies = [estimated_timetable([estimated_journey("X", str(n), calls)]) for n in range(batches)]
+    polled = "estimated-timetable", utc("2025-03-31T09:00")
+    data_dir = write_data(
+        tmp_path / "in",
+        live_responses=[response(n, *polled, body) for n, body in enumerate(bodies)],
+        stop_points=[{"arrid": "A", "perimeter_lines": [line_ref("X")]}],
+    )
+    responses, stop_points = read_tables(spark, data_dir, "live_responses", "stop_points")
+
+    def follow(table, update, batch_rows: int) -> None:
+        store, written = jobs.open_daily_store(spark, f"{tmp_path}/{table}", keep_commits=0), []
+        folder = Path(store.folder, table.name)
+        for number in range(batches):
+            update(responses.where(f"response_id = {number}"), stop_points, store)
+            files = folder.glob(f"commit={number + 1}-*/*/*.parquet")
+            written.append(sum(pq.read_metadata(file).num_rows for file in files) / batch_rows)
+            assert len(list(folder.iterdir())) <= FOLDERS_PER_FOLD + 2
+        assert sorted(written) == [1] * 27 + [FOLDERS_PER_FOLD + 1] * 3
+        assert store.read(table).count() == batches * batch_rows
+
+    concurrently(
+        spark,
+        lambda: follow(jobs.CALLS, jobs.upsert_calls, len(calls)),
+        lambda: follow(delays.DEPARTURE_DELAYS, delays.update_delays, len(calls)),
+        lambda: follow(progress.JOURNEY_SESSIONS, progress.update_sessions, 1),
+        lambda: follow(JOURNEY_POLLS, disrupted_journeys.update_disrupted_journeys, 1),
+    )

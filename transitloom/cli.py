@@ -7,12 +7,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitloom.jobs import analyses, archives, collectors, history, layers
+from transitloom.jobs import analyses, archives, collectors, feeds, history, imports, layers
+from transitloom.jobs.reports import write_report
 from transitloom.network import DEFAULT_NETWORK, ManualLink, Network
 from transitloom.operators.timetable.history import HISTORY_SCHEMAS
 from transitloom.plans.index import queries
 from transitloom.session import build_session
 from transitloom.sources import landing
+from transitloom.sources.store import TableStore
 from transitloom.sources.tables import SCHEMAS, export_table, read_table, read_tables
 from transitloom.streaming import collectors as live_streams
 from transitloom.streaming import delays, disrupted_journeys, progress, timetables
@@ -41,6 +43,11 @@ _OPTIONS = {
     "--calls": {"help": "store to read the daily calls from, instead of the data folder"},
     "--landing": {"required": True, "help": "folder in which the input lands"},
     "--every": {"help": "keep running and look for input this often, such as '1 minute'"},
+    "--keep-commits": {
+        "type": int,
+        "help": "remove what this run wrote once it has been superseded for so many batches",
+    },
+    "--period": {"nargs": 2, "metavar": ("FIRST", "LAST"), "type": datetime.date.fromisoformat},
     "--list": {"help": "CSV history list with resource_history_id and permanent_url"},
     "--datasets": {"required": True, "help": "JSON documents of the catalog's datasets"},
     "--watermarks": {"help": "folder of <slug>/last_update.txt files to start from"},
@@ -80,6 +87,12 @@ def _calls_and_stops(spark: SparkSession, args: Arguments) -> list[DataFrame]:
     return [calls, read_table(spark, args.data, "stop_points")]
 
 
+def _input_table(landed: landing.Landed, data_dir: str, name: str) -> DataFrame:
+    written = export_table(landed.rows, f"{data_dir}/{name}.parquet")
+    write_report(landed.rejected, f"{data_dir}/{name}_rejected", f"input unfit for {name}")
+    return written
+
+
 @_command("name", "--data", "--save")
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query on a data folder."""
@@ -91,14 +104,14 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame:
 def import_catalog(spark: SparkSession, args: Arguments) -> DataFrame:
     """Make the feed_archives table from catalog documents and downloaded archives."""
     catalog = landing.read_catalog(spark, args.datasets, args.landing, args.watermarks)
-    return export_table(catalog, f"{args.data}/feed_archives.parquet").drop("archive")
+    return _input_table(catalog, args.data, "feed_archives").drop("archive")
 
 
 @_command("--landing", "--data")
 def import_responses(spark: SparkSession, args: Arguments) -> DataFrame:
     """Make the live_responses table from saved response bodies."""
     responses = landing.read_response_files(spark, args.landing, _network(args))
-    return export_table(responses, f"{args.data}/live_responses.parquet")
+    return _input_table(responses, args.data, "live_responses")
 
 
 @_command("--register", "--data")
@@ -110,11 +123,24 @@ def import_register(spark: SparkSession, args: Arguments) -> DataFrame:
 
 @_command("--data", "--store")
 def import_calls(spark: SparkSession, args: Arguments) -> None:
-    """Take the existing daily call files into a store."""
+    """Take the daily_calls table into a store."""
     store = collectors.open_daily_store(spark, args.store)
     collectors.import_daily_calls(read_table(spark, args.data, "daily_calls"), store)
 
 
+@_command("--landing", "--store")
+def import_call_files(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Take the new and rewritten files named yyyy-MM-dd.parquet into a store."""
+    return imports.import_call_files(spark, args.landing, args.store).read(collectors.CALL_FILES)
+
+
+@_command("--landing", "--store")
+def import_disruption_files(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Take the new and rewritten files named traffic-yyyy-MM-dd.parquet into a store."""
+    store = imports.import_disruption_files(spark, args.landing, args.store)
+    return store.read(collectors.DISRUPTION_FILES)
+
+
 @_command("--landing", "--history")
 def import_history(spark: SparkSession, args: Arguments) -> None:
     """Take history tables kept as <slug>/<table>.parquet into the history, with their ids."""
@@ -156,6 +182,31 @@ def export_main_stops(spark: SparkSession, args: Arguments) -> DataFrame:
     return layers.export_main_stops(spark, args.history, args.output, set(args.slug) or None)
 
 
+@_command("--history", "--output")
+def export_stop_maps(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write both stop layers with a geometry in place of their coordinates."""
+    return layers.publish_stop_maps(spark, args.history, args.output)
+
+
+@_command("--history", "--output", "--slug")
+def export_route_lines(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the routes with their stops and their course as geometry."""
+    return layers.export_route_lines(spark, args.history, args.output, set(args.slug) or None)
+
+
+@_command("--history", "--output", "--period")
+def export_feeds(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write each dataset's history as one timetable archive."""
+    return feeds.export_feeds(spark, args.history, args.output, args.period)
+
+
+@_command("--store")
+def list_unused(spark: SparkSession, args: Arguments) -> None:
+    """Print the folders of a store or history that no table uses any more."""
+    for folder in TableStore(spark, args.store, partition_by="").unused_folders():
+        print(folder)
+
+
 @_command("--history", "--output")
 def export_stations(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write every stop with the physical station it belongs to."""
@@ -208,11 +259,11 @@ def corridor(spark: SparkSession, args: Arguments) -> DataFrame:
     return export_table(points, args.output, "file_date")
 
 
-@_command("job", "--landing", "--data", "--store", "--every")
+@_command("job", "--landing", "--data", "--store", "--every", "--keep-commits")
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a store current as Parquet files of responses land."""
     responses = watch_folder(spark, args.landing, SCHEMAS["live_responses"])
-    target = collectors.open_daily_store(spark, args.store), args.every
+    target = collectors.open_daily_store(spark, args.store, args.keep_commits), args.every
     inputs = responses, read_table(spark, args.data, "stop_points"), *target
     network = _network(args)
     start = {
@@ -226,11 +277,11 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     start[args.job]().awaitTermination()
 
 
-@_command("--landing", "--store", "--every")
+@_command("--landing", "--store", "--every", "--keep-commits")
 def stream_timetables(spark: SparkSession, args: Arguments) -> None:
     """Keep the day-by-day timetables current as Parquet files of catalog rows land."""
     catalog_rows = watch_folder(spark, args.landing, SCHEMAS["feed_archives"])
-    store = timetables.open_timetable_store(spark, args.store)
+    store = timetables.open_timetable_store(spark, args.store, args.keep_commits)
     timetables.start_timetable_days(catalog_rows, store, args.every).awaitTermination()
 
 

@@ -22,15 +22,17 @@ _scoped_scratch: ContextVar[OwnFolder | None] = ContextVar("scoped_scratch", def
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder all executors can reach, as the cluster names it in `spark.checkpoint.dir`."""
+    """The folder all executors can reach, as the cluster names it in `spark.checkpoint.dir`.
+
+    Only a session whose executors are all on this machine may leave it unset.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="transitloom-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def _new_scratch(spark: SparkSession) -> OwnFolder:

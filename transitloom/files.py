@@ -33,6 +33,18 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def files(self) -> list[tuple[str, int, int]]:
+        """The name, size and time of change, in milliseconds, of each file in this folder."""
+        return sorted(
+            (entry.getPath().getName(), entry.getLen(), entry.getModificationTime())
+            for entry in self._system.listStatus(self._path)
+            if entry.isFile()
+        )
+
+    def holds(self, pattern: str) -> bool:
+        """Whether a name in this folder matches the glob pattern."""
+        return bool(self._system.globStatus((self / pattern)._path))
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -57,15 +69,16 @@ class SharedPath:
 class OwnFolder(SharedPath):
     """A folder that this application creates, and so the only kind it may remove.
 
-    It is removed when the application ends at the latest.
+    Unless it is `lasting`, it is removed when the application ends at the latest.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, lasting: bool = False):
         super().__init__(spark, location)
         if self.exists():
             raise FileExistsError(location)
         self.make_folder()
-        self._system.deleteOnExit(self._path)
+        if not lasting:
+            self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:
         self._system.cancelDeleteOnExit(self._path)

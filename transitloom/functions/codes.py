@@ -95,3 +95,8 @@ def label(code: Column | str, labels: dict[int, str], if_null: int | None = None
     """The code's label; null if unlisted. A null code counts as `if_null`."""
     table = F.map_from_arrays(F.lit(list(labels)), F.lit(list(labels.values())))
     return F.try_element_at(table, F.coalesce(code, F.lit(if_null)))
+
+
+def code_of(text: Column | str, labels: dict[int, str]) -> Column:
+    """The code that has this label; null for any other text."""
+    return F.try_element_at(F.map_from_arrays(F.lit([*labels.values()]), F.lit([*labels])), text)

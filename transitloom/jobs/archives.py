@@ -9,7 +9,7 @@ from transitloom.jobs.history import (
     WATERMARK_SCHEMA,
     WATERMARKS,
     Changes,
-    extended_log,
+    log_entries,
     open_history,
     prepare_merge,
     read_history,
@@ -68,9 +68,10 @@ def collect_timetables(catalog: DataFrame, output_dir: str) -> DataFrame:
     same commit as the tables, so they are never ahead of them.
     """
     store = open_history(catalog.sparkSession, output_dir)
-    log, watermarks = read_log(store), store.read(WATERMARKS, if_missing=WATERMARK_SCHEMA)
+    watermarks = store.read(WATERMARKS, if_missing=WATERMARK_SCHEMA)
+    taken_up = read_log(store).where(F.col("slug").isNotNull())
     stale = stale_resources(catalog, watermarks)
-    pending = pending_snapshots(stale.join(log, "resource_id", "left_anti"))
+    pending = pending_snapshots(stale.join(taken_up, "resource_id", "left_anti"))
     advanced = (
         watermarks.union(stale.select("slug", "dataset_updated"))
         .groupBy("slug")
@@ -83,8 +84,8 @@ def collect_timetables(catalog: DataFrame, output_dir: str) -> DataFrame:
         lowest_id = F.lit(snapshots.agg(F.min("resource_id")).first()[0])
         recent = catalog.where(F.col("resource_id") >= lowest_id)
         changes = _merge_archives(unpack_archives(recent, only=snapshots), snapshots, stored)
-        progress = {LOG: extended_log(log, changes.outcomes, store), WATERMARKS: advanced}
-        store.commit(changes.replace | progress, changes.append)
+        entries = log_entries(store, changes.outcomes)
+        store.commit(changes.replace | {WATERMARKS: advanced}, changes.append | {LOG: entries})
     return dataset_report(store)
 
 
@@ -105,11 +106,14 @@ def dataset_report(store: TableStore) -> DataFrame:
     )
 
 
-def _listed_archives(archives: DataFrame, listed: DataFrame) -> DataFrame:
-    """The first archive of each listed URL, under the list's resource id."""
+def _listed_archives(archives: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first archive of each listed URL, under the list's id, and the entries without one."""
     first_copies = archives.groupBy("permanent_url").agg(F.min("resource_id").alias("copy"))
-    chosen = listed.join(first_copies, "permanent_url").select("resource_id", "copy")
-    return materialize(archives.withColumnRenamed("resource_id", "copy").join(chosen, "copy"))
+    entries = materialize(listed.join(first_copies, "permanent_url", "left").drop("permanent_url"))
+    reason = F.when(F.isnull("resource_id"), "no_id").when(F.isnull("copy"), "not_found")
+    copies = archives.withColumnRenamed("resource_id", "copy")
+    failed = entries.where(reason.isNotNull()).withColumn("reasons", F.array(reason))
+    return materialize(copies.join(entries.where(reason.isNull()), "copy")), failed
 
 
 def backfill_timetables(
@@ -117,19 +121,21 @@ def backfill_timetables(
 ) -> DataFrame:
     """Rebuild datasets from their archives in order of resource id, and return their days.
 
-    `history_list` names a CSV export that chooses the archives and gives their ids. The datasets'
+    `history_list` names a CSV export that chooses the archives and gives their ids. Its entries
+    without an archive or an id are logged, without a slug, as 'not_found' or 'no_id'. The datasets'
     earlier tables are superseded; other datasets and all watermarks stay as they are.
     """
     store = open_history(catalog.sparkSession, output_dir)
-    archives = timetable_resources(catalog)
+    archives, failed = timetable_resources(catalog), []
     with scratch_scope(store.spark):
         if history_list is not None:
-            archives = _listed_archives(archives, read_history_list(store.spark, history_list))
+            listed = read_history_list(store.spark, history_list)
+            archives, *failed = _listed_archives(archives, listed)
         snapshots = as_snapshots(archives, "resource_id")
         slugs, nothing_stored = store.partitions_of(snapshots), read_history(store, slugs=set())
         changes = _merge_archives(unpack_archives(archives), snapshots, nothing_stored)
         other_datasets = read_log(store).join(snapshots, "slug", "left_anti")
-        log = {LOG: extended_log(other_datasets, changes.outcomes, store)}
+        log = {LOG: other_datasets.unionByName(log_entries(store, changes.outcomes, *failed))}
         store.commit(changes.replace | changes.append | log, emptied=slugs)
     return store.read("trip_dates", slugs).select(
         "slug", "service_date", "trip_ids", F.col("snapshot_no").alias("resource_id")

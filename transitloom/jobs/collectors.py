@@ -1,68 +1,85 @@
 """The real-time collectors, which fold landed responses into daily files.
 
-Each merge gives the same result in any order and when repeated, and is one commit. That makes the
-same functions safe as batch jobs and as the sink of a stream.
+Each merge appends only what its responses bring, and the store resolves it against what it has.
+That gives the same result in any order and when repeated, and is one commit, so the same functions
+are safe as batch jobs and as the sink of a stream.
 """
 
+from operator import methodcaller
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitloom.execution import materialize, scratch_scope
+from transitloom.execution import concurrently, materialize, scratch_scope
 from transitloom.functions.clock import utc_date
 from transitloom.jobs.reports import write_report
 from transitloom.network import DEFAULT_NETWORK, Network
 from transitloom.operators.live import calls, disruptions
 from transitloom.operators.live.calls import CALL_COLUMNS, POLL_COLUMNS
-from transitloom.operators.rows import join_null_safe, union_all
-from transitloom.sources.responses import ESTIMATED_TIMETABLE, LINE_REPORTS, unreadable_responses
-from transitloom.sources.store import TableStore
+from transitloom.sources.store import Keyed, TableStore
+
+_DISTINCT = methodcaller("distinct")
 
-CALLS = "calls"
-CALLS_SET_ASIDE = "calls_set_aside"
-DISRUPTIONS = "disruptions"
-DISRUPTIONS_SET_ASIDE = "disruptions_set_aside"
-MONITORED_CALLS = "monitored_calls"
-VISITS_SET_ASIDE = "visits_set_aside"
+CALLS = Keyed("calls", calls.newest_calls)
+CALLS_SET_ASIDE = Keyed("calls_set_aside", _DISTINCT)
+CALL_FILES = "call_files"
+DISRUPTIONS = Keyed("disruptions", disruptions.newest_disruptions)
+DISRUPTIONS_SET_ASIDE = Keyed("disruptions_set_aside", _DISTINCT)
+DISRUPTION_FILES = "disruption_files"
+MONITORED_CALLS = Keyed("monitored_calls", _DISTINCT)
+VISITS_SET_ASIDE = Keyed("visits_set_aside", _DISTINCT)
 
 
-def open_daily_store(spark: SparkSession, folder: str) -> TableStore:
+def open_daily_store(
+    spark: SparkSession, folder: str, keep_commits: int | None = None
+) -> TableStore:
     """The store of daily files in `folder`, which needn't exist yet."""
-    return TableStore(spark, folder, "file_date")
+    return TableStore(spark, folder, "file_date", [CALL_FILES, DISRUPTION_FILES], keep_commits)
 
 
-def _unstored(store: TableStore, table: str, rows: DataFrame) -> DataFrame:
-    """The distinct rows that the table lacks, filed under the UTC date of their poll."""
-    dated = rows.withColumn("file_date", utc_date("polled_at")).distinct()
-    if table not in store:
-        return dated
-    dated = materialize(dated)
-    return join_null_safe(dated, store.read_beside(table, dated), dated.columns, "left_anti")
+def _by_poll_date(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("file_date", utc_date("polled_at"))
 
 
-def import_daily_calls(daily_calls: DataFrame, store: TableStore) -> None:
-    """Take over daily call files written before the store existed. Any poll supersedes them."""
+def imported_days(daily_calls: DataFrame, store: TableStore, dates: set[str]) -> DataFrame:
+    """All rows of the `dates` once `daily_calls` replace those imported before.
+
+    A day without polled calls is taken as it is. On any other, polls supersede imported rows.
+    """
     unknown_poll = {name: F.lit(None).cast(kind) for name, kind in POLL_COLUMNS.items()}
-    store.commit(append={CALLS: daily_calls.select(*CALL_COLUMNS).withColumns(unknown_poll)})
+    imported = daily_calls.select(*CALL_COLUMNS).withColumns(unknown_poll)
+    if CALLS not in store:
+        return imported
+    polled = store.read(CALLS, dates).where(F.col("polled_at").isNotNull())
+    is_mixed = F.col("file_date").cast("string").isin(store.partitions_of(polled))
+    mixed = calls.newest_calls(imported.where(is_mixed).unionByName(polled))
+    return imported.where(~is_mixed).unionByName(mixed)
+
+
+def import_daily_calls(daily_calls: DataFrame, store: TableStore) -> None:
+    """Take over a table of calls from before the store existed; doing so again changes nothing."""
+    dates = store.partitions_of(daily_calls)
+    if None in dates:
+        raise ValueError("Calls without a file_date can't be imported.")
+    store.commit({CALLS: imported_days(daily_calls, store, dates)})
 
 
 def upsert_calls(responses: DataFrame, stop_points: DataFrame, store: TableStore) -> set[str]:
     """Upsert the calls that the responses report as made, and return the dates that got any."""
     with scratch_scope(store.spark):
-        past = materialize(
-            calls.flatten_estimated_calls(responses, stop_points)
-            .where("is_past")
-            .withColumn("file_date", utc_date("polled_at"))
-            .select(*CALL_COLUMNS, *POLL_COLUMNS)
+        reported = materialize(
+            _by_poll_date(calls.calls_and_faults(responses, stop_points))
+            .where(F.col("is_past") | F.col("fault").isNotNull())
+            .select(*CALL_COLUMNS, *POLL_COLUMNS, "fault")
         )
         has_key = F.col("journey_ref").isNotNull() & F.col("stop_ref").isNotNull()
-        keyless = past.where(~has_key).select(*POLL_COLUMNS, F.lit("no_key").alias("reason"))
-        set_aside = union_all([keyless, unreadable_responses(responses, ESTIMATED_TIMETABLE)])
-
-        polled = past.where(has_key)
-        dates = store.partitions_of(polled)
-        merged = calls.newest_calls(store.read(CALLS, dates, polled.schema).unionByName(polled))
-        store.commit(
-            {CALLS: merged}, {CALLS_SET_ASIDE: _unstored(store, CALLS_SET_ASIDE, set_aside)}
+        reason = F.coalesce("fault", F.lit("no_key")).alias("reason")
+        polled = reported.where(has_key).drop("fault")
+        set_aside = reported.where(~has_key).select(*POLL_COLUMNS, reason, "file_date")
+        dates, _ = concurrently(
+            store.spark,
+            lambda: store.partitions_of(polled),
+            lambda: store.commit(append={CALLS: polled, CALLS_SET_ASIDE: set_aside}),
         )
     return dates
 
@@ -74,26 +91,26 @@ def collect_estimated_calls(responses: DataFrame, stop_points: DataFrame, folder
     return store.read(CALLS, dates).select(*CALL_COLUMNS)
 
 
+def unusable_sightings(sightings: DataFrame) -> DataFrame:
+    """The dated sightings that have a `fault` or no id, as rows to set aside."""
+    return sightings.where(F.col("id").isNull()).select(
+        F.col("end_time").alias("polled_at"),
+        "response_id",
+        "disruption_no",
+        F.coalesce("fault", F.lit("no_id")).alias("reason"),
+        "file_date",
+    )
+
+
 def upsert_disruptions(
     responses: DataFrame, store: TableStore, network: Network = DEFAULT_NETWORK
 ) -> None:
     """Upsert the newest state of each disruption into the file of the local day it was seen."""
     with scratch_scope(store.spark):
-        sightings = materialize(disruptions.flatten_disruptions(responses, network))
-        nameless = sightings.where(F.col("id").isNull()).select(
-            F.col("end_time").alias("polled_at"),
-            "response_id",
-            "disruption_no",
-            F.lit("no_id").alias("reason"),
-        )
-        set_aside = union_all([nameless, unreadable_responses(responses, LINE_REPORTS)])
-
-        dated = disruptions.dated_sightings(sightings, network)
-        stored = store.read_beside(DISRUPTIONS, dated)
-        store.commit(
-            {DISRUPTIONS: disruptions.newest_disruptions(stored.unionByName(dated))},
-            {DISRUPTIONS_SET_ASIDE: _unstored(store, DISRUPTIONS_SET_ASIDE, set_aside)},
-        )
+        sightings = materialize(disruptions.sightings_and_faults(responses, network))
+        dated = disruptions.dated_sightings(sightings.drop("fault"), network)
+        set_aside = unusable_sightings(sightings.withColumn("file_date", utc_date("end_time")))
+        store.commit(append={DISRUPTIONS: dated, DISRUPTIONS_SET_ASIDE: set_aside})
 
 
 def stored_disruptions(store: TableStore) -> DataFrame:
@@ -133,11 +150,11 @@ def append_monitored_calls(
     store: TableStore,
     network: Network = DEFAULT_NETWORK,
 ) -> None:
-    """Append the past calls at monitored stops that aren't stored yet, so redeliveries vanish."""
+    """Append the past calls at monitored stops; equal rows count once, so redeliveries vanish."""
     with scratch_scope(store.spark):
         visits = materialize(calls.monitored_visits(responses, stop_points, network))
         tables = {
             MONITORED_CALLS: calls.past_monitored_calls(visits).drop("response_id", "visit_no"),
             VISITS_SET_ASIDE: _faulty_visits(visits),
         }
-        store.commit(append={name: _unstored(store, name, rows) for name, rows in tables.items()})
+        store.commit(append={name: _by_poll_date(rows) for name, rows in tables.items()})

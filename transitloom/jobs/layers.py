@@ -1,14 +1,18 @@
-"""Exporting stop layers from the stored timetable history."""
+"""Exporting map layers, as GeoParquet, from the stored timetable history."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitloom.execution import materialize, scratch_scope
+from transitloom.execution import concurrently, materialize, scratch_scope
+from transitloom.functions.geo import segments_wkb
 from transitloom.jobs.history import open_history, read_history
+from transitloom.operators.rows import union_all
 from transitloom.operators.stops import layers
 from transitloom.operators.stops.conflation import conflate_stations
+from transitloom.operators.stops.routes import route_lines
+from transitloom.sources.geoparquet import with_footer, write_geoparquet
 from transitloom.sources.tables import export_table
 
 
@@ -18,20 +22,23 @@ def _stored_tables(
     return read_history(open_history(spark, history_dir), slugs, layers.LAYER_TABLES)
 
 
+def _national_stops(history: dict[str, DataFrame], history_dir: str) -> DataFrame:
+    datasets = materialize(layers.complete_datasets(history))
+    if datasets.isEmpty():
+        tables = ", ".join(layers.LAYER_TABLES)
+        raise ValueError(f"No dataset in {history_dir} has rows in all of: {tables}")
+    return layers.national_stop_layer(history, datasets)
+
+
 def export_stop_layer(
     spark: SparkSession, history_dir: str, output_dir: str, modes: Sequence[str] = ()
 ) -> DataFrame:
     """Write the stops of all complete datasets, or those that `modes` serve, with geometry."""
-    history = _stored_tables(spark, history_dir)
     with scratch_scope(spark):
-        datasets = materialize(layers.complete_datasets(history))
-        if datasets.isEmpty():
-            tables = ", ".join(layers.LAYER_TABLES)
-            raise ValueError(f"No dataset in {history_dir} has rows in all of: {tables}")
-        stops = layers.national_stop_layer(history, datasets)
+        stops = _national_stops(_stored_tables(spark, history_dir), history_dir)
         if modes:
             stops = stops.where(F.arrays_overlap("modes", F.lit(list(modes))))
-        return export_table(layers.with_geometry(stops), output_dir)
+        return write_geoparquet(layers.with_geometry(stops), output_dir, "Point")
 
 
 def export_main_stops(
@@ -39,7 +46,39 @@ def export_main_stops(
 ) -> DataFrame:
     """Write the top-level stations of all datasets, or of `slugs`, with their geometry."""
     stations = layers.main_stops(_stored_tables(spark, history_dir, slugs))
-    return export_table(layers.with_geometry(stations), output_dir, "slug")
+    return write_geoparquet(layers.with_geometry(stations), output_dir, "Point", "slug")
+
+
+def publish_stop_maps(spark: SparkSession, history_dir: str, output_dir: str) -> DataFrame:
+    """Write both stop layers for map tools, with a geometry in place of their coordinates.
+
+    They go to the subfolders `all_stops` and `main_stops`. The result has every written row, read
+    back with its `layer` and with the `encoding` and `crs` that its file's footer declares.
+    """
+    history = _stored_tables(spark, history_dir)
+
+    def publish(name: str, stops: DataFrame, partition_by: str | None = None) -> DataFrame:
+        mapped = layers.with_geometry(stops).drop("stop_lon", "stop_lat")
+        written = write_geoparquet(mapped, f"{output_dir}/{name}", "Point", partition_by)
+        return with_footer(written).select(F.lit(name).alias("layer"), "*")
+
+    all_stops = layers.national_stop_layer(history, layers.complete_datasets(history))
+    return union_all(
+        concurrently(
+            spark,
+            lambda: publish("all_stops", all_stops),
+            lambda: publish("main_stops", layers.main_stops(history), "slug"),
+        )
+    )
+
+
+def export_route_lines(
+    spark: SparkSession, history_dir: str, output_dir: str, slugs: set[str] | None = None
+) -> DataFrame:
+    """Write the routes of all datasets, or of `slugs`, with their course as geometry."""
+    routes = route_lines(_stored_tables(spark, history_dir, slugs))
+    drawn = routes.withColumn("geometry", segments_wkb("segments"))
+    return write_geoparquet(drawn, output_dir, "MultiLineString", "slug")
 
 
 def export_station_register(spark: SparkSession, history_dir: str, output_dir: str) -> DataFrame:

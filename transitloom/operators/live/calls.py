@@ -7,12 +7,7 @@ from transitloom.execution import computed_once, materialize
 from transitloom.functions.clock import parse_instant
 from transitloom.network import DEFAULT_NETWORK, Network
 from transitloom.operators.rows import keep_greatest
-from transitloom.sources.responses import (
-    ESTIMATED_TIMETABLE,
-    STOP_MONITORING,
-    parse_responses,
-    response_fault,
-)
+from transitloom.sources.responses import ESTIMATED_TIMETABLE, STOP_MONITORING, parse_responses
 
 LONG_TRAIN_FEATURE = "longTrain"
 
@@ -75,6 +70,12 @@ def tracked_lines(stop_points: DataFrame) -> DataFrame:
 
 def flatten_estimated_calls(responses: DataFrame, stop_points: DataFrame) -> DataFrame:
     """One row per reported call of a tracked line; `is_past` tells observations from forecasts."""
+    return calls_and_faults(responses, stop_points).where(F.col("fault").isNull()).drop("fault")
+
+
+def calls_and_faults(responses: DataFrame, stop_points: DataFrame) -> DataFrame:
+    """The reported calls of tracked lines, and a bare row with the `fault` of each bad response."""
+    is_faulty = F.col("fault").isNotNull()
     delivery = F.get("payload.Siri.ServiceDelivery.EstimatedTimetableDelivery", 0)
     frame = F.get(delivery["EstimatedJourneyVersionFrame"], 0)
     journey, call = F.col("journey"), F.col("call")
@@ -83,10 +84,12 @@ def flatten_estimated_calls(responses: DataFrame, stop_points: DataFrame) -> Dat
         .select(
             "response_id",
             "polled_at",
-            F.posexplode(frame["EstimatedVehicleJourney"]).alias("journey_no", "journey"),
+            "fault",
+            F.posexplode_outer(frame["EstimatedVehicleJourney"]).alias("journey_no", "journey"),
         )
         .withColumn("line_ref", journey["LineRef"]["value"])
-        .join(tracked_lines(stop_points), "line_ref", "left_semi")
+        .join(tracked_lines(stop_points).withColumn("tracked", F.lit(True)), "line_ref", "left")
+        .where(F.col("tracked") | is_faulty)
     )
     calls = journeys.select(
         "response_id",
@@ -96,8 +99,9 @@ def flatten_estimated_calls(responses: DataFrame, stop_points: DataFrame) -> Dat
         journey["DatedVehicleJourneyRef"]["value"].alias("journey_ref"),
         *_destination(journey),
         _is_long_train(journey).alias("longtrain"),
-        F.posexplode(journey["EstimatedCalls"]["EstimatedCall"]).alias("call_no", "call"),
-    )
+        "fault",
+        F.posexplode_outer(journey["EstimatedCalls"]["EstimatedCall"]).alias("call_no", "call"),
+    ).where(F.col("call_no").isNotNull() | is_faulty)
     latest = F.greatest("exp_dep_time", "exp_arr_time", "polled_at")
     return computed_once(calls, _call_times(call)).select(
         "response_id",
@@ -114,6 +118,7 @@ def flatten_estimated_calls(responses: DataFrame, stop_points: DataFrame) -> Dat
         call["ArrivalStatus"].alias("arr_status"),
         *_TIME_FIELDS,
         (latest == F.col("polled_at")).alias("is_past"),
+        "fault",
     )
 
 
@@ -147,7 +152,7 @@ def monitored_visits(
             "polled_at",
             "stop_ref",
             "stop_name",
-            F.coalesce(response_fault(), F.when(visits.isNull(), "no_visit_list")).alias("reason"),
+            F.coalesce("fault", F.when(visits.isNull(), "no_visit_list")).alias("reason"),
             F.posexplode_outer(visits["MonitoredVehicleJourney"]).alias("visit_no", "journey"),
         )
         .withColumn("reason", F.coalesce("reason", F.when(without_call, "visit_without_call")))

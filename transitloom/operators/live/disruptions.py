@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from transitloom.execution import computed_once
 from transitloom.functions.clock import local_date, parse_local_instant
 from transitloom.network import DEFAULT_NETWORK, Network
 from transitloom.operators.rows import sorted_set
-from transitloom.sources.responses import LINE_REPORTS, parse_responses
+from transitloom.sources.responses import LINE_REPORTS, parse_disruption, parse_responses
 
 # Reports that don't concern the running of vehicles: lift outages and announcements.
 IGNORED_TAG = "Ascenseur"
@@ -17,7 +18,7 @@ TITLE_CHANNEL = "titre"
 MESSAGE_CHANNEL = "moteur"
 
 # The order in which sightings supersede each other; in one response the last wins.
-_RECENCY = ["end_time", "response_id", "disruption_no"]
+_RECENCY = ["end_time", "response_id", "disruption_no", "line"]
 
 
 def _message(disruption: Column, channel: str) -> Column:
@@ -50,6 +51,11 @@ def flatten_disruptions(responses: DataFrame, network: Network = DEFAULT_NETWORK
 
     `end_time` is the time of the poll, and `start_time` the beginning of the period that holds it.
     """
+    return sightings_and_faults(responses, network).where(F.col("fault").isNull()).drop("fault")
+
+
+def sightings_and_faults(responses: DataFrame, network: Network = DEFAULT_NETWORK) -> DataFrame:
+    """The sightings, and a bare row with the `fault` of each bad response."""
     disruption = F.col("disruption")
     tags = F.coalesce(disruption["tags"], F.array())
     affects_service = (
@@ -58,10 +64,16 @@ def flatten_disruptions(responses: DataFrame, network: Network = DEFAULT_NETWORK
         & ~disruption["category"].eqNullSafe(IGNORED_CATEGORY)
     )
     start_time = _current_period_start(disruption, F.col("polled_at"), network.time_zone)
+    entries = parse_responses(responses, LINE_REPORTS).select(
+        "response_id",
+        "polled_at",
+        "line_code",
+        "fault",
+        F.posexplode_outer("payload.disruptions").alias("disruption_no", "disruption"),
+    )
     return (
-        parse_responses(responses, LINE_REPORTS)
-        .select("*", F.posexplode("payload.disruptions").alias("disruption_no", "disruption"))
-        .where(affects_service)
+        computed_once(entries, {"disruption": parse_disruption(disruption)})
+        .where(affects_service | F.col("fault").isNotNull())
         .select(
             "response_id",
             "disruption_no",
@@ -76,6 +88,7 @@ def flatten_disruptions(responses: DataFrame, network: Network = DEFAULT_NETWORK
             _message(disruption, TITLE_CHANNEL).alias("title"),
             _message(disruption, MESSAGE_CHANNEL).alias("message"),
             _sections(disruption, network.report_line_id("line_code")).alias("from_to"),
+            "fault",
         )
     )
 

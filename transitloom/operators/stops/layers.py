@@ -71,7 +71,5 @@ def main_stops(history: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def with_geometry(stops: DataFrame) -> DataFrame:
-    """Add the point (longitude, latitude) as well-known binary, which GIS tools read directly."""
-    point = point_wkb(F.col("stop_lon"), F.col("stop_lat"))
-    described = point.alias("geometry", metadata={"encoding": "WKB", "crs": "EPSG:4326"})
-    return stops.select("*", described)
+    """Add the point (longitude, latitude) as `geometry`, in well-known binary."""
+    return stops.withColumn("geometry", point_wkb(F.col("stop_lon"), F.col("stop_lat")))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitloom.execution import scratch_folder
+from transitloom.jobs import feeds
 from transitloom.jobs import history as jobs
 from transitloom.operators.timetable import changes, dimensions, patterns, quality, stop_times
 from transitloom.operators.timetable.history import HistoryMerge
@@ -43,6 +44,13 @@ def resume_timetable_history(
     return trips.join(runs, ["slug", "first_seen"]).select(*trips.columns, "run_no")
 
 
+def export_timetable_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each dataset's history as one timetable archive, and read its trips back."""
+    store = jobs.open_history(spark, scratch_folder(spark, "history"))
+    jobs.merge_feed(read_feed(spark, data_dir), store)
+    return feeds.export_feeds(spark, store.folder, scratch_folder(spark, "feeds"))
+
+
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faults of every snapshot: missing files, bad values, dangling ids, no valid calendar."""
     report = quality.quality_report(read_feed(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from transitloom.execution import scratch_folder
 from transitloom.jobs import analyses
 from transitloom.operators.live.disruptions import flatten_disruptions
-from transitloom.operators.punctuality import calls, delays, matching
+from transitloom.operators.punctuality import as_run, calls, delays, matching
 from transitloom.sources.tables import read_feed, read_table
 
 
@@ -55,6 +55,11 @@ def match_journeys_to_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.match_journeys_to_trips(_calls(spark, data_dir), read_feed(spark, data_dir))
 
 
+def as_run_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every planned call with its observed time and delay, those never seen included."""
+    return as_run.as_run_timetable(_calls(spark, data_dir), read_feed(spark, data_dir))
+
+
 def learn_next_stop_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last day's delays at each next stop, as predicted from the days before."""
     daily_calls = read_table(spark, data_dir, "daily_calls")

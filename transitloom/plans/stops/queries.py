@@ -1,6 +1,7 @@
 """Queries on stops as places."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitloom.execution import scratch_folder
 from transitloom.jobs import layers as jobs
@@ -34,6 +35,20 @@ def network_main_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.export_main_stops(spark, history_dir, output_dir).drop("geometry")
 
 
+def network_route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each network's routes with their mode, name, colour, stops and drawn course."""
+    history_dir, output_dir = _stored_history(spark, data_dir), scratch_folder(spark, "routes")
+    return jobs.export_route_lines(spark, history_dir, output_dir).drop("geometry")
+
+
+def export_stop_geoparquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both stop layers as GeoParquet, and read their rows and footers back."""
+    history_dir, output_dir = _stored_history(spark, data_dir), scratch_folder(spark, "maps")
+    stop = ["layer", "slug", "stop_id", "stop_name", "location_type"]
+    written = jobs.publish_stop_maps(spark, history_dir, output_dir)
+    return written.select(*stop, F.hex("geometry").alias("wkb_hex"), "encoding", "crs")
+
+
 def nearby_stops_across_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of current stops of different datasets that lie within 100 metres."""
     return proximity.nearby_stops(proximity.current_stops(read_feed(spark, data_dir)))

@@ -5,6 +5,7 @@ from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Field(NamedTuple):
@@ -128,6 +129,12 @@ class Feed:
         wanted = snapshots.select(*SNAPSHOT)
         return self.map(lambda table: table.join(wanted, SNAPSHOT, "left_semi"))
 
+    def only_recent(self, snapshots: DataFrame) -> "Feed":
+        """As `only`, but the scans also skip all that was published before the first of them."""
+        first = snapshots.agg(F.min(F.unix_micros("snapshot_at"))).first()[0]
+        is_recent = F.col("snapshot_at") >= F.timestamp_micros(F.lit(first).cast("bigint"))
+        return self.map(lambda table: table.where(is_recent)).only(snapshots)
+
     def without(self, snapshots: DataFrame) -> "Feed":
         """Drop the records of the given snapshots."""
         unwanted = snapshots.select(*SNAPSHOT)

@@ -1,5 +1,7 @@
 """Readers that turn files, as fetchers land them, into the library's input tables."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,6 +31,23 @@ _DATASET_FILE_COLUMNS = {
 }
 
 
+class Landed(NamedTuple):
+    """The rows of an input table, and what couldn't become one, with the `reason`."""
+
+    rows: DataFrame
+    rejected: DataFrame
+
+
+def _sorted_out(rows: DataFrame, reason: Column, *identifying: str) -> Landed:
+    rejected = rows.where(reason.isNotNull()).select(*identifying, reason.alias("reason"))
+    return Landed(rows.where(reason.isNull()), rejected)
+
+
+def _rising_id(moment: Column, *content: Column | str) -> Column:
+    """An id that rises with the second of `moment` and is the same in every import."""
+    return F.unix_seconds(moment) * 2**30 + F.pmod(F.xxhash64(*content), F.lit(2**30))
+
+
 def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     options = {"pathGlobFilter": pattern, "recursiveFileLookup": True}
     return spark.read.format("binaryFile").options(**options).load(folder)
@@ -40,29 +59,32 @@ def _path_part(path: Column | str, place: int) -> Column:
 
 def read_catalog(
     spark: SparkSession, datasets_path: str, archives_dir: str, watermarks_dir: str | None = None
-) -> DataFrame:
+) -> Landed:
     """The `feed_archives` table, from the catalog's JSON documents and the downloaded archives.
 
     An archive is the file named like the end of its URL; one that wasn't downloaded is null.
+    Entries without an id get one in order of publication.
     `watermarks_dir` holds the `<slug>/last_update.txt` files of an earlier installation.
     """
     entry = F.col("entry")
     url = entry["payload"]["permanent_url"]
+    published = parse_instant(entry["updated_at"])
     catalog = (
         spark.read.json(datasets_path, _DATASET_SCHEMA, multiLine=True, mode="FAILFAST")
         .withColumn("entry", F.explode("history"))
         .select(
-            F.coalesce(entry["id"], F.xxhash64("slug", entry)).alias("resource_id"),
+            F.coalesce(entry["id"], _rising_id(published, "slug", entry)).alias("resource_id"),
             "slug",
             F.col("type").alias("dataset_type"),
             parse_instant(F.col("updated")).alias("dataset_updated"),
-            parse_instant(entry["updated_at"]).alias("updated_at"),
+            published.alias("updated_at"),
             entry["payload"]["format"].alias("payload_format"),
             url.alias("permanent_url"),
             _path_part(url, -1).alias("file_name"),
         )
-        .dropna(subset=["slug", "updated_at"])
     )
+    reason = F.when(F.isnull("slug"), "no_slug").when(F.isnull("updated_at"), "no_publication_time")
+    catalog, rejected = _sorted_out(catalog, reason, "resource_id", "slug", "permanent_url")
     if watermarks_dir is None:
         catalog = catalog.withColumn("last_update", F.lit(None).cast("string"))
     else:
@@ -74,17 +96,20 @@ def read_catalog(
     downloads = _files(spark, archives_dir, "*").select(
         _path_part("path", -1).alias("file_name"), F.col("content").alias("archive")
     )
-    return catalog.join(downloads, "file_name", "left").drop("file_name")
+    return Landed(catalog.join(downloads, "file_name", "left").drop("file_name"), rejected)
 
 
 def read_history_list(spark: SparkSession, path: str) -> DataFrame:
-    """An exported resource history (CSV) as `resource_id` and `permanent_url`, each id once."""
-    return (
-        spark.read.csv(path, header=True, multiLine=True, escape='"')
-        .groupBy(F.col("resource_history_id").cast("long").alias("resource_id"))
-        .agg(F.min("permanent_url").alias("permanent_url"))
-        .dropna()
+    """An exported resource history (CSV) as `resource_id` and `permanent_url`, each id once.
+
+    Entries whose id is missing or no number all stay, with a null id.
+    """
+    entries = spark.read.csv(path, header=True, multiLine=True, escape='"').select(
+        F.col("resource_history_id").try_cast("long").alias("resource_id"), "permanent_url"
     )
+    nameless = F.isnull("resource_id")
+    named = entries.where(~nameless).groupBy("resource_id").agg(F.min("permanent_url"))
+    return entries.where(nameless).union(named)
 
 
 def _signed(number: Column) -> Column:
@@ -112,28 +137,28 @@ def read_dataset_files(spark: SparkSession, folder: str, table: str, schema: str
 
 def read_response_files(
     spark: SparkSession, folder: str, network: Network = DEFAULT_NETWORK
-) -> DataFrame:
+) -> Landed:
     """The `live_responses` table, from response bodies saved one to a file.
 
     Files are named like `stop-monitoring/<line code>/<stop point id>/20250331T170000.json`, with
-    the poll's time in UTC and only the folders that apply to the endpoint. Ids don't follow the
-    order of landing.
+    the poll's time in UTC and only the folders that apply to the endpoint. Ids rise with the time
+    of the poll, since a file doesn't keep the time at which it landed when it is copied.
     """
     parts = (F.regexp_extract("path", _RESPONSE_PATH, group) for group in range(1, 5))
     endpoint, line_code, arrid, polled = (F.nullif(part, F.lit("")) for part in parts)
-    return (
-        _files(spark, folder, "*.json")
-        .select(
-            F.xxhash64(endpoint, line_code, arrid, polled).alias("response_id"),
-            endpoint.alias("endpoint"),
-            parse_local_instant(polled, "UTC").alias("polled_at"),
-            line_code.alias("line_code"),
-            network.stop_ref(arrid).alias("stop_ref"),
-            F.lit(200).alias("http_status"),
-            F.col("content").cast("string").alias("body"),
-        )
-        .dropna(subset=["polled_at"])
+    polled_at = parse_local_instant(polled, "UTC")
+    reason = F.when(polled_at.isNull(), "unknown_name")
+    files, rejected = _sorted_out(_files(spark, folder, "*.json"), reason, "path")
+    responses = files.select(
+        _rising_id(polled_at, endpoint, line_code, arrid).alias("response_id"),
+        endpoint.alias("endpoint"),
+        polled_at.alias("polled_at"),
+        line_code.alias("line_code"),
+        network.stop_ref(arrid).alias("stop_ref"),
+        F.lit(200).alias("http_status"),
+        F.col("content").cast("string").alias("body"),
     )
+    return Landed(responses, rejected)
 
 
 def stop_register(

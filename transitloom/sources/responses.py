@@ -1,5 +1,7 @@
 """The JSON bodies of the three real-time endpoints, read with declared schemas."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +20,20 @@ _CALL_FIELDS = """
     ExpectedArrivalTime: string, ExpectedDepartureTime: string,
     AimedArrivalTime: string, AimedDepartureTime: string"""
 _STOP = "struct<id: string, name: string>"
-_SECTION = f"struct<`from`: {_STOP}, `to`: {_STOP}>"
+SECTION = f"struct<`from`: {_STOP}, `to`: {_STOP}>"
+SEVERITY = "struct<name: string, effect: string, color: string, priority: bigint>"
+_DISRUPTION = f"""
+    disruption_id string, status string, category string, cause string, tags array<string>,
+    severity {SEVERITY},
+    messages array<struct<text: string, channel: struct<name: string>>>,
+    application_periods array<struct<`begin`: string, `end`: string>>,
+    impacted_objects array<struct<
+        pt_object: struct<id: string>, impacted_section: {SECTION}, impacted_rail_section: {SECTION}
+    >>"""
 
 PAYLOAD_SCHEMAS = {
     ESTIMATED_TIMETABLE: f"""
-        struct<Siri: struct<ServiceDelivery: struct<
+        Siri: struct<ServiceDelivery: struct<
             EstimatedTimetableDelivery: array<struct<
                 EstimatedJourneyVersionFrame: array<struct<
                     EstimatedVehicleJourney: array<struct<
@@ -34,9 +45,9 @@ PAYLOAD_SCHEMAS = {
                     >>
                 >>
             >>
-        >>>""",
+        >>""",
     STOP_MONITORING: f"""
-        struct<Siri: struct<ServiceDelivery: struct<
+        Siri: struct<ServiceDelivery: struct<
             StopMonitoringDelivery: array<struct<
                 MonitoredStopVisit: array<struct<
                     MonitoredVehicleJourney: struct<
@@ -44,23 +55,14 @@ PAYLOAD_SCHEMAS = {
                     >
                 >>
             >>
-        >>>""",
-    LINE_REPORTS: f"""
-        struct<disruptions: array<struct<
-            disruption_id: string, status: string, category: string, cause: string,
-            tags: array<string>,
-            severity: struct<name: string, effect: string, color: string, priority: bigint>,
-            messages: array<struct<text: string, channel: struct<name: string>>>,
-            application_periods: array<struct<`begin`: string, `end`: string>>,
-            impacted_objects: array<struct<
-                pt_object: struct<id: string>,
-                impacted_section: {_SECTION},
-                impacted_rail_section: {_SECTION}
-            >>
-        >>>""",
+        >>""",
+    # Each entry is parsed on its own, so that one which isn't an object costs only itself.
+    LINE_REPORTS: "disruptions: array<string>",
 }
 
-_ANY_OBJECT = "struct<unused: string>"
+_ANY_OBJECT = "unused: string"
+# A name that no body can know.
+_MARKER = f"end_{uuid.uuid4().hex}"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -69,14 +71,21 @@ def has_failed() -> Column:
     return F.col("http_status") >= 400
 
 
-def with_payload(responses: DataFrame, schema: str = _ANY_OBJECT) -> DataFrame:
+def with_payload(responses: DataFrame, fields: str = _ANY_OBJECT) -> DataFrame:
     """Add the parsed body as `payload`; null unless it is one complete object, without an error."""
-    # Spark stops reading after the first JSON value. Wrapping the body, with a marker behind it,
-    # makes the same single parse also prove that nothing is cut off or left over.
-    wrapped = F.concat(F.lit('{"payload":'), "body", F.lit(',"complete":true}'))
-    document = F.from_json(wrapped, f"payload {schema}, complete boolean", _STRICT_JSON)
-    parsed = computed_once(responses, {"payload": F.when(~has_failed(), document)})
-    return parsed.withColumn("payload", F.when(F.col("payload.complete"), F.col("payload.payload")))
+    # Spark stops reading after the first JSON value. Listing the body before a marker makes the
+    # same single parse also prove that nothing is cut off or left over.
+    wrapped = F.concat(F.lit(f'{{"{_MARKER}":['), "body", F.lit(f',{{"{_MARKER}":true}}]}}'))
+    schema = f"{_MARKER} array<struct<{fields}, {_MARKER}: boolean>>"
+    document = F.when(~has_failed(), F.from_json(wrapped, schema, _STRICT_JSON))
+    listed = F.col("payload")[_MARKER]
+    complete = F.when(F.get(listed, 1)[_MARKER], F.get(listed, 0))
+    return computed_once(responses, {"payload": document}).withColumn("payload", complete)
+
+
+def parse_disruption(entry: Column | str) -> Column:
+    """One entry of a line report's `disruptions` as a struct."""
+    return F.from_json(entry, _DISRUPTION, _STRICT_JSON)
 
 
 def responses_of(responses: DataFrame, endpoint: str) -> DataFrame:
@@ -85,18 +94,7 @@ def responses_of(responses: DataFrame, endpoint: str) -> DataFrame:
 
 
 def parse_responses(responses: DataFrame, endpoint: str) -> DataFrame:
-    """One endpoint's responses with their `payload`."""
+    """One endpoint's responses with their `payload`, or the `fault` 'failed' or 'unreadable'."""
     wanted = spread(responses_of(responses, endpoint), "response_id")
-    return with_payload(wanted, PAYLOAD_SCHEMAS[endpoint]).drop("body")
-
-
-def response_fault() -> Column:
-    """'failed' or 'unreadable' for a response without a `payload`, else null."""
-    return F.when(has_failed(), "failed").when(F.col("payload").isNull(), "unreadable")
-
-
-def unreadable_responses(responses: DataFrame, endpoint: str) -> DataFrame:
-    """One endpoint's responses that can't be read, with the `reason`."""
-    checked = with_payload(spread(responses_of(responses, endpoint), "response_id"))
-    faults = checked.select("response_id", "polled_at", response_fault().alias("reason"))
-    return faults.where(F.col("reason").isNotNull())
+    fault = F.when(has_failed(), "failed").when(F.col("payload").isNull(), "unreadable")
+    return with_payload(wanted, PAYLOAD_SCHEMAS[endpoint]).drop("body").withColumn("fault", fault)

@@ -4,13 +4,20 @@
     <folder>/_manifests/<number>.json
 
 A commit writes new folders, then publishes a manifest naming the folders that make up each table.
-Readers follow the newest manifest, so an interrupted write is never seen. Nothing is overwritten
-or removed. A store has one writer at a time; a second one fails instead of undoing the first.
+Readers follow the newest manifest, so an interrupted write is never seen. Nothing is overwritten.
+A store has one writer at a time; a second one fails instead of undoing the first.
+
+Appending costs what it brings. Once a partition has eight folders of about as many batches each,
+the next append folds them into one. After n batches a partition thus has about log n times eight
+folders at most, and each row has been written about log n times.
 """
 
 import json
+import math
 import uuid
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
 from functools import partial
 from urllib.parse import unquote
 
@@ -19,31 +26,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from transitloom.execution import concurrently
-from transitloom.files import SharedPath
-from transitloom.sources.tables import empty_table, restore_columns, write_partitioned
+from transitloom.files import OwnFolder, SharedPath
+from transitloom.sources.tables import EMPTY_PARTITION, empty_table, restore_columns
+
+FOLDERS_PER_FOLD = 8
+
+
+@dataclass(frozen=True)
+class Keyed:
+    """A table whose rows supersede each other, so that an upsert is just an append.
+
+    `resolve` reduces rows to those that count, within each partition. It must give the same result
+    when some of them were reduced before or are there twice. The store applies it to what it
+    appends, and on reading to the partitions that have several folders.
+    """
 
-# The folder name Spark gives to an empty partition value.
-_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+    name: str
+    resolve: Callable[[DataFrame], DataFrame]
 
+    def __str__(self) -> str:
+        return self.name
 
-def _partition_of(folder: str) -> str:
-    value = unquote(folder.rpartition("=")[2])
-    return "" if value == _EMPTY_VALUE else value
+
+Table = str | Keyed
 
 
 class TableStore:
     """The tables under `folder`, as of the moment it was opened and its own commits since.
 
     They are partitioned by the never-null column `partition_by`, except the `unpartitioned` ones.
+    With `keep_commits`, what this very object wrote is removed once it has been out of use for
+    that many commits; readers must finish within that time. Nothing else is ever removed.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, partition_by: str, unpartitioned: Iterable[str] = ()
+        self,
+        spark: SparkSession,
+        folder: str,
+        partition_by: str,
+        unpartitioned: Iterable[str] = (),
+        keep_commits: int | None = None,
     ):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.partition_by = partition_by
         self._unpartitioned = set(unpartitioned)
+        self._keep_commits = keep_commits
+        self._last_used: dict[OwnFolder, int] = {}
         self._root = SharedPath(spark, folder)
         self._manifests = self._root / "_manifests"
         published = [name for name in self._manifests.names() if name.endswith(".json")]
@@ -51,8 +80,8 @@ class TableStore:
         self.commits: int = newest.get("commits", 0)
         self._tables: dict[str, dict] = newest.get("tables", {})
 
-    def __contains__(self, table: str) -> bool:
-        return table in self._tables
+    def __contains__(self, table: Table) -> bool:
+        return str(table) in self._tables
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong to: one short text per folder, as in the manifest."""
@@ -61,7 +90,7 @@ class TableStore:
 
     def read(
         self,
-        table: str,
+        table: Table,
         partitions: set[str] | None = None,
         if_missing: StructType | str | None = None,
     ) -> DataFrame:
@@ -70,26 +99,18 @@ class TableStore:
             if if_missing is None:
                 raise FileNotFoundError(f"{self.folder} holds no table '{table}'")
             return empty_table(self.spark, if_missing)
-        schema, base = StructType.fromJson(self._tables[table]["schema"]), f"{self.folder}/{table}"
-        paths = [
-            f"{base}/{folder}"
-            for folder in self._tables[table]["folders"]
-            if partitions is None or _partition_of(folder) in partitions
-        ]
-        if not paths:
-            return empty_table(self.spark, schema)
-        rows = self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
-        return restore_columns(rows, schema, self.partition_by)
-
-    def read_beside(self, table: str, rows: DataFrame) -> DataFrame:
-        """Read the stored rows of just those partitions that `rows` would go to."""
-        partitions = self.partitions_of(rows) if table in self else None
-        return self.read(table, partitions, if_missing=rows.schema)
+        settled, layered = [], []
+        for value, folders in self._grouped(table, partial(self._partition_of, table)).items():
+            if partitions is None or value in partitions:
+                needs_resolving = isinstance(table, Keyed) and len(folders) > 1
+                (layered if needs_resolving else settled).extend(folders)
+        rows = self._scan(table, settled)
+        return rows.unionByName(table.resolve(self._scan(table, layered))) if layered else rows
 
     def commit(
         self,
-        replace: Mapping[str, DataFrame] | None = None,
-        append: Mapping[str, DataFrame] | None = None,
+        replace: Mapping[Table, DataFrame] | None = None,
+        append: Mapping[Table, DataFrame] | None = None,
         emptied: Iterable[str] = (),
     ) -> None:
         """Write rows to several tables and make them visible at once.
@@ -97,46 +118,95 @@ class TableStore:
         Rows in `append` are added. Rows in `replace` supersede an unpartitioned table whole, and
         otherwise the partitions they belong to as well as those named in `emptied`.
         """
-        replace, emptied = replace or {}, set(emptied)
-        changes = {**replace, **(append or {})}
-        commit = f"commit={self.commits + 1}-{uuid.uuid4().hex}"
-        written = concurrently(
-            self.spark, *(partial(self._write, name, commit, df) for name, df in changes.items())
-        )
-
-        tables = dict(self._tables)
-        for (name, rows), new_folders in zip(changes.items(), written):
-            kept = tables.get(name, {}).get("folders", [])
-            if name in replace and name in self._unpartitioned:
-                kept = []
-            elif name in replace:
-                superseded = emptied | set(map(_partition_of, new_folders))
-                kept = [folder for folder in kept if _partition_of(folder) not in superseded]
-            tables[name] = {"schema": rows.schema.jsonValue(), "folders": kept + new_folders}
-        self._publish(tables)
+        emptied = set(emptied)
+        steps = {t: partial(self._replace, t, rows, emptied) for t, rows in (replace or {}).items()}
+        steps |= {t: partial(self._append, t, rows) for t, rows in (append or {}).items()}
+        entries = concurrently(self.spark, *steps.values())
+        self._publish(self._tables | dict(zip(map(str, steps), entries)))
+        if self._keep_commits is not None:
+            self._free_own_folders()
 
     def unused_folders(self) -> list[str]:
-        """The superseded or never published folders, for a retention job to remove."""
+        """The superseded or never published folders, for a retention job to remove.
+
+        A commit that is being written is among them, so ask only while no job writes.
+        """
         unused = []
-        for table, entry in self._tables.items():
-            commits = (self._root / table).names()
-            written = {folder for commit in commits for folder in self._folders(table, commit)}
-            unused += [f"{self.folder}/{table}/{name}" for name in written - set(entry["folders"])]
+        for table in self._tables:
+            live = self._live(table)
+            in_use = {folder.partition("/")[0] for folder in live}
+            for commit in (self._root / table).names():
+                names = (self._root / f"{table}/{commit}").names()
+                parts = [f"{commit}/{name}" for name in names if "=" in name]
+                written = [commit] if names and commit not in in_use else parts
+                unused += [f"{self.folder}/{table}/{name}" for name in written if name not in live]
         return sorted(unused)
 
-    def _folders(self, table: str, commit: str) -> list[str]:
+    def _live(self, table: Table) -> dict[str, int]:
+        """The table's folders, each with the number of batches that it holds."""
+        entry = self._tables.get(str(table), {})
+        return dict.fromkeys(entry.get("folders", []), 1) | entry.get("batches", {})
+
+    def _partition_of(self, table: Table, folder: str) -> str:
+        value = unquote(folder.rpartition("=")[2])
+        return "" if value == EMPTY_PARTITION or table in self._unpartitioned else value
+
+    def _grouped(self, table: Table, key: Callable[[str], object]) -> dict[object, list[str]]:
+        groups = defaultdict(list)
+        for folder in self._live(table):
+            groups[key(folder)].append(folder)
+        return groups
+
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._tables[str(table)]["schema"])
+        if not folders:
+            return empty_table(self.spark, schema)
+        base = f"{self.folder}/{table}"
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
+        if table in self._unpartitioned:
+            return rows.select(*schema.names)
+        return restore_columns(rows, schema, self.partition_by)
+
+    def _replace(self, table: Table, rows: DataFrame, emptied: set[str]) -> dict:
+        written, partition_of = self._write(table, rows), partial(self._partition_of, table)
+        superseded = emptied | set(map(partition_of, written))
+        live = self._live(table)
+        kept = {folder: live[folder] for folder in live if partition_of(folder) not in superseded}
+        return _entry(rows, kept | dict.fromkeys(written, 1))
+
+    def _append(self, table: Table, rows: DataFrame) -> dict:
+        live, partition_of = self._live(table), partial(self._partition_of, table)
+
+        def tier_of(folder: str) -> tuple[str, int]:
+            return partition_of(folder), int(math.log(live[folder], FOLDERS_PER_FOLD))
+
+        tiers = self._grouped(table, tier_of).values()
+        folded = [folder for tier in tiers if len(tier) >= FOLDERS_PER_FOLD for folder in tier]
+        if folded:
+            rows = rows.unionByName(self._scan(table, folded))
+        if isinstance(table, Keyed):
+            rows = table.resolve(rows)
+        batches = defaultdict(lambda: 1)
+        for folder in folded:
+            batches[partition_of(folder)] += live.pop(folder)
+        written = {folder: batches[partition_of(folder)] for folder in self._write(table, rows)}
+        return _entry(rows, live | written)
+
+    def _folders_of(self, table: Table, commit: str) -> list[str]:
         if table in self._unpartitioned:
             return [commit]
         names = (self._root / f"{table}/{commit}").names()
         return [f"{commit}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
 
-    def _write(self, table: str, commit: str, rows: DataFrame) -> list[str]:
-        target = f"{self.folder}/{table}/{commit}"
-        if table in self._unpartitioned:
-            rows.hint("rebalance").write.parquet(target)
-        else:
-            write_partitioned(rows, target, self.partition_by)
-        return self._folders(table, commit)
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+        commit = f"commit={self.commits + 1}-{uuid.uuid4().hex}"
+        target = OwnFolder(self.spark, f"{self.folder}/{table}/{commit}", lasting=True)
+        if self._keep_commits is not None:
+            self._last_used[target] = self.commits + 1
+        by = [] if table in self._unpartitioned else [self.partition_by]
+        rows.hint("rebalance", *by).write.partitionBy(by).parquet(target.location, mode="append")
+        return self._folders_of(table, commit)
 
     def _publish(self, tables: dict[str, dict]) -> None:
         number = self.commits + 1
@@ -144,3 +214,22 @@ class TableStore:
         draft.write_text(json.dumps({"commits": number, "tables": tables}))
         draft.rename(self._manifests / f"{number:010d}.json")
         self.commits, self._tables = number, tables
+
+    def _free_own_folders(self) -> None:
+        in_use = {
+            f"{self.folder}/{table}/{folder.partition('/')[0]}"
+            for table in self._tables
+            for folder in self._live(table)
+        }
+        for own, last_used in list(self._last_used.items()):
+            if own.location in in_use:
+                self._last_used[own] = self.commits
+            elif self.commits - last_used > self._keep_commits:
+                own.remove()
+                del self._last_used[own]
+
+
+def _entry(rows: DataFrame, folders: dict[str, int]) -> dict:
+    """A table as the manifest describes it."""
+    batches = {folder: count for folder, count in folders.items() if count > 1}
+    return {"schema": rows.schema.jsonValue(), "folders": list(folders), "batches": batches}

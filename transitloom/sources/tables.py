@@ -2,12 +2,20 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from transitloom.files import SharedPath
 from transitloom.sources.gtfs import FILES, Feed
 
+# The folder name Spark gives to an empty partition value.
+EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+CALL_FILE_SCHEMA = """
+    line_ref string, journey_ref string, dest_ref string, dest_name string, stop_ref string,
+    longtrain boolean, dep_status string, arr_status string, exp_dep_time timestamp,
+    exp_arr_time timestamp, aim_dep_time timestamp, aim_arr_time timestamp"""
 SCHEMAS = {
     "feed_archives": """
         resource_id bigint, slug string, dataset_type string, dataset_updated timestamp,
@@ -16,11 +24,7 @@ SCHEMAS = {
     "live_responses": """
         response_id bigint, endpoint string, polled_at timestamp, line_code string,
         stop_ref string, http_status int, body string""",
-    "daily_calls": """
-        file_date date, line_ref string, journey_ref string, dest_ref string, dest_name string,
-        stop_ref string, longtrain boolean, dep_status string, arr_status string,
-        exp_dep_time timestamp, exp_arr_time timestamp, aim_dep_time timestamp,
-        aim_arr_time timestamp""",
+    "daily_calls": f"file_date date, {CALL_FILE_SCHEMA}",
     "stop_points": """
         arrid string, arrname string, zdaid string, zdaname string,
         perimeter_lines array<string>""",
@@ -31,9 +35,23 @@ SCHEMAS = {
 }
 
 
+def date_in_file_name() -> Column:
+    """The date with which the name of a row's Parquet file ends; null without one."""
+    return F.try_to_date(F.regexp_extract("_metadata.file_name", r"([0-9-]{10})\.parquet\z", 1))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema.
+
+    `daily_calls` may also be a folder of files named `yyyy-MM-dd.parquet` without a date column.
+    A row that has no date either way is then an error.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    if name != "daily_calls" or not SharedPath(spark, path).holds("????-??-??.parquet"):
+        return rows
+    undated = F.raise_error(F.concat(F.lit("No date for the calls in "), "_metadata.file_path"))
+    return rows.withColumn("file_date", F.coalesce("file_date", date_in_file_name(), undated))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -59,11 +77,6 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return one_row.where(F.lit(False))
 
 
-def write_partitioned(df: DataFrame, folder: str, partition_by: str) -> None:
-    """Write one subfolder per value into a new folder, splitting large values over many tasks."""
-    df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(folder)
-
-
 def restore_columns(written: DataFrame, schema: StructType, partition_by: str) -> DataFrame:
     """Undo what partition folders do: they move their column last and turn '' into null."""
     if isinstance(schema[partition_by].dataType, StringType):
@@ -71,11 +84,19 @@ def restore_columns(written: DataFrame, schema: StructType, partition_by: str) -
     return written.select(*schema.names)
 
 
+def read_export(
+    spark: SparkSession, folder: str, schema: StructType, partition_by: str | None = None
+) -> DataFrame:
+    """An exported table with the columns that it had before it was written."""
+    written = spark.read.schema(schema).parquet(folder)
+    return written if partition_by is None else restore_columns(written, schema, partition_by)
+
+
 def export_table(df: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
-    """Write `df` to a folder that doesn't exist yet, and return what was written."""
-    reader = df.sparkSession.read.schema(df.schema)
-    if partition_by is None:
-        df.write.parquet(folder)
-        return reader.parquet(folder)
-    write_partitioned(df, folder, partition_by)
-    return restore_columns(reader.parquet(folder), df.schema, partition_by)
+    """Write `df` to a folder that doesn't exist yet, and return what was written.
+
+    With `partition_by` each value gets a subfolder, and a large one is split over many tasks.
+    """
+    placed = df if partition_by is None else df.hint("rebalance", partition_by)
+    placed.write.parquet(folder, partitionBy=partition_by)
+    return read_export(df.sparkSession, folder, df.schema, partition_by)

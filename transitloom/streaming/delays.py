@@ -6,24 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from transitloom.execution import materialize, scratch_scope
-from transitloom.functions.clock import MINUTE, slot_start, utc_date, whole_seconds
+from transitloom.execution import scratch_scope
+from transitloom.functions.clock import utc_date, whole_seconds
 from transitloom.operators.live.calls import POLL_COLUMNS, flatten_estimated_calls, recency
 from transitloom.operators.punctuality.delays import LATE_S
 from transitloom.operators.rows import keep_greatest
-from transitloom.sources.store import TableStore
+from transitloom.sources.store import Keyed, TableStore
 from transitloom.streaming.runner import start_into_store
 
-DEPARTURE_DELAYS = "departure_delays"
-HALF_HOUR_DELAYS = "half_hour_delays"
-
 _DEPARTURE = ["line_ref", "journey_ref", "stop_ref", "aim_dep_time"]
 
+DEPARTURE_DELAYS = Keyed(
+    "departure_delays", lambda rows: keep_greatest(rows, ["file_date", *_DEPARTURE], recency())
+)
+
 
 def update_delays(responses: DataFrame, stop_points: DataFrame, store: TableStore) -> None:
-    """Keep each departure's newest delay, and total the delays anew for the days that changed."""
+    """Upsert each departure's newest delay, under the UTC date for which it was planned."""
     with scratch_scope(store.spark):
-        reported = materialize(
+        reported = (
             flatten_estimated_calls(responses, stop_points)
             .where("is_past")
             .select(
@@ -32,18 +33,8 @@ def update_delays(responses: DataFrame, stop_points: DataFrame, store: TableStor
                 whole_seconds("aim_dep_time", "exp_dep_time").alias("delay_s"),
                 *POLL_COLUMNS,
             )
-            .dropna()
-        )
-        known = store.read_beside(DEPARTURE_DELAYS, reported).unionByName(reported)
-        newest = keep_greatest(known, ["file_date", *_DEPARTURE], recency())
-        half_hour = slot_start("aim_dep_time", 30 * MINUTE).alias("half_hour")
-        totals = newest.groupBy("file_date", "line_ref", half_hour).agg(
-            F.count("*").alias("calls"),
-            F.count_if(F.col("delay_s") >= LATE_S).alias("late_calls"),
-            F.sum("delay_s").alias("total_delay_s"),
-            F.max("delay_s").alias("max_delay_s"),
         )
-        store.commit({DEPARTURE_DELAYS: newest, HALF_HOUR_DELAYS: totals})
+        store.commit(append={DEPARTURE_DELAYS: reported.dropna()})
 
 
 def start_delay_windows(
@@ -54,16 +45,19 @@ def start_delay_windows(
     return start_into_store(responses, store, DEPARTURE_DELAYS, merge, every)
 
 
-def delay_windows(store: TableStore) -> DataFrame:
-    """Calls and delays per line in one-hour windows of planned departure, one every half hour."""
+def delay_windows(store: TableStore, dates: set[str] | None = None) -> DataFrame:
+    """Calls and delays per line in one-hour windows of planned departure, one every half hour.
+
+    With `dates`, only the departures planned for those UTC dates are read.
+    """
     return (
-        store.read(HALF_HOUR_DELAYS)
-        .withColumn("window", F.window("half_hour", "1 hour", "30 minutes"))
+        store.read(DEPARTURE_DELAYS, dates)
+        .withColumn("window", F.window("aim_dep_time", "1 hour", "30 minutes"))
         .groupBy("line_ref", F.col("window.start").alias("window_start"))
         .agg(
-            F.sum("calls").alias("calls"),
-            F.sum("late_calls").alias("late_calls"),
-            (F.sum("total_delay_s") / F.sum("calls")).alias("mean_delay_s"),
-            F.max("max_delay_s").alias("max_delay_s"),
+            F.count("*").alias("calls"),
+            F.count_if(F.col("delay_s") >= LATE_S).alias("late_calls"),
+            F.avg("delay_s").alias("mean_delay_s"),
+            F.max("delay_s").alias("max_delay_s"),
         )
     )

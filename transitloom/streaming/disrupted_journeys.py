@@ -11,19 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from transitloom.execution import concurrently, materialize, scratch_scope
+from transitloom.execution import scratch_scope
 from transitloom.functions.clock import HOUR, shifted, slot_start, utc_date
 from transitloom.network import DEFAULT_NETWORK, Network
 from transitloom.operators.live.calls import flatten_estimated_calls
 from transitloom.operators.live.disruptions import flatten_disruptions
-from transitloom.operators.rows import union_all
-from transitloom.sources.store import TableStore
+from transitloom.sources.store import Keyed, TableStore
 from transitloom.streaming.runner import start_into_store
 
-JOURNEY_POLLS = "journey_polls"
-DISRUPTED_SLOTS = "disrupted_slots"
-DISRUPTED_JOURNEYS = "disrupted_journeys"
-
 REPORT_VALID_FOR = 4 * HOUR
 
 _SLOT = ["file_date", "slot", "line_ref"]
@@ -37,7 +32,7 @@ def _in_slots(rows: DataFrame, moment: str) -> DataFrame:
 
 def _journey_polls(calls: DataFrame) -> DataFrame:
     moving = calls.where(F.col("is_past") & F.col("journey_ref").isNotNull())
-    return _in_slots(moving.select("line_ref", "journey_ref", "polled_at").distinct(), "polled_at")
+    return _in_slots(moving.select("line_ref", "journey_ref", "polled_at"), "polled_at")
 
 
 def _widest_cover(covers: DataFrame) -> DataFrame:
@@ -56,7 +51,11 @@ def _disrupted_slots(sightings: DataFrame, network: Network) -> DataFrame:
     )
     is_report, moment = F.col("bound") == 0, F.col("moment")
     covers = {"reported_at": F.when(is_report, moment), "lapses_at": F.when(~is_report, moment)}
-    return _widest_cover(_in_slots(bounds, "moment").withColumns(covers))
+    return _in_slots(bounds, "moment").withColumns(covers).drop("bound", "moment")
+
+
+JOURNEY_POLLS = Keyed("journey_polls", lambda polls: polls.distinct())
+DISRUPTED_SLOTS = Keyed("disrupted_slots", _widest_cover)
 
 
 def update_disrupted_journeys(
@@ -65,25 +64,11 @@ def update_disrupted_journeys(
     store: TableStore,
     network: Network = DEFAULT_NETWORK,
 ) -> None:
-    """Add the batch to both sides of the join, and redo the join for the days that changed."""
+    """Add the batch to both sides of the join."""
     with scratch_scope(store.spark):
-        polls, slots = concurrently(
-            store.spark,
-            lambda: materialize(_journey_polls(flatten_estimated_calls(responses, stop_points))),
-            lambda: materialize(_disrupted_slots(flatten_disruptions(responses, network), network)),
-        )
-        days = store.partitions_of(union_all([polls, slots]))
-        polls = store.read(JOURNEY_POLLS, days, polls.schema).unionByName(polls).distinct()
-        slots = _widest_cover(store.read(DISRUPTED_SLOTS, days, slots.schema).unionByName(slots))
-
-        polled_at = F.col("polled_at")
-        meetings = (
-            polls.join(slots, _SLOT)
-            .where((polled_at < F.col("lapses_at")) | (polled_at >= F.col("reported_at")))
-            .groupBy("file_date", *_MEETING)
-            .agg(F.min(polled_at).alias("first_poll"), F.max(polled_at).alias("last_poll"))
-        )
-        store.commit({JOURNEY_POLLS: polls, DISRUPTED_SLOTS: slots, DISRUPTED_JOURNEYS: meetings})
+        polls = _journey_polls(flatten_estimated_calls(responses, stop_points))
+        slots = _disrupted_slots(flatten_disruptions(responses, network), network)
+        store.commit(append={JOURNEY_POLLS: polls, DISRUPTED_SLOTS: slots})
 
 
 def start_disrupted_journeys(
@@ -97,13 +82,19 @@ def start_disrupted_journeys(
     merge = partial(
         update_disrupted_journeys, stop_points=stop_points, store=store, network=network
     )
-    return start_into_store(responses, store, DISRUPTED_JOURNEYS, merge, every)
+    return start_into_store(responses, store, "disrupted_journeys", merge, every)
+
 
+def disrupted_journeys(store: TableStore, dates: set[str] | None = None) -> DataFrame:
+    """The journeys that ran while their line was reported disrupted, and when they were seen to.
 
-def disrupted_journeys(store: TableStore) -> DataFrame:
-    """The journeys that ran while their line was reported disrupted, and when they were seen to."""
+    With `dates`, only the polls of those UTC dates are read.
+    """
+    polled_at = F.col("polled_at")
     return (
-        store.read(DISRUPTED_JOURNEYS)
+        store.read(JOURNEY_POLLS, dates)
+        .join(store.read(DISRUPTED_SLOTS, dates), _SLOT)
+        .where((polled_at < F.col("lapses_at")) | (polled_at >= F.col("reported_at")))
         .groupBy(*_MEETING)
-        .agg(F.min("first_poll").alias("first_poll"), F.max("last_poll").alias("last_poll"))
+        .agg(F.min(polled_at).alias("first_poll"), F.max(polled_at).alias("last_poll"))
     )

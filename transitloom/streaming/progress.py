@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from transitloom.execution import materialize, scratch_scope
+from transitloom.execution import scratch_scope
 from transitloom.functions.clock import MINUTE, micros_between, utc_date
 from transitloom.operators.live.calls import flatten_estimated_calls
-from transitloom.sources.store import TableStore
+from transitloom.sources.store import Keyed, TableStore
 from transitloom.streaming.runner import start_into_store
 
-JOURNEY_SESSIONS = "journey_sessions"
 LONGEST_BREAK = 60 * MINUTE
 
 _JOURNEY = ["line_ref", "journey_ref"]
@@ -55,12 +54,14 @@ def _join_sessions(sessions: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+JOURNEY_SESSIONS = Keyed("journey_sessions", partial(_join_sessions, keys=["file_date", *_JOURNEY]))
+
+
 def update_sessions(responses: DataFrame, stop_points: DataFrame, store: TableStore) -> None:
-    """Fold the polls into the sessions of their days; a late poll can join two of them."""
+    """Add the polls to the sessions of their days; a late poll can join two of them."""
     with scratch_scope(store.spark):
-        polled = materialize(_polls_as_sessions(flatten_estimated_calls(responses, stop_points)))
-        known = store.read_beside(JOURNEY_SESSIONS, polled).unionByName(polled)
-        store.commit({JOURNEY_SESSIONS: _join_sessions(known, ["file_date", *_JOURNEY])})
+        polled = _polls_as_sessions(flatten_estimated_calls(responses, stop_points))
+        store.commit(append={JOURNEY_SESSIONS: polled})
 
 
 def start_journey_progress(

@@ -2,7 +2,7 @@
 
 A response or an archive must count however late it lands, so no watermark could ever release
 Spark's own streaming state. The jobs keep their state in a partitioned store instead: each batch
-reads and rewrites only the partitions it touches, and applying a batch twice changes nothing.
+appends what it brings, which is resolved on reading, and applying a batch twice changes nothing.
 """
 
 import math
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from transitloom.sources.store import TableStore
+from transitloom.sources.store import Table, TableStore
 
 
 def watch_folder(
@@ -38,7 +38,7 @@ def replay(table: DataFrame, id_column: str, landing_dir: str, batches: int = 3)
 def start_into_store(
     stream: DataFrame,
     store: TableStore,
-    name: str,
+    name: Table,
     merge: Callable[[DataFrame], object],
     every: str | None = None,
 ) -> StreamingQuery:

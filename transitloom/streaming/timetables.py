@@ -24,16 +24,19 @@ _LANDED_SCHEMA = """
     first_day date, last_day date"""
 
 
-def open_timetable_store(spark: SparkSession, folder: str) -> TableStore:
+def open_timetable_store(
+    spark: SparkSession, folder: str, keep_commits: int | None = None
+) -> TableStore:
     """The store of day-by-day timetables in `folder`, which needn't exist yet."""
-    return TableStore(spark, folder, "slug", unpartitioned=[LANDED_ARCHIVES])
+    return TableStore(spark, folder, "slug", [LANDED_ARCHIVES], keep_commits)
 
 
 def update_timetable_days(catalog_rows: DataFrame, store: TableStore) -> None:
     """Log each new archive with its status, and let it take over the days it governs.
 
     An archive can only ever lose days to others. So just the days that the new archives win are
-    computed, and stored days are kept where their archive still governs them.
+    computed, and stored days are kept where their archive still governs them. The log is only
+    appended to, and datasets without a new archive are left alone.
     """
     offered = timetable_resources(catalog_rows)
     log = store.read(LANDED_ARCHIVES, if_missing=_LANDED_SCHEMA)
@@ -44,9 +47,10 @@ def update_timetable_days(catalog_rows: DataFrame, store: TableStore) -> None:
         usable = checked.where(F.col("status") == "ok")
         feed = archive_feed(unpacked, usable)
         landed = checked.join(calendars.service_windows(feed), SNAPSHOT, "left")
-        log = materialize(log.unionByName(landed.select(*log.columns)))
+        landed = materialize(landed.select(*log.columns))
 
-        known = log.select(*SNAPSHOT, "first_day", "last_day")
+        rivals = log.join(usable, "slug", "left_semi")
+        known = rivals.unionByName(landed).select(*SNAPSHOT, "first_day", "last_day")
         windows = materialize(calendars.cut_by_successors(known, ["snapshot_at", "snapshot_no"]))
         types = calendars.day_types(feed, windows.join(usable, SNAPSHOT, "left_semi"))
         won = calendars.daily_trip_lists(types, calendars.published_trips(feed))
@@ -56,7 +60,7 @@ def update_timetable_days(catalog_rows: DataFrame, store: TableStore) -> None:
             .where(F.col("service_date") <= F.col("last_day"))
             .select(*won.columns)
         )
-        store.commit({TIMETABLE_DAYS: kept.unionByName(won), LANDED_ARCHIVES: log})
+        store.commit({TIMETABLE_DAYS: kept.unionByName(won)}, {LANDED_ARCHIVES: landed})
 
 
 def start_timetable_days(
