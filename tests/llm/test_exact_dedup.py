@@ -3,7 +3,6 @@
 import hashlib
 import re
 from collections import defaultdict
-from importlib.resources import files
 
 import duckdb
 import pyarrow.parquet as pq
@@ -26,10 +25,9 @@ def verdicts_by_hand(rows: list[tuple]):
 
 
 def test_query_equals_its_sql(spark, sample_dir):
-    statement = files("transitloom.llm").joinpath("exact_duplicates.sql").read_text()
     with duckdb.connect() as connection:
         connection.sql(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
-        expected = connection.sql(statement).to_arrow_table().to_pylist()
+        expected = connection.sql(queries.EXACT_DUPLICATES_SQL).to_arrow_table().to_pylist()
     assert not all(row["kept"] for row in expected)
     assert_same_rows(rows_of(queries.exact_duplicates(spark, sample_dir)), expected)
 

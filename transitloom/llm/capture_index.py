@@ -22,9 +22,9 @@ from pyspark.sql.types import StructType
 
 from transitloom.files import SharedPath
 from transitloom.llm.bucketed import shuffle_partitions
-from transitloom.llm.task_files import Draft, Rows, open_for_ranges, stream_rows
 from transitloom.llm.urls import url_key
 from transitloom.llm.warc import CAPTURE
+from transitloom.sources.task_files import Draft, Rows, open_for_ranges, stream_rows
 
 _SHARD = "first string, last string, blocks string, directory string"
 _WANTED = "blocks string, offset bigint, length bigint, low string, high string"
@@ -45,8 +45,8 @@ def _write_shards(folder: str, block_lines: int, entries: Rows) -> Rows:
         yield {
             "first": directory[0]["first"],
             "last": directory[-1]["last"],
-            "blocks": shard.publish(".cdxj.gz"),
-            "directory": listing.publish(".idx"),
+            "blocks": shard.publish_by_content(".cdxj.gz"),
+            "directory": listing.publish_by_content(".idx"),
         }
 
 

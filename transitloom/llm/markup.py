@@ -8,7 +8,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import groupby
+from itertools import groupby, takewhile
 from typing import NamedTuple
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -32,7 +32,7 @@ _FURNITURE_NAMES = set(
     navbar navigation newsletter notice pagination popup promo related replies reply share sharing
     side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-# A class that begins with one of these says what an element has or is about, not what it is.
+# What follows one of these in a class is what an element has or is about, not what it is.
 _DESCRIPTIVE = set("category has layout no tag with without".split())
 # Starting one of these elements ends an open one of the listed kinds.
 _ENDS = {tag: kinds for kinds in [("li",), ("dd", "dt"), ("td", "th")] for tag in kinds}
@@ -67,9 +67,9 @@ class _Element:
 def _is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
     names = {tag} & _FURNITURE
     for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
-        parts = [part.lower() for part in _NAME_PARTS.findall(name)]
-        if parts and parts[0] not in _DESCRIPTIVE and not _GENERATED_NAME.search(name):
-            names.update(_FURNITURE_NAMES.intersection(parts))
+        if not _GENERATED_NAME.search(name):
+            parts = map(str.lower, _NAME_PARTS.findall(name))
+            names |= _FURNITURE_NAMES & set(takewhile(lambda part: part not in _DESCRIPTIVE, parts))
     return (
         bool(names - {"header"} if in_article else names)
         or attributes.get("role") in _FURNITURE_ROLES

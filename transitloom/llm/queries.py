@@ -1,6 +1,7 @@
 """The corpus operators applied to the `documents` and `pages` tables of a data folder."""
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from transitloom.llm.quality_classifier import fit_quality_model, score_quality
 from transitloom.llm.quality_rules import apply_quality_rules
 from transitloom.llm.simhash import near_duplicate_groups
 
+# States the result of `exact_duplicates` in DuckDB's SQL.
+EXACT_DUPLICATES_SQL = Path(__file__).with_name("exact_duplicates.sql").read_text(encoding="utf-8")
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table `documents` of a data folder."""
@@ -107,7 +111,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(names, ",")
 
     base = [recognizer.kind for recognizer in BASE_RECOGNIZERS]
-    return find_personal_data(read_documents(spark, data_dir)).select(
+    return find_personal_data(spark.read.parquet(f"{data_dir}/documents.parquet")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base),
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),

@@ -16,10 +16,10 @@ from transitloom.execution import materialize
 from transitloom.files import SharedPath
 from transitloom.llm.bucketed import shuffle_partitions
 from transitloom.llm.expressions import or_empty
-from transitloom.llm.task_files import Draft, Rows, open_for_ranges, stream_rows
 from transitloom.llm.urls import target_uri
 from transitloom.llm.warc_records import format_record, gzip_members, parse_record
 from transitloom.sources.tables import export_table
+from transitloom.sources.task_files import Draft, Rows, open_for_ranges, stream_rows
 
 _PLACE = "filename string, offset bigint, length bigint"
 CAPTURE = f"url string, date string, record_type string, {_PLACE}"
@@ -40,7 +40,7 @@ def _write_files(folder: str, date: str, file_bytes: int, pages: Rows) -> Rows:
             captures.append({"url": page["url"] or None, "date": date, "record_type": kind} | place)
             if draft.size >= file_bytes or len(captures) == _RECORDS_PER_FILE:
                 break
-        name = draft.publish(_SUFFIX)
+        name = draft.publish_by_content(_SUFFIX)
         yield from ({**capture, "filename": name} for capture in captures)
 
 
