@@ -6,7 +6,7 @@ import random
 
 import pytest
 import tiktoken
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException
 
 from tests.llm.corpus import ODD_ROWS, documents
 from tests.support.builders import read_rows
@@ -49,10 +49,11 @@ def test_odd_rows_in_many_blocks_round_trip(spark, name):
     rows = [*ODD_ROWS, *((n, "".join(draw.choices(parts, k=n % 70))) for n in range(100, 600))]
     encoded = encode(documents(spark, rows), vocabulary, block_words=900, buckets=5)
     expected = [
-        {"doc_id": doc_id, "token_ids": library(text or ""), "decoded": (text or "").encode()}
+        {"doc_id": doc_id, "ids": library(text or ""), "decoded": (text or "").encode()}
         for doc_id, text in rows
     ]
-    assert_same_rows(rows_of(decode(encoded, vocabulary)), expected)
+    decoded = decode(encoded.withColumn("ids", encoded["token_ids"]), vocabulary)
+    assert_same_rows(rows_of(decoded), expected)
 
 
 def test_the_lowest_rank_merges_first_and_the_leftmost_on_a_tie():
@@ -65,7 +66,8 @@ def test_the_lowest_rank_merges_first_and_the_leftmost_on_a_tie():
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_no_words_at_all(spark, rows):
     vocabulary = Vocabulary(BYTES)
-    decoded = decode(encode(documents(spark, rows), vocabulary), vocabulary)
+    encoded = encode(documents(spark, rows), vocabulary)
+    decoded = decode(encoded.withColumn("ids", encoded["token_ids"]), vocabulary)
     assert values_of(decoded, *decoded.columns) == [(doc_id, [], b"") for doc_id, _ in rows]
 
 
@@ -75,7 +77,7 @@ def test_null_ids_are_none_and_unknown_ones_are_an_error(spark):
         return decode(encoded.coalesce(1), Vocabulary(BYTES)).first().decoded
 
     assert (decoded(None), decoded([195])) == (b"", b"\xc3")
-    with pytest.raises(PythonException, match="no token with the id 256"):
+    with pytest.raises(PySparkException, match="no token with the id 256"):
         decoded([1, 256])
     with pytest.raises(ValueError, match="every single byte"):
         Vocabulary({b"a": 0})

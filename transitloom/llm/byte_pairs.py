@@ -42,6 +42,7 @@ _PARCEL = pa.struct([("bucket", pa.int32()), ("words", pa.binary())])
 # No UTF-8 text contains this byte, and no vocabulary this id.
 _BETWEEN_WORDS, _END_OF_WORD = b"\xff", -1
 _WORDS_AT_ONCE = 250_000
+_TOKENS_PER_ROW = 8
 
 
 @dataclass(frozen=True)
@@ -107,7 +108,7 @@ def _packed(numbers: np.ndarray) -> bytes:
     return numbers.astype("<i4", copy=False).view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def _unpacked(data: pa.Buffer) -> np.ndarray:
+def _unpacked(data: pa.Buffer | bytes) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
 
 
@@ -162,13 +163,14 @@ def _encode_parcels(ranks: Broadcast, batches: Batches) -> Batches:
             words = parcel.as_py().split(_BETWEEN_WORDS)
             for word in set(words).difference(known):
                 known[word] = np.array([*merge_pairs(word, table), _END_OF_WORD], "<i4").tobytes()
-            answers.append(b"".join(map(known.get, words)))
+            ids = np.frombuffer(b"".join(map(known.get, words)), "<i4")
+            answers.append(_packed(ids - _END_OF_WORD))
         yield parcels.drop_columns("words").append_column("ids", pa.array(answers, pa.binary()))
 
 
 def _documents_of(block: pa.StructScalar) -> Batches:
-    answers = b"".join(parcel["ids"] for parcel in block["answers"].as_py() or [])
-    ids = np.frombuffer(answers, "<i4")
+    answers = [parcel["ids"] for parcel in block["answers"].as_py() or []]
+    ids = np.concatenate([_unpacked(answer) for answer in answers or [b""]]) + _END_OF_WORD
     is_end = ids == _END_OF_WORD
     by_bucket = pa.ListArray.from_arrays(
         _offsets(np.diff(np.flatnonzero(is_end), prepend=-1) - 1).astype(np.int32), ids[~is_end]
@@ -232,34 +234,29 @@ def encode(
     return answered.mapInArrow(_to_documents, _ENCODED)
 
 
-def _concatenated(tokens: pa.Table) -> pa.RecordBatch:
-    """Whole documents from their tokens in order; one without tokens has a null position."""
-    doc_id, position, token_id, token = (column.combine_chunks() for column in tokens.columns)
-    if token.null_count > position.null_count:
-        unknown = token_id.filter(pc.and_(token.is_null(), position.is_valid()))[0]
-        raise ValueError(f"The vocabulary has no token with the id {unknown}.")
-    starts = np.flatnonzero(position.fill_null(0).to_numpy() == 0)
-    is_token = position.is_valid().to_numpy(zero_copy_only=False)
-    borders = _offsets(is_token)[np.append(starts, len(tokens))].astype(np.int32)
-    return pa.record_batch(
-        {
-            "doc_id": doc_id.take(starts),
-            "token_ids": pa.ListArray.from_arrays(borders, token_id.drop_null()),
-            "decoded": pc.binary_join(pa.ListArray.from_arrays(borders, token.drop_null()), b""),
-        }
-    )
+def _first_pieces(pieces: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.flatnonzero(pieces["row"].is_valid())
+
+
+def _concatenated(pieces: pa.Table) -> pa.RecordBatch:
+    starts = _first_pieces(pieces)
+    borders = np.append(starts, len(pieces)).astype(np.int32)
+    by_row = pa.ListArray.from_arrays(borders, pieces["decoded"].combine_chunks())
+    rows = pieces["row"].take(starts).combine_chunks()
+    return pa.record_batch({"row": rows, "decoded": pc.binary_join(by_row, b"")})
 
 
 def _concatenate(batches: Batches) -> Batches:
+    """Join the successive pieces of each row; only the first one carries the `row` itself."""
     unfinished: list[pa.RecordBatch] = []
-    for tokens in batches:
-        starts = np.flatnonzero(tokens["position"].fill_null(0).to_numpy() == 0)
+    for pieces in batches:
+        starts = _first_pieces(pieces)
         if len(starts):
-            finished = pa.Table.from_batches([*unfinished, tokens[: starts[-1]]])
-            unfinished, tokens = [], tokens[starts[-1] :]
+            finished = pa.Table.from_batches([*unfinished, pieces[: starts[-1]]])
+            unfinished, pieces = [], pieces[starts[-1] :]
             if len(finished):
                 yield _concatenated(finished)
-        unfinished.append(tokens)
+        unfinished.append(pieces)
     if unfinished:
         yield _concatenated(pa.Table.from_batches(unfinished))
 
@@ -271,16 +268,30 @@ def token_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Every row's `doc_id`, `token_ids` and their bytes, `decoded`; cast them to get the text.
+    """Replace every row's `token_ids` by their bytes, `decoded`; cast those to get the text.
 
-    Null ids count as none, and an id that the vocabulary lacks is an error. The token table, whose
-    size `Vocabulary` bounds, is broadcast, so a document's tokens stay together and in order and
-    nothing is shuffled.
+    Null ids count as none, and an id that the vocabulary lacks is an error. The ids are exploded, a
+    few to a row, and joined with the token table. That is broadcast, as `Vocabulary` bounds its
+    size, so a document's tokens stay together and in order and nothing is shuffled.
     """
-    tokens = encoded.select(
-        F.col("doc_id").cast("bigint"),
-        F.posexplode_outer(F.col("token_ids").cast("array<int>")).alias("position", "token_id"),
+    last = F.greatest(F.size("token_ids") - 1, F.lit(0))
+    starts = F.explode(F.sequence(F.lit(0), last, F.lit(_TOKENS_PER_ROW))).alias("start")
+    emptied = F.struct("*").withField("token_ids", F.lit(True))
+    start, places = F.col("start"), range(_TOKENS_PER_ROW)
+    pieces = (
+        encoded.select(emptied.alias("row"), "token_ids")
+        .select("*", starts)
+        .select(
+            F.when(start == 0, F.col("row")).alias("row"),
+            *(F.get("token_ids", start + n).cast("int").alias(f"id_{n}") for n in places),
+        )
     )
-    table = F.broadcast(token_table(encoded.sparkSession, vocabulary))
-    spelled = tokens.join(table, "token_id", "left").select(*tokens.columns, "token")
-    return spelled.mapInArrow(_concatenate, f"{_ENCODED}, decoded binary")
+    table, tokens = token_table(encoded.sparkSession, vocabulary), []
+    for n in places:
+        pieces = pieces.join(F.broadcast(table.toDF(f"id_{n}", f"token_{n}")), f"id_{n}", "left")
+        unknown = F.raise_error(F.concat(F.lit("There is no token with the id "), f"id_{n}"))
+        tokens.append(F.coalesce(f"token_{n}", F.when(F.isnull(f"id_{n}"), b""), unknown))
+    spelled = pieces.select("row", F.concat(*tokens).alias("decoded"))
+    whole = spelled.mapInArrow(_concatenate, spelled.schema)
+    row = F.col("row").withField("decoded", F.col("decoded")).dropFields("token_ids")
+    return whole.select(row.alias("row")).select("row.*")

@@ -63,12 +63,9 @@ def byte_pair_round_trip(
     vocabulary = byte_pairs.Vocabulary.from_rank_file(path)
     encoded = byte_pairs.encode(read_documents(spark, data_dir), vocabulary)
     spelled = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return byte_pairs.decode(encoded, vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(spelled, 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    digests = {"n_tokens": F.size("token_ids").cast("bigint"), "ids_sha256": F.sha2(spelled, 256)}
+    decoded = byte_pairs.decode(encoded.withColumns(digests), vocabulary)
+    return decoded.select("doc_id", *digests, F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
