@@ -7,20 +7,19 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import islice
+from itertools import batched, chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 HEADER_LINE = 0
 
+_CELLS = pa.list_(pa.string())
 _SCHEMA = pa.schema(
-    {
-        "resource_id": pa.int64(),
-        "file": pa.string(),
-        "line_no": pa.int64(),
-        "cells": pa.list_(pa.string()),
-    }
+    {"resource_id": pa.int64(), "file": pa.string(), "line_no": pa.int64(), "cells": _CELLS}
 )
+_FILLERS = pa.array(["", None])
 _BATCH_RECORDS = 8192
 _CHUNK_CHARACTERS = 1 << 20
 
@@ -43,53 +42,90 @@ def _open_text(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> io.TextIOWra
     return io.TextIOWrapper(archive.open(entry), encoding="utf-8-sig", newline="")
 
 
-def _read_through(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> None:
+def _has_quotes(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> bool:
+    """Read an entry to its end, which raises if it is damaged."""
     try:
         with _open_text(archive, entry) as text:
-            while text.read(_CHUNK_CHARACTERS):
-                pass
+            quoted = False
+            while chunk := text.read(_CHUNK_CHARACTERS):
+                quoted |= '"' in chunk
+            return quoted
     except UnicodeDecodeError as error:
         raise ValueError(f"{entry.filename} is not UTF-8") from error
 
 
-def _checked_entries(archive: zipfile.ZipFile, files: Iterable[str]) -> dict[str, zipfile.ZipInfo]:
+def _checked_entries(
+    archive: zipfile.ZipFile, files: Iterable[str]
+) -> dict[str, tuple[zipfile.ZipInfo, bool]]:
     """Each file's first entry, read through once so that a bad archive yields no record at all."""
     entries = {}
     for entry in archive.infolist():
         for file in files:
             if file not in entries and entry.filename.endswith(f"{file}.txt"):
-                entries[file] = entry
-                _read_through(archive, entry)
+                entries[file] = entry, _has_quotes(archive, entry)
     return entries
 
 
-def _lines(text: io.TextIOWrapper, columns: Columns) -> Iterator[list[str | None]]:
-    """The header's distinct names, then each record's cells: '' if empty, None if no column."""
-    records = filter(None, csv.reader(text))
-    header = next(records, [])
+def _record_blocks(text: io.TextIOWrapper, quoted: bool) -> Iterator[pa.ListArray]:
+    """The cells of all lines that aren't empty. Without quotes, Arrow splits whole blocks."""
+    if quoted:
+        for records in batched(filter(None, csv.reader(text)), _BATCH_RECORDS):
+            yield pa.array(records, _CELLS)
+        return
+    while block := text.read(_CHUNK_CHARACTERS) + text.readline():
+        if lines := list(filter(None, block.replace("\r", "\n").split("\n"))):
+            yield pc.split_pattern(pa.array(lines, pa.string()), ",")
+
+
+def _picked(records: pa.ListArray, places: np.ndarray) -> pa.ListArray:
+    """Each record's cells at the places: '' if the record is too short, null for the place -1."""
+    cells = pa.concat_arrays([records.values, _FILLERS])
+    offsets = records.offsets.to_numpy()[:, None]
+    wanted = offsets[:-1] + places
+    chosen = np.where(wanted < offsets[1:], wanted, len(cells) - 2)
+    chosen[:, places < 0] = len(cells) - 1
+    borders = np.arange(len(offsets), dtype=np.int32) * len(places)
+    return pa.ListArray.from_arrays(borders, cells.take(chosen.ravel()))
+
+
+def _lines(blocks: Iterator[pa.ListArray], columns: Columns) -> Iterator[pa.ListArray]:
+    """The header's distinct names, then the records' cells in the order of the `columns`."""
+    first = next(blocks, pa.array([[]], _CELLS))
+    header = first[0].as_py()
     names = list(dict.fromkeys(header))
-    yield names
-    filler = [""] * len(header) + [None]
+    yield pa.array([names], _CELLS)
     places = [header.index(name) if name in header else -1 for name in columns or names]
-    for record in records:
-        record += filler
-        yield [record[place] for place in places]
+    for records in filter(len, chain([first[1:]], blocks)):
+        yield _picked(records, np.array(places))
 
 
-def _records(
+def _pieces(
     resource_id: int, content: bytes | None, files: Iterable[str], wanted: Mapping[str, Columns]
-) -> Iterator[tuple]:
+) -> Iterator[tuple[int, str | None, int, pa.ListArray]]:
+    """Runs of lines, each with its archive, its file and the number of its first line."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         entries = _checked_entries(archive, files)
     except _UNREADABLE as error:
-        yield resource_id, None, None, [str(error)]
+        yield resource_id, None, HEADER_LINE, pa.array([[str(error)]], _CELLS)
         return
-    for file, entry in entries.items():
+    for file, (entry, quoted) in entries.items():
         if file in wanted:
             with _open_text(archive, entry) as text:
-                for line_no, cells in enumerate(_lines(text, wanted[file]), HEADER_LINE):
+                line_no = HEADER_LINE
+                for cells in _lines(_record_blocks(text, quoted), wanted[file]):
                     yield resource_id, file, line_no, cells
+                    line_no += len(cells)
+
+
+def _as_batch(pieces: list[tuple]) -> pa.RecordBatch:
+    resource_ids, files, first_lines, cells = zip(*pieces)
+    piece = np.repeat(np.arange(len(pieces)), list(map(len, cells)))
+    file = pa.array(files, pa.string()).take(piece)
+    numbers = np.take(first_lines, piece) + np.arange(len(piece)) - np.searchsorted(piece, piece)
+    line_no = pa.array(numbers, mask=np.asarray(file.is_null()))
+    columns = [np.take(resource_ids, piece), file, line_no, pa.concat_arrays(cells)]
+    return pa.record_batch(columns, schema=_SCHEMA)
 
 
 def split_archives(
@@ -97,11 +133,13 @@ def split_archives(
 ) -> Iterator[pa.RecordBatch]:
     """Check all `files` of each archive and stream out the records of the `wanted` ones."""
     csv.field_size_limit(sys.maxsize)
-    records = (
-        record
-        for batch in batches
-        for resource_id, content in zip(batch["resource_id"], batch["archive"])
-        for record in _records(resource_id.as_py(), content.as_py(), files, wanted)
-    )
-    while chunk := list(islice(records, _BATCH_RECORDS)):
-        yield pa.record_batch(list(zip(*chunk)), schema=_SCHEMA)
+    gathered, records = [], 0
+    for batch in batches:
+        for resource_id, content in zip(batch["resource_id"], batch["archive"]):
+            for piece in _pieces(resource_id.as_py(), content.as_py(), files, wanted):
+                gathered.append(piece)
+                if (records := records + len(piece[-1])) >= _BATCH_RECORDS:
+                    yield _as_batch(gathered)
+                    gathered, records = [], 0
+    if gathered:
+        yield _as_batch(gathered)
