@@ -60,23 +60,25 @@ class DigestIndex:
                 F.monotonically_increasing_id().alias("row_no"),
             )
         )
-        candidates = rows.groupBy("digest").agg(F.max("identity").alias("owner"))
-        self._append(self.unseen(candidates))
-
-        # Each side is written before a join with all rows: Spark splits a large group of copies
-        # only between two plain shuffles.
-        delivered = rows.select("digest").distinct().hint("merge")
-        owners = materialize(self.entries().join(delivered, "digest", "left_semi"))
-        owning_row = F.when(F.col("identity") == F.col("owner"), F.col("row_no"))
-        groups = materialize(
-            rows.join(owners, "digest")
-            .groupBy(F.struct("digest", F.col("owner.doc_id").alias("keep_id")).alias("text"))
-            .agg(F.count("*").alias("group_size"), F.max(owning_row).alias("kept_row"))
-            .select("text.*", "group_size", "kept_row")
+        named = materialize(
+            rows.groupBy("digest", F.col("identity").alias("owner")).agg(
+                F.count("*").alias("repeats"), F.max("row_no").alias("kept_row")
+            )
+        )
+        texts = materialize(
+            named.groupBy("digest").agg(
+                F.max("owner").alias("owner"), F.sum("repeats").alias("group_size")
+            )
         )
+        self._append(self.unseen(texts))
+
+        # Written, because Spark splits a large group of copies only between two plain shuffles.
+        owned = texts.drop("owner").join(self.entries().hint("merge"), "digest")
+        groups = materialize(owned.join(named, ["digest", "owner"], "left"))
+        keep_id = F.col("owner.doc_id").alias("keep_id")
         kept = F.col("row_no").eqNullSafe(F.col("kept_row"))
         return rows.join(groups, "digest").select(
-            "identity.doc_id", "keep_id", "group_size", kept.alias("kept"), "digest", "identity"
+            "identity.doc_id", keep_id, "group_size", kept.alias("kept"), "digest", "identity"
         )
 
     def keep_new(self, docs: DataFrame) -> DataFrame:
