@@ -57,7 +57,10 @@ def _merge_archives(
     # A usable archive that got no verdict has nothing but headers.
     judged = F.coalesce("reasons", F.lit(["missing_files"]))
     reasons = F.when(usable, judged).otherwise(F.array("status"))
-    outcomes = checked.join(changes.outcomes, SNAPSHOT, "left").withColumn("reasons", reasons)
+
+    def outcomes() -> DataFrame:
+        return checked.join(changes.outcomes(), SNAPSHOT, "left").withColumn("reasons", reasons)
+
     return Changes(changes.replace, changes.append, outcomes)
 
 
@@ -84,8 +87,7 @@ def collect_timetables(catalog: DataFrame, output_dir: str) -> DataFrame:
         lowest_id = F.lit(snapshots.agg(F.min("resource_id")).first()[0])
         recent = catalog.where(F.col("resource_id") >= lowest_id)
         changes = _merge_archives(unpack_archives(recent, only=snapshots), snapshots, stored)
-        entries = log_entries(store, changes.outcomes)
-        store.commit(changes.replace | {WATERMARKS: advanced}, changes.append | {LOG: entries})
+        store.commit(changes.replace | {WATERMARKS: advanced}, changes.append | changes.log(store))
     return dataset_report(store)
 
 
@@ -134,8 +136,8 @@ def backfill_timetables(
         snapshots = as_snapshots(archives, "resource_id")
         slugs, nothing_stored = store.partitions_of(snapshots), read_history(store, slugs=set())
         changes = _merge_archives(unpack_archives(archives), snapshots, nothing_stored)
-        other_datasets = read_log(store).join(snapshots, "slug", "left_anti")
-        log = {LOG: other_datasets.unionByName(log_entries(store, changes.outcomes, *failed))}
+        others = read_log(store).join(snapshots, "slug", "left_anti")
+        log = {LOG: lambda: others.unionByName(log_entries(store, changes.outcomes(), *failed))}
         store.commit(changes.replace | changes.append | log, emptied=slugs)
     return store.read("trip_dates", slugs).select(
         "slug", "service_date", "trip_ids", F.col("snapshot_no").alias("resource_id")

@@ -41,7 +41,7 @@ def running_totals(
         return sliced.drop("_slice")
 
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
+    carried = materialize(
         sliced.groupBy(*keys, "_slice")
         .agg(*(total(value).alias(name) for name, total, value in totals))
         .select(

@@ -141,11 +141,18 @@ class HistoryMerge:
     def _timings(self) -> DataFrame:
         return patterns.merge_timings(self._timed_patterns, self._stored_versions("timings"))
 
+    @shared_step
+    def _trip_records(self) -> DataFrame:
+        routes, profiles = concurrently(self._spark, lambda: self._routes, lambda: self._profiles)
+        records = patterns.with_profile_keys(self._feed.trips, profiles)
+        return materialize(trips.encode_trips(records, routes))
+
     @shared_step
     def _encoded_trips(self) -> DataFrame:
-        routes, timings = concurrently(self._spark, lambda: self._routes, lambda: self._timings)
-        schedules = patterns.trip_schedules(self._profiles, self._timed_patterns, timings)
-        return materialize(trips.encode_trips(self._feed.trips, routes, schedules))
+        records, timings = concurrently(
+            self._spark, lambda: self._trip_records, lambda: self._timings
+        )
+        return patterns.with_schedule_ids(records, self._timed_patterns, timings)
 
     @shared_step
     def _trips(self) -> DataFrame:

@@ -104,13 +104,17 @@ def merge_timings(timed_patterns: DataFrame, stored: DataFrame) -> DataFrame:
     return merge_versions(timed_patterns, stored, "timing_id", TIMING_ATTRIBUTES, "first_trip")
 
 
-def trip_schedules(profiles: DataFrame, timed_patterns: DataFrame, timings: DataFrame) -> DataFrame:
-    """Each trip's stop times as three numbers: `start_time`, `timing_id` and `sequence_id`."""
+def with_profile_keys(records: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add to trip records their `start_time` and the digests of their calls; null without any."""
+    keys = profiles.select(*TRIP, "start_time", "pattern_key", "timing_key")
+    return records.join(keys, TRIP, "left")
+
+
+def with_schedule_ids(trips: DataFrame, timed_patterns: DataFrame, timings: DataFrame) -> DataFrame:
+    """Replace the digests of each trip's calls by its `timing_id` and `sequence_id`."""
     identified = with_version_id(timed_patterns, timings, "timing_id", TIMING_ATTRIBUTES)
     ids = identified.select(*_TIMED_PATTERN, "timing_id", "sequence_id")
-    return profiles.join(ids, _TIMED_PATTERN).select(
-        *TRIP, "start_time", "timing_id", "sequence_id"
-    )
+    return trips.join(ids, _TIMED_PATTERN, "left").drop("pattern_key", "timing_key")
 
 
 def restore_stop_times(trips: DataFrame, sequences: DataFrame, timings: DataFrame) -> DataFrame:

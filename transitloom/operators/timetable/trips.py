@@ -7,7 +7,6 @@ from transitloom.execution import materialize
 from transitloom.functions.codes import BIKE_RULES, TRANSFER_TYPES, label
 from transitloom.operators.timetable.calendars import DayTypes, daily_trip_lists
 from transitloom.operators.timetable.dimensions import route_periods, stop_periods
-from transitloom.operators.timetable.stop_times import TRIP
 from transitloom.operators.timetable.versions import (
     merge_versions,
     translate_ids,
@@ -38,19 +37,18 @@ TRANSFER_ATTRIBUTES = [
 ]
 
 
-def encode_trips(records: DataFrame, routes: DataFrame, schedules: DataFrame) -> DataFrame:
-    """Express every published trip by the attributes that identify a history trip."""
-    scheduled = records.join(schedules, TRIP, "left")
+def encode_trips(records: DataFrame, routes: DataFrame) -> DataFrame:
+    """Express every published trip's route and signage as a history trip has them."""
     return (
-        translate_ids(scheduled, "route_id", route_periods(routes))
+        translate_ids(records, "route_id", route_periods(routes))
         .withColumns(
             {
-                "original_trip_id": F.col("trip_id"),
                 "opposite_direction": F.col("direction_id") != 0,
                 "bikes_allowed": label("bikes_allowed", BIKE_RULES, if_null=0),
             }
         )
-        .select(*SNAPSHOT, "line_no", "original_trip_id", "service_id", *TRIP_ATTRIBUTES)
+        .withColumnRenamed("trip_id", "original_trip_id")
+        .drop("direction_id")
     )
 
 
@@ -61,7 +59,8 @@ def merge_trips(encoded: DataFrame, stored: DataFrame) -> DataFrame:
 
 def trip_id_map(encoded: DataFrame, trips: DataFrame) -> DataFrame:
     """The history `trip_id` of every published trip record."""
-    return with_version_id(encoded, trips, "trip_id", TRIP_ATTRIBUTES).drop(*TRIP_ATTRIBUTES)
+    identified = with_version_id(encoded, trips, "trip_id", TRIP_ATTRIBUTES)
+    return identified.select(*SNAPSHOT, "line_no", "original_trip_id", "service_id", "trip_id")
 
 
 def locate_transfers(records: DataFrame, stops: DataFrame, routes: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Queries on stops as places."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +14,11 @@ from transitloom.operators.timetable.history import HistoryMerge
 from transitloom.sources.tables import read_feed
 
 
-def _history(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The tables that layers are built from, merged from all snapshots, faulty ones too."""
-    return HistoryMerge(read_feed(spark, data_dir)).tables(*LAYER_TABLES)
-
-
 def _stored_history(spark: SparkSession, data_dir: str) -> str:
+    """Store the tables that layers are built from, merged from all snapshots, faulty ones too."""
+    merge = HistoryMerge(read_feed(spark, data_dir))
     store = open_history(spark, scratch_folder(spark, "history"))
-    store.commit(_history(spark, data_dir))
+    store.commit({name: partial(merge.table, name) for name in LAYER_TABLES})
     return store.folder
 
 
@@ -61,4 +60,5 @@ def interchange_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflate_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stop version of every dataset, with the physical station it belongs to."""
-    return conflation.conflate_stations(_history(spark, data_dir))
+    merge = HistoryMerge(read_feed(spark, data_dir))
+    return conflation.conflate_stations(merge.tables(*LAYER_TABLES))

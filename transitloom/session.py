@@ -18,6 +18,8 @@ SETTINGS = {
     # Streams and graph searches repeat their plans, so keep the code compiled for them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Spark describes a plan anew after each of its stages, even if nobody reads that.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -49,6 +49,8 @@ class Keyed:
 
 
 Table = str | Keyed
+# Rows, or a step that makes them. Steps run side by side, and each table is written once ready.
+Content = DataFrame | Callable[[], DataFrame]
 
 
 class TableStore:
@@ -109,8 +111,8 @@ class TableStore:
 
     def commit(
         self,
-        replace: Mapping[Table, DataFrame] | None = None,
-        append: Mapping[Table, DataFrame] | None = None,
+        replace: Mapping[Table, Content] | None = None,
+        append: Mapping[Table, Content] | None = None,
         emptied: Iterable[str] = (),
     ) -> None:
         """Write rows to several tables and make them visible at once.
@@ -168,14 +170,16 @@ class TableStore:
             return rows.select(*schema.names)
         return restore_columns(rows, schema, self.partition_by)
 
-    def _replace(self, table: Table, rows: DataFrame, emptied: set[str]) -> dict:
+    def _replace(self, table: Table, content: Content, emptied: set[str]) -> dict:
+        rows = content() if callable(content) else content
         written, partition_of = self._write(table, rows), partial(self._partition_of, table)
         superseded = emptied | set(map(partition_of, written))
         live = self._live(table)
         kept = {folder: live[folder] for folder in live if partition_of(folder) not in superseded}
         return _entry(rows, kept | dict.fromkeys(written, 1))
 
-    def _append(self, table: Table, rows: DataFrame) -> dict:
+    def _append(self, table: Table, content: Content) -> dict:
+        rows = content() if callable(content) else content
         live, partition_of = self._live(table), partial(self._partition_of, table)
 
         def tier_of(folder: str) -> tuple[str, int]:
