@@ -104,5 +104,5 @@ def test_training_learns_from_partly_labelled_chains():
         features = random.normal(size=(20, 2)) + np.outer(2 * labels - 1, [1, 0])
         chains.append((features, np.where(random.random(20) < 0.5, chain_crf.UNKNOWN, labels)))
     model = chain_crf.fit(chains, {"weights": np.zeros(2), "transitions": np.zeros((2, 2))})
-    assert model["weights"] == pytest.approx([2, 0], abs=0.3)
+    assert model["weights"] == pytest.approx([2, 0], abs=0.15)
     assert np.trace(model["transitions"]) - np.trace(model["transitions"][::-1]) > 3

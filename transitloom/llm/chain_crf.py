@@ -56,7 +56,7 @@ def expectations(
 
 
 def fit(
-    chains: Sequence[tuple[np.ndarray, np.ndarray]], prior: Parameters, steps: int = 60
+    chains: Sequence[tuple[np.ndarray, np.ndarray]], prior: Parameters, steps: int = 200
 ) -> Parameters:
     """The most probable parameters, given chains of (features, labels) and a Gaussian prior.
 
