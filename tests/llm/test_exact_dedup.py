@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 
 from tests.llm.corpus import ODD_ROWS, documents
 from tests.support.compare import assert_same_rows, rows_of, values_of
+from transitloom.execution import materialize
 from transitloom.llm import queries
 from transitloom.llm.exact_dedup import DigestIndex, text_digest
+from transitloom.llm.identity import identity, keep_identified
 
 
 def verdicts_by_hand(rows: list[tuple]):
@@ -65,5 +67,14 @@ def test_later_deliveries_yield_to_the_stored_index(spark, tmp_path, capsys):
     assert all(bucket == bucket.sort_by("digest") for bucket in buckets)
 
 
+def test_keeping_rows_shuffles_their_texts_once(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = session.range(9).selectExpr("id AS doc_id", "string(id) AS text")
+    keep_identified(docs, materialize(docs.select(identity()))).explain()
+    # One exchange is for the texts, the other for the chosen identities.
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_an_empty_delivery(spark, tmp_path):
     assert DigestIndex(spark, str(tmp_path)).admit(documents(spark, [])).isEmpty()

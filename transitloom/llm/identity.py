@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 def identity() -> Column:
     """A never-null key, `identity`, that two rows share if they have the same id and text."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("identity")
+    # Its fields are nullable, as in a written table; a cast at a join would cost another shuffle.
+    key = F.struct("doc_id", F.xxhash64("text"))
+    return key.cast("struct<doc_id: bigint, text_hash: bigint>").alias("identity")
 
 
 def keep_identified(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -19,4 +21,5 @@ def keep_identified(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     other_columns = F.col("row").dropFields("text").cast("string")
     place = F.row_number().over(Window.partitionBy("identity").orderBy(other_columns))
     single = rows.withColumn("place", place).where(F.col("place") == 1)
-    return single.join(chosen.select("identity"), "identity", "left_semi").select("row.*")
+    # Spark would move a semi join before the window, and then shuffle the texts for each.
+    return single.join(chosen.select("identity").distinct(), "identity").select("row.*")

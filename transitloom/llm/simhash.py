@@ -128,4 +128,4 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The one row with the least id of every group of near duplicates, with all its columns."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    return keep_identified(docs, groups.select(F.col("first").alias("identity")).distinct())
+    return keep_identified(docs, groups.select(F.col("first").alias("identity")))
