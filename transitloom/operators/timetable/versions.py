@@ -6,11 +6,11 @@ store carry `STORED`, which lies before every snapshot.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitloom.operators.ordered import running_totals
-from transitloom.operators.rows import join_null_safe, union_all
+from transitloom.operators.rows import join_null_safe, sorted_rows, union_all
 
 STORED = -(2**63)
 
@@ -57,34 +57,46 @@ def with_version_id(
 
 
 def id_periods(versions: DataFrame, original_id: str, id_column: str) -> DataFrame:
-    """For each publisher's id, its highest history id from snapshot `since` to before `until`."""
-    successive = Window.partitionBy("slug", "original_id").orderBy("history_id")
+    """One row per publisher's id: the snapshots `since` which it has each of its `history_ids`.
+
+    Of the versions that one snapshot brings, the highest counts, and all stored versions count as
+    one snapshot. So the lists have at most one entry more than the merge has snapshots of the slug.
+    """
     return (
         versions.select("slug", original_id, id_column, "snapshot_no")
         .toDF("slug", "original_id", "history_id", "since")
         .where(F.col("original_id").isNotNull())
-        .withColumn("until", F.lead("since").over(successive))
-        .where(~F.col("since").eqNullSafe(F.col("until")))
-        .withColumn("is_first", F.row_number().over(successive) == 1)
+        .groupBy("slug", "original_id", "since")
+        .agg(F.max("history_id").alias("history_ids"))
+        .groupBy("slug", "original_id")
+        .agg(sorted_rows("since", "history_ids").alias("periods"))
+        .select("slug", "original_id", "periods.since", "periods.history_ids")
     )
 
 
+def _last_at_most(ascending: Column, bound: Column) -> Column:
+    """The place of an array's last value that doesn't exceed `bound`, or -1, by binary search."""
+
+    def advance(place: Column, power: Column) -> Column:
+        further = place + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get(ascending, further) <= bound, further).otherwise(place)
+
+    powers = F.sequence(F.length(F.bin(F.array_size(ascending))) - 1, F.lit(0), F.lit(-1))
+    return F.aggregate(powers, F.lit(-1), advance)
+
+
 def translate_ids(
     rows: DataFrame, column: str, periods: DataFrame, look_ahead: bool = False
 ) -> DataFrame:
     """Replace the publisher's id in `column` by its history id as of the row's snapshot.
 
     An id unknown at that point gives null or, with `look_ahead`, the first it gets afterwards.
+    A row meets one row of `periods` in the join, however often its id has changed.
     """
-    snapshot_no, period = F.col("snapshot_no"), F.col("period")
-    begun = snapshot_no >= period["since"]
+    as_of, period = F.col("snapshot_no"), F.col("period")
     if look_ahead:
-        begun |= period["is_first"]
-    applies = (
-        (F.col("slug") == period["slug"])
-        & (F.col(column) == period["original_id"])
-        & begun
-        & (period["until"].isNull() | (snapshot_no < period["until"]))
-    )
-    matched = rows.join(periods.select(F.struct("*").alias("period")), applies, "left")
-    return matched.withColumn(column, period["history_id"]).drop("period")
+        as_of = F.greatest(as_of, F.get(period["since"], 0))
+    same_id = (F.col("slug") == period["slug"]) & (F.col(column) == period["original_id"])
+    matched = rows.join(periods.select(F.struct("*").alias("period")), same_id, "left")
+    history_id = F.get(period["history_ids"], _last_at_most(period["since"], as_of))
+    return matched.withColumn(column, history_id).drop("period")
