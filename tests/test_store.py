@@ -38,6 +38,17 @@ def test_replace_append_and_unpartitioned_tables(reopen, table):
     assert content(reopen(), "appended", {"a", "c"}) == [("a", 1), ("a", 2), ("c", 1)]
 
 
+def test_sections_split_a_large_partition_and_spread_the_small_ones(spark, tmp_path, table):
+    rows = [("large", value) for value in range(40)] + [(f"small {n}", 0) for n in range(8)]
+    store = TableStore(spark, str(tmp_path), "key", sections={"rows": "value DIV 10"})
+    store.commit({"rows": table(*rows)})
+    files = list(tmp_path.glob("rows/*/*/*.parquet"))
+    assert content(store, "rows") == rows
+    small = [file for file in files if file.parent.name != "key=large"]
+    assert len(small) == 8 and 1 < len(files) - len(small) <= 4
+    assert len({file.name.split("-")[1] for file in small}) > 2
+
+
 def test_any_text_can_name_a_partition(reopen, table):
     reopen().commit({"rows": table(*((slug, 1) for slug in SLUGS))})
     for slug in SLUGS:

@@ -59,6 +59,10 @@ class TableStore:
     They are partitioned by the never-null column `partition_by`, except the `unpartitioned` ones.
     With `keep_commits`, what this very object wrote is removed once it has been out of use for
     that many commits; readers must finish within that time. Nothing else is ever removed.
+
+    Spark sizes writing tasks by bytes, and so leaves hundreds of small folders to one task. For a
+    table in `sections`, an SQL expression cuts each partition into sections instead, which are
+    dealt out over all tasks.
     """
 
     def __init__(
@@ -68,12 +72,14 @@ class TableStore:
         partition_by: str,
         unpartitioned: Iterable[str] = (),
         keep_commits: int | None = None,
+        sections: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.partition_by = partition_by
         self._unpartitioned = set(unpartitioned)
         self._keep_commits = keep_commits
+        self._sections = sections or {}
         self._last_used: dict[OwnFolder, int] = {}
         self._root = SharedPath(spark, folder)
         self._manifests = self._root / "_manifests"
@@ -209,7 +215,12 @@ class TableStore:
         if self._keep_commits is not None:
             self._last_used[target] = self.commits + 1
         by = [] if table in self._unpartitioned else [self.partition_by]
-        rows.hint("rebalance", *by).write.partitionBy(by).parquet(target.location, mode="append")
+        if section := self._sections.get(str(table)):
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            placed = rows.repartition(tasks, *by, F.expr(section))
+        else:
+            placed = rows.hint("rebalance", *by)
+        placed.write.partitionBy(by).parquet(target.location, mode="append")
         return self._folders_of(table, commit)
 
     def _publish(self, tables: dict[str, dict]) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from transitloom.execution import spread
 from transitloom.files import SharedPath
 from transitloom.sources.gtfs import FILES, Feed
 
@@ -62,6 +63,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_timetable_file(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one file of all unpacked snapshots, which are merged in order of publication."""
     records = read_table(spark, data_dir, f"gtfs_{name}")
+    if name == "stop_times":
+        # Spread by trip, so that this takes the place of the shuffle that gathers a trip's calls.
+        records = spread(records, "slug", "snapshot_at", "trip_id")
     return records.withColumn("snapshot_no", F.unix_micros("snapshot_at"))
 
 
