@@ -31,6 +31,9 @@ LAYOUTS = {
         <div class="comment-list"><p>{RANT}</p><p>{RANT}</p></div></div>""",
     "nameless boxes": f"""<div>{NOTE}</div><div>{LINKS}</div><div class="x1ad">{BODY}</div>
         <div><h3>More</h3><p>{NOTE}</p></div><div><div>{NOTE}</div></div><div>{NOTE}</div>""",
+    "nameless comments": f"""<div>{BODY}</div>
+        <div><h2>2 Comments</h2><h3>Ann</h3><p>{RANT}</p><h3>Bo</h3><p>{RANT}</p></div>""",
+    "comments in the article": f"<article>{BODY}<h3>Kommentare (1)</h3><p>{RANT}</p></article>",
     "sections": f"""<div>{NOTE}</div><section><h1>{TITLE}</h1><p>{FIRST}</p></section>
         <section><p>{SHORT}</p></section><section><p>{LAST}</p></section><div>{NOTE}</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>{NOTE}<tr><td>{NOTE}</table>",
@@ -62,6 +65,13 @@ def test_references_inline_markup_and_white_space():
     assert [line.text for line in page_lines(page)] == ["Fish & chips <b> cafés &lt; 1 < 2"]
 
 
+def test_an_appendix_needs_text_before_it_and_ends_at_the_next_heading_of_its_rank():
+    page = f"""<div><h4>3 comments</h4><p>{FIRST}<p>{LAST}<h2>Related articles</h2><p>{RANT}
+        <h2>Comments on the law</h2><p>{NOTE}</div>"""
+    kept = [line.text for line in page_lines(page) if line.text]
+    assert kept == ["3 comments", FIRST, LAST, "Comments on the law", NOTE]
+
+
 def test_a_stretch_ends_only_where_a_whole_window_is_blank(spark):
     lengths = F.lit([5, 0, 0, 0, 9, 100, 0, 0, 3, 0, 0, 0, 20, 0, 0, 0, 6])
     settings = [(3, 0.5), (1, 0.5), (3, 0.1), (3, 0.01)]
@@ -71,10 +81,11 @@ def test_a_stretch_ends_only_where_a_whole_window_is_blank(spark):
 
 SCRAPS = """< > </ <p> </p> <div> </div> <nav> </nav> <form> </form> <h1> <main> <article> <a> <br>
     </article> <td> <li> <!-- --> <![x <![CDATA[ <? <script> <svg/> & &# &#x110000; " ' = word"""
+LONG_SCRAPS = ["&#" + "9" * 5000, f"{FIRST}{LAST}<h2>Comments", "<h3>Comments</h3>", "</h2>"]
 
 
 @settings(database=None, deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*SCRAPS.split(), " ", "&#" + "9" * 5000]), max_size=40))
+@given(st.lists(st.sampled_from([*SCRAPS.split(), *LONG_SCRAPS, " "]), max_size=40))
 def test_any_markup_gives_trimmed_lines(scraps):
     assert all(line.text == line.text.strip() for line in page_lines("".join(scraps)))
 

@@ -1,7 +1,8 @@
 """Stripping a page of its markup while keeping the distances that the markup puts between texts.
 
 Each paragraph, heading or item becomes a line. A box that holds several leaves a blank line before
-and after it. Elements that declare themselves as menus, adverts and the like are left out whole.
+and after it. Elements that declare themselves as menus, adverts and the like are left out whole,
+and so is the part of a box that stands under a heading such as "3 comments".
 """
 
 import re
@@ -34,6 +35,16 @@ _FURNITURE_NAMES = set(
 )
 # What follows one of these in a class is what an element has or is about, not what it is.
 _DESCRIPTIVE = set("category has layout no tag with without".split())
+# Whole headings under which readers' comments or teasers for other pages follow.
+_APPENDIX_HEADING = re.compile(
+    r"""(?: (?:[0-9]+\ |no\ |reader\ |user\ )? (?:comments?|commentaires?|kommentare?|comentarios?)
+          | [0-9]+\ (?:repl(?:y|ies)|responses?) | (?:add|leave|post)\ a\ (?:comment|reply)
+          | (?:more|related)\ (?:articles|posts|stories) | you\ (?:may|might)\ also\ like
+        ) (?:\ ?\([0-9]+\))? \ ?:?""",
+    re.IGNORECASE | re.VERBOSE,
+)
+_CHARS_BEFORE_APPENDIX = 200
+_HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
 # Starting one of these elements ends an open one of the listed kinds.
 _ENDS = {tag: kinds for kinds in [("li",), ("dd", "dt"), ("td", "th")] for tag in kinds}
 
@@ -62,6 +73,7 @@ class _Element:
     blocks_before: int
     landmarks_before: int
     chars_before: int
+    appendix: "_Element | None" = None
 
 
 def _is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
@@ -94,6 +106,8 @@ class _Stripper(HTMLParser):
             self.handle_endtag("p")
             if self._stack and self._stack[-1].tag in _ENDS.get(tag, ()):
                 self._close_innermost()
+            if self._stack and tag in _HEADING_LEVELS:
+                self._end_appendix(self._stack[-1], _HEADING_LEVELS[tag])
             self._blocks += 1
             self.pieces.append(_LINE_END)
         elif tag == "a":
@@ -135,16 +149,37 @@ class _Stripper(HTMLParser):
         self._open[tag] += 1
         self._landmarks += is_main or tag == "h1"
 
+    def _drop_from(self, element: _Element) -> None:
+        del self.pieces[element.first_piece :]
+        self._chars = element.chars_before
+        while self._suspects and self._suspects[-1][0].start >= element.first_piece:
+            self._suspects.pop()
+
+    def _opens_appendix(self, element: _Element) -> bool:
+        """Whether this is such a heading, with enough text before it to be more than a byline."""
+        if _HEADING_LEVELS.get(element.tag, 0) < 2 or self._blocks > element.blocks_before:
+            return False
+        pieces = self.pieces[element.first_piece :]
+        words = "".join(piece.text for piece in pieces if isinstance(piece, Line)).split()
+        follows_text = element.chars_before >= _CHARS_BEFORE_APPENDIX
+        return follows_text and bool(_APPENDIX_HEADING.fullmatch(" ".join(words)))
+
+    def _end_appendix(self, box: _Element, level: int = 0) -> None:
+        """Drop a box's appendix at the end of the box, or at a heading of the same rank or more."""
+        if box.appendix and level <= _HEADING_LEVELS[box.appendix.tag]:
+            self._drop_from(box.appendix)
+            box.appendix = None
+
     def _close_innermost(self) -> None:
         element = self._stack.pop()
         self._open[element.tag] -= 1
+        self._end_appendix(element)
+        if self._stack and self._opens_appendix(element):
+            self._stack[-1].appendix = self._stack[-1].appendix or element
         inner = slice(element.first_piece, len(self.pieces))
         has_landmark = self._landmarks > element.landmarks_before
         if element.tag in _INVISIBLE or (element.furniture and not has_landmark):
-            del self.pieces[inner]
-            self._chars = element.chars_before
-            while self._suspects and self._suspects[-1][0].start >= inner.start:
-                self._suspects.pop()
+            self._drop_from(element)
         elif element.furniture:
             # A form or a misnamed box may wrap the whole page; it stays if it has most of the text.
             self._suspects.append((inner, self._chars - element.chars_before))
