@@ -16,11 +16,16 @@ from transitloom.llm.packing import pack_batches
 from transitloom.llm.personal_data import BASE_RECOGNIZERS, find_personal_data
 from transitloom.llm.quality_classifier import fit_quality_model, score_quality
 from transitloom.llm.quality_rules import apply_quality_rules
+from transitloom.llm.resampling import resample
 from transitloom.llm.simhash import near_duplicate_groups
+from transitloom.llm.token_counts import count_tokens
 
 # States the result of `exact_duplicates` in DuckDB's SQL.
 EXACT_DUPLICATES_SQL = Path(__file__).with_name("exact_duplicates.sql").read_text(encoding="utf-8")
 
+# One vocabulary, as ranks and as a `tokenizers` file.
+RANK_FILE, TOKENIZER_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table `documents` of a data folder."""
@@ -32,6 +37,11 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(spark.read.parquet(f"{data_dir}/pages.parquet"), "page_id")
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """The path of a tokenizer's file in `tokenizer_dir`, by default `$TOKENIZER_DIR`."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive and index all pages, then find each by its URL and describe the record read back."""
     pages, folder = read_pages(spark, data_dir), scratch_folder(spark, "crawl")
@@ -55,12 +65,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Encode every document and decode it again, with digests of its ids and of the decoded bytes.
-
-    The ranks are `byte_bpe_50k.tiktoken` in `tokenizer_dir`, by default `$TOKENIZER_DIR`.
-    """
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    vocabulary = byte_pairs.Vocabulary.from_rank_file(path)
+    """Encode every document and decode it again, with digests of its ids and of its bytes."""
+    vocabulary = byte_pairs.Vocabulary.from_rank_file(tokenizer_file(RANK_FILE, tokenizer_dir))
     encoded = byte_pairs.encode(read_documents(spark, data_dir), vocabulary)
     spelled = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     digests = {"n_tokens": F.size("token_ids").cast("bigint"), "ids_sha256": F.sha2(spelled, 256)}
@@ -121,3 +127,20 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = apply_quality_rules(read_documents(spark, data_dir))
     return judged.select("doc_id", *counts, "base_failed", "kept", "content_share")
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's weight and score, and its rank if drawn as one like those of `benchmark`."""
+    target = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    drawn = resample(read_documents(spark, data_dir), target)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 512
+) -> DataFrame:
+    """Every document's bytes and tokens, and whether it has more tokens than the `limit`."""
+    path = tokenizer_file(TOKENIZER_FILE, tokenizer_dir)
+    counted = count_tokens(read_documents(spark, data_dir), path)
+    over_limit = (F.col("n_tokens") > limit).alias("over_limit")
+    return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
