@@ -46,7 +46,7 @@ def test_a_first_merge_joins_nothing(spark, sample_dir, plan_of):
 def test_filters_parse_no_body_and_no_time_twice(spark, sample_dir, plan_of):
     inputs = read_tables(spark, sample_dir, "live_responses", "stop_points")
     plan = plan_of(flatten_estimated_calls(*inputs).where("is_past"))
-    assert plan.count("from_json(") == 1
+    assert plan.count("parseJson(") == 1
     assert not re.search("^Condition .*RLIKE", plan, re.MULTILINE)
     assert "EqualTo(endpoint,estimated-timetable)" in plan
 

@@ -7,7 +7,13 @@ from transitloom.execution import computed_once, materialize
 from transitloom.functions.clock import parse_instant
 from transitloom.network import DEFAULT_NETWORK, Network
 from transitloom.operators.rows import keep_greatest
-from transitloom.sources.responses import ESTIMATED_TIMETABLE, STOP_MONITORING, parse_responses
+from transitloom.sources.responses import (
+    ESTIMATED_TIMETABLE,
+    STOP_MONITORING,
+    Part,
+    body_part,
+    parse_responses,
+)
 
 LONG_TRAIN_FEATURE = "longTrain"
 
@@ -74,19 +80,28 @@ def flatten_estimated_calls(responses: DataFrame, stop_points: DataFrame) -> Dat
 
 
 def calls_and_faults(responses: DataFrame, stop_points: DataFrame) -> DataFrame:
-    """The reported calls of tracked lines, and a bare row with the `fault` of each bad response."""
+    """The reported calls of tracked lines, and a row with the `fault` of all that is unusable.
+
+    That is a bad response, or a mistyped journey, call or list of them, which costs only itself.
+    """
+
+    def calls_of(journey: Part) -> Column:
+        return journey.at("EstimatedCalls", "EstimatedCall").elements("call")
+
     is_faulty = F.col("fault").isNotNull()
-    delivery = F.get("payload.Siri.ServiceDelivery.EstimatedTimetableDelivery", 0)
-    frame = F.get(delivery["EstimatedJourneyVersionFrame"], 0)
-    journey, call = F.col("journey"), F.col("call")
+    delivery = body_part("Siri", "ServiceDelivery", "EstimatedTimetableDelivery", 0)
+    listed = delivery.at("EstimatedJourneyVersionFrame", 0, "EstimatedVehicleJourney")
+    checked = listed.elements("journey", "LineRef", calls=calls_of)
+    journey, call = F.col("journey.value"), F.col("call.value")
     journeys = (
         parse_responses(responses, ESTIMATED_TIMETABLE)
         .select(
             "response_id",
             "polled_at",
             "fault",
-            F.posexplode_outer(frame["EstimatedVehicleJourney"]).alias("journey_no", "journey"),
+            F.posexplode_outer(checked).alias("journey_no", "journey"),
         )
+        .withColumn("fault", F.coalesce("fault", "journey.fault"))
         .withColumn("line_ref", journey["LineRef"]["value"])
         .join(tracked_lines(stop_points).withColumn("tracked", F.lit(True)), "line_ref", "left")
         .where(F.col("tracked") | is_faulty)
@@ -100,7 +115,7 @@ def calls_and_faults(responses: DataFrame, stop_points: DataFrame) -> DataFrame:
         *_destination(journey),
         _is_long_train(journey).alias("longtrain"),
         "fault",
-        F.posexplode_outer(journey["EstimatedCalls"]["EstimatedCall"]).alias("call_no", "call"),
+        F.posexplode_outer("journey.calls").alias("call_no", "call"),
     ).where(F.col("call_no").isNotNull() | is_faulty)
     latest = F.greatest("exp_dep_time", "exp_arr_time", "polled_at")
     return computed_once(calls, _call_times(call)).select(
@@ -118,7 +133,7 @@ def calls_and_faults(responses: DataFrame, stop_points: DataFrame) -> DataFrame:
         call["ArrivalStatus"].alias("arr_status"),
         *_TIME_FIELDS,
         (latest == F.col("polled_at")).alias("is_past"),
-        "fault",
+        F.coalesce("fault", "call.fault").alias("fault"),
     )
 
 
@@ -141,8 +156,12 @@ def monitored_visits(
         F.explode(F.array_distinct("perimeter_lines")).alias("asked_line"),
         F.col("arrname").alias("stop_name"),
     )
-    visits = F.get("payload.Siri.ServiceDelivery.StopMonitoringDelivery", 0)["MonitoredStopVisit"]
-    without_call = F.col("visit_no").isNotNull() & F.col("journey.MonitoredCall").isNull()
+    delivery = body_part("Siri", "ServiceDelivery", "StopMonitoringDelivery", 0)
+    visits = delivery.at("MonitoredStopVisit").elements(
+        "visit", "MonitoredVehicleJourney", "MonitoredCall"
+    )
+    lacks_call = F.col("visit_no").isNotNull() & F.col("journey.MonitoredCall").isNull()
+    without_call = F.when(lacks_call, "visit_without_call")
     return (
         parse_responses(responses, STOP_MONITORING)
         .withColumn("asked_line", network.line_ref("line_code"))
@@ -153,9 +172,11 @@ def monitored_visits(
             "stop_ref",
             "stop_name",
             F.coalesce("fault", F.when(visits.isNull(), "no_visit_list")).alias("reason"),
-            F.posexplode_outer(visits["MonitoredVehicleJourney"]).alias("visit_no", "journey"),
+            F.posexplode_outer(visits).alias("visit_no", "visit"),
         )
-        .withColumn("reason", F.coalesce("reason", F.when(without_call, "visit_without_call")))
+        .withColumn("journey", F.col("visit.value.MonitoredVehicleJourney"))
+        .withColumn("reason", F.coalesce("reason", "visit.fault", without_call))
+        .drop("visit")
     )
 
 
@@ -177,7 +198,7 @@ def past_monitored_calls(visits: DataFrame) -> DataFrame:
         call["ArrivalStatus"].alias("arr_status"),
         call["DepartureStatus"].alias("dep_status"),
         *(times[name].alias(name) for name in sorted(times)),
-        call["Order"].alias("call_order"),
+        call["Order"].try_cast("bigint").alias("call_order"),
         *_destination(journey),
         _is_long_train(journey).alias("long_train"),
     )

@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitloom.execution import computed_once
 from transitloom.functions.clock import local_date, parse_local_instant
 from transitloom.network import DEFAULT_NETWORK, Network
 from transitloom.operators.rows import sorted_set
-from transitloom.sources.responses import LINE_REPORTS, parse_disruption, parse_responses
+from transitloom.sources.responses import LINE_REPORTS, SEVERITY, body_part, parse_responses
 
 # Reports that don't concern the running of vehicles: lift outages and announcements.
 IGNORED_TAG = "Ascenseur"
@@ -55,8 +54,8 @@ def flatten_disruptions(responses: DataFrame, network: Network = DEFAULT_NETWORK
 
 
 def sightings_and_faults(responses: DataFrame, network: Network = DEFAULT_NETWORK) -> DataFrame:
-    """The sightings, and a bare row with the `fault` of each bad response."""
-    disruption = F.col("disruption")
+    """The sightings, and a bare row with the `fault` of each bad response or mistyped entry."""
+    disruption = F.col("entry.value")
     tags = F.coalesce(disruption["tags"], F.array())
     affects_service = (
         (disruption["status"] == "active")
@@ -64,15 +63,16 @@ def sightings_and_faults(responses: DataFrame, network: Network = DEFAULT_NETWOR
         & ~disruption["category"].eqNullSafe(IGNORED_CATEGORY)
     )
     start_time = _current_period_start(disruption, F.col("polled_at"), network.time_zone)
+    listed = body_part("disruptions").elements("disruption")
     entries = parse_responses(responses, LINE_REPORTS).select(
         "response_id",
         "polled_at",
         "line_code",
         "fault",
-        F.posexplode_outer("payload.disruptions").alias("disruption_no", "disruption"),
+        F.posexplode_outer(listed).alias("disruption_no", "entry"),
     )
     return (
-        computed_once(entries, {"disruption": parse_disruption(disruption)})
+        entries.withColumn("fault", F.coalesce("fault", "entry.fault"))
         .where(affects_service | F.col("fault").isNotNull())
         .select(
             "response_id",
@@ -81,9 +81,9 @@ def sightings_and_faults(responses: DataFrame, network: Network = DEFAULT_NETWOR
             F.col("line_code").alias("line"),
             start_time.alias("start_time"),
             F.col("polled_at").alias("end_time"),
-            "disruption.cause",
-            "disruption.category",
-            "disruption.severity",
+            disruption["cause"].alias("cause"),
+            disruption["category"].alias("category"),
+            disruption["severity"].try_cast(SEVERITY).alias("severity"),
             tags.alias("tags"),
             _message(disruption, TITLE_CHANNEL).alias("title"),
             _message(disruption, MESSAGE_CHANNEL).alias("message"),

@@ -32,3 +32,4 @@ LEFT JOIN readable_instants exp_dep ON exp_dep.text = (made ->> 'ExpectedDepartu
 LEFT JOIN readable_instants exp_arr ON exp_arr.text = (made ->> 'ExpectedArrivalTime')
 LEFT JOIN readable_instants aim_dep ON aim_dep.text = (made ->> 'AimedDepartureTime')
 LEFT JOIN readable_instants aim_arr ON aim_arr.text = (made ->> 'AimedArrivalTime')
+WHERE coalesce(json_type(made), 'NULL') IN ('OBJECT', 'NULL')

@@ -1,6 +1,13 @@
-"""The JSON bodies of the three real-time endpoints, read with declared schemas."""
+"""The JSON bodies of the three real-time endpoints.
+
+A body is parsed once, as a VARIANT, and then cast to its endpoint's schema. That cast goes value by
+value, so one of the wrong type costs only itself. Where it leaves a null, the VARIANT tells whether
+something else stood there, so that nothing is lost in silence.
+"""
 
 import uuid
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +29,16 @@ _CALL_FIELDS = """
 _STOP = "struct<id: string, name: string>"
 SECTION = f"struct<`from`: {_STOP}, `to`: {_STOP}>"
 SEVERITY = "struct<name: string, effect: string, color: string, priority: bigint>"
-_DISRUPTION = f"""
-    disruption_id string, status string, category string, cause string, tags array<string>,
-    severity {SEVERITY},
-    messages array<struct<text: string, channel: struct<name: string>>>,
-    application_periods array<struct<`begin`: string, `end`: string>>,
-    impacted_objects array<struct<
+# Whole numbers are taken as text first, as a cast would make them out of fractions and booleans.
+_DISRUPTION = f"""struct<
+    disruption_id: string, status: string, category: string, cause: string, tags: array<string>,
+    severity: {SEVERITY.replace("bigint", "string")},
+    messages: array<struct<text: string, channel: struct<name: string>>>,
+    application_periods: array<struct<`begin`: string, `end`: string>>,
+    impacted_objects: array<struct<
         pt_object: struct<id: string>, impacted_section: {SECTION}, impacted_rail_section: {SECTION}
-    >>"""
+    >>
+>"""
 
 PAYLOAD_SCHEMAS = {
     ESTIMATED_TIMETABLE: f"""
@@ -51,19 +60,65 @@ PAYLOAD_SCHEMAS = {
             StopMonitoringDelivery: array<struct<
                 MonitoredStopVisit: array<struct<
                     MonitoredVehicleJourney: struct<
-                        {_JOURNEY_FIELDS}, MonitoredCall: struct<{_CALL_FIELDS}, `Order`: bigint>
+                        {_JOURNEY_FIELDS}, MonitoredCall: struct<{_CALL_FIELDS}, `Order`: string>
                     >
                 >>
             >>
         >>""",
-    # Each entry is parsed on its own, so that one which isn't an object costs only itself.
-    LINE_REPORTS: "disruptions: array<string>",
+    LINE_REPORTS: f"disruptions: array<{_DISRUPTION}>",
 }
 
 _ANY_OBJECT = "unused: string"
-# A name that no body can know.
+# A text that no body can know.
 _MARKER = f"end_{uuid.uuid4().hex}"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_BODY = "$[0]"
+
+
+class Part(NamedTuple):
+    """A place in a body: its typed `value`, and whether it or what holds it is `mistyped`."""
+
+    value: Column
+    path: Column
+    mistyped: Column
+
+    def at(self, *steps: str | int) -> "Part":
+        """The part that some field names and places in lists lead to."""
+        part = self
+        for step in steps:
+            if isinstance(step, str):
+                inner = part._inner(part.value[step], F.lit(f".{step}"))
+            else:
+                inner = part._inner(F.get(part.value, step), F.lit(f"[{step}]"))
+            part = inner._replace(mistyped=part.mistyped | inner.mistyped)
+        return part
+
+    def elements(self, noun: str, *vital: str, **further: Callable[["Part"], Column]) -> Column:
+        """This list as structs of `value`, `fault` and `further` columns, in their own places.
+
+        The fault is 'mistyped_<noun>' for an element that, or whose `vital` field, has the wrong
+        type. Something else in place of the list is one element, a 'mistyped_<noun>_list'.
+        """
+
+        def check(value: Column, place: Column) -> Column:
+            element = self._inner(value, F.concat(F.lit("["), place, F.lit("]")))
+            fault = F.when(self.value.isNull(), f"mistyped_{noun}_list").when(
+                element.at(*vital).mistyped, f"mistyped_{noun}"
+            )
+            more = [F.when(fault.isNull(), of(element)).alias(name) for name, of in further.items()]
+            return F.struct(value.alias("value"), fault.alias("fault"), *more)
+
+        stand_in = F.when(self.mistyped, F.array(F.lit(None)))
+        return F.transform(F.coalesce(self.value, stand_in), check)
+
+    def _inner(self, value: Column, step: Column) -> "Part":
+        path = F.concat(self.path, step)
+        was_sent = F.try_variant_get("document", path, "string").isNotNull()
+        return Part(value, path, value.isNull() & was_sent)
+
+
+def body_part(*steps: str | int) -> Part:
+    """A part of the body of a row that `parse_responses` gives."""
+    return Part(F.col("payload"), F.lit(_BODY), F.lit(False)).at(*steps)
 
 
 def has_failed() -> Column:
@@ -72,20 +127,19 @@ def has_failed() -> Column:
 
 
 def with_payload(responses: DataFrame, fields: str = _ANY_OBJECT) -> DataFrame:
-    """Add the parsed body as `payload`; null unless it is one complete object, without an error."""
+    """Add the parsed body as `payload`; null unless it is one complete object, without an error.
+
+    Of a key that an object has twice the last counts, which the session is told to allow.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     # Spark stops reading after the first JSON value. Listing the body before a marker makes the
     # same single parse also prove that nothing is cut off or left over.
-    wrapped = F.concat(F.lit(f'{{"{_MARKER}":['), "body", F.lit(f',{{"{_MARKER}":true}}]}}'))
-    schema = f"{_MARKER} array<struct<{fields}, {_MARKER}: boolean>>"
-    document = F.when(~has_failed(), F.from_json(wrapped, schema, _STRICT_JSON))
-    listed = F.col("payload")[_MARKER]
-    complete = F.when(F.get(listed, 1)[_MARKER], F.get(listed, 0))
-    return computed_once(responses, {"payload": document}).withColumn("payload", complete)
-
-
-def parse_disruption(entry: Column | str) -> Column:
-    """One entry of a line report's `disruptions` as a struct."""
-    return F.from_json(entry, _DISRUPTION, _STRICT_JSON)
+    wrapped = F.concat(F.lit("["), "body", F.lit(f',"{_MARKER}"]'))
+    document = F.when(~has_failed(), F.try_parse_json(wrapped))
+    parsed = computed_once(responses, {"document": document})
+    is_complete = F.try_variant_get("document", "$[1]", "string") == _MARKER
+    typed = F.try_variant_get("document", _BODY, f"struct<{fields}>")
+    return computed_once(parsed, {"payload": F.when(is_complete, typed)})
 
 
 def responses_of(responses: DataFrame, endpoint: str) -> DataFrame:
