@@ -42,19 +42,19 @@ def least_weights(neighbours: dict[str, set[str]], source: str) -> dict[str, flo
     return best
 
 
-def graphs_of(spark, task_rows: int) -> Graphs:
+def graphs_of(spark, task_rows: int, shapes: dict = SHAPES) -> Graphs:
     edges = [
         (name, *ends, weight(*ends))
-        for name, links in SHAPES.items()
+        for name, links in shapes.items()
         for link in links
-        for ends in (link, link[::-1])
+        for ends in {link, link[::-1]}
     ]
     schema = "graph string, src string, dst string, time double"
     return Graphs(spark.createDataFrame(edges, schema).coalesce(1), ["graph"], task_rows)
 
 
-def expected_paths():
-    for name, links in SHAPES.items():
+def expected_paths(shapes: dict = SHAPES):
+    for name, links in shapes.items():
         neighbours = graph_model.neighbours_of(links)
         for source in neighbours:
             for node, paths in graph_model.shortest_paths_from(neighbours, source).items():

@@ -5,16 +5,14 @@ costs at most that step.
 """
 
 from collections.abc import Callable, Sequence
-from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitloom.execution import materialize, scratch_folder
-from transitloom.operators.rows import union_all
+from transitloom.execution import scratch_folder
 
 
-class _Steps(list[DataFrame]):
+class Steps(list[DataFrame]):
     """The written results of successive steps, which one scan can also read all together."""
 
     def __init__(self, first: DataFrame):
@@ -40,7 +38,7 @@ def minimize(
     def least(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*state).agg(F.min(cost).alias(cost))
 
-    improvements = _Steps(start)
+    improvements = Steps(start)
     while not improvements[-1].isEmpty():
         known = improvements.together().select(F.struct(*state), cost).toDF("at", "by")
         is_no_better = (F.struct(*state) == F.col("at")) & (F.col(cost) >= F.col("by"))
@@ -48,79 +46,6 @@ def minimize(
     return least(improvements.together())
 
 
-def _leaving(states: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+def leaving(states: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each state with every edge that leaves its `node`."""
     return states.withColumnRenamed("node", "src").join(edges, [*keys, "src"])
-
-
-def _levels(
-    edges: DataFrame,
-    sources: DataFrame,
-    keys: Sequence[str],
-    measures: dict[str, tuple[Column, Column]],
-) -> _Steps:
-    """For each number of `hops`, the nodes that far from each source. The last level is empty.
-
-    Each measure has its value at a source, and an aggregate over the edges that reach a node.
-    """
-    state = [*keys, "source", "node"]
-    start = {"node": F.col("source"), "hops": F.lit(0)}
-    levels = _Steps(sources.withColumns(start | {name: of[0] for name, of in measures.items()}))
-    while not levels[-1].isEmpty():
-        reached = (
-            _leaving(levels[-1], edges, keys)
-            .groupBy(*keys, "source", F.col("dst").alias("node"))
-            .agg(*(aggregate.alias(name) for name, (_, aggregate) in measures.items()))
-            .withColumn("hops", F.lit(len(levels)))
-        )
-        # Edges go both ways, so a neighbour that was reached before is at most one level back.
-        levels.add(reached.join(union_all(levels[-2:]), state, "left_anti"))
-    return levels
-
-
-def shortest_paths(
-    edges: DataFrame, sources: DataFrame, keys: Sequence[str], with_path: bool = False
-) -> DataFrame:
-    """Hops and path counts from each source, with distances if the edges have a weight."""
-    # A count that no longer fits in 64 bits stays just above them, and ends up as null.
-    count = F.least(F.sum("path_count"), F.lit(Decimal(2**63)))
-    measures = {"path_count": (F.lit(1).cast("decimal(20)"), count)}
-    if with_path:
-        extended = F.min(F.array_append("path", F.col("dst")))
-        measures["path"] = (F.array("source").cast("array<string>"), extended)
-    paths = _levels(edges, sources, keys, measures).together()
-    paths = paths.withColumn("path_count", F.col("path_count").try_cast("bigint"))
-    if "weight" not in edges.columns:
-        return paths
-
-    def advance(states: DataFrame) -> DataFrame:
-        distance = F.col("distance") + F.col("weight")
-        return _leaving(states, edges, keys).select(
-            *keys, "source", F.col("dst").alias("node"), distance.alias("distance")
-        )
-
-    state = [*keys, "source", "node"]
-    start = sources.withColumns({"node": F.col("source"), "distance": F.lit(0.0)})
-    return paths.join(minimize(start, state, "distance", advance), state)
-
-
-def edge_loads(edges: DataFrame, sources: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
-    """The edges' shares of the fewest-edge paths from the sources, level by level, to be summed.
-
-    Going back from the farthest level, a node's `share` is the load that each path to it carries.
-    """
-    counted = {"path_count": (F.lit(1.0), F.sum("path_count"))}
-    *nearer, farthest = _levels(edges, sources, keys, counted)
-    own_share = (1 / F.col("path_count")).alias("share")
-    shares = farthest.select(*keys, "source", F.col("node").alias("dst"), own_share)
-    loads = []
-    for level in reversed(nearer):
-        flows = materialize(_leaving(level, edges, keys).join(shares, [*keys, "source", "dst"]))
-        load = F.col("path_count") * F.col("share")
-        loads.append(flows.select(*keys, "src", "dst", load.alias("load")))
-        shares = (
-            level.select(*keys, "source", F.col("node").alias("dst"), own_share)
-            .unionByName(flows.select(*keys, "source", F.col("src").alias("dst"), "share"))
-            .groupBy(*keys, "source", "dst")
-            .agg(F.sum("share").alias("share"))
-        )
-    return loads

@@ -2,7 +2,7 @@
 
 Spark cuts large graphs into their connected pieces, and the work into pairs of a piece and a block
 of its sources. Each task searches some of these pairs. A piece with too many edges for a task is
-searched by joins instead, with the same results.
+contracted and searched by joins instead, with the same results.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitloom.execution import materialize
-from transitloom.operators.graph import frontier, kernels
+from transitloom.operators.graph import kernels, loads, paths
 from transitloom.operators.graph.components import connected_components
 from transitloom.operators.graph.tasks import rows_per_task, run_kernel
 from transitloom.operators.rows import sorted_rows, sorted_set, split_by_group_size, union_all
@@ -69,10 +69,10 @@ class Graphs:
             returns += ", path array<string>"
 
         kernel = partial(kernels.shortest_paths, with_path=with_path)
-        paths = self._in_tasks(kernel, returns, sources, edge)
+        found = self._in_tasks(kernel, returns, sources, edge)
         if self._large is None:
-            return paths
-        return paths.unionByName(self._by_joins(sources, edge, with_path))
+            return found
+        return found.unionByName(self._by_joins(sources, edge, with_path))
 
     def farthest_pairs(self) -> DataFrame:
         """Each graph's least `source` and `node` with the most `hops` between them.
@@ -103,13 +103,14 @@ class Graphs:
     def edge_loads(self, sources: DataFrame | None = None) -> DataFrame:
         """Each edge's `load`: its share of the fewest-edge paths, over sources and all targets."""
         edge, returns = ["src", "dst"], "src string, dst string, load double"
-        loads = [
+        parts = [
             self.edges.select(*self.keys, *edge, F.lit(0.0).alias("load")),
             self._in_tasks(kernels.edge_loads, returns, sources, edge),
         ]
         if self._large is not None:
-            loads += frontier.edge_loads(self._large, self._large_sources(sources), self.keys)
-        return union_all(loads).groupBy(*self.keys, *edge).agg(F.sum("load").alias("load"))
+            marked = self._mark_sources(self._large, sources)
+            parts += loads.edge_loads(marked, [*self.keys, "piece"])
+        return union_all(parts).groupBy(*self.keys, *edge).agg(F.sum("load").alias("load"))
 
     def _mark_sources(self, edges: DataFrame, sources: DataFrame | None) -> DataFrame:
         """Add `source`, which is the edge's `src` if that is a source, and else null."""
@@ -126,7 +127,7 @@ class Graphs:
         self, sources: DataFrame | None, edge: list[Column | str], with_path: bool = False
     ) -> DataFrame:
         edges, starts = self._large.select(*self.keys, *edge), self._large_sources(sources)
-        return frontier.shortest_paths(edges, starts, self.keys, with_path)
+        return paths.shortest_paths(edges, starts, self.keys, with_path)
 
     def _in_tasks(
         self, kernel: Callable, returns: str, sources: DataFrame | None, edge: list[Column | str]
