@@ -224,6 +224,7 @@ class OddData:
             {
                 "arrid": arrid,
                 "arrname": name,
+                "zdaid": ("7", "07", "7", None)[int(arrid) % 4],
                 "zdaname": self.pick("Nord", "nord", "Sud", None),
                 "perimeter_lines": self.mostly([*tracked, tracked[0], None], [], None),
             }

@@ -1,4 +1,4 @@
-"""Running totals and row numbers for groups of any size.
+"""Running totals, row numbers and as-of joins for groups of any size.
 
 A window sends each group to one task, and one dataset or line can hold a third of all rows. Here
 the rows are cut into even slices of their sort order, the window runs inside each slice, and a
@@ -20,14 +20,16 @@ def running_totals(
     order: Sequence[Column | str],
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
+    minima: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add the named sums and maxima over each group's rows up to and including the current one.
+    """Add the named sums, maxima and minima over each group's rows up to the current one.
 
     Summed values must not be null.
     """
-    sums, maxima = sums or {}, maxima or {}
+    sums, maxima, minima = sums or {}, maxima or {}, minima or {}
     totals = [(name, F.sum, value) for name, value in sums.items()]
     totals += [(name, F.max, value) for name, value in maxima.items()]
+    totals += [(name, F.min, value) for name, value in minima.items()]
 
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -37,7 +39,7 @@ def running_totals(
         .withColumn("_slice", F.spark_partition_id())
         .withColumns({name: total(value).over(so_far) for name, total, value in totals})
     )
-    if sliced.where(F.col("_slice") > 0).isEmpty():
+    if len(sliced.inputFiles()) <= 1:
         return sliced.drop("_slice")
 
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -58,6 +60,7 @@ def running_totals(
     joined = join_null_safe(sliced, F.broadcast(carried), [*keys, "_slice"], "left")
     complete = {name: F.col(name) + F.zeroifnull(f"_carried.{name}") for name in sums}
     complete |= {name: F.greatest(name, f"_carried.{name}") for name in maxima}
+    complete |= {name: F.least(name, f"_carried.{name}") for name in minima}
     return joined.withColumns(complete).drop("_slice", "_earlier_slices", "_carried")
 
 
@@ -67,3 +70,18 @@ def number_rows(
     """Add the bigint column `name`, which numbers each group's rows from `start` without gaps."""
     counted = running_totals(df, keys, order, sums={name: F.lit(1)})
     return counted.withColumn(name, F.col(name) + (start - 1))
+
+
+def with_next_event(
+    probes: DataFrame, events: DataFrame, keys: Sequence[str], since: str, event: str
+) -> DataFrame:
+    """Add to each probe the least `event` of its group that isn't before the probe's `since`.
+
+    An event is a struct whose first field is its time. A probe without a time finds none. Probes
+    and events are gone through together from the latest on, so no pairs of them are formed.
+    """
+    time, is_probe = F.col(event)[events.schema[event].dataType.names[0]], F.col(event).isNull()
+    both = probes.unionByName(events.select(*keys, event), allowMissingColumns=True)
+    order = [F.coalesce(time, since).desc_nulls_first(), is_probe, F.xxhash64(*probes.columns)]
+    passed = running_totals(both, keys, order, minima={"_next": F.col(event)})
+    return passed.where(is_probe).select(*probes.columns, F.col("_next").alias(event))

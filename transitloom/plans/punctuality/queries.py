@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from transitloom.execution import scratch_folder
 from transitloom.jobs import analyses
 from transitloom.operators.live.disruptions import flatten_disruptions
-from transitloom.operators.punctuality import as_run, calls, delays, matching
+from transitloom.operators.punctuality import as_run, calls, connections, delays, matching
 from transitloom.sources.tables import read_feed, read_table
 
 
@@ -34,6 +34,13 @@ def segment_delay_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.segment_delay_gain(_calls(spark, data_dir))
 
 
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often planned changes between two lines failed at each interchange, and the time lost."""
+    stop_points = read_table(spark, data_dir, "stop_points")
+    planned = connections.planned_connections(_calls(spark, data_dir), stop_points)
+    return connections.missed_connections(planned)
+
+
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated delay percentiles by line and hour of day, with all totals."""
     return delays.approx_delay_quantiles(_calls(spark, data_dir))
