@@ -1,7 +1,10 @@
 """The table store and the scratch space."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
@@ -11,7 +14,8 @@ from pyspark.sql import functions as F
 from tests.support.compare import values_of
 from tests.support.odd_data import SLUGS
 from transitloom.execution import materialize, scratch_scope, shared_folder
-from transitloom.files import OwnFolder
+from transitloom.files import OwnFolder, SharedPath
+from transitloom.sources.manifests import Manifests
 from transitloom.sources.store import FOLDERS_PER_FOLD, TableStore
 
 
@@ -73,6 +77,37 @@ def test_a_second_writer_cannot_undo_the_first(reopen, table):
     assert content(reopen(), "rows") == [("a", 1)]
 
 
+def test_of_racing_writers_exactly_one_wins(spark, tmp_path):
+    writers, manifests = range(6), Manifests(SharedPath(spark, str(tmp_path)))
+    together = Barrier(len(writers))
+
+    def publish(number: int, writer: int) -> None:
+        together.wait()
+        manifests.publish(number, {"writer": writer})
+
+    # Looking first decides nothing: every writer is told that the name is still free.
+    for number in range(1, 6):
+        with mock.patch.object(SharedPath, "exists", return_value=False):
+            with ThreadPoolExecutor(len(writers)) as pool:
+                attempts = [pool.submit(publish, number, writer) for writer in writers]
+        errors = [type(attempt.exception()) for attempt in attempts]
+        assert errors.count(FileExistsError) == len(writers) - 1
+        assert manifests.newest() == {"writer": errors.index(type(None))}
+    assert not list(tmp_path.glob("*.draft"))
+
+
+@pytest.mark.parametrize(("hint", "listings"), [(None, 0), ("18", 0), ("", 1), ("99", 1)])
+def test_opening_lists_the_manifests_only_without_a_usable_hint(spark, tmp_path, hint, listings):
+    folder = SharedPath(spark, str(tmp_path))
+    for number in range(1, 21):
+        Manifests(folder).publish(number, {"commits": number})
+    if hint is not None:
+        (folder / "newest").write_text(hint, overwrite=True)
+    with mock.patch.object(folder, "names", wraps=folder.names) as listed:
+        assert Manifests(folder).newest() == {"commits": 20}
+    assert listed.call_count == listings
+
+
 def test_appends_are_folded_without_losing_or_doubling_rows(reopen, table):
     for number in range(FOLDERS_PER_FOLD + 1):
         rows = table(("a", number), *[("b", 0)] * (number < FOLDERS_PER_FOLD))

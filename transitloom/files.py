@@ -1,7 +1,26 @@
 """Small file operations on whatever file system Spark is configured for."""
 
+import errno
+import os
+import re
+import uuid
+
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Object stores rename by copying, but can refuse an upload whose name has been taken meanwhile.
+_CONDITIONAL_UPLOAD = "fs.option.create.conditional.overwrite"
+_OBJECT_STORES = ("gs", "s3", "s3a")
+_GLOB_SIGNS = re.compile(r"[\\*?{}\[\]]")
+
+
+def _fill(stream: JavaObject, text: str) -> None:
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
 
 class SharedPath:
     """A path on HDFS, an object store or a local disk, reached through Hadoop's file API."""
@@ -41,9 +60,12 @@ class SharedPath:
             if entry.isFile()
         )
 
-    def holds(self, pattern: str) -> bool:
-        """Whether a name in this folder matches the glob pattern."""
-        return bool(self._system.globStatus((self / pattern)._path))
+    def matches(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob pattern, which may span several levels."""
+        own = _GLOB_SIGNS.sub(r"\\\g<0>", self.location)
+        found = self._system.globStatus(SharedPath(self._spark, f"{own}/{pattern}")._path) or []
+        levels = pattern.count("/") + 1
+        return ["/".join(entry.getPath().toString().split("/")[-levels:]) for entry in found]
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)
@@ -52,18 +74,50 @@ class SharedPath:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Create this file; fail if it exists."""
-        stream = self._system.create(self._path, False)
+    def write_text(self, text: str, overwrite: bool = False) -> None:
+        """Create this file; fail if it exists, unless told to `overwrite` it."""
+        _fill(self._system.create(self._path, overwrite), text)
+
+    def publish_text(self, text: str) -> None:
+        """Create this file with all of its text or not at all.
+
+        The file system itself decides between racing writers, and all but one of them get
+        `FileExistsError`.
+        """
+        scheme = self._system.getUri().getScheme()
+        if scheme in _OBJECT_STORES:
+            return self._upload_if_absent(text, scheme)
+        drafts = OwnFolder(self._spark, f"{self.location}.{uuid.uuid4().hex}.draft")
         try:
-            stream.write(bytearray(text.encode()))
+            (draft := drafts / "text").write_text(text)
+            if scheme == "file" and draft._link_as(self):
+                return
+            if self.exists() or not self._system.rename(draft._path, self._path):
+                raise FileExistsError(self.location)
         finally:
-            stream.close()
+            drafts.remove()
 
-    def rename(self, target: "SharedPath") -> None:
-        """Give this file the name of `target`, which must not exist."""
-        if target.exists() or not self._system.rename(self._path, target._path):
-            raise FileExistsError(target.location)
+    def _upload_if_absent(self, text: str, scheme: str) -> None:
+        upload = self._system.createFile(self._path).overwrite(False).recursive()
+        if scheme == "s3a":
+            upload = upload.must(_CONDITIONAL_UPLOAD, "true")
+        try:
+            _fill(upload.build(), text)
+        except Py4JJavaError as error:
+            if self.exists():
+                raise FileExistsError(self.location) from error
+            raise
+
+    def _link_as(self, target: "SharedPath") -> bool:
+        """A local rename replaces its target, but a link never does. False without links."""
+        paths = [self._system.makeQualified(end._path).toUri().getPath() for end in (self, target)]
+        try:
+            os.link(*paths)
+        except OSError as error:
+            if error.errno in (errno.EPERM, errno.ENOTSUP, errno.ENOSYS):
+                return False
+            raise
+        return True
 
 
 class OwnFolder(SharedPath):

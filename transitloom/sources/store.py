@@ -1,36 +1,38 @@
 """Parquet tables that change together or not at all.
 
-    <folder>/<table>/commit=<id>/<column>=<value>/*.parquet
+    <folder>/<table>/commit=<id>/<column>=<value>/[part=<name>/]*.parquet
     <folder>/_manifests/<number>.json
 
 A commit writes new folders, then publishes a manifest naming the folders that make up each table.
-Readers follow the newest manifest, so an interrupted write is never seen. Nothing is overwritten.
-A store has one writer at a time; a second one fails instead of undoing the first.
+Readers follow the newest manifest, so an interrupted write is never seen. No data is overwritten.
+Of writers that started from the same manifest, exactly one commits and the others fail.
 
 Appending costs what it brings. Once a partition has eight folders of about as many batches each,
 the next append folds them into one. After n batches a partition thus has about log n times eight
 folders at most, and each row has been written about log n times.
 """
 
-import json
 import math
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from transitloom.execution import concurrently
 from transitloom.files import OwnFolder, SharedPath
+from transitloom.sources.manifests import Manifests
 from transitloom.sources.tables import EMPTY_PARTITION, empty_table, restore_columns
 
 FOLDERS_PER_FOLD = 8
 
+_PART = "part"
+
 
 @dataclass(frozen=True)
 class Keyed:
@@ -48,9 +50,18 @@ class Keyed:
         return self.name
 
 
+@dataclass(frozen=True)
+class Patch:
+    """Rows that supersede only some `folders`, and go to the subfolders that `part` names."""
+
+    rows: DataFrame
+    part: Column
+    folders: Sequence[str] = ()
+
+
 Table = str | Keyed
 # Rows, or a step that makes them. Steps run side by side, and each table is written once ready.
-Content = DataFrame | Callable[[], DataFrame]
+Content = DataFrame | Patch | Callable[[], DataFrame | Patch]
 
 
 class TableStore:
@@ -62,7 +73,7 @@ class TableStore:
 
     Spark sizes writing tasks by bytes, and so leaves hundreds of small folders to one task. For a
     table in `sections`, an SQL expression cuts each partition into sections instead, which are
-    dealt out over all tasks.
+    dealt out over all tasks. The tables in `keyed` are resolved even when given by name alone.
     """
 
     def __init__(
@@ -73,6 +84,7 @@ class TableStore:
         unpartitioned: Iterable[str] = (),
         keep_commits: int | None = None,
         sections: Mapping[str, str] | None = None,
+        keyed: Iterable[Keyed] = (),
     ):
         self.spark = spark
         self.folder = folder.rstrip("/")
@@ -80,11 +92,11 @@ class TableStore:
         self._unpartitioned = set(unpartitioned)
         self._keep_commits = keep_commits
         self._sections = sections or {}
+        self._keyed = {table.name: table for table in keyed}
         self._last_used: dict[OwnFolder, int] = {}
         self._root = SharedPath(spark, folder)
-        self._manifests = self._root / "_manifests"
-        published = [name for name in self._manifests.names() if name.endswith(".json")]
-        newest = json.loads((self._manifests / published[-1]).read_text()) if published else {}
+        self._manifests = Manifests(self._root / "_manifests")
+        newest = self._manifests.newest()
         self.commits: int = newest.get("commits", 0)
         self._tables: dict[str, dict] = newest.get("tables", {})
 
@@ -107,13 +119,38 @@ class TableStore:
             if if_missing is None:
                 raise FileNotFoundError(f"{self.folder} holds no table '{table}'")
             return empty_table(self.spark, if_missing)
-        settled, layered = [], []
+        table, settled, layered = self._keyed.get(table, table), [], []
         for value, folders in self._grouped(table, partial(self._partition_of, table)).items():
             if partitions is None or value in partitions:
                 needs_resolving = isinstance(table, Keyed) and len(folders) > 1
                 (layered if needs_resolving else settled).extend(folders)
-        rows = self._scan(table, settled)
-        return rows.unionByName(table.resolve(self._scan(table, layered))) if layered else rows
+        rows = self.scan(table, settled)
+        return rows.unionByName(table.resolve(self.scan(table, layered))) if layered else rows
+
+    def parts(self, table: Table, partitions: set[str] | None = None) -> list[tuple[str, str, str]]:
+        """The table's folders, each with its partition and its part, or '' for a whole one."""
+        return [
+            (folder, value, folder.partition(f"/{_PART}=")[2])
+            for value, folders in self._grouped(table, partial(self._partition_of, table)).items()
+            if partitions is None or value in partitions
+            for folder in folders
+        ]
+
+    def scan(self, table: Table, folders: list[str]) -> DataFrame:
+        """The rows in some of the table's folders, as they were written."""
+        schema = StructType.fromJson(self._tables[str(table)]["schema"])
+        if not folders:
+            return empty_table(self.spark, schema)
+        # One scan can't have folders of different depths.
+        whole = [folder for folder in folders if f"/{_PART}=" not in folder]
+        if 0 < len(whole) < len(folders):
+            return self.scan(table, whole).union(self.scan(table, sorted({*folders} - {*whole})))
+        base = f"{self.folder}/{table}"
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
+        if str(table) in self._unpartitioned:
+            return rows.select(*schema.names)
+        return restore_columns(rows, schema, self.partition_by)
 
     def commit(
         self,
@@ -124,7 +161,8 @@ class TableStore:
         """Write rows to several tables and make them visible at once.
 
         Rows in `append` are added. Rows in `replace` supersede an unpartitioned table whole, and
-        otherwise the partitions they belong to as well as those named in `emptied`.
+        otherwise the partitions they belong to as well as those named in `emptied`. A `Patch`
+        there supersedes its folders instead of its partitions.
         """
         emptied = set(emptied)
         steps = {t: partial(self._replace, t, rows, emptied) for t, rows in (replace or {}).items()}
@@ -144,9 +182,11 @@ class TableStore:
             live = self._live(table)
             in_use = {folder.partition("/")[0] for folder in live}
             for commit in (self._root / table).names():
-                names = (self._root / f"{table}/{commit}").names()
-                parts = [f"{commit}/{name}" for name in names if "=" in name]
-                written = [commit] if names and commit not in in_use else parts
+                if commit in in_use:
+                    written = self._subfolders(table, commit, "*=*/*=*")
+                    written = written or self._subfolders(table, commit, "*=*")
+                else:
+                    written = [commit] if (self._root / f"{table}/{commit}").names() else []
                 unused += [f"{self.folder}/{table}/{name}" for name in written if name not in live]
         return sorted(unused)
 
@@ -156,8 +196,10 @@ class TableStore:
         return dict.fromkeys(entry.get("folders", []), 1) | entry.get("batches", {})
 
     def _partition_of(self, table: Table, folder: str) -> str:
-        value = unquote(folder.rpartition("=")[2])
-        return "" if value == EMPTY_PARTITION or table in self._unpartitioned else value
+        if str(table) in self._unpartitioned:
+            return ""
+        value = unquote(folder.split("/")[1].partition("=")[2])
+        return "" if value == EMPTY_PARTITION else value
 
     def _grouped(self, table: Table, key: Callable[[str], object]) -> dict[object, list[str]]:
         groups = defaultdict(list)
@@ -165,27 +207,21 @@ class TableStore:
             groups[key(folder)].append(folder)
         return groups
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[str(table)]["schema"])
-        if not folders:
-            return empty_table(self.spark, schema)
-        base = f"{self.folder}/{table}"
-        reader = self.spark.read.schema(schema).option("basePath", base)
-        rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
-        if table in self._unpartitioned:
-            return rows.select(*schema.names)
-        return restore_columns(rows, schema, self.partition_by)
-
     def _replace(self, table: Table, content: Content, emptied: set[str]) -> dict:
         rows = content() if callable(content) else content
-        written, partition_of = self._write(table, rows), partial(self._partition_of, table)
-        superseded = emptied | set(map(partition_of, written))
-        live = self._live(table)
-        kept = {folder: live[folder] for folder in live if partition_of(folder) not in superseded}
+        live, partition_of = self._live(table), partial(self._partition_of, table)
+        if isinstance(rows, Patch):
+            for folder in rows.folders:
+                del live[folder]
+            rows, written = rows.rows, self._write(table, rows.rows, rows.part)
+        else:
+            written = self._write(table, rows)
+            emptied = emptied | set(map(partition_of, written))
+        kept = {folder: live[folder] for folder in live if partition_of(folder) not in emptied}
         return _entry(rows, kept | dict.fromkeys(written, 1))
 
     def _append(self, table: Table, content: Content) -> dict:
-        rows = content() if callable(content) else content
+        table, rows = self._keyed.get(table, table), content() if callable(content) else content
         live, partition_of = self._live(table), partial(self._partition_of, table)
 
         def tier_of(folder: str) -> tuple[str, int]:
@@ -194,7 +230,7 @@ class TableStore:
         tiers = self._grouped(table, tier_of).values()
         folded = [folder for tier in tiers if len(tier) >= FOLDERS_PER_FOLD for folder in tier]
         if folded:
-            rows = rows.unionByName(self._scan(table, folded))
+            rows = rows.unionByName(self.scan(table, folded), allowMissingColumns=True)
         if isinstance(table, Keyed):
             rows = table.resolve(rows)
         batches = defaultdict(lambda: 1)
@@ -203,31 +239,28 @@ class TableStore:
         written = {folder: batches[partition_of(folder)] for folder in self._write(table, rows)}
         return _entry(rows, live | written)
 
-    def _folders_of(self, table: Table, commit: str) -> list[str]:
-        if table in self._unpartitioned:
-            return [commit]
-        names = (self._root / f"{table}/{commit}").names()
-        return [f"{commit}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
+    def _subfolders(self, table: Table, commit: str, pattern: str) -> list[str]:
+        return [f"{commit}/{name}" for name in (self._root / f"{table}/{commit}").matches(pattern)]
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, part: Column | None = None) -> list[str]:
         commit = f"commit={self.commits + 1}-{uuid.uuid4().hex}"
         target = OwnFolder(self.spark, f"{self.folder}/{table}/{commit}", lasting=True)
         if self._keep_commits is not None:
             self._last_used[target] = self.commits + 1
-        by = [] if table in self._unpartitioned else [self.partition_by]
+        by = [] if str(table) in self._unpartitioned else [self.partition_by]
+        if part is not None:
+            rows, by = rows.withColumn(_PART, part), [*by, _PART]
         if section := self._sections.get(str(table)):
             tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             placed = rows.repartition(tasks, *by, F.expr(section))
         else:
             placed = rows.hint("rebalance", *by)
         placed.write.partitionBy(by).parquet(target.location, mode="append")
-        return self._folders_of(table, commit)
+        return self._subfolders(table, commit, "/".join(["*=*"] * len(by))) if by else [commit]
 
     def _publish(self, tables: dict[str, dict]) -> None:
         number = self.commits + 1
-        draft = self._manifests / f"{uuid.uuid4().hex}.draft"
-        draft.write_text(json.dumps({"commits": number, "tables": tables}))
-        draft.rename(self._manifests / f"{number:010d}.json")
+        self._manifests.publish(number, {"commits": number, "tables": tables})
         self.commits, self._tables = number, tables
 
     def _free_own_folders(self) -> None:

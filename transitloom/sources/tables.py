@@ -49,7 +49,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     path = f"{data_dir}/{name}.parquet"
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if name != "daily_calls" or not SharedPath(spark, path).holds("????-??-??.parquet"):
+    if name != "daily_calls" or not SharedPath(spark, path).matches("????-??-??.parquet"):
         return rows
     undated = F.raise_error(F.concat(F.lit("No date for the calls in "), "_metadata.file_path"))
     return rows.withColumn("file_date", F.coalesce("file_date", date_in_file_name(), undated))
@@ -60,18 +60,22 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_timetable_file(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_timetable_file(
+    spark: SparkSession, data_dir: str, name: str, wanted: Column | None = None
+) -> DataFrame:
     """Read one file of all unpacked snapshots, which are merged in order of publication."""
     records = read_table(spark, data_dir, f"gtfs_{name}")
+    if wanted is not None:
+        records = records.where(wanted)
     if name == "stop_times":
         # Spread by trip, so that this takes the place of the shuffle that gathers a trip's calls.
         records = spread(records, "slug", "snapshot_at", "trip_id")
     return records.withColumn("snapshot_no", F.unix_micros("snapshot_at"))
 
 
-def read_feed(spark: SparkSession, data_dir: str) -> Feed:
-    """Read all unpacked snapshots."""
-    return Feed(spark, partial(read_timetable_file, spark, data_dir))
+def read_feed(spark: SparkSession, data_dir: str, wanted: Column | None = None) -> Feed:
+    """Read all unpacked snapshots, or the records `wanted`, which may also be chosen by file."""
+    return Feed(spark, partial(read_timetable_file, spark, data_dir, wanted=wanted))
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
