@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from transitloom.execution import materialize, scratch_scope
 from transitloom.jobs.history import open_history, read_history
 from transitloom.operators.timetable import publishing
-from transitloom.sources.archives import archive_feed, unpack_archives
-from transitloom.sources.zipping import read_feed_archives, write_feed_archives
+from transitloom.sources.archives import archive_feed, unpack_files
+from transitloom.sources.zipping import list_feed_archives, write_feed_archives
 
 
 def export_feeds(
@@ -37,8 +37,8 @@ def export_feeds(
 def exported_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Every trip of the exported archives in a folder, with its mode, days and calls."""
     numbered = {"resource_id": F.monotonically_increasing_id()}
-    archives = materialize(read_feed_archives(spark, folder).withColumns(numbered))
+    archives = materialize(list_feed_archives(spark, folder).withColumns(numbered))
     only_snapshot = {"snapshot_no": F.lit(0), "snapshot_at": F.lit(None).cast("timestamp")}
-    snapshots = archives.drop("archive").withColumns(only_snapshot)
-    unpacked = materialize(unpack_archives(archives), partition_by="file")
+    snapshots = archives.drop("path").withColumns(only_snapshot)
+    unpacked = materialize(unpack_files(archives), partition_by="file")
     return publishing.describe_trips(archive_feed(unpacked, snapshots))

@@ -16,6 +16,7 @@ from transitloom.sources.archives import (
     records_of,
     typed_cells,
     unpack_archives,
+    without_damaged,
 )
 from transitloom.sources.gtfs import (
     CALENDAR_FILES,
@@ -26,6 +27,8 @@ from transitloom.sources.gtfs import (
     Field,
 )
 
+FAILED_STATUSES = ["bad_zip", "missing_file", "missing_column", "bad_number"]
+
 
 def _of_file(values: dict[str, list], element_type: str) -> Column:
     """The list that goes with a row's file."""
@@ -63,8 +66,7 @@ def _missing_columns() -> Column:
 def validate_archives(archives: DataFrame, unpacked: DataFrame) -> DataFrame:
     """Add each archive's `status`, the `files` found in it and their number of `records`.
 
-    The status is the first that applies of 'bad_zip', 'missing_file', 'missing_column' and
-    'bad_number', or else 'ok'.
+    The status is the first that applies of the `FAILED_STATUSES`, or else 'ok'.
     """
     per_file = unpacked.groupBy("resource_id", "file").agg(
         F.count_if(~is_header()).alias("records"),
@@ -113,6 +115,7 @@ def column_coverage(archives: DataFrame) -> DataFrame:
         .groupBy(*column)
         .agg(*(F.max(name).alias(name) for name in ["column_name", "cells", "filled_cells"]))
     )
+    columns = without_damaged(columns)
     files = columns.groupBy("file").agg(F.count_distinct("resource_id").alias("with_file"))
     return (
         columns.where(F.col("place").isNotNull())
@@ -153,7 +156,8 @@ def archive_problems(unpacked: DataFrame) -> DataFrame:
         .when(is_header(), missing)
         .otherwise(F.transform(bad_cells, bad_cell))
     )
-    return unpacked.select("resource_id", "file", "line_no", F.inline(problems))
+    found = unpacked.select("resource_id", "file", "line_no", F.inline(problems))
+    return without_damaged(materialize(found))
 
 
 def archive_stops(unpacked: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitloom.execution import ship_with_tasks, spread
+from transitloom.execution import materialize, ship_with_tasks, spread
 from transitloom.functions.codes import UNLISTED_CODE
 from transitloom.functions.numbers import parse_double, parse_int
 from transitloom.sources import unzip
 from transitloom.sources.gtfs import FILES, SNAPSHOT, Feed
+from transitloom.sources.task_files import stream_rows
 
 ship_with_tasks(unzip)
 
@@ -19,6 +20,8 @@ _PARSERS = {
     "int": parse_int,
     "double": parse_double,
 }
+_UNPACKED = "resource_id bigint, file string, line_no bigint, cells array<string>"
+_DECLARED = {file: [field.name for field in fields] for file, fields in FILES.items()}
 
 
 def unpack_archives(
@@ -31,19 +34,39 @@ def unpack_archives(
 
     A file is the archive's first entry whose name ends like it. Its line 0 holds the header's
     names. Cells follow the declared columns or, with `as_published`, that header. An unreadable
-    archive gives a single row without a file, whose one cell is the error. `only` limits the work
+    archive gives a row without a file, whose one cell is the error. Each file is inflated only
+    once, so records may come before that row; `without_damaged` drops them. `only` limits the work
     to the resource ids it holds.
     """
-    wanted = {
-        file: None if as_published else [field.name for field in FILES[file]] for file in files
-    }
+    wanted = {file: None if as_published else _DECLARED[file] for file in files}
     packed = spread(archives.select("resource_id", "archive"), "resource_id")
     if only is not None:
         packed = packed.join(only, "resource_id", "left_semi")
-    return packed.mapInArrow(
-        partial(unzip.split_archives, list(FILES), wanted),
-        "resource_id bigint, file string, line_no bigint, cells array<string>",
-    )
+    return packed.mapInArrow(partial(unzip.split_archives, list(FILES), wanted), _UNPACKED)
+
+
+def unpack_files(archives: DataFrame, task_bytes: int = 64 << 20) -> DataFrame:
+    """As `unpack_archives`, for the archives that lie at the `path` of each `resource_id`.
+
+    The work is planned from the archives' directories, in tasks of about `task_bytes` of CSV. Each
+    file of an archive is streamed by some task, which reads only that file's range of bytes, so
+    no row and no task ever holds an archive.
+    """
+    located = spread(archives.select("resource_id", "path"), "resource_id")
+    returns = "resource_id bigint, path string, file string, size bigint"
+    members = materialize(stream_rows(located, partial(unzip.list_members, list(FILES)), returns))
+    count, size = members.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    cores = archives.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(size // task_bytes, count), cores)
+    dealt = members.drop("size").repartition(tasks, "resource_id", "file")
+    return dealt.mapInArrow(partial(unzip.split_members, _DECLARED), _UNPACKED)
+
+
+def without_damaged(rows: DataFrame) -> DataFrame:
+    """Of an archive that has a row without a file, keep only that. `rows` is scanned twice."""
+    is_error = F.col("file").isNull()
+    damaged = rows.where(is_error).select(F.col("resource_id").alias("damaged"))
+    return rows.join(damaged, (F.col("resource_id") == F.col("damaged")) & ~is_error, "left_anti")
 
 
 def is_header() -> Column:

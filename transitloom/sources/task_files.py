@@ -5,14 +5,16 @@ Locations are URIs that PyArrow can open from every executor, such as `hdfs:`, `
 """
 
 import hashlib
+import io
 import re
 import sys
 import uuid
 from collections.abc import Callable, Iterator
-from itertools import batched
+from itertools import batched, pairwise
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -37,6 +39,52 @@ def open_for_ranges(location: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
+class StorageError(Exception):
+    """The storage failed, which says nothing about the file. The task fails and is tried again."""
+
+
+class _Ranges(io.RawIOBase):
+    def __init__(self, location: str):
+        self._location, self._file, self._at = location, open_for_ranges(location), 0
+        self.size = self._file.size()
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        if (at := offset + (0, self._at, self.size)[whence]) < 0:
+            raise OSError("The file is too short.")
+        self._at = at
+        return at
+
+    def readinto(self, buffer: memoryview) -> int:
+        if (length := min(len(buffer), self.size - self._at)) <= 0:
+            return 0
+        try:
+            data = self._file.read_at(length, self._at)
+        except OSError as error:
+            raise StorageError(self._location) from error
+        buffer[: len(data)], self._at = data, self._at + len(data)
+        return len(data)
+
+
+def open_seekable(location: str) -> io.BufferedReader:
+    """Open a file for a parser, whose own errors can then be told from a `StorageError`."""
+    ranges = _Ranges(location)
+    return io.BufferedReader(ranges, min(ranges.size + 1, 1 << 20))
+
+
+def files_at(location: str) -> list[str]:
+    """The names of the files in a folder, or just '' if the location is a file itself."""
+    system, path = _resolve(location)
+    if system.get_file_info(path).is_file:
+        return [""]
+    return [each.base_name for each in system.get_file_info(fs.FileSelector(path)) if each.is_file]
+
+
 class Draft:
     """A file that is written under a hidden name and appears whole.
 
@@ -85,3 +133,13 @@ def stream_rows(df: DataFrame, step: Callable[[Rows], Rows], returns: str) -> Da
             yield pa.RecordBatch.from_pylist(list(results), schema)
 
     return df.mapInArrow(run, returns)
+
+
+def runs_of(
+    batches: Iterator[pa.RecordBatch], *keys: str
+) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Cut batches wherever a key changes, and give each run with the values of its keys."""
+    for batch in batches:
+        ends = {end for key in keys for end in pc.run_end_encode(batch[key]).run_ends.to_pylist()}
+        for start, end in pairwise([0, *sorted(ends)]):
+            yield tuple(batch[key][start].as_py() for key in keys), batch[start:end]

@@ -7,12 +7,15 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import batched, chain
+from itertools import chain
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from transitloom.sources.task_files import Rows, open_seekable
+
 HEADER_LINE = 0
 
 _CELLS = pa.list_(pa.string())
@@ -36,44 +39,34 @@ _UNREADABLE = (
 )
 
 Columns = Sequence[str] | None
+Batches = Iterator[pa.RecordBatch]
+# A run of lines, with its archive, its file and the number of its first line.
+_Piece = tuple[int, str | None, int, pa.ListArray]
 
 
-def _open_text(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> io.TextIOWrapper:
-    return io.TextIOWrapper(archive.open(entry), encoding="utf-8-sig", newline="")
-
-
-def _has_quotes(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> bool:
-    """Read an entry to its end, which raises if it is damaged."""
-    try:
-        with _open_text(archive, entry) as text:
-            quoted = False
-            while chunk := text.read(_CHUNK_CHARACTERS):
-                quoted |= '"' in chunk
-            return quoted
-    except UnicodeDecodeError as error:
-        raise ValueError(f"{entry.filename} is not UTF-8") from error
-
-
-def _checked_entries(
-    archive: zipfile.ZipFile, files: Iterable[str]
-) -> dict[str, tuple[zipfile.ZipInfo, bool]]:
-    """Each file's first entry, read through once so that a bad archive yields no record at all."""
+def _first_entries(archive: zipfile.ZipFile, files: Iterable[str]) -> dict[str, zipfile.ZipInfo]:
     entries = {}
     for entry in archive.infolist():
         for file in files:
-            if file not in entries and entry.filename.endswith(f"{file}.txt"):
-                entries[file] = entry, _has_quotes(archive, entry)
+            if entry.filename.endswith(f"{file}.txt"):
+                entries.setdefault(file, entry)
     return entries
 
 
-def _record_blocks(text: io.TextIOWrapper, quoted: bool) -> Iterator[pa.ListArray]:
-    """The cells of all lines that aren't empty. Without quotes, Arrow splits whole blocks."""
-    if quoted:
-        for records in batched(filter(None, csv.reader(text)), _BATCH_RECORDS):
-            yield pa.array(records, _CELLS)
-        return
+def _quoted_records(block: str, rest: io.TextIOWrapper) -> Iterator[list[str]]:
+    """The records that begin in a block; a quoted line break may carry the last one beyond it."""
+    lines = io.StringIO(block, newline="")
+    records = csv.reader(chain(lines, iter(rest.readline, "")))
+    while lines.tell() < len(block):
+        yield next(records)
+
+
+def _record_blocks(text: io.TextIOWrapper) -> Iterator[pa.ListArray]:
+    """The cells of all lines that aren't empty. Arrow splits each block that has no quote."""
     while block := text.read(_CHUNK_CHARACTERS) + text.readline():
-        if lines := list(filter(None, block.replace("\r", "\n").split("\n"))):
+        if '"' in block:
+            yield pa.array(filter(None, _quoted_records(block, text)), _CELLS)
+        elif lines := list(filter(None, block.replace("\r", "\n").split("\n"))):
             yield pc.split_pattern(pa.array(lines, pa.string()), ",")
 
 
@@ -100,25 +93,28 @@ def _lines(blocks: Iterator[pa.ListArray], columns: Columns) -> Iterator[pa.List
 
 
 def _pieces(
-    resource_id: int, content: bytes | None, files: Iterable[str], wanted: Mapping[str, Columns]
-) -> Iterator[tuple[int, str | None, int, pa.ListArray]]:
-    """Runs of lines, each with its archive, its file and the number of its first line."""
+    resource_id: int, source: BinaryIO, files: Iterable[str], wanted: Mapping[str, Columns]
+) -> Iterator[_Piece]:
+    """Inflate each of the files once. The first damage ends them with a piece that names it."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        entries = _checked_entries(archive, files)
+        archive = zipfile.ZipFile(source)
+        for file, entry in _first_entries(archive, files).items():
+            with io.TextIOWrapper(archive.open(entry), encoding="utf-8-sig", newline="") as text:
+                try:
+                    line_no = HEADER_LINE
+                    if file in wanted:
+                        for cells in _lines(_record_blocks(text), wanted[file]):
+                            yield resource_id, file, line_no, cells
+                            line_no += len(cells)
+                    while text.read(_CHUNK_CHARACTERS):
+                        pass
+                except UnicodeDecodeError as error:
+                    raise ValueError(f"{entry.filename} is not UTF-8") from error
     except _UNREADABLE as error:
         yield resource_id, None, HEADER_LINE, pa.array([[str(error)]], _CELLS)
-        return
-    for file, (entry, quoted) in entries.items():
-        if file in wanted:
-            with _open_text(archive, entry) as text:
-                line_no = HEADER_LINE
-                for cells in _lines(_record_blocks(text, quoted), wanted[file]):
-                    yield resource_id, file, line_no, cells
-                    line_no += len(cells)
 
 
-def _as_batch(pieces: list[tuple]) -> pa.RecordBatch:
+def _as_batch(pieces: list[_Piece]) -> pa.RecordBatch:
     resource_ids, files, first_lines, cells = zip(*pieces)
     piece = np.repeat(np.arange(len(pieces)), list(map(len, cells)))
     file = pa.array(files, pa.string()).take(piece)
@@ -128,18 +124,50 @@ def _as_batch(pieces: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch(columns, schema=_SCHEMA)
 
 
-def split_archives(
-    files: Iterable[str], wanted: Mapping[str, Columns], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Check all `files` of each archive and stream out the records of the `wanted` ones."""
+def _as_batches(pieces: Iterator[_Piece]) -> Batches:
     csv.field_size_limit(sys.maxsize)
     gathered, records = [], 0
-    for batch in batches:
-        for resource_id, content in zip(batch["resource_id"], batch["archive"]):
-            for piece in _pieces(resource_id.as_py(), content.as_py(), files, wanted):
-                gathered.append(piece)
-                if (records := records + len(piece[-1])) >= _BATCH_RECORDS:
-                    yield _as_batch(gathered)
-                    gathered, records = [], 0
+    for piece in pieces:
+        gathered.append(piece)
+        if (records := records + len(piece[-1])) >= _BATCH_RECORDS:
+            yield _as_batch(gathered)
+            gathered, records = [], 0
     if gathered:
         yield _as_batch(gathered)
+
+
+def split_archives(files: Iterable[str], wanted: Mapping[str, Columns], rows: Batches) -> Batches:
+    """Check all `files` of each row's archive and stream out the records of the `wanted` ones."""
+    return _as_batches(
+        piece
+        for batch in rows
+        for resource_id, content in zip(batch["resource_id"], batch["archive"])
+        for piece in _pieces(resource_id.as_py(), io.BytesIO(content.as_py()), files, wanted)
+    )
+
+
+def list_members(files: Iterable[str], archives: Rows) -> Rows:
+    """Each `file` of the archive at each `path` with its inflated `size`, from its directory alone.
+
+    An archive whose directory is unreadable has one row without a file.
+    """
+    for archive in archives:
+        with open_seekable(archive["path"]) as source:
+            try:
+                entries = _first_entries(zipfile.ZipFile(source), files)
+                sizes = {file: min(entry.file_size, 1 << 48) for file, entry in entries.items()}
+            except _UNREADABLE:
+                sizes = {None: 0}
+        yield from (archive | {"file": file, "size": size} for file, size in sizes.items())
+
+
+def split_members(wanted: Mapping[str, Columns], members: Batches) -> Batches:
+    """Stream out the records of the listed members, reading only their ranges of the archives."""
+
+    def pieces(resource_id: int, path: str, file: str | None) -> Iterator[_Piece]:
+        with open_seekable(path) as source:
+            yield from _pieces(resource_id, source, [file] if file else [], wanted)
+
+    return _as_batches(
+        piece for batch in members for member in batch.to_pylist() for piece in pieces(**member)
+    )

@@ -1,25 +1,36 @@
-"""Writing timetable archives. Spark formats and sorts the records; tasks only zip the lines."""
+"""Writing timetable archives.
+
+Spark formats the records and sorts them into even ranges, and each task compresses its range. So a
+dataset of any size is compressed by many tasks, and one only strings the finished chunks together.
+"""
 
 import sys
-import zipfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial
-from itertools import groupby
+from itertools import chain, count, groupby
 from operator import itemgetter
 from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitloom.execution import ship_with_tasks
+from transitloom.execution import materialize, ship_with_tasks
 from transitloom.files import OwnFolder
 from transitloom.operators.rows import union_all
+from transitloom.sources import zip_format
+from transitloom.sources.folders import list_files
 from transitloom.sources.gtfs import FILES
-from transitloom.sources.task_files import Draft, Rows, stream_rows
+from transitloom.sources.task_files import Draft, Rows, runs_of, stream_rows
+from transitloom.sources.zip_format import Chunk, deflate, write_zip
 
 ship_with_tasks(sys.modules[__name__])
+ship_with_tasks(zip_format)
 
 _PREFIX = "timetable-"
+_CHUNK = "slug string, file string, chunk_no bigint, deflated binary, size bigint, crc bigint"
 
 
 def _cell(name: str) -> Column:
@@ -28,45 +39,70 @@ def _cell(name: str) -> Column:
     return F.when(text.rlike(r'[",\r\n]|^\s|\s$'), quoted).otherwise(text)
 
 
-def _zip_lines(folder: str, headers: dict[str, str], lines: Rows) -> Rows:
-    for slug, own in groupby(lines, itemgetter("slug")):
-        draft, unwritten = Draft(folder), dict(headers)
-        with zipfile.ZipFile(draft.stream, "w", zipfile.ZIP_DEFLATED) as archive:
-            for file, records in groupby(own, itemgetter("file")):
-                with archive.open(f"{file}.txt", "w", force_zip64=True) as member:
-                    member.write(unwritten.pop(file).encode())
-                    for record in records:
-                        member.write(record["line"])
-            for file, header in unwritten.items():
-                archive.writestr(f"{file}.txt", header)
+def _deflate_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    numbers = count(TaskContext.get().partitionId() << 32)
+    for (slug, file), run in runs_of(batches, "slug", "file"):
+        lines = pa.ListArray.from_arrays([0, len(run)], run["line"].cast(pa.binary()))
+        chunk = deflate(pc.binary_join(lines, b"")[0].as_py())
+        place = {"slug": slug, "file": file, "chunk_no": next(numbers)}
+        yield pa.RecordBatch.from_pylist([place | chunk._asdict()])
+
+
+def _members(headers: dict[str, bytes], chunks: Rows) -> Iterator[tuple[str, Iterator[Chunk]]]:
+    unwritten = dict(headers)
+    for file, own in groupby(chunks, itemgetter("file")):
+        records = (Chunk(row["deflated"], row["size"], row["crc"]) for row in own)
+        yield f"{file}.txt", chain([deflate(unwritten.pop(file))], records)
+    yield from ((f"{file}.txt", [deflate(header)]) for file, header in unwritten.items())
+
+
+def _join_chunks(folder: str, headers: dict[str, bytes], chunks: Rows) -> Rows:
+    for slug, own in groupby(chunks, itemgetter("slug")):
+        draft = Draft(folder)
+        write_zip(draft.stream, _members(headers, own))
         yield {"file": draft.publish(f"{_PREFIX}{quote(slug, safe='')}.zip")}
 
 
-def write_feed_archives(files: Mapping[str, DataFrame], folder: str) -> None:
-    """Write the records of each `slug` to `timetable-<slug>.zip` in a new folder.
+def _columns(file: str) -> list[str]:
+    return [field.name for field in FILES[file]]
 
-    Every archive has all the given files, with the columns that `FILES` declares and nulls as
-    empty cells. A task streams one archive at a time. The file `_SUCCESS` is written last.
+
+def deflated_chunks(files: Mapping[str, DataFrame]) -> DataFrame:
+    """The records as compressed runs of CSV lines, which `chunk_no` puts in order.
+
+    Its upper 32 bits number the task. The borders between tasks come from a sample, so the result
+    is written before anything relies on them.
     """
-    names = {file: [field.name for field in FILES[file]] for file in files}
 
     def lines_of(file: str, records: DataFrame) -> DataFrame:
-        line = F.concat(F.concat_ws(",", *map(_cell, names[file])), F.lit("\r\n")).cast("binary")
+        line = F.concat(F.concat_ws(",", *map(_cell, _columns(file))), F.lit("\r\n"))
         call_no = F.col("stop_sequence") if file == "stop_times" else F.lit(0)
-        chosen = records.select("slug", F.lit(file), names[file][0], call_no, line)
+        chosen = records.select("slug", F.lit(file), _columns(file)[0], call_no, line)
         return chosen.toDF("slug", "file", "id", "call_no", "line")
 
     lines = union_all([lines_of(file, records) for file, records in files.items()])
-    ordered = lines.repartition("slug").sortWithinPartitions(lines.columns).drop("id", "call_no")
-    target = OwnFolder(lines.sparkSession, folder, lasting=True)
-    headers = {file: ",".join(columns) + "\r\n" for file, columns in names.items()}
-    written = stream_rows(ordered, partial(_zip_lines, target.qualified, headers), "file string")
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = lines.repartitionByRange(tasks, *lines.columns).sortWithinPartitions(lines.columns)
+    return materialize(ordered.drop("id", "call_no").mapInArrow(_deflate_lines, _CHUNK))
+
+
+def write_feed_archives(files: Mapping[str, DataFrame], folder: str) -> None:
+    """Write the records of each `slug` to `timetable-<slug>.zip` in a new folder.
+
+    Every archive has all the given files, with the columns that `FILES` declares and nulls as
+    empty cells. The file `_SUCCESS` is written last.
+    """
+    chunks = deflated_chunks(files).repartition("slug").sortWithinPartitions("slug", "chunk_no")
+    target = OwnFolder(chunks.sparkSession, folder, lasting=True)
+    headers = {file: (",".join(_columns(file)) + "\r\n").encode() for file in files}
+    written = stream_rows(chunks, partial(_join_chunks, target.qualified, headers), "file string")
     written.write.format("noop").mode("append").save()
     (target / "_SUCCESS").write_text("")
 
 
-def read_feed_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The `slug` and the `archive` of each file that `write_feed_archives` left in a folder."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"{_PREFIX}*.zip").load(folder)
-    slug = F.url_decode(F.regexp_extract("path", rf"/{_PREFIX}([^/]*)\.zip\z", 1))
-    return files.select(slug.alias("slug"), F.col("content").alias("archive"))
+def list_feed_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The `slug` and the `path` of each archive that `write_feed_archives` left in a folder."""
+    pattern = rf"\A{_PREFIX}(.*)\.zip\z"
+    slug = F.url_decode(F.regexp_extract("file_name", pattern, 1))
+    files = list_files(spark, folder).where(F.isnull("subfolder"))
+    return files.where(F.col("file_name").rlike(pattern)).select(slug.alias("slug"), "path")
