@@ -103,6 +103,22 @@ def test_call_files_are_imported_once_and_again_when_rewritten(spark, tmp_path):
     ]
 
 
+def test_a_bad_rewrite_changes_neither_a_stored_day_nor_its_run(spark, tmp_path):
+    paths = [tmp_path / "files" / f"2025-03-2{day}.parquet" for day in range(4)]
+    for path in paths:
+        write_file(path, call("A", "kept"))
+    import_call_files(spark, str(tmp_path / "files"), str(tmp_path / "store"))
+
+    pq.write_table(pa.table({"another": pa.array([], pa.string())}), paths[0])
+    paths[1].write_bytes(b"deliberately not Parquet")
+    write_file(paths[2], call("A", "mistyped") | {"longtrain": "yes"})
+    pq.write_table(pq.read_table(paths[3]).slice(0, 0), paths[3])
+    store = import_call_files(spark, str(tmp_path / "files"), str(tmp_path / "store"))
+    assert values_of(store.read(CALLS), "dest_name") == [("kept",)] * 3
+    logged = values_of(store.read(CALL_FILES), "file_date", "reason", "run_no")
+    assert [entry[1:] for entry in logged] == [*[("unreadable", 1)] * 3, (None, 2)]
+
+
 def test_an_imported_disruption_wins_only_with_a_later_end(spark, tmp_path):
     # A reading that the clocks of the tests' own time zone skip.
     skipped = datetime(2025, 3, 9, 2, 30)

@@ -1,8 +1,9 @@
 """Taking folders of daily files over into the store of the real-time collectors.
 
 Each import is one commit, which also stores a log of the folder's files: their size and time of
-change, the `run_no` that last took each up, and the `reason` if it couldn't be used. Files that
-haven't changed since they were imported aren't read again, and unreadable ones are tried anew.
+change, the `reason` if one couldn't be used, and the `run_no` that last stored its rows or, if none
+has, first saw it. Files that haven't changed since they were imported aren't read again.
+Unreadable ones change no stored day and are tried anew.
 """
 
 import logging
@@ -42,7 +43,13 @@ _Commit = Callable[[DataFrame, set[str], DataFrame], None]
 
 
 def _import(
-    store: TableStore, folder: str, prefix: str, schema: str, file_log: str, commit: _Commit
+    store: TableStore,
+    folder: str,
+    prefix: str,
+    schema: str,
+    keys: list[str],
+    file_log: str,
+    commit: _Commit,
 ) -> None:
     spark, logged = store.spark, {}
     for *fields, run_no in store.read(file_log, if_missing=_FILE_LOG_SCHEMA).collect():
@@ -50,7 +57,7 @@ def _import(
     changed = [file for file in list_daily_files(spark, folder, prefix) if file not in logged]
     with scratch_scope(spark):
         wanted = {file.file_name for file in changed if file.reason is None}
-        rows, unreadable = read_daily_files(spark, folder, wanted, schema)
+        rows, unreadable = read_daily_files(spark, folder, wanted, schema, keys)
         judged = {
             file._replace(reason="unreadable") if file.file_name in unreadable else file
             for file in changed
@@ -59,7 +66,9 @@ def _import(
         if not news and file_log in store:
             return
         entries = {file.file_name: (*file, run_no) for file, run_no in logged.items()}
-        entries |= {file.file_name: (*file, store.commits + 1) for file in news}
+        for file in news:
+            earlier = entries.get(file.file_name) if file.reason else None
+            entries[file.file_name] = (*file, earlier[-1] if earlier else store.commits + 1)
         dates = {file.file_date.isoformat() for file in news if file.reason is None}
         commit(rows, dates, spark.createDataFrame(list(entries.values()), _FILE_LOG_SCHEMA))
     for file in sorted(file for file in news if file.reason):
@@ -77,7 +86,7 @@ def import_call_files(spark: SparkSession, folder: str, store_dir: str) -> Table
     def commit(rows: DataFrame, dates: set[str], files: DataFrame) -> None:
         store.commit({CALLS: imported_days(rows, store, dates), CALL_FILES: files}, emptied=dates)
 
-    _import(store, folder, "", CALL_FILE_SCHEMA, CALL_FILES, commit)
+    _import(store, folder, "", CALL_FILE_SCHEMA, ["journey_ref", "stop_ref"], CALL_FILES, commit)
     return store
 
 
@@ -121,5 +130,6 @@ def import_disruption_files(spark: SparkSession, folder: str, store_dir: str) ->
         }
         store.commit({DISRUPTION_FILES: files}, tables)
 
-    _import(store, folder, "traffic-", _DISRUPTION_FILE_SCHEMA, DISRUPTION_FILES, commit)
+    keys = ["id", "end"]
+    _import(store, folder, "traffic-", _DISRUPTION_FILE_SCHEMA, keys, DISRUPTION_FILES, commit)
     return store

@@ -4,13 +4,12 @@ import datetime
 import re
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitloom.execution import materialize
 from transitloom.files import SharedPath
+from transitloom.sources.folders import dealt_out, is_whole, with_footers
 from transitloom.sources.tables import date_in_file_name, empty_table
 
 
@@ -44,28 +43,24 @@ def list_daily_files(spark: SparkSession, folder: str, prefix: str = "") -> list
 
 
 def read_daily_files(
-    spark: SparkSession, folder: str, names: set[str], schema: str
+    spark: SparkSession, folder: str, names: set[str], schema: str, keys: list[str]
 ) -> tuple[DataFrame, set[str]]:
     """The rows of the named files with their `file_date`, and the names of the unreadable ones.
 
-    A file is unreadable if reading any of it fails or if it has none of the columns. It gives no
-    row at all, so a day is never taken over in part.
+    A file is unreadable if reading any of it fails or if its schema lacks one of the `keys`, even
+    if it has no rows. It gives no row at all, so a day is never taken over in part.
     """
-    unreadable: set[str] = set()
-    while remaining := names - unreadable:
-        scan = spark.read.schema(schema).parquet(*(f"{folder}/{name}" for name in remaining))
-        dated = {"file_date": date_in_file_name(), "file_name": F.col("_metadata.file_name")}
-        try:
-            rows = materialize(scan.withColumns(dated))
-        except (PySparkException, Py4JJavaError) as error:
-            reported = "".join(re.findall("FAILED_READ_FILE.*", str(error)))
-            failed = {name for name in remaining if f"/{name}" in reported}
-            if not failed:
-                raise
-            unreadable |= failed
-            continue
-        filled = F.greatest(*(F.col(name).isNotNull() for name in scan.columns))
-        checked = rows.groupBy("file_name").agg(F.bool_or(filled)).collect()
-        foreign = {name for name, has_values in checked if not has_values}
-        return rows.where(~F.col("file_name").isin(foreign)).drop("file_name"), unreadable | foreign
-    return empty_table(spark, f"{schema}, file_date date"), unreadable
+    if not names:
+        return empty_table(spark, f"{schema}, file_date date"), set()
+    paths = [f"{SharedPath(spark, folder).qualified}/{name}" for name in sorted(names)]
+    scan = spark.read.schema(schema).option("ignoreCorruptFiles", True).parquet(*paths)
+    dated = {"file_date": date_in_file_name(), "file_name": F.col("_metadata.file_name")}
+    rows = materialize(scan.withColumns(dated))
+    judged = (
+        with_footers(dealt_out(spark, "path", paths))
+        .withColumn("file_name", F.substring_index("path", "/", -1))
+        .join(rows.groupBy("file_name").count(), "file_name", "left")
+    )
+    failed = judged.where(~is_whole(F.lit(keys), F.col("count"))).select("file_name")
+    unreadable = {name for (name,) in failed.collect()}
+    return rows.where(~F.col("file_name").isin(unreadable)).drop("file_name"), unreadable
