@@ -5,9 +5,12 @@ import io
 import re
 import zipfile
 import zlib
+from collections import defaultdict
 from itertools import product
 
-from tests.support.builders import Files, read_rows
+from tests.support.builders import Files, read_rows, utc
+from tests.support.history_model import DatasetHistory
+from transitloom.operators.timetable.history import VERSIONED_TABLES
 from transitloom.sources.gtfs import CALENDAR_FILES, FILES, REQUIRED_FILES
 
 _NUMBERS = {
@@ -88,3 +91,25 @@ def archives_of(data_dir: str, *order: str) -> list[Archive]:
     rows = [row for row in read_rows(data_dir, "feed_archives") if row["payload_format"] == "GTFS"]
     rows.sort(key=lambda row: [row[column] for column in (*order, "resource_id")])
     return [Archive(row) for row in rows]
+
+
+def file_name_of(archive: Archive) -> str:
+    return f"{archive.row['updated_at']:%Y-%m-%d}_{archive.row['resource_id']}.zip"
+
+
+def file_outcomes(archives: list[Archive]) -> tuple[list[dict], dict[str, DatasetHistory]]:
+    """What becomes of each archive when they are merged in order as files, and the histories."""
+    outcomes, histories = [], defaultdict(DatasetHistory)
+    for archive in archives:
+        slug, files, published, _ = archive.snapshot()
+        history, name = histories[slug], file_name_of(archive)
+        before = {table: len(history.tables[table]) for table in VERSIONED_TABLES}
+        history.offer(files, utc(name[:10]), name)
+        judged = "merged" if history.outcomes[-1][1] else "rejected"
+        added = {f"new_{table}": len(history.tables[table]) - n for table, n in before.items()}
+        status = judged if archive.status == "ok" else archive.status
+        outcomes.append({"slug": slug, "file_name": name, "status": status} | added)
+    for row in outcomes:
+        sources = [source for *_, source in histories[row["slug"]].days.values()]
+        row["days_supplied"] = sources.count(row["file_name"])
+    return outcomes, histories

@@ -7,6 +7,7 @@ from datetime import date
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tests.support.builders import (
     csv_entries,
@@ -27,6 +28,8 @@ from tests.support.compare import values_of
 from transitloom import cli
 from transitloom.jobs import collectors
 from transitloom.jobs.history import open_history, read_log
+from transitloom.operators.timetable.history import HISTORY_SCHEMAS
+from transitloom.sources.dataset_files import file_fields
 
 
 @pytest.fixture
@@ -95,15 +98,19 @@ def test_merging_goes_on_from_an_imported_history(spark, run, tmp_path):
         "trip_dates": {"date": [date(2025, 1, 31), date(2025, 6, 1)], "trip_id": [[7], [7]]},
     }
     (tmp_path / "old" / slug).mkdir(parents=True)
-    for name, columns in tables.items():
-        pq.write_table(pa.table(columns), tmp_path / "old" / slug / f"{name}.parquet")
+    for name in HISTORY_SCHEMAS:
+        given = tables.get(name, {})
+        rows = len(pa.table(given))
+        nulls = {c: pa.nulls(rows, to_arrow_type(f.dataType)) for c, f in file_fields(name).items()}
+        pq.write_table(pa.table(nulls | given), tmp_path / "old" / slug / f"{name}.parquet")
     snapshot = slug, utc("2025-04-30T10:00"), timetable(stops=[stop("A")])
     write_data(tmp_path / "in", **unpacked_tables([snapshot]))
 
     run("import-history --landing @old --history @history")
-    with pytest.raises(ValueError, match="already"):
-        run("import-history --landing @old --history @history")
-    run("build-history --data @in --history @history")
+    run("build-history --data @in --history @history --before 2025-05-01")
+    run("import-history --landing @old --history @history")
+    run("export-history --history @history --output @new")
+    assert pq.read_metadata(tmp_path / "new" / slug / "stops.parquet").num_rows == 3
 
     store = open_history(spark, f"{tmp_path}/history")
     assert values_of(store.read("sequences"), "slug", "stop_ids") == [(slug, [2, 0])]

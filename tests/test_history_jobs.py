@@ -64,8 +64,10 @@ def test_interrupted_and_repeated_runs_store_what_one_pass_would(spark, odd_dir,
     for name, stored in read_history(store).items():
         assert_same_rows(rows_of(stored.drop("snapshot_no")), table_rows(histories, name))
     merged_at = [[at for at, merged in each.outcomes if merged] for each in histories.values()]
-    untouched = sum(bool(times) and max(times) < DAYS[1] for times in merged_at)
-    assert len(first_files & set(store.read("stops").inputFiles())) == untouched > 0
+    merged_later = sum(bool(times) and max(times) >= DAYS[1] for times in merged_at)
+    rewritten = {slug for folder, slug, _ in store.parts("trip_dates") if "commit=2" in folder}
+    assert len(rewritten) == merged_later < sum(map(bool, merged_at))
+    assert first_files < set(store.read("stops").inputFiles())
 
 
 def test_a_renamed_station_renews_two_generations_once(spark, tmp_path):

@@ -7,10 +7,19 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitloom.jobs import analyses, archives, collectors, feeds, history, imports, layers
+from transitloom.jobs import (
+    analyses,
+    archive_files,
+    archives,
+    collectors,
+    feeds,
+    history,
+    history_files,
+    imports,
+    layers,
+)
 from transitloom.jobs.reports import write_report
 from transitloom.network import DEFAULT_NETWORK, ManualLink, Network
-from transitloom.operators.timetable.history import HISTORY_SCHEMAS
 from transitloom.plans.index import queries
 from transitloom.session import build_session
 from transitloom.sources import landing
@@ -32,9 +41,19 @@ _STREAMS = [
     "disrupted-journeys",
 ]
 
+
+def _instant(text: str) -> datetime.datetime:
+    moment = datetime.datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=datetime.UTC)
+
+
 _OPTIONS = {
     "name": {"choices": list(queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "job": {"choices": _STREAMS},
+    "archive": {"help": "a ZIP file"},
+    "dataset": {"help": "the slug of the dataset that it belongs to"},
+    "day": {"type": datetime.date.fromisoformat, "help": "the date of its publication"},
+    "--before": {"type": _instant, "help": "leave snapshots from this time on to a later run"},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--history": {"required": True, "help": "folder of the timetable history"},
     "--store": {"required": True, "help": "folder of the stored tables"},
@@ -142,13 +161,30 @@ def import_disruption_files(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 @_command("--landing", "--history")
-def import_history(spark: SparkSession, args: Arguments) -> None:
-    """Take history tables kept as <slug>/<table>.parquet into the history, with their ids."""
-    tables = {
-        name: landing.read_dataset_files(spark, args.landing, name, schema)
-        for name, schema in HISTORY_SCHEMAS.items()
-    }
-    history.import_history(tables, history.open_history(spark, args.history))
+def import_history(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Take datasets kept as <slug>/<table>.parquet into the history, with ids and watermarks."""
+    store = history_files.import_history_files(spark, args.landing, args.history)
+    return history.read_log(store).where("snapshot_no IS NULL").select("slug", "run_no", "reasons")
+
+
+@_command("--history", "--output", "--slug")
+def export_history(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the history as <slug>/<table>.parquet, in place of an earlier export of a dataset."""
+    slugs = set(args.slug) or None
+    return history_files.export_history_files(spark, args.history, args.output, slugs)
+
+
+@_command("--landing", "--history")
+def merge_archives(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge the new files named <slug>/<yyyy-MM-dd>….zip into the history."""
+    return archive_files.merge_archive_folder(spark, args.landing, args.history)
+
+
+@_command("archive", "dataset", "day", "--history")
+def merge_archive(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge one timetable archive into the history."""
+    snapshot = args.archive, args.dataset, args.day
+    return archive_files.merge_archive_file(spark, *snapshot, args.history)
 
 
 @_command("--data", "--history")
@@ -164,10 +200,10 @@ def backfill_timetables(spark: SparkSession, args: Arguments) -> DataFrame:
     return archives.backfill_timetables(catalog, args.history, args.list)
 
 
-@_command("--data", "--history")
+@_command("--data", "--history", "--before")
 def build_history(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge the unpacked snapshots that are new into the history."""
-    return history.build_history(spark, args.data, args.history)
+    return history.build_history(spark, args.data, args.history, args.before)
 
 
 @_command("--history", "--output", "--mode")

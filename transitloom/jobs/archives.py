@@ -12,7 +12,6 @@ from transitloom.jobs.history import (
     log_entries,
     open_history,
     prepare_merge,
-    read_history,
     read_log,
 )
 from transitloom.jobs.reports import write_report
@@ -23,7 +22,7 @@ from transitloom.operators.timetable.catalog import (
     timetable_resources,
 )
 from transitloom.operators.timetable.history import VERSIONED_TABLES
-from transitloom.sources.archives import archive_feed, unpack_archives
+from transitloom.sources.archives import archive_feed, unpack_archives, without_damaged
 from transitloom.sources.gtfs import SNAPSHOT
 from transitloom.sources.landing import read_history_list
 from transitloom.sources.store import TableStore
@@ -45,14 +44,14 @@ def as_snapshots(resources: DataFrame, order: str) -> DataFrame:
     )
 
 
-def _merge_archives(
-    unpacked: DataFrame, snapshots: DataFrame, stored: dict[str, DataFrame]
+def merge_archives(
+    unpacked: DataFrame, snapshots: DataFrame, store: TableStore, slugs: set[str]
 ) -> Changes:
-    """Merge those of the snapshots' archives that pass every check. Each is unzipped only once."""
+    """Merge the snapshots' archives that pass every check into the stored tables of `slugs`."""
     unpacked = materialize(unpacked, partition_by="file")
     checked = materialize(files.validate_archives(snapshots, unpacked))
     usable = F.col("status") == "ok"
-    changes = prepare_merge(archive_feed(unpacked, checked.where(usable)), stored)
+    changes = prepare_merge(archive_feed(unpacked, checked.where(usable)), store, slugs)
 
     # A usable archive that got no verdict has nothing but headers.
     judged = F.coalesce("reasons", F.lit(["missing_files"]))
@@ -82,11 +81,11 @@ def collect_timetables(catalog: DataFrame, output_dir: str) -> DataFrame:
     )
     with scratch_scope(store.spark):
         snapshots = materialize(as_snapshots(pending, "merge_order"))
-        stored = read_history(store, store.partitions_of(snapshots))
+        slugs = store.partitions_of(snapshots)
         # Ids mostly rise with time, so this bound lets the scan skip the archives of earlier runs.
         lowest_id = F.lit(snapshots.agg(F.min("resource_id")).first()[0])
         recent = catalog.where(F.col("resource_id") >= lowest_id)
-        changes = _merge_archives(unpack_archives(recent, only=snapshots), snapshots, stored)
+        changes = merge_archives(unpack_archives(recent, only=snapshots), snapshots, store, slugs)
         store.commit(changes.replace | {WATERMARKS: advanced}, changes.append | changes.log(store))
     return dataset_report(store)
 
@@ -134,8 +133,8 @@ def backfill_timetables(
             listed = read_history_list(store.spark, history_list)
             archives, *failed = _listed_archives(archives, listed)
         snapshots = as_snapshots(archives, "resource_id")
-        slugs, nothing_stored = store.partitions_of(snapshots), read_history(store, slugs=set())
-        changes = _merge_archives(unpack_archives(archives), snapshots, nothing_stored)
+        slugs = store.partitions_of(snapshots)
+        changes = merge_archives(unpack_archives(archives), snapshots, store, slugs=set())
         others = read_log(store).join(snapshots, "slug", "left_anti")
         log = {LOG: lambda: others.unionByName(log_entries(store, changes.outcomes(), *failed))}
         store.commit(changes.replace | changes.append | log, emptied=slugs)
@@ -149,4 +148,4 @@ def extract_file(catalog: DataFrame, file: str, report_dir: str) -> DataFrame:
     unpacked = materialize(unpack_archives(timetable_resources(catalog), [file]))
     problems = files.archive_problems(unpacked)
     write_report(problems, report_dir, f"unreadable archives and cells of {file}")
-    return FILE_READERS[file](unpacked)
+    return FILE_READERS[file](without_damaged(unpacked))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from transitloom.execution import computed_once, materialize
 from transitloom.functions.clock import parse_compact_date, utc_date
-from transitloom.functions.numbers import floor_to
-from transitloom.operators.rows import set_fingerprint, sorted_rows, sorted_set, union_all
+from transitloom.functions.numbers import floor_div, floor_to
+from transitloom.operators.rows import set_fingerprint, sorted_rows, union_all
 from transitloom.operators.timetable.snapshots import first_records
 from transitloom.sources.gtfs import SNAPSHOT, WEEKDAYS, Feed
 
@@ -25,6 +25,8 @@ _BLOCK_DAYS = 56
 _EVERY_WEEK = sum(1 << day for day in range(0, _BLOCK_DAYS, 7))
 _ALL_WEEKDAYS = 0b1111111
 _FIRST_MONDAY_OF_1970 = 4
+# Long periods are spelled out day by day in eras of about ten years, never all at once.
+_ERA_DAYS = 64 * _BLOCK_DAYS
 
 
 def _calendar_rules(feed: Feed) -> DataFrame:
@@ -62,18 +64,33 @@ def service_windows(feed: Feed) -> DataFrame:
     )
 
 
-def cut_by_successors(windows: DataFrame, order: Sequence[str] = ("snapshot_no",)) -> DataFrame:
-    """End each window before the first day of any later snapshot; drop those left without days."""
-    has_days = F.col("first_day") <= F.col("last_day")
+def _with_eve_of_successor(windows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The windows that begin before all later snapshots do, with the `eve` of those, if any."""
     # However large a dataset is, it has one row per snapshot here.
     later = (
         Window.partitionBy("slug")
         .orderBy(*map(F.desc, order))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    eve_of_successor = F.date_sub(F.min("first_day").over(later), 1)
-    cut = windows.where(has_days).withColumn("last_day", F.least("last_day", eve_of_successor))
-    return cut.where(has_days)
+    return (
+        windows.where(F.col("first_day") <= F.col("last_day"))
+        .withColumn("eve", F.date_sub(F.min("first_day").over(later), 1))
+        .where(F.isnull("eve") | (F.col("first_day") <= F.col("eve")))
+    )
+
+
+def cut_by_successors(windows: DataFrame, order: Sequence[str] = ("snapshot_no",)) -> DataFrame:
+    """End each window before the first day of any later snapshot; drop those left without days."""
+    cut = _with_eve_of_successor(windows, order)
+    return cut.withColumn("last_day", F.least("last_day", "eve")).drop("eve")
+
+
+def displaced_days(windows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The days that each snapshot takes from earlier ones, even beyond its own last day.
+
+    They end where a later snapshot begins; `last_day` is null if none does.
+    """
+    return _with_eve_of_successor(windows, order).withColumn("last_day", F.col("eve")).drop("eve")
 
 
 def governed_windows(feed: Feed) -> DataFrame:
@@ -85,8 +102,37 @@ def _bits_below(bit: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), bit) - 1
 
 
-def _service_blocks(feed: Feed, windows: DataFrame | None) -> DataFrame:
-    """For each service and block of days from `block_start`, the mask of the `days` it runs."""
+def _block_of(day: Column) -> Column:
+    return floor_to(day - _FIRST_MONDAY_OF_1970, _BLOCK_DAYS) + _FIRST_MONDAY_OF_1970
+
+
+def _with_borders(feed: Feed, windows: DataFrame) -> DataFrame:
+    """Cut each window into runs of equal blocks; `borders` has their first days, and the end.
+
+    Blocks differ only where a period begins or ends, so there are at most four borders per rule.
+    """
+
+    def around(*dates: str) -> Column:
+        blocks = [_block_of(F.unix_date(name)) for name in dates]
+        return F.array(*blocks, *(block + _BLOCK_DAYS for block in blocks))
+
+    of_rules = (
+        _calendar_rules(feed)
+        .select(*SNAPSHOT, F.explode(around("start_date", "end_date")).alias("border"))
+        .groupBy(*SNAPSHOT)
+        .agg(F.collect_set("border").alias("borders"))
+    )
+    own = around("first_day", "last_day")
+    inside = F.filter("borders", lambda day: day.between(F.array_min(own), F.array_max(own)))
+    borders = F.sort_array(F.array_union(inside, own))
+    return windows.join(of_rules, SNAPSHOT).withColumn("borders", borders)
+
+
+def _service_blocks(feed: Feed, windows: DataFrame | None, at_borders: bool = False) -> DataFrame:
+    """For each service and block of days from `block_start`, the mask of the `days` it runs.
+
+    With `at_borders`, only the first block of each of the windows' runs is given.
+    """
     rules = _calendar_rules(feed)
     if windows is not None:
         rules = rules.join(windows, SNAPSHOT).withColumns(
@@ -96,7 +142,10 @@ def _service_blocks(feed: Feed, windows: DataFrame | None) -> DataFrame:
             }
         )
     start, end, block = F.unix_date("start_date"), F.unix_date("end_date"), F.col("block_start")
-    first_block = floor_to(start - _FIRST_MONDAY_OF_1970, _BLOCK_DAYS) + _FIRST_MONDAY_OF_1970
+    if at_borders:
+        blocks = F.filter("borders", lambda day: day.between(_block_of(start), end))
+    else:
+        blocks = F.sequence(_block_of(start), end, F.lit(_BLOCK_DAYS))
     first_bit = F.greatest(start - block, F.lit(0))
     period = _bits_below(F.least(end - block + 1, F.lit(_BLOCK_DAYS))) - _bits_below(first_bit)
     added, removed = (
@@ -105,7 +154,7 @@ def _service_blocks(feed: Feed, windows: DataFrame | None) -> DataFrame:
     )
     return (
         rules.where(F.col("service_id").isNotNull() & (start <= end))
-        .withColumn("block_start", F.explode(F.sequence(first_block, end, F.lit(_BLOCK_DAYS))))
+        .withColumn("block_start", F.explode(blocks))
         .groupBy(*SERVICE, "block_start")
         .agg(added.bitwiseAND(F.bitwise_not(removed)).alias("days"))
         .where(F.col("days") != 0)
@@ -135,16 +184,33 @@ def service_days(feed: Feed, windows: DataFrame | None = None) -> DataFrame:
     return _days_of(_service_blocks(feed, windows)).select(*SNAPSHOT, "service_date", "service_id")
 
 
-def _window_days(windows: DataFrame) -> DataFrame:
-    every_day = F.explode(F.sequence("first_day", "last_day"))
-    return windows.select(*SNAPSHOT, every_day.alias("service_date"))
+def _in_eras(periods: DataFrame) -> DataFrame:
+    """Cut the periods from `first_day` to `last_day` into pieces of an era at most."""
+    first, last = F.unix_date("first_day"), F.unix_date("last_day")
+    starts = F.explode(F.sequence(first, last, F.lit(_ERA_DAYS)))
+    start = F.date_from_unix_date("era_start")
+    cut = {"first_day": start, "last_day": F.least("last_day", F.date_add(start, _ERA_DAYS - 1))}
+    return periods.withColumn("era_start", starts).withColumns(cut).drop("era_start")
+
+
+def _dates(periods: DataFrame, step: int) -> DataFrame:
+    days = F.sequence(F.unix_date("first_day"), F.unix_date("last_day"), F.lit(step))
+    dated = periods.withColumn("service_date", F.explode(days))
+    return dated.withColumn("service_date", F.date_from_unix_date("service_date"))
+
+
+def each_day(periods: DataFrame, *columns: str) -> DataFrame:
+    """The `columns` for every `service_date` from `first_day` to `last_day`, by many tasks."""
+    cores = periods.sparkSession.sparkContext.defaultParallelism
+    eras = _in_eras(periods).repartition(cores, *columns, "first_day")
+    return _dates(eras, 1).select(*columns, "service_date")
 
 
 def governing_snapshots(feed: Feed) -> DataFrame:
     """For each dataset and day, the snapshot in force and how many of its services run."""
     windows = governed_windows(feed)
     return (
-        union_all([service_days(feed, windows), _window_days(windows)])
+        union_all([service_days(feed, windows), each_day(windows, *SNAPSHOT)])
         .groupBy("slug", "service_date", "snapshot_at")
         .agg(F.count("service_id").alias("active_services"))
     )
@@ -154,40 +220,65 @@ class DayTypes(NamedTuple):
     """Days grouped by the set of services that run; a `day_type` is the first day of its group.
 
     A year has few such sets, so what is computed per day type rather than per day costs little.
+    A row of `intervals` gives the type of every 56th day from its `first_day` to its `last_day`,
+    which are so many `days` and fall on one weekday. Their number follows the calendar's rules and
+    not its length. `services` has each `service_id` that runs on a type.
     """
 
-    days: DataFrame
+    intervals: DataFrame
     services: DataFrame
 
 
 def day_types(feed: Feed, windows: DataFrame) -> DayTypes:
-    """The type of each `service_date` of the windows, and each `service_id` that runs on a type."""
-    running = _days_of(materialize(_service_blocks(feed, windows)))
-    alike = Window.partitionBy(*SNAPSHOT, "services")
-    days = materialize(
-        union_all([running, _window_days(windows)])
-        .groupBy(*SNAPSHOT, "service_date")
-        .agg(set_fingerprint("service_id").alias("services"))
-        .select(*SNAPSHOT, "service_date", F.min("service_date").over(alike).alias("day_type"))
+    """The day types of the windows, found from one block of each run of equal blocks."""
+    windows = materialize(_with_borders(feed, windows))
+    running = _days_of(materialize(_service_blocks(feed, windows, at_borders=True)))
+    runs = windows.select("*", F.posexplode("borders").alias("place", "block_start")).withColumns(
+        {
+            "run_days": F.get("borders", F.col("place") + 1) - F.col("block_start"),
+            "days": _bits_below(F.lit(_BLOCK_DAYS)),
+        }
     )
-    firsts = days.where(F.col("service_date") == F.col("day_type"))
+    day = F.col("service_date")
+    leading = _days_of(runs).where(day.between(F.col("first_day"), F.col("last_day")))
+    intervals = materialize(
+        union_all([running, leading.select(*SNAPSHOT, day, "run_days")])
+        .groupBy(*SNAPSHOT, day)
+        .agg(set_fingerprint("service_id").alias("services"), F.max("run_days").alias("run_days"))
+        .select(
+            *SNAPSHOT,
+            F.min(day).over(Window.partitionBy(*SNAPSHOT, "services")).alias("day_type"),
+            day.alias("first_day"),
+            F.date_add(day, F.col("run_days") - _BLOCK_DAYS).alias("last_day"),
+            floor_div(F.col("run_days"), _BLOCK_DAYS).alias("days"),
+        )
+    )
+    firsts = intervals.where(F.col("first_day") == F.col("day_type"))
     typical = running.withColumnRenamed("service_date", "day_type")
-    return DayTypes(days, typical.join(firsts, DAY_TYPE, "left_semi"))
+    return DayTypes(intervals, typical.join(firsts, DAY_TYPE, "left_semi"))
 
 
 def daily_trip_lists(types: DayTypes, trips: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-    """For every day of the day types, the `trip_ids` that run, sorted by `order` and then by id."""
+    """For every day of the day types, the `trip_ids` that run, sorted by `order` and then by id.
+
+    The days are spelled out last, after each type's eras have been dealt out over all tasks.
+    """
     lists = (
         types.services.join(trips, SERVICE)
         .groupBy(*DAY_TYPE)
         .agg(sorted_rows(*order, "trip_id")["trip_id"].alias("trip_ids"))
     )
-    dates = types.days.groupBy(*DAY_TYPE).agg(sorted_set("service_date").alias("dates"))
-    return dates.join(lists, DAY_TYPE, "left").select(
-        *SNAPSHOT,
-        F.explode("dates").alias("service_date"),
-        F.coalesce("trip_ids", F.array()).alias("trip_ids"),
+    eras = (
+        _in_eras(types.intervals)
+        .groupBy(*DAY_TYPE, floor_div(F.unix_date("first_day"), _ERA_DAYS).alias("era"))
+        .agg(F.collect_list(F.struct("first_day", "last_day")).alias("intervals"))
+        .join(lists, DAY_TYPE, "left")
+        # In the aggregate's order of keys, Spark would reuse its shuffle and merge the tasks again.
+        .repartition(trips.sparkSession.sparkContext.defaultParallelism, "era", *DAY_TYPE)
     )
+    days = _dates(eras.select(*SNAPSHOT, "trip_ids", F.inline("intervals")), _BLOCK_DAYS)
+    trip_ids = F.coalesce("trip_ids", F.array()).alias("trip_ids")
+    return days.select(*SNAPSHOT, "service_date", trip_ids)
 
 
 def published_trips(feed: Feed) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from transitloom.execution import materialize
 from transitloom.functions.codes import LOCATION_TYPES, ROUTE_TYPES, label
-from transitloom.operators.rows import union_all
+from transitloom.operators.rows import keep_greatest, union_all
 from transitloom.operators.timetable.versions import (
+    STORED,
     append_versions,
     id_periods,
     merge_versions,
@@ -105,17 +106,30 @@ def merge_stops(records: DataFrame, stored: DataFrame) -> DataFrame:
     return append_versions(stored, additions, "stop_id", ["generation", "line_no"])
 
 
-def link_parents(stops: DataFrame) -> DataFrame:
+def link_parents(stops: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """Point each stop version that has no parent yet to its parent's version at that snapshot.
 
-    A parent that is published only later is linked as it first appears.
+    A parent that is published only later is linked as it first appears. Parents are looked for
+    `among` all versions, which by default are the `stops` themselves.
     """
     wanted = stops.withColumn("parent", F.col("original_parent_station_id"))
-    found = translate_ids(wanted, "parent", stop_periods(stops), look_ahead=True)
+    periods = stop_periods(stops if among is None else among)
+    found = translate_ids(wanted, "parent", periods, look_ahead=True)
     linked = found.withColumn("parent_station_id", F.coalesce("parent_station_id", "parent"))
     return linked.drop("parent")
 
 
+def changed_stops(stops: DataFrame) -> DataFrame:
+    """Of what `merge_stops` gives, the new versions and the stored ones that now get a parent."""
+    linked = link_parents(stops.where(F.isnull("parent_station_id")), among=stops)
+    return linked.where((F.col("snapshot_no") != STORED) | F.isnotnull("parent_station_id"))
+
+
+def current_stops(written: DataFrame) -> DataFrame:
+    """One row per stop version: of one that was written again with its parent, that row."""
+    return keep_greatest(written, ["slug", "stop_id"], ["parent_station_id"])
+
+
 def latest_ids(agencies: DataFrame, routes: DataFrame, stops: DataFrame) -> DataFrame:
     """The newest history id, and the number of versions, of every publisher's id."""
     ids = [

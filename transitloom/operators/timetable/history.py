@@ -69,8 +69,17 @@ class HistoryMerge:
         return dict(zip(names, concurrently(self._spark, *steps)))
 
     def additions(self, name: str) -> DataFrame:
-        """The versions that this merge adds to a table."""
-        return self._added(name).select(*self._stored(name).columns)
+        """The rows that this merge adds to a table, or that take the place of stored ones.
+
+        Those are the days that it governs, and the stops whose parent it fills in.
+        """
+        if name == "trip_dates":
+            rows = self._new_days
+        elif name == "stops":
+            rows = dimensions.changed_stops(self._unlinked_stops)
+        else:
+            rows = self._added(name)
+        return rows.select(*self._stored(name).columns)
 
     def addition_counts(self) -> DataFrame:
         """For each snapshot that adds any, its number of `new_` versions in each table."""
@@ -89,8 +98,14 @@ class HistoryMerge:
         """The history trip that stands for each published trip record."""
         return materialize(trips.trip_id_map(self._encoded_trips, self._trips))
 
+    @shared_step
+    def windows(self) -> DataFrame:
+        """The days on which each merged snapshot is in force."""
+        return calendars.governed_windows(self._feed)
+
     def _added(self, name: str) -> DataFrame:
-        return getattr(self, f"_{name}").where(F.col("snapshot_no") != STORED)
+        versions = self._unlinked_stops if name == "stops" else getattr(self, f"_{name}")
+        return versions.where(F.col("snapshot_no") != STORED)
 
     def _stored(self, name: str) -> DataFrame:
         if name in self._stored_tables:
@@ -171,10 +186,14 @@ class HistoryMerge:
         return trips.merge_transfers(rules, self._stored_versions("transfers"), id_map)
 
     @shared_step
-    def _trip_dates(self) -> DataFrame:
+    def _new_days(self) -> DataFrame:
         types, id_map = concurrently(
             self._spark,
-            lambda: calendars.day_types(self._feed, calendars.governed_windows(self._feed)),
+            lambda: calendars.day_types(self._feed, self.windows),
             lambda: self.trip_id_map,
         )
-        return trips.merge_trip_dates(types, id_map, self._stored("trip_dates"))
+        return calendars.daily_trip_lists(types, id_map, order=["line_no"])
+
+    @shared_step
+    def _trip_dates(self) -> DataFrame:
+        return trips.merge_trip_dates(self._new_days, self.windows, self._stored("trip_dates"))

@@ -65,9 +65,9 @@ def _distinct_days(kind_services: DataFrame, types: calendars.DayTypes) -> DataF
 
     `days` counts the days that have this mix, by weekday.
     """
-    running = kind_services.join(types.services, SERVICE)
-    weekdays = [F.count_if(F.weekday("service_date") == day) for day in range(7)]
-    days = types.days.groupBy(*DAY_TYPE).agg(F.array(*weekdays).alias("days"))
+    running, weekday = kind_services.join(types.services, SERVICE), F.weekday("first_day")
+    weekdays = [F.sum(F.col("days") * (weekday == day).cast("int")) for day in range(7)]
+    days = types.intervals.groupBy(*DAY_TYPE).agg(F.array(*weekdays).alias("days"))
     mixes = (
         running.groupBy(*DAY_TYPE, "kind")
         .agg(set_fingerprint("service_id").alias("mix"))
@@ -130,12 +130,11 @@ def service_gaps(feed: Feed) -> DataFrame:
     extent = windows.groupBy("slug").agg(
         F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")
     )
-    every_day = F.explode(F.sequence("first_day", "last_day")).alias("service_date")
     used_services = calendars.published_trips(feed).select(*SERVICE).distinct()
     served = calendars.on_service_days(used_services, feed, windows)
     marks = [
-        extent.select("slug", every_day),
-        windows.select("slug", every_day, F.lit(True).alias("governed")),
+        calendars.each_day(extent, "slug"),
+        calendars.each_day(windows, "slug").withColumn("governed", F.lit(True)),
         served.select("slug", "service_date", F.lit(True).alias("served")),
     ]
     idle = (

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from transitloom.execution import materialize
 from transitloom.functions.codes import BIKE_RULES, TRANSFER_TYPES, label
-from transitloom.operators.timetable.calendars import DayTypes, daily_trip_lists
 from transitloom.operators.timetable.dimensions import route_periods, stop_periods
 from transitloom.operators.timetable.versions import (
     merge_versions,
@@ -95,10 +94,9 @@ def merge_transfers(rules: DataFrame, stored: DataFrame, id_map: DataFrame) -> D
     )
 
 
-def merge_trip_dates(types: DayTypes, id_map: DataFrame, stored: DataFrame) -> DataFrame:
-    """List the trips of each new day, and keep the stored days before a dataset's first new one."""
-    new_days = daily_trip_lists(types, id_map, order=["line_no"])
-    starts = types.days.groupBy("slug").agg(F.min("service_date").alias("first_new_day"))
+def merge_trip_dates(new_days: DataFrame, windows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The days of the new windows, and the stored days before a dataset's first new one."""
+    starts = windows.groupBy("slug").agg(F.min("first_day").alias("first_new_day"))
     kept = stored.join(starts, "slug", "left").where(
         F.col("first_new_day").isNull() | (F.col("service_date") < F.col("first_new_day"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitloom.execution import scratch_folder
-from transitloom.jobs import feeds
+from transitloom.jobs import feeds, history_files
 from transitloom.jobs import history as jobs
 from transitloom.operators.timetable import changes, dimensions, patterns, quality, stop_times
 from transitloom.operators.timetable.history import HistoryMerge
@@ -22,6 +22,12 @@ def _merge(spark: SparkSession, data_dir: str) -> HistoryMerge:
     return HistoryMerge(read_feed(spark, data_dir))
 
 
+def _stored_history(spark: SparkSession, data_dir: str) -> str:
+    store = jobs.open_history(spark, scratch_folder(spark, "history"))
+    jobs.merge_feed(read_feed(spark, data_dir), store)
+    return store.folder
+
+
 def build_timetable_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history of all sound snapshots, and report what each snapshot added."""
     return jobs.build_history(spark, data_dir, scratch_folder(spark, "history"))
@@ -31,12 +37,9 @@ def resume_timetable_history(
     spark: SparkSession, data_dir: str, restart_at: datetime.datetime = RESTART_AT
 ) -> DataFrame:
     """The stored trips after runs on the earlier, the later and again all snapshots."""
-    feed, folder = read_feed(spark, data_dir), scratch_folder(spark, "history")
-    is_earlier = F.col("snapshot_at") < restart_at
-    earlier = feed.map(lambda records: records.where(is_earlier))
-    later = feed.map(lambda records: records.where(~is_earlier))
-    for offered in (earlier, later, feed):
-        jobs.merge_feed(offered, jobs.open_history(spark, folder))
+    folder = scratch_folder(spark, "history")
+    for before in (restart_at, None, None):
+        jobs.merge_folder(data_dir, jobs.open_history(spark, folder), before)
 
     store = jobs.open_history(spark, folder)
     trips = store.read("trips")
@@ -46,9 +49,14 @@ def resume_timetable_history(
 
 def export_timetable_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each dataset's history as one timetable archive, and read its trips back."""
-    store = jobs.open_history(spark, scratch_folder(spark, "history"))
-    jobs.merge_feed(read_feed(spark, data_dir), store)
-    return feeds.export_feeds(spark, store.folder, scratch_folder(spark, "feeds"))
+    history_dir = _stored_history(spark, data_dir)
+    return feeds.export_feeds(spark, history_dir, scratch_folder(spark, "feeds"))
+
+
+def export_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the history as one Parquet file per dataset and table, and read every row back."""
+    history_dir = _stored_history(spark, data_dir)
+    return history_files.export_history_files(spark, history_dir, scratch_folder(spark, "files"))
 
 
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

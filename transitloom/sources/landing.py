@@ -4,7 +4,6 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from transitloom.functions.clock import parse_instant, parse_local_instant
 from transitloom.network import DEFAULT_NETWORK, Network
@@ -19,17 +18,6 @@ _DATASET_SCHEMA = """
 # <endpoint>/[<line code>/[<stop point id>/]]<UTC time of the poll>.json
 _RESPONSE_PATH = rf"/({'|'.join(PAYLOAD_SCHEMAS)})/(?:([^/]+)/)?(?:([^/]+)/)?([0-9T]+)\.json\z"
 
-# The columns of per-dataset history files whose name differs from the one in the history tables.
-_DATASET_FILE_COLUMNS = {
-    "stop_ids": "stop_id",
-    "pickup_types": "pickup_type",
-    "drop_off_types": "drop_off_type",
-    "stopping_times": "stopping_time",
-    "between_stop_times": "between_stop_time",
-    "service_date": "date",
-    "trip_ids": "trip_id",
-}
-
 
 class Landed(NamedTuple):
     """The rows of an input table, and what couldn't become one, with the `reason`."""
@@ -112,29 +100,6 @@ def read_history_list(spark: SparkSession, path: str) -> DataFrame:
     return entries.where(nameless).union(named)
 
 
-def _signed(number: Column) -> Column:
-    """Undo the wrap-around that a negative duration suffers as an unsigned 32-bit number."""
-    return (F.pmod(number + 2**31, F.lit(2**32)) - 2**31).cast("int")
-
-
-def read_dataset_files(spark: SparkSession, folder: str, table: str, schema: str) -> DataFrame:
-    """A history table that is kept as `<folder>/<slug>/<table>.parquet`, with unsigned numbers."""
-    fields, columns = [], []
-    for field in StructType.fromDDL(schema).fields[1:]:
-        name = _DATASET_FILE_COLUMNS.get(field.name, field.name)
-        kind, value = field.dataType.simpleString(), F.col(name)
-        if kind == "int":
-            kind, value = "bigint", _signed(value)
-        elif kind == "array<int>":
-            kind, value = "array<bigint>", F.transform(value, _signed)
-        fields.append(f"{name} {kind}")
-        columns.append(value.alias(field.name))
-    options = {"pathGlobFilter": f"{table}.parquet", "recursiveFileLookup": True}
-    escaped_slug = F.replace(_path_part("_metadata.file_path", -2), F.lit("+"), F.lit("%2B"))
-    rows = spark.read.schema(", ".join(fields)).options(**options).parquet(folder)
-    return rows.select(F.url_decode(escaped_slug).alias("slug"), *columns)
-
-
 def read_response_files(
     spark: SparkSession, folder: str, network: Network = DEFAULT_NETWORK
 ) -> Landed:

@@ -12,6 +12,7 @@ from transitloom.operators.timetable import calendars
 from transitloom.operators.timetable.archives import validate_archives
 from transitloom.operators.timetable.catalog import timetable_resources
 from transitloom.sources.archives import archive_feed, unpack_archives
+from transitloom.sources.day_ranges import replace_days
 from transitloom.sources.gtfs import SNAPSHOT
 from transitloom.sources.store import TableStore
 from transitloom.streaming.runner import start_into_store
@@ -22,6 +23,7 @@ TIMETABLE_DAYS = "timetable_days"
 _LANDED_SCHEMA = """
     resource_id bigint, slug string, snapshot_no bigint, snapshot_at timestamp, status string,
     first_day date, last_day date"""
+_MERGE_ORDER = ["snapshot_at", "snapshot_no"]
 
 
 def open_timetable_store(
@@ -35,14 +37,15 @@ def update_timetable_days(catalog_rows: DataFrame, store: TableStore) -> None:
     """Log each new archive with its status, and let it take over the days it governs.
 
     An archive can only ever lose days to others. So just the days that the new archives win are
-    computed, and stored days are kept where their archive still governs them. The log is only
-    appended to, and datasets without a new archive are left alone.
+    computed, and only the ranges of days that they reach into are written anew. The log is only
+    appended to, and an archive that it already has isn't even unzipped.
     """
     offered = timetable_resources(catalog_rows)
     log = store.read(LANDED_ARCHIVES, if_missing=_LANDED_SCHEMA)
     new = as_snapshots(offered, "resource_id").join(log, "resource_id", "left_anti").distinct()
     with scratch_scope(store.spark):
-        unpacked = materialize(unpack_archives(offered), partition_by="file")
+        new = materialize(new)
+        unpacked = materialize(unpack_archives(offered, only=new), partition_by="file")
         checked = materialize(validate_archives(new, unpacked))
         usable = checked.where(F.col("status") == "ok")
         feed = archive_feed(unpacked, usable)
@@ -51,16 +54,12 @@ def update_timetable_days(catalog_rows: DataFrame, store: TableStore) -> None:
 
         rivals = log.join(usable, "slug", "left_semi")
         known = rivals.unionByName(landed).select(*SNAPSHOT, "first_day", "last_day")
-        windows = materialize(calendars.cut_by_successors(known, ["snapshot_at", "snapshot_no"]))
+        windows = calendars.cut_by_successors(known, _MERGE_ORDER)
         types = calendars.day_types(feed, windows.join(usable, SNAPSHOT, "left_semi"))
         won = calendars.daily_trip_lists(types, calendars.published_trips(feed))
-        kept = (
-            store.read(TIMETABLE_DAYS, store.partitions_of(usable), won.schema)
-            .join(windows, SNAPSHOT)
-            .where(F.col("service_date") <= F.col("last_day"))
-            .select(*won.columns)
-        )
-        store.commit({TIMETABLE_DAYS: kept.unionByName(won)}, {LANDED_ARCHIVES: landed})
+        lost = calendars.displaced_days(known, _MERGE_ORDER).join(usable, SNAPSHOT, "left_semi")
+        days = replace_days(store, TIMETABLE_DAYS, won, materialize(lost))
+        store.commit({TIMETABLE_DAYS: days}, {LANDED_ARCHIVES: landed})
 
 
 def start_timetable_days(
