@@ -1,7 +1,9 @@
 """Articles in pages of many layouts. All pages are made up."""
 
 import html
+import random
 import re
+from itertools import groupby
 
 import pytest
 from hypothesis import given, settings
@@ -46,12 +48,36 @@ LAYOUTS = {
         <section><p>{SHORT}<button>Like</button></p></section><!-- <p>{RANT}</p> -->
         <p style="display: none">{NOTE}</p><p title="a > b">{LAST}</p>
         <section id="comments"><article><p>{RANT}</p></article></section></article>""",
+    "interrupted and undeclared": f"""<div><h1>{TITLE}</h1><div class="share-bar">{NOTE}</div>
+        <p>{FIRST}</p><aside>{RANT}</aside><p>{SHORT}</p><div id="ad2">{RANT}</div>
+        <p>{LAST}</div>""",
+    "names that only sound like furniture": f"""<article class="post comments-open">
+        <h2 id="cookies">{TITLE}</h2><section id="side-effects"><p>{FIRST}</p></section>
+        <pre><code><span class="token comment">{SHORT}</span></code></pre>
+        <section id="social-impact"><p class="ad-hoc">{LAST}</p></section></article>""",
+    "links": f"""{LINKS}<div><a>Back</a><h1><a>{TITLE}</a></h1><p><a>{FIRST[:-9]}</a>{FIRST[-9:]}
+        <p>{SHORT}<p><a>{LAST}</a></div>""",
+    "a misnamed wrapper": f'<div class="sidebar"><div>{LINKS}</div><main>{BODY}</main></div>{NOTE}',
+}
+ESSAY = prose(900, 5).replace("\n", " ")
+# Pages whose article is far shorter than, or very unevenly spread beside, some other text.
+UNEVEN = {
+    f"""<main><section><h1>{TITLE}</h1><p>Why?</p></section><section><p>{ESSAY}</p></section>
+        <section><p>{SHORT}</p></section></main><div>{NOTE}</div>""": [TITLE, "Why?", ESSAY, SHORT],
+    f"""<div><p>Why?</p><section><p>{ESSAY}</p></section><section id="side-effects"><p>{SHORT}</p>
+        </section></div><div>{NOTE}</div>""": ["Why?", ESSAY, SHORT],
+    f"<article><h1>{TITLE}</h1><p>{SHORT}</p></article><div><p>{ESSAY}</p></div>": [TITLE, SHORT],
+    f"<div><h1>{TITLE}</h1><p>{SHORT}</p><h2>3 comments</h2><p>{ESSAY}</p></div>": [TITLE, SHORT],
+    f'<div><p>{SHORT}</p></div><div class="comments"><p>{ESSAY}</p></div>': [SHORT],
+    f"<p>By Ann<h4><a>3 comments</a></h4>{ESSAY}": ["By Ann", "3 comments", ESSAY],
+    f'<nav>{NOTE}</nav><div class="cookie-notice">{RANT}</div><article></article>': [],
 }
 
 
 @pytest.fixture(scope="module")
 def extracted(spark) -> dict[str, str]:
     rows = [(0, layout, page) for layout, page in LAYOUTS.items()]
+    rows += [(0, page, page) for page in UNEVEN]
     return by_id(rows_of(extract_main_text(pages(spark, rows))), "text", "url")
 
 
@@ -60,6 +86,25 @@ def test_only_the_article_is_left(extracted, layout):
     assert extracted[layout] == "\n\n".join(ARTICLE)
 
 
+@pytest.mark.parametrize("page", UNEVEN, ids=range(len(UNEVEN)))
+def test_the_length_of_an_article_or_of_its_parts_decides_nothing(extracted, page):
+    assert extracted[page] == "\n\n".join(UNEVEN[page])
+
+
+def by_line_blocks(page: str, window: int = 3) -> list[str]:
+    """The method in plain loops."""
+    lines = [each for line in page_lines(page) for each in [line] * (1 if line.text else window)]
+    sums = [sum(line.length for line in lines[at : at + window]) for at in range(len(lines))]
+    runs = groupby(range(len(lines)), lambda at: sums[at] > 0)
+    stretches = [list(places) for is_filled, places in runs if is_filled]
+    high = [own for own in stretches if max(sums[at] for at in own) >= max(max(sums) / 2, 1)]
+    if not high:
+        return []
+    titled = [own for own in stretches if own <= high[-1] and any(lines[at][2] for at in own)]
+    surge = next(at for at in min([high[0], *titled[-1:]]) if lines[at].length)
+    return [line.text for line in lines[surge : high[-1][-1] + 1] if line.text]
+
+
 def test_references_inline_markup_and_white_space():
     page = "<p> Fish&nbsp;&amp;\n\tchips<br>&lt;b&gt; <a>caf&#xE9;</a><i>s</i> &amp;lt; 1 < 2"
     assert [line.text for line in page_lines(page)] == ["Fish & chips <b> cafés &lt; 1 < 2"]
@@ -68,8 +113,7 @@ def test_references_inline_markup_and_white_space():
 def test_an_appendix_needs_text_before_it_and_ends_at_the_next_heading_of_its_rank():
     page = f"""<div><h4>3 comments</h4><p>{FIRST}<p>{LAST}<h2>Related articles</h2><p>{RANT}
         <h2>Comments on the law</h2><p>{NOTE}</div>"""
-    kept = [line.text for line in page_lines(page) if line.text]
-    assert kept == ["3 comments", FIRST, LAST, "Comments on the law", NOTE]
+    assert by_line_blocks(page) == ["3 comments", FIRST, LAST, "Comments on the law", NOTE]
 
 
 def test_a_stretch_ends_only_where_a_whole_window_is_blank(spark):
@@ -90,6 +134,22 @@ def test_any_markup_gives_trimmed_lines(scraps):
     assert all(line.text == line.text.strip() for line in page_lines("".join(scraps)))
 
 
+def test_any_markup_gives_what_plain_loops_give(spark):
+    draw, scraps = random.Random(0), [*SCRAPS.split()[3:19], NOTE, FIRST, '<p class="ad">', "x"]
+    soups = [*LAYOUTS.values(), *("".join(draw.choices(scraps, k=n % 50)) for n in range(1000))]
+    found = rows_of(extract_main_text(pages(spark, [(0, page, page) for page in soups])))
+    expected = {page: "\n\n".join(by_line_blocks(page)) for page in soups}
+    assert by_id(found, "text", "url") == expected
+
+
+def test_the_sums_find_the_sample_articles_even_without_any_known_name(sample_dir):
+    for row in read_rows(sample_dir, "pages"):
+        article = by_line_blocks(row["html"])
+        assert article != [line.text for line in page_lines(row["html"]) if line.length]
+        nameless = re.sub("(</?)(nav|footer|div[^>]*)>", r"\1div>", row["html"])
+        assert by_line_blocks(nameless) == article
+
+
 def test_query_finds_every_declared_article(spark, sample_dir):
     def article_of(page: str) -> str:
         inside = re.search("(?s)<article>(.*)</article>", page)[1]

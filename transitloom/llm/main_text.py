@@ -3,6 +3,7 @@
 Once the markup is stripped, an article is a run of long lines, and all else is short lines and
 gaps. Text lengths are summed over a window that slides down the lines. The article begins where
 that sum first surges from nothing towards the page's peak, and ends where it last dives to nothing.
+Nothing else selects text: tags and names only weigh the lengths, as `markup` describes.
 """
 
 import pyarrow as pa
@@ -11,45 +12,34 @@ from pyspark.sql import functions as F
 
 from transitloom.execution import computed_once
 from transitloom.llm.expressions import let, or_empty
-from transitloom.llm.markup import page_lines
+from transitloom.llm.markup import Line, page_lines
 
 WINDOW_LINES = 3
 SURGE_SHARE = 0.5
 
-# A line with less of its text outside links is part of a menu.
-_MIN_PLAIN_SHARE = 0.2
-# On a page that declares its article, text elsewhere needs to be this much longer to count.
-_DECLARED_WEIGHT = 8
-_LINE = pa.struct([("text", pa.string()), ("plain_chars", pa.int64()), ("declared", pa.bool_())])
+# A surge is at least one ordinary character, so a page that is all furniture has none.
+_LEAST_SURGE = 1.0
+_LINE = pa.struct([("text", pa.string()), ("length", pa.float64()), ("is_headline", pa.bool_())])
 
 
 def stripped_lines(html: Column | str) -> Column:
-    """A page's lines without markup, as structs of `text`, `plain_chars` and `declared`."""
+    """A page's lines without markup, as structs of `text`, weighted `length` and `is_headline`."""
 
-    @F.arrow_udf("array<struct<text: string, plain_chars: bigint, declared: boolean>>")
+    @F.arrow_udf("array<struct<text: string, length: double, is_headline: boolean>>")
     def strip(pages: pa.Array) -> pa.Array:
         return pa.array([page_lines(page.as_py()) for page in pages], pa.list_(_LINE))
 
     return strip(F.make_valid_utf8(or_empty(html)))
 
 
-def _is_prose(line: Column) -> Column:
-    return line["plain_chars"] > _MIN_PLAIN_SHARE * F.length(line["text"])
-
-
-def _length(line: Column) -> Column:
-    weight = F.when(~_is_prose(line), 0).when(line["declared"], _DECLARED_WEIGHT).otherwise(1)
-    return line["plain_chars"] * weight
-
-
 def _spaced(lines: Column, window: int) -> Column:
-    """Make each gap between boxes fill a window. Links inside a declared article leave no gap."""
+    """Make each gap fill a window, and begin with one."""
+    gap = F.struct(*(F.lit(value).alias(name) for name, value in Line()._asdict().items()))
 
     def repeated(line: Column) -> Column:
-        stays = (_is_prose(line) | ~line["declared"]).cast("int")
-        return F.array_repeat(line, F.when(line["text"] == "", window).otherwise(stays))
+        return F.array_repeat(line, F.when(line["text"] == "", window).otherwise(1))
 
-    return F.flatten(F.transform(lines, repeated))
+    return F.flatten(F.transform(F.array_prepend(lines, gap), repeated))
 
 
 def window_sums(lengths: Column, window: int) -> Column:
@@ -63,24 +53,33 @@ def window_sums(lengths: Column, window: int) -> Column:
     return let(lengths, sums)
 
 
-def surge_and_dive(sums: Column, surge_share: float) -> Column:
+def surge_and_dive(sums: Column, surge_share: float, headlines: Column | None = None) -> Column:
     """A struct of the line where the first high stretch of sums begins, and where the last ends.
 
     A stretch lies between sums of 0, and is high if it reaches `surge_share` of the greatest sum.
+    So is, however short, that of the last of the `headlines` before the dive. Null if none is high.
     """
+    places = F.transform(sums, lambda _, at: at)
+    empty = F.filter(places, lambda at: sums[at] == 0)
 
-    def locate(threshold: Column) -> Column:
-        places = F.transform(sums, lambda _, at: at)
-        high = F.filter(places, lambda at: sums[at] >= threshold)
-        empty = F.filter(places, lambda at: sums[at] == 0)
-        before = let(F.array_min(high), lambda first: F.filter(empty, lambda at: at < first))
-        after = let(F.array_max(high), lambda last: F.filter(empty, lambda at: at > last))
-        return F.struct(
-            F.coalesce(F.array_max(before) + 1, F.lit(0)).alias("surge"),
-            F.coalesce(F.array_min(after), F.size(sums)).alias("dive"),
-        )
+    def dive_after(last: Column) -> Column:
+        return F.coalesce(F.array_min(F.filter(empty, lambda at: at > last)), F.size(sums))
+
+    def surge_before(first: Column) -> Column:
+        return F.coalesce(F.array_max(F.filter(empty, lambda at: at < first)) + 1, F.lit(0))
+
+    def around(high: Column) -> Column:
+        def until(dive: Column) -> Column:
+            first = F.array_min(high)
+            if headlines is not None:
+                titled = F.filter(places, lambda at: headlines[at] & (at < dive))
+                first = F.least(first, F.array_max(titled))
+            return F.struct(let(first, surge_before).alias("surge"), dive.alias("dive"))
+
+        return F.when(F.size(high) > 0, let(let(F.array_max(high), dive_after), until))
 
-    return let(surge_share * F.array_max(sums), locate)
+    level = F.greatest(surge_share * F.array_max(sums), F.lit(_LEAST_SURGE))
+    return let(let(level, lambda least: F.filter(places, lambda at: sums[at] >= least)), around)
 
 
 def extract_main_text(
@@ -88,21 +87,22 @@ def extract_main_text(
 ) -> DataFrame:
     """Every row's `page_id`, `url`, main `text` and its code points `n_chars`; nothing is shuffled.
 
-    The text is the article's blocks in page order, with an empty line between them and without
-    rows of links. The threshold is relative to each page's own peak, so a short page is judged
-    like a long one. Null and empty pages, and those that are all menus and notices, give the empty
-    text. Broken markup is read as far as it goes.
+    The text is all blocks between the surge and the dive, with an empty line between them. The
+    threshold is relative to each page's own peak, so a short page is judged like a very long one,
+    and repeated rows alike. Null and empty pages, and those that are all menus and notices, give
+    the empty text. Broken markup is read as far as it goes.
     """
     lines, surge, dive = F.col("lines"), F.col("points.surge"), F.col("points.dive")
     steps = [
         {"lines": stripped_lines("html")},
         {"lines": _spaced(lines, window)},
-        {"sums": window_sums(F.transform(lines, _length), window)},
-        {"points": surge_and_dive(F.col("sums"), surge_share)},
+        {"sums": window_sums(lines["length"], window), "headlines": lines["is_headline"]},
+        {"points": surge_and_dive(F.col("sums"), surge_share, F.col("headlines"))},
     ]
     measured = pages.select("page_id", "url", "html")
     for step in steps:
         measured = computed_once(measured, step)
-    blocks = F.filter(F.slice(lines, surge + 1, dive - surge), _is_prose)["text"]
-    texts = measured.select("page_id", "url", F.array_join(blocks, "\n\n").alias("text"))
+    # The window that first surges ends with the article's first line.
+    blocks = F.array_remove(F.slice(lines["text"], surge + window, dive - surge - window + 1), "")
+    texts = measured.select("page_id", "url", or_empty(F.array_join(blocks, "\n\n")).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))

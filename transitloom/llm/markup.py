@@ -1,122 +1,76 @@
-"""Stripping a page of its markup while keeping the distances that the markup puts between texts.
+"""Stripping a page of its markup, which leaves lines, their weights and the gaps between them.
 
-Each paragraph, heading or item becomes a line. A box that holds several leaves a blank line before
-and after it. Elements that declare themselves as menus, adverts and the like are left out whole,
-and so is the part of a box that stands under a heading such as "3 comments".
+Each paragraph, heading or item becomes a line, and a box that holds several leaves a gap before and
+after it. No visible text is dropped here. What the markup says of a box only changes how much its
+lines weigh, and a box that stands beside the text, such as an advert, is set after it so as not to
+part the lines around it.
 """
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from itertools import groupby, takewhile
+from itertools import groupby
 from typing import NamedTuple
 
+from transitloom.llm import markup_hints as hints
+
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _BOXES = set("article body center div main section td".split())
-_BLOCKS = _BOXES | set(
-    """address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer
-    form h1 h2 h3 h4 h5 h6 header hgroup hr li menu nav ol p pre summary table th tr ul""".split()
-)
-_INVISIBLE = set(
-    """audio button canvas datalist iframe noscript object script select style svg template
-    textarea title video""".split()
-)
-_FURNITURE = set("aside dialog footer form header menu nav".split())
-_FURNITURE_ROLES = set(
-    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
-)
-# Words in a class or id that name something other than the article.
-_FURNITURE_NAMES = set(
-    """ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
-    comments consent cookie cookies copyright disqus foot footer gdpr header masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo related replies reply share sharing
-    side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-# What follows one of these in a class is what an element has or is about, not what it is.
-_DESCRIPTIVE = set("category has layout no tag with without".split())
-# Whole headings under which readers' comments or teasers for other pages follow.
-_APPENDIX_HEADING = re.compile(
-    r"""(?: (?:[0-9]+\ |no\ |reader\ |user\ )? (?:comments?|commentaires?|kommentare?|comentarios?)
-          | [0-9]+\ (?:repl(?:y|ies)|responses?) | (?:add|leave|post)\ a\ (?:comment|reply)
-          | (?:more|related)\ (?:articles|posts|stories) | you\ (?:may|might)\ also\ like
-        ) (?:\ ?\([0-9]+\))? \ ?:?""",
-    re.IGNORECASE | re.VERBOSE,
+_LISTS = set("dl ol ul".split())
+_BLOCKS = {*_BOXES, *_LISTS} | set(
+    """address aside blockquote caption dd details dialog dt fieldset figcaption figure footer form
+    h1 h2 h3 h4 h5 h6 header hgroup hr li menu nav p pre summary table th tr""".split()
 )
-_CHARS_BEFORE_APPENDIX = 200
 _HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
 # Starting one of these elements ends an open one of the listed kinds.
 _ENDS = {tag: kinds for kinds in [("li",), ("dd", "dt"), ("td", "th")] for tag in kinds}
 
-_NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_GENERATED_NAME = re.compile("[0-9][A-Za-z]")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_WORD = re.compile(r"\w")
 # Marked sections and absurdly long character references would make the parser raise.
 _UNREADABLE = re.compile(r"<!\[[^<>]*>?|&#[0-9]{100,};?")
-_LINE_END, _BLANK_LINE = "line end", "blank line"
+_LINE_END, _GAP = "line end", "gap"
 
 
 class Line(NamedTuple):
-    """A block's text, its characters outside links, and whether it is in a declared article."""
+    """A block's text and its weighted length. A gap is a line without text."""
 
     text: str = ""
-    plain_chars: int = 0
-    declared: bool = False
+    length: float = 0.0
+    is_headline: bool = False
 
 
-@dataclass
+@dataclass(slots=True)
 class _Element:
+    """An element with its visible children, and with what lies anywhere inside it."""
+
     tag: str
-    furniture: bool
-    declared: bool
-    first_piece: int
-    blocks_before: int
-    landmarks_before: int
-    chars_before: int
-    appendix: "_Element | None" = None
-
-
-def _is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
-    names = {tag} & _FURNITURE
-    for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
-        if not _GENERATED_NAME.search(name):
-            parts = map(str.lower, _NAME_PARTS.findall(name))
-            names |= _FURNITURE_NAMES & set(takewhile(lambda part: part not in _DESCRIPTIVE, parts))
-    return (
-        bool(names - {"header"} if in_article else names)
-        or attributes.get("role") in _FURNITURE_ROLES
-        or "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-    )
-
-
-class _Stripper(HTMLParser):
+    attributes: dict[str, str | None]
+    children: list["_Element | str"] = field(default_factory=list)
+    links: int = 0
+    has_blocks: bool = False
+    has_headline: bool = False
+    has_main: bool = False
+    has_plain_words: bool = False
+
+
+class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.pieces: list[Line | str] = []
-        self._stack: list[_Element] = []
-        self._open: Counter[str] = Counter()
-        self._blocks = self._landmarks = self._chars = 0
-        self._after_break = False
-        self._suspects: list[tuple[slice, int]] = []
+        self._stack, self._open = [_Element("html", {})], Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self.handle_endtag("p")
-            if self._stack and self._stack[-1].tag in _ENDS.get(tag, ()):
+            if self._stack[-1].tag in _ENDS.get(tag, ()):
                 self._close_innermost()
-            if self._stack and tag in _HEADING_LEVELS:
-                self._end_appendix(self._stack[-1], _HEADING_LEVELS[tag])
-            self._blocks += 1
-            self.pieces.append(_LINE_END)
         elif tag == "a":
             self.handle_endtag("a")
-        elif tag == "br":
-            self.pieces.append(_LINE_END if self._after_break else Line(" "))
-            self._after_break = True
-        if tag not in _VOID:
-            self._push(tag, dict(attrs))
+        self._stack.append(_Element(tag, dict(attrs)))
+        self._open[tag] += 1
+        if tag in _VOID:
+            self._close_innermost()
 
     def handle_endtag(self, tag: str) -> None:
         remaining = self._open[tag] - 1
@@ -124,84 +78,158 @@ class _Stripper(HTMLParser):
             self._close_innermost()
 
     def handle_data(self, data: str) -> None:
-        visible = len(data.strip())
-        plain = 0 if self._open["a"] else visible
-        self._chars += plain
-        self._after_break &= not visible
-        self.pieces.append(Line(data, plain, bool(self._stack) and self._stack[-1].declared))
-
-    def close(self) -> None:
-        super().close()
-        while self._stack:
+        self._stack[-1].children.append(data)
+        self._stack[-1].has_plain_words |= not self._open["a"] and bool(_WORD.search(data))
+
+    def root(self) -> _Element:
+        self.close()
+        while len(self._stack) > 1:
             self._close_innermost()
-        for pieces, chars in self._suspects:
-            if 2 * chars <= self._chars:
-                self.pieces[pieces] = [Line()] * (pieces.stop - pieces.start)
-
-    def _push(self, tag: str, attributes: dict[str, str | None]) -> None:
-        is_main = tag == "main" or attributes.get("role") == "main"
-        declares = is_main or tag == "article" or attributes.get("itemprop") == "articleBody"
-        inside = bool(self._stack) and self._stack[-1].declared
-        whole_page = is_main or tag in ("html", "body")
-        furniture = not whole_page and _is_furniture(tag, attributes, inside)
-        counts = (len(self.pieces), self._blocks, self._landmarks, self._chars)
-        self._stack.append(_Element(tag, furniture, declares or inside, *counts))
-        self._open[tag] += 1
-        self._landmarks += is_main or tag == "h1"
-
-    def _drop_from(self, element: _Element) -> None:
-        del self.pieces[element.first_piece :]
-        self._chars = element.chars_before
-        while self._suspects and self._suspects[-1][0].start >= element.first_piece:
-            self._suspects.pop()
-
-    def _opens_appendix(self, element: _Element) -> bool:
-        """Whether this is such a heading, with enough text before it to be more than a byline."""
-        if _HEADING_LEVELS.get(element.tag, 0) < 2 or self._blocks > element.blocks_before:
-            return False
-        pieces = self.pieces[element.first_piece :]
-        words = "".join(piece.text for piece in pieces if isinstance(piece, Line)).split()
-        follows_text = element.chars_before >= _CHARS_BEFORE_APPENDIX
-        return follows_text and bool(_APPENDIX_HEADING.fullmatch(" ".join(words)))
-
-    def _end_appendix(self, box: _Element, level: int = 0) -> None:
-        """Drop a box's appendix at the end of the box, or at a heading of the same rank or more."""
-        if box.appendix and level <= _HEADING_LEVELS[box.appendix.tag]:
-            self._drop_from(box.appendix)
-            box.appendix = None
+        return self._stack[0]
 
     def _close_innermost(self) -> None:
-        element = self._stack.pop()
+        element, parent = self._stack.pop(), self._stack[-1]
         self._open[element.tag] -= 1
-        self._end_appendix(element)
-        if self._stack and self._opens_appendix(element):
-            self._stack[-1].appendix = self._stack[-1].appendix or element
-        inner = slice(element.first_piece, len(self.pieces))
-        has_landmark = self._landmarks > element.landmarks_before
-        if element.tag in _INVISIBLE or (element.furniture and not has_landmark):
-            self._drop_from(element)
-        elif element.furniture:
-            # A form or a misnamed box may wrap the whole page; it stays if it has most of the text.
-            self._suspects.append((inner, self._chars - element.chars_before))
-        elif element.tag in _BOXES and self._blocks > element.blocks_before:
-            if not self._open["article"]:
-                self.pieces[inner.start - 1] = _BLANK_LINE
-                self.pieces.append(_BLANK_LINE)
-        if element.tag in _BLOCKS:
-            self.pieces.append(_LINE_END)
-
-
-def page_lines(html: str) -> list[Line]:
-    """The lines of a page in order, with references decoded and white space made single spaces."""
-    stripper = _Stripper()
-    stripper.feed(_UNREADABLE.sub("", html))
-    stripper.close()
+        if hints.is_visible(element.tag, element.attributes):
+            element.has_main |= hints.declaration(element.tag, element.attributes) == "main"
+            parent.children.append(element)
+            parent.links += element.links + (element.tag == "a")
+            parent.has_blocks |= element.has_blocks or element.tag in _BLOCKS
+            parent.has_headline |= element.has_headline or element.tag == "h1"
+            parent.has_main |= element.has_main
+            parent.has_plain_words |= element.has_plain_words
+
+
+class _Setting(NamedTuple):
+    """What the enclosing elements say of a text: its `flow`, its `weight` and what it lies in."""
+
+    flow: list[Line | str]
+    weight: float = 1.0
+    declared: str | None = None
+    within: frozenset[str] = frozenset()
+    after_paragraph: bool = False
+
+
+def _text_of(element: _Element) -> str:
+    texts, pending = [], [element]
+    while pending:
+        node = pending.pop()
+        if isinstance(node, str):
+            texts.append(node)
+        else:
+            pending += reversed(node.children)
+    return " ".join("".join(texts).split())
+
+
+class _Typesetter:
+    """Sets a page's texts into the `main` flow and into the flows `aside`, each with its weight."""
+
+    def __init__(self, root: _Element):
+        self.main, self.aside, self.has_declared_text = [], [], False
+        self._follows_text = self._after_break = False
+        # Pages nest too deeply for recursion, so each element's turn is a generator.
+        turns = [self._set(root, _Setting(self.main))]
+        while turns:
+            if inner := next(turns[-1], None):
+                turns.append(self._set(*inner))
+            else:
+                turns.pop()
+
+    def _set_aside(self, setting: _Setting, weight: float) -> _Setting:
+        weight = min(weight, setting.weight)
+        self.aside.append((weight, []))
+        return setting._replace(flow=self.aside[-1][1], weight=weight)
+
+    def _is_menu(self, element: _Element, outer: _Setting) -> bool:
+        can_be = element.tag in (_LISTS | {"div"} if outer.declared else _LISTS | _BOXES)
+        is_all_links = element.links > 1 and not element.has_plain_words
+        return can_be and is_all_links and not element.has_headline
+
+    def _inside(self, element: _Element, outer: _Setting) -> tuple[_Setting, str | None]:
+        """The setting of an element's content, and what parts it from the texts around it."""
+        tag, attributes, within = element.tag, element.attributes, outer.within
+        setting = outer._replace(within=within | {tag}) if tag in hints.TEXT_TAGS else outer
+        goes_on = outer.declared or (tag == "section" and outer.after_paragraph)
+        is_box = tag in _BOXES and element.has_blocks and not goes_on
+        border = _GAP if is_box else _LINE_END if tag in _BLOCKS else None
+        in_running_text = "pre" in within or (within and tag not in _BLOCKS)
+        if tag in ("html", "body") or in_running_text:
+            return setting, border
+
+        weight = hints.weight_of(tag, attributes, bool(outer.declared), element.has_headline)
+        if weight < hints.DOUBTFUL and not element.has_main:
+            return self._set_aside(setting, weight), border and _LINE_END
+        declared = hints.declaration(tag, attributes)
+        if declared and outer.flow is self.main and outer.declared in (None, "main"):
+            strength = hints.TITLED if element.has_headline else hints.DECLARED
+            if declared != outer.declared and strength >= outer.weight:
+                return setting._replace(weight=outer.weight * strength, declared=declared), _GAP
+        if self._is_menu(element, outer):
+            return self._set_aside(setting, hints.NAMED), _LINE_END if outer.declared else _GAP
+        if weight < 1 and not outer.declared:
+            setting = setting._replace(weight=min(outer.weight, hints.DOUBTFUL))
+        return setting, border
+
+    def _opens_appendix(self, heading: _Element) -> bool:
+        """Before any text, or as a link, "3 comments" is a byline and not where they begin."""
+        is_plain = heading.has_plain_words and not heading.has_blocks and heading.tag != "h1"
+        return self._follows_text and is_plain and hints.is_appendix_heading(_text_of(heading))
+
+    def _set(self, element: _Element, outer: _Setting) -> Iterator[tuple[_Element, _Setting]]:
+        inner, border = self._inside(element, outer)
+        outer.flow.extend([border] if border else [])
+        setting, appendix_level, after_paragraph = inner, 0, False
+        for child in element.children:
+            if isinstance(child, str):
+                self._set_text(child, setting)
+            elif child.tag == "br":
+                setting.flow.append(_LINE_END if self._after_break else Line(" "))
+                self._after_break = True
+            else:
+                if level := _HEADING_LEVELS.get(child.tag):
+                    if level <= appendix_level:
+                        setting, appendix_level = inner, 0
+                    if not appendix_level and self._opens_appendix(child):
+                        setting, appendix_level = self._set_aside(inner, hints.NEVER), level
+                yield child, setting._replace(after_paragraph=after_paragraph)
+                after_paragraph |= child.tag == "p" or bool(level)
+        outer.flow.extend([border] if border else [])
+
+    def _set_text(self, text: str, setting: _Setting) -> None:
+        within, chars = setting.within, len(text.strip())
+        is_heading = not within.isdisjoint(_HEADING_LEVELS)
+        if chars and setting.flow is self.main:
+            self._follows_text = "h1" not in within and (self._follows_text or not is_heading)
+            self.has_declared_text |= bool(setting.declared)
+        self._after_break &= not chars
+        is_prose = setting.declared or is_heading or "p" in within
+        counts = is_prose or ("a" not in within and _WORD.search(text))
+        is_headline = bool(chars) and "h1" in within and "a" not in within
+        setting.flow.append(Line(text, chars * setting.weight if counts else 0.0, is_headline))
+
+
+def _lines(flow: list[Line | str], with_headlines: bool) -> list[Line]:
     lines = []
-    for kind, run in groupby(stripper.pieces, type):
+    for kind, run in groupby(flow, type):
         pieces = list(run)
         if kind is str:
-            lines += [Line()] * (_BLANK_LINE in pieces)
+            lines += [Line()] * (_GAP in pieces)
         elif text := " ".join("".join(piece.text for piece in pieces).split()):
-            plain = min(len(text), sum(piece.plain_chars for piece in pieces))
-            lines.append(Line(text, plain, any(piece.declared for piece in pieces)))
+            is_headline = with_headlines and any(piece.is_headline for piece in pieces)
+            lines.append(Line(text, sum(piece.length for piece in pieces), is_headline))
+    return lines
+
+
+def page_lines(html: str) -> list[Line]:
+    """All visible lines, with references decoded and white space made single spaces.
+
+    The main flow comes first, in page order, and then the boxes set aside, the weightless last. A
+    page that declares no article has its top-level headings marked as headlines.
+    """
+    builder = _TreeBuilder()
+    builder.feed(_UNREADABLE.sub("", html))
+    page = _Typesetter(builder.root())
+    lines = _lines(page.main, with_headlines=not page.has_declared_text)
+    for _, flow in sorted(page.aside, key=lambda weighted: -weighted[0]):
+        lines += [Line(), *_lines(flow, with_headlines=False)]
     return lines
