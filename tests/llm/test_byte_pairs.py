@@ -4,14 +4,15 @@ import hashlib
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.errors import PySparkException
 
-from tests.llm.corpus import ODD_ROWS, documents
+from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support.builders import read_rows
 from tests.support.compare import assert_same_rows, rows_of, values_of
-from transitloom.llm import queries
+from transitloom.llm import byte_pairs, queries
 from transitloom.llm.byte_pairs import Vocabulary, decode, encode, merge_pairs
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -56,6 +57,23 @@ def test_odd_rows_in_many_blocks_round_trip(spark, name):
     assert_same_rows(rows_of(decoded), expected)
 
 
+def test_decoding_is_right_in_a_session_that_never_broadcasts(spark):
+    session, vocabulary = spark.newSession(), Vocabulary(BYTES)
+    session.conf.set("spark.sql.optimizer.disableHints", True)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    texts = [prose(5 * n, n).encode() for n in range(20)]
+    rows = [(n, list(text)) for n, text in enumerate(texts)]
+    encoded = session.createDataFrame(rows, "doc_id bigint, token_ids array<int>").coalesce(2)
+    assert values_of(decode(encoded, vocabulary), "doc_id", "decoded") == list(enumerate(texts))
+
+
+@pytest.mark.parametrize(("row_no", "to_come"), [([0, 0, 0], [2, 0, 1]), ([0, 1, 0], [2, 1, 0])])
+def test_pieces_out_of_order_are_an_error(row_no, to_come):
+    pieces = {"row": [1, None, None], "decoded": [b"a"] * 3, "row_no": row_no, "to_come": to_come}
+    with pytest.raises(RuntimeError, match="reordered"):
+        list(byte_pairs._concatenate([pa.record_batch(pieces)]))
+
+
 def test_the_lowest_rank_merges_first_and_the_leftmost_on_a_tie():
     ranks = BYTES | {b"bc": 256, b"ab": 257, b"aa": 258, b"aaaa": 259}
     assert merge_pairs(b"abc", ranks) == [97, 256]

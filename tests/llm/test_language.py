@@ -10,7 +10,7 @@ from tests.llm.corpus import ODD_ROWS, by_id, documents, prose
 from tests.support.builders import read_rows
 from tests.support.compare import assert_same_rows, rows_of
 from transitloom.llm import gru, queries
-from transitloom.llm.language import fit_language_model, identify_languages
+from transitloom.llm.language import LanguageModel, fit_language_model, identify_languages
 
 # Invented languages. The first two have the same letters, so only their order tells them apart.
 LANGUAGES = {
@@ -54,6 +54,46 @@ def test_every_position_sees_both_sides_and_no_padding():
     assert labels(9, 2, 3)[1, 0] != labels(1, 2, 3)[1, 0] != labels(1, 2, 9)[1, 0]
 
 
+def plain_probabilities(network: dict, text: bytes) -> np.ndarray:
+    """One unbroken pass over the whole text in each direction, and the mean over its positions."""
+
+    def softsign(values: np.ndarray) -> np.ndarray:
+        return values / (1 + np.abs(values))
+
+    def votes(direction: int, read: bytes) -> np.ndarray:
+        state, cast = np.zeros(network["inputs"].shape[-1]), []
+        for byte in read:
+            given = network["inputs"][:, direction, byte]
+            recalled = [state @ weights for weights in network["recurrent"][:, direction]]
+            reset, keep = ((1 + softsign(given[gate] + recalled[gate])) / 2 for gate in (0, 1))
+            state = keep * state + (1 - keep) * softsign(given[2] + reset * recalled[2])
+            cast.append(network["output"][direction] @ state)
+        return np.array(cast)
+
+    odds = np.exp(votes(0, text) + votes(1, text[::-1])[::-1] + network["bias"].T)
+    return (odds / odds.sum(axis=1, keepdims=True)).mean(axis=0)
+
+
+@pytest.mark.parametrize("window_bytes", [1, 7, 64])
+def test_scores_equal_an_unbroken_pass_for_any_window(spark, window_bytes):
+    network = gru.initial_network(6, 3, np.random.default_rng(2))
+    network["output"] *= 40
+    texts = ["a", "é" * 32, "x" * 65, *(prose(40 * n, n, LANGUAGES["ру"]) for n in range(1, 4))]
+    docs = documents(spark, [(-1, None), *enumerate(texts)]).coalesce(1)
+    found = rows_of(identify_languages(docs, LanguageModel(list("xyz"), network), window_bytes))
+    for doc_id, text in enumerate(texts):
+        expected = plain_probabilities(network, text.encode())
+        assert by_id(found, "lang_pred")[doc_id] == "xyz"[expected.argmax()]
+        assert by_id(found, "score")[doc_id] == pytest.approx(expected.max(), abs=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language_and_the_newest_letters_count(spark):
+    network = gru.initial_network(2, 2, np.random.default_rng(0))
+    undecided = LanguageModel(["aa", "bb"], network | {"output": 0 * network["output"]})
+    found = identify_languages(documents(spark, [(1, "\U0001e4d0")]), undecided)
+    assert found.first() == (1, "aa", 0.5)
+
+
 def test_query_is_accurate_on_held_out_documents(spark, sample_dir):
     truth = by_id(read_rows(sample_dir, "documents"), "lang")
     found = rows_of(queries.predicted_languages(spark, sample_dir))
@@ -64,12 +104,15 @@ def test_query_is_accurate_on_held_out_documents(spark, sample_dir):
 
 def test_nothing_is_learned_from_held_out_documents(spark, tmp_path):
     docs, held_out = labelled(spark, 30), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = docs.union(docs.where("doc_id = 1").withColumn("doc_id", F.lit(None)))
+    held_out |= F.isnull("doc_id")
     relabelled = docs.withColumn("lang", F.when(held_out, "zz").otherwise(F.col("lang")))
     found = []
     for name, table in {"true": docs, "false": relabelled.repartition(2)}.items():
         table.write.parquet(f"{tmp_path}/{name}/documents.parquet")
         found.append(rows_of(queries.predicted_languages(spark, f"{tmp_path}/{name}")))
     assert_same_rows(*found)
+    assert by_id(found[0], "held_out")[None]
 
 
 def test_whole_texts_count_and_those_without_letters_are_undetermined(spark):

@@ -24,9 +24,9 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitloom.execution import scratch_folder
+from transitloom.execution import materialize, scratch_folder
 from transitloom.llm.bucketed import BucketedFolder, shuffle_partitions
-from transitloom.llm.expressions import or_empty
+from transitloom.llm.expressions import java_pattern, or_empty
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -42,6 +42,7 @@ _PARCEL = pa.struct([("bucket", pa.int32()), ("words", pa.binary())])
 # No UTF-8 text contains this byte, and no vocabulary this id.
 _BETWEEN_WORDS, _END_OF_WORD = b"\xff", -1
 _WORDS_AT_ONCE = 250_000
+_WORDS_REMEMBERED = 2_000_000
 _TOKENS_PER_ROW = 8
 
 
@@ -66,19 +67,6 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
 
-def _java_pattern(pattern: str) -> str:
-    """The pattern with Unicode's white space, and with the letters and numbers newer than Java."""
-    points = np.r_[:0xD800, 0xE000:0x40000]
-    characters = pa.array(map(chr, points.tolist()))
-    for category, belongs in {r"\p{L}": pc.utf8_is_alpha, r"\p{N}": pc.utf8_is_numeric}.items():
-        members = points[belongs(characters).to_numpy(zero_copy_only=False)]
-        runs = np.split(members, np.flatnonzero(np.diff(members) > 1) + 1)
-        listed = "".join(rf"\x{{{run[0]:x}}}-\x{{{run[-1]:x}}}" for run in runs)
-        # Only what Java takes for unassigned is looked up in the long list.
-        pattern = pattern.replace(category, rf"[{category}[\p{{Cn}}&&[{listed}]]]")
-    return f"(?U){pattern}"
-
-
 def merge_pairs(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """One word's ids: neighbouring parts merge, lowest rank and leftmost first, while they can."""
     if word in ranks:
@@ -153,12 +141,15 @@ def _to_blocks(block_words: int, buckets: int, batches: Batches) -> Batches:
 
 
 def _encode_parcels(ranks: Broadcast, batches: Batches) -> Batches:
-    """Parcels arrive bucket by bucket, so only one bucket's words need to be remembered."""
+    """Parcels arrive bucket by bucket, so only one bucket's words need to be remembered.
+
+    Should even those be too many, they are forgotten, and some are merged a second time.
+    """
     current, known, table = None, {}, ranks.value
     for parcels in batches:
         answers = []
         for bucket, parcel in zip(parcels["bucket"].to_pylist(), parcels["words"]):
-            if bucket != current:
+            if bucket != current or len(known) > _WORDS_REMEMBERED:
                 current, known = bucket, {}
             words = parcel.as_py().split(_BETWEEN_WORDS)
             for word in set(words).difference(known):
@@ -212,7 +203,7 @@ def encode(
     """
     spark = docs.sparkSession
     partitions = shuffle_partitions(spark)
-    pre_tokens = F.regexp_extract_all(or_empty("text"), F.lit(_java_pattern(vocabulary.pattern)), 0)
+    pre_tokens = F.regexp_extract_all(or_empty("text"), F.lit(java_pattern(vocabulary.pattern)), 0)
     split = docs.select(F.col("doc_id").cast("bigint"), pre_tokens.alias("words"))
     # Written, so that a retried task meets the same blocks, and bucketed, so that they stay put.
     stored = BucketedFolder(spark, scratch_folder(spark, "blocks"), _BLOCK, "block", partitions)
@@ -241,6 +232,11 @@ def _first_pieces(pieces: pa.Table | pa.RecordBatch) -> np.ndarray:
 def _concatenated(pieces: pa.Table) -> pa.RecordBatch:
     starts = _first_pieces(pieces)
     borders = np.append(starts, len(pieces)).astype(np.int32)
+    sizes, row_numbers = np.diff(borders), pieces["row_no"].to_numpy()
+    to_come = np.repeat(borders[1:], sizes) - np.arange(borders[0], len(pieces)) - 1
+    are_own = np.array_equal(row_numbers, np.repeat(row_numbers[starts], sizes))
+    if not (are_own and np.array_equal(pieces["to_come"], to_come)):
+        raise RuntimeError("The pieces of a row were parted or reordered while being decoded.")
     by_row = pa.ListArray.from_arrays(borders, pieces["decoded"].combine_chunks())
     rows = pieces["row"].take(starts).combine_chunks()
     return pa.record_batch({"row": rows, "decoded": pc.binary_join(by_row, b"")})
@@ -272,26 +268,31 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null ids count as none, and an id that the vocabulary lacks is an error. The ids are exploded, a
     few to a row, and joined with the token table. That is broadcast, as `Vocabulary` bounds its
-    size, so a document's tokens stay together and in order and nothing is shuffled.
+    size, so a document's tokens stay together and in order and nothing is shuffled. In a session
+    that ignores hints they are sorted back. Each piece carries its place, which is always checked.
     """
+    spark = encoded.sparkSession
+    may_shuffle = spark.conf.get("spark.sql.optimizer.disableHints").lower() == "true"
     last = F.greatest(F.size("token_ids") - 1, F.lit(0))
     starts = F.explode(F.sequence(F.lit(0), last, F.lit(_TOKENS_PER_ROW))).alias("start")
-    emptied = F.struct("*").withField("token_ids", F.lit(True))
+    emptied = F.struct("*").withField("token_ids", F.lit(True)).alias("row")
+    numbered = encoded.select(emptied, "token_ids", F.monotonically_increasing_id().alias("row_no"))
     start, places = F.col("start"), range(_TOKENS_PER_ROW)
-    pieces = (
-        encoded.select(emptied.alias("row"), "token_ids")
-        .select("*", starts)
-        .select(
-            F.when(start == 0, F.col("row")).alias("row"),
-            *(F.get("token_ids", start + n).cast("int").alias(f"id_{n}") for n in places),
-        )
+    pieces = (materialize(numbered) if may_shuffle else numbered).select("*", starts)
+    pieces = pieces.select(
+        F.when(start == 0, F.col("row")).alias("row"),
+        "row_no",
+        F.floor((last - start) / _TOKENS_PER_ROW).cast("int").alias("to_come"),
+        *(F.get("token_ids", start + n).cast("int").alias(f"id_{n}") for n in places),
     )
-    table, tokens = token_table(encoded.sparkSession, vocabulary), []
+    table, tokens = token_table(spark, vocabulary), []
     for n in places:
         pieces = pieces.join(F.broadcast(table.toDF(f"id_{n}", f"token_{n}")), f"id_{n}", "left")
         unknown = F.raise_error(F.concat(F.lit("There is no token with the id "), f"id_{n}"))
         tokens.append(F.coalesce(f"token_{n}", F.when(F.isnull(f"id_{n}"), b""), unknown))
-    spelled = pieces.select("row", F.concat(*tokens).alias("decoded"))
-    whole = spelled.mapInArrow(_concatenate, spelled.schema)
+    spelled = pieces.select("row", F.concat(*tokens).alias("decoded"), "row_no", "to_come")
+    if may_shuffle:
+        spelled = spelled.repartition("row_no").sortWithinPartitions("row_no", F.desc("to_come"))
+    whole = spelled.mapInArrow(_concatenate, spelled.schema[:2])
     row = F.col("row").withField("decoded", F.col("decoded")).dropFields("token_ids")
     return whole.select(row.alias("row")).select("row.*")

@@ -1,4 +1,4 @@
-"""A bidirectional gated recurrent network that labels every byte of a window (Cho et al., 2014).
+"""A bidirectional gated recurrent network that labels every byte of a text (Cho et al., 2014).
 
     reset, keep = (1 + softsign(inputs[byte] + state @ recurrent)) / 2
     proposal    = softsign(inputs[byte] + reset * (state @ recurrent))
@@ -6,7 +6,8 @@
 
 The softsign, x / (1 + |x|), stands in for tanh, which would take most of the time on a CPU.
 Both directions and many windows advance together. Arrays are indexed in the order position, gate,
-direction, window, unit. A window may end in `PADDING`, which leaves the state as it is.
+direction, window, unit. A window may end in `PADDING`, which leaves the state as it is. A
+window starts from nothing in training, and in prediction from where the rest of its text left off.
 """
 
 from collections.abc import Iterator
@@ -45,10 +46,9 @@ def initial_network(units: int, labels: int, random: np.random.Generator) -> Par
     return {name: values.astype(np.float32) for name, values in network.items()}
 
 
-def _rows_read(windows: np.ndarray) -> np.ndarray:
+def _rows_read(forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
     """For each step, the row of the input table that each direction reads in each window."""
-    read = windows.T.astype(np.intp)
-    return np.stack([read, read[::-1] + _BYTES], axis=1)
+    return np.stack([forward.T, backward.T[::-1].astype(np.intp) + _BYTES], axis=1)
 
 
 def _softsign_in_place(values: np.ndarray) -> None:
@@ -61,10 +61,13 @@ def _softsign_slope(result: np.ndarray) -> np.ndarray:
     return (1 - np.abs(result)) ** 2
 
 
-def _steps(network: Parameters, windows: np.ndarray) -> Iterator[_Step]:
+def _blank_states(network: Parameters, windows: int) -> np.ndarray:
+    return np.zeros((2, windows, network["inputs"].shape[-1]), network["inputs"].dtype)
+
+
+def _steps(network: Parameters, rows_read: np.ndarray, state: np.ndarray) -> Iterator[_Step]:
     inputs = network["inputs"].reshape(3, 2 * _BYTES, -1)
-    state = np.zeros((2, len(windows), inputs.shape[-1]), inputs.dtype)
-    for rows in _rows_read(windows):
+    for rows in rows_read:
         sums, recalled = inputs.take(rows, axis=1), state @ network["recurrent"]
         gates, proposal = sums[:_PROPOSAL], sums[_PROPOSAL]
         gates += recalled[:_PROPOSAL]
@@ -88,15 +91,35 @@ def _softmax(network: Parameters, states: Iterator[np.ndarray]) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def label_positions(network: Parameters, windows: np.ndarray) -> np.ndarray:
+def entry_states(network: Parameters, windows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The state in which each direction enters each window, for texts of so many windows each.
+
+    All texts advance together, forward from their first window and backward from their last.
+    """
+    entered, ends = _blank_states(network, len(windows)), np.cumsum(counts)
+    for done in range(counts.max(initial=0) - 1):
+        ends, counts = ends[counts > done + 1], counts[counts > done + 1]
+        ahead, back = ends - counts + done, ends - 1 - done
+        state = np.stack([entered[0, ahead], entered[1, back]])
+        for step in _steps(network, _rows_read(windows[ahead], windows[back]), state):
+            state = step.after
+        entered[0, ahead + 1], entered[1, back - 1] = state
+    return entered
+
+
+def label_positions(
+    network: Parameters, windows: np.ndarray, entered: np.ndarray | None = None
+) -> np.ndarray:
     """The probabilities by position, label and window for rows of bytes; 0 at padding."""
-    states = (step.after for step in _steps(network, windows))
+    entered = _blank_states(network, len(windows)) if entered is None else entered
+    states = (step.after for step in _steps(network, _rows_read(windows, windows), entered))
     return _softmax(network, states) * (windows.T != PADDING)[:, None]
 
 
 def gradient(network: Parameters, windows: np.ndarray, labels: np.ndarray) -> Parameters:
     """The gradient of the mean cross-entropy per position, by backpropagation through time."""
-    steps = list(_steps(network, windows))
+    rows_read = _rows_read(windows, windows)
+    steps = list(_steps(network, rows_read, _blank_states(network, len(windows))))
     real = (windows.T != PADDING)[:, None]
     errors = _softmax(network, (step.after for step in steps))
     errors[:, labels, np.arange(len(labels))] -= 1
@@ -121,7 +144,7 @@ def gradient(network: Parameters, windows: np.ndarray, labels: np.ndarray) -> Pa
         to_state = to_state * keep + (to_recalled @ network["recurrent"].swapaxes(2, 3)).sum(axis=0)
 
     units = to_state.shape[-1]
-    cells = (_rows_read(windows)[..., None] * units + np.arange(units)).ravel()
+    cells = (rows_read[..., None] * units + np.arange(units)).ravel()
     for gate, table in enumerate(slopes["inputs"]):
         table.flat = np.bincount(cells, to_sums[:, gate].ravel(), table.size)
     return slopes

@@ -1,6 +1,7 @@
 """Language identification by a recurrent network that reads every byte of a text.
 
-Texts are cut into short windows so that thousands can advance side by side. The network labels
+Texts are cut into short windows so that thousands can advance side by side. A first pass carries
+the state from window to window in both directions, so the cuts change nothing. The network labels
 each position, and a document's probabilities are the mean over all of its positions.
 """
 
@@ -11,16 +12,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitloom.execution import computed_once
+from transitloom.execution import computed_once, materialize
 from transitloom.llm import gru
-from transitloom.llm.expressions import let, or_empty
+from transitloom.llm.expressions import java_pattern, let, or_empty
+from transitloom.llm.portions import portions
 from transitloom.llm.training import Parameters
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
 
 _PADDING = bytes([gru.PADDING])
-_TEXTS_AT_ONCE = 1024
+_BYTES_AT_ONCE = 32 << 20
 _WINDOWS_AT_ONCE = 512
 
 
@@ -33,7 +35,7 @@ class LanguageModel:
 
 
 def _has_letter(text: Column | str) -> Column:
-    return or_empty(text).rlike(r"\p{L}")
+    return or_empty(text).rlike(java_pattern(r"\p{L}"))
 
 
 def _training_windows(labelled: DataFrame, max_windows: int) -> pa.Table:
@@ -42,29 +44,28 @@ def _training_windows(labelled: DataFrame, max_windows: int) -> pa.Table:
     A window's draw is uniform up to the number of windows of its language, so equally many of each
     language lie below any bound.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & _has_letter("text"))
-    totals = usable.groupBy("lang").agg(F.sum(F.ceil(F.octet_length("text") / WINDOW_BYTES)))
-    entries = [F.lit(value) for row in totals.collect() for value in row]
-    total = F.create_map(*entries).cast("map<string, bigint>")[F.col("lang")]
+    usable = labelled.select("lang", "text").where(F.col("lang").isNotNull() & _has_letter("text"))
+    total = F.sum(F.ceil(F.octet_length("text") / WINDOW_BYTES)).alias("total")
+    totals = materialize(usable.groupBy("lang").agg(total))
 
     def cut(raw: Column) -> Column:
         starts = F.sequence(F.lit(1), F.length(raw), F.lit(WINDOW_BYTES))
         return F.transform(starts, lambda start: F.substr(raw, start, F.lit(WINDOW_BYTES)))
 
     windows = F.explode(let(F.col("text").cast("binary"), cut))
-    drawn = usable.select("lang", total.alias("total"), windows.alias("window")).select(
+    cut_up = usable.join(totals, "lang").select("lang", "total", windows.alias("window"))
+    drawn = cut_up.select(
         F.pmod(F.xxhash64("window"), F.col("total")).alias("draw"), "lang", "window"
     )
     lowest = drawn.where(F.col("draw") < max_windows).distinct().orderBy(*drawn.columns)
     return lowest.limit(max_windows).toArrow()
 
 
-def _as_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes as padded rows, and the number of the text that each row belongs to."""
-    counts = [-(-len(text) // WINDOW_BYTES) for text in texts]
-    padded = b"".join(text.ljust(n * WINDOW_BYTES, _PADDING) for text, n in zip(texts, counts))
-    windows = np.frombuffer(padded, np.uint8).reshape(-1, WINDOW_BYTES)
-    return windows, np.repeat(np.arange(len(texts)), counts)
+def _as_windows(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes as padded rows, and the number of rows of each text."""
+    counts = [-(-len(text) // width) for text in texts]
+    padded = b"".join(text.ljust(n * width, _PADDING) for text, n in zip(texts, counts))
+    return np.frombuffer(padded, np.uint8).reshape(-1, width), np.array(counts)
 
 
 def fit_language_model(
@@ -79,24 +80,30 @@ def fit_language_model(
     if not len(sample):
         return LanguageModel([], None)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    windows, _ = _as_windows(sample["window"].to_pylist())
+    windows, _ = _as_windows(sample["window"].to_pylist(), WINDOW_BYTES)
     return LanguageModel(languages.tolist(), gru.train(windows, labels, units, steps))
 
 
-def _pooled(network: Parameters, texts: list[bytes]) -> np.ndarray:
-    windows, owners = _as_windows(texts)
+def _pooled(network: Parameters, texts: pa.Array, window_bytes: int) -> np.ndarray:
+    windows, counts = _as_windows(texts.to_pylist(), window_bytes)
+    entered = gru.entry_states(network, windows, counts)
+    owners = np.repeat(np.arange(len(texts)), counts)
     sums = np.zeros((len(texts), len(network["bias"])))
     for start in range(0, len(windows), _WINDOWS_AT_ONCE):
         some = slice(start, start + _WINDOWS_AT_ONCE)
-        np.add.at(sums, owners[some], gru.label_positions(network, windows[some]).sum(axis=0).T)
+        labels = gru.label_positions(network, windows[some], entered[:, some])
+        np.add.at(sums, owners[some], labels.sum(axis=0).T)
     return sums / np.maximum(sums.sum(axis=1, keepdims=True), 0.5)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, window_bytes: int = WINDOW_BYTES
+) -> DataFrame:
     """Every row's `doc_id`, its likeliest language `lang_pred`, and that probability as `score`.
 
     Only the text counts, all of it. A tie goes to the language that sorts first. A null text, one
     without a letter, and any text under a model without languages is `und` with the score 0.
+    `window_bytes` only shapes the arrays, and changes no result.
     """
     if model.network is None:
         return docs.select(
@@ -105,8 +112,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("array<double>")
     def probabilities(texts: pa.Array) -> pa.Array:
-        groups = (texts[at : at + _TEXTS_AT_ONCE] for at in range(0, len(texts), _TEXTS_AT_ONCE))
-        rows = [row for group in groups for row in _pooled(model.network, group.to_pylist())]
+        groups = portions(texts, _BYTES_AT_ONCE)
+        rows = [row for group in groups for row in _pooled(model.network, group, window_bytes)]
         return pa.array(rows, pa.list_(pa.float64()))
 
     odds, readable = F.col("odds"), _has_letter("text")
