@@ -1,5 +1,10 @@
 """The label model on simulated votes, and the classifier on labels that it never saw."""
 
+import math
+import zlib
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,9 +12,9 @@ import pytest
 from tests.llm.corpus import ODD_ROWS, by_id, documents, prose
 from tests.support.builders import read_rows
 from tests.support.compare import assert_same_rows, rows_of
-from transitloom.llm import queries
+from transitloom.llm import quality_classifier, queries
 from transitloom.llm.label_model import fit_label_model
-from transitloom.llm.quality_classifier import fit_quality_model, score_quality
+from transitloom.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
 from transitloom.llm.training import sample_texts
 
 
@@ -25,6 +30,44 @@ def test_accuracies_are_recovered_from_votes_alone(spark):
     assert np.mean((model.posterior(votes) > 0.5) == good) > np.mean((votes.sum(1) >= 0) == good)
 
 
+def test_the_label_model_equals_plain_steps_over_every_row(spark):
+    votes = np.random.default_rng(1).choice([-1, 0, 1, 1], (60, 3)).tolist()
+    good_share, accuracies = 0.5, [0.75] * 3
+
+    def chance(row: list[int], truth: int) -> float:
+        cast = [a if vote == truth else 1 - a for vote, a in zip(row, accuracies) if vote]
+        return math.prod(cast) * (good_share if truth > 0 else 1 - good_share)
+
+    for _ in range(7):
+        good = [chance(row, 1) / (chance(row, 1) + chance(row, -1)) for row in votes]
+        right = [[g if v > 0 else 1 - g for g, v in zip(good, own) if v] for own in zip(*votes)]
+        good_share = (sum(good) + 1) / (len(good) + 2)
+        accuracies = [(sum(own) + 3) / (len(own) + 4) for own in right]
+    model = fit_label_model(spark.createDataFrame(pa.table({"votes": votes})), 3, max_steps=7)
+    assert [model.good_share, *model.accuracies] == pytest.approx([good_share, *accuracies])
+
+
+def test_scores_equal_a_plain_sum_over_words_shapes_and_repeats(spark):
+    weights = np.random.default_rng(2).normal(size=quality_classifier.DIMENSIONS)
+
+    def plain_score(text: bytes) -> float:
+        words, last_seen = text.lower().split(), {}
+        cells = [zlib.crc32(word) for word in words]
+        cells += [~zlib.crc32(word) for word in text.translate(quality_classifier._SHAPES).split()]
+        for at, pair in enumerate(pairwise(words)):
+            cells += [(at - last_seen.get(pair, at)).bit_length()] * (at > 0)
+            last_seen[pair] = at
+        counts = Counter(cell % len(weights) for cell in cells)
+        total = sum(weights[cell] * math.sqrt(n / len(words)) for cell, n in counts.items())
+        return 1 / (1 + math.exp(-0.25 - total))
+
+    texts = ["One", "a b a b a b C!", prose(300, 1), "\n".join([prose(9, 2)] * 5)]
+    model = QualityModel(None, {"weights": weights, "bias": np.array([0.25])})
+    found = by_id(rows_of(score_quality(documents(spark, list(enumerate(texts))), model)), "score")
+    expected = {doc_id: plain_score(text.encode()) for doc_id, text in enumerate(texts)}
+    assert found == pytest.approx(expected, abs=1e-4)
+
+
 def test_query_agrees_with_unseen_labels(spark, sample_dir):
     kept = by_id(rows_of(queries.quality_scores(spark, sample_dir)), "kept")
     assert len(kept) == len(read_rows(sample_dir, "documents"))
@@ -54,7 +97,7 @@ def test_a_model_scores_new_documents_and_odd_rows(spark):
 def test_a_model_without_any_text_is_undecided(spark):
     model = fit_quality_model(documents(spark, []))
     assert score_quality(documents(spark, []), model).isEmpty()
-    assert score_quality(documents(spark, [(1, "words")]), model).first().score == 0.5
+    assert score_quality(documents(spark, [(1, "words")]), model).first() == (1, 0.5, True)
 
 
 def test_the_sample_keeps_both_bounds_and_ignores_copies(spark):

@@ -88,13 +88,39 @@ def test_decoding_and_expectations_equal_a_sum_over_all_labellings(length):
         best = chain_crf.viterbi(scores.tolist(), transitions.tolist())
         assert best == labellings[weights.argmax()].tolist()
 
-        potentials = np.zeros((9, 2, 1))
-        potentials[:length, 1, 0] = scores
-        present = np.arange(9)[:, None] < length
-        marginals, counts = chain_crf.expectations(potentials, present, transitions)
+        # The same chain three times, end to end.
+        continues = np.arange(3 * length) % length > 0
+        marginals, counts = chain_crf.expectations(np.tile(scores, 3), continues, transitions)
         rises = (np.diff(labellings) == 1).sum(axis=1)
-        assert marginals[:length, 0] == pytest.approx(weights @ labellings / weights.sum())
-        assert counts[0, 1] == pytest.approx(weights @ rises / weights.sum())
+        assert marginals == pytest.approx(np.tile(weights @ labellings / weights.sum(), 3))
+        assert counts[0, 1] == pytest.approx(3 * weights @ rises / weights.sum())
+
+
+def test_no_transition_of_a_long_chain_is_lost_and_ties_go_to_content():
+    scores = np.random.default_rng(0).normal(0, 30, 50_001)
+    _, counts = chain_crf.expectations(scores, np.arange(50_001) > 0, np.eye(2))
+    assert counts.sum() == pytest.approx(50_000)
+    assert chain_crf.viterbi([0.0] * 3, [[0, 0], [0, 0]]) == [True] * 3
+
+
+def test_the_verdict_follows_from_the_best_of_all_labellings(spark):
+    kinds = ["Home", "Some words without any end", "A sentence.", "x" * 300, "Another one. " * 3]
+    draw = np.random.default_rng(1)
+    long_enough = " ".join(f"w{n}" for n in range(300))
+    pages = [[*draw.choice(kinds, 7), long_enough + "." * (n % 2)] for n in range(40)]
+    # Only the bias, the length and the sentence end count.
+    weights = np.array([-3, 2.2, 2.4, 0, 0, 0, 0, 0])
+    transitions = np.array([[0.6, 0], [-0.1, 0.9]])
+    docs = documents(spark, [(n, "\n \n".join(lines)) for n, lines in enumerate(pages)])
+    found = rows_of(apply_quality_rules(docs, {"weights": weights, "transitions": transitions}))
+    assert {row["kept"] for row in found} == {True, False}
+    for row in found:
+        sizes = np.array([len(line) for line in pages[row["doc_id"]]])
+        ends = np.array([line.strip().endswith(".") for line in pages[row["doc_id"]]])
+        scores = -3 + 2.2 * np.minimum(np.log1p(sizes) / np.log1p(200), 1) + 2.4 * ends
+        best = max(product([0, 1], repeat=8), key=lambda own: score_of(own, scores, transitions))
+        assert row["content_share"] == pytest.approx(sizes @ best / sizes.sum())
+        assert row["kept"] == (2 * sizes @ best >= sizes.sum())
 
 
 def test_training_learns_from_partly_labelled_chains():

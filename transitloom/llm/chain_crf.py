@@ -8,12 +8,11 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from transitloom.llm.training import Parameters, minimise
+from transitloom.llm.training import Parameters, minimise, sigmoid
 
 UNKNOWN = -1
 
-_IMPOSSIBLE = -1e4
-_TRAINING_LENGTH = 16
+_CERTAIN = 1e4
 
 
 def viterbi(scores: Sequence[float], transitions: Sequence[Sequence[float]]) -> list[bool]:
@@ -31,28 +30,38 @@ def viterbi(scores: Sequence[float], transitions: Sequence[Sequence[float]]) ->
     return labels[::-1]
 
 
+def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    product = left[:, :1] * right[:1] + left[:, 1:] * right[1:]
+    return product / product.sum(axis=(0, 1))
+
+
+def _running_products(matrices: np.ndarray) -> np.ndarray:
+    """Each 2 by 2 matrix times all before it, up to a factor, in log n steps by pairing them up."""
+    products = matrices.copy()
+    if (count := matrices.shape[2]) > 1:
+        paired = _running_products(_product(matrices[..., :-1:2], matrices[..., 1::2]))
+        products[..., 1::2] = paired
+        products[..., 2::2] = _product(paired[..., : (count - 1) // 2], matrices[..., 2::2])
+    return products
+
+
 def expectations(
-    potentials: np.ndarray, present: np.ndarray, transitions: np.ndarray
+    scores: np.ndarray, continues: np.ndarray, transitions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each item's probability of label 1, and the expected count of each transition.
 
-    This is the forward-backward algorithm on many chains at once. `potentials` is indexed by
-    position, label and chain; `present` by position and chain, and is false after a chain's end.
+    This is the forward-backward algorithm on whole chains of any lengths, laid end to end.
+    `continues` is false for the first item of each.
     """
-    steps = transitions[:, :, None]
-    forward, backward = potentials.copy(), np.zeros_like(potentials)
-    for at in range(1, len(potentials)):
-        reached = np.logaddexp(*(forward[at - 1][:, None] + steps)) + potentials[at]
-        forward[at] = np.where(present[at], reached, forward[at - 1])
-    total = np.logaddexp(*forward[-1])
-
-    counts = np.zeros((2, 2))
-    for at in range(len(potentials) - 1, 0, -1):
-        onward = steps + potentials[at] + backward[at]
-        backward[at - 1] = np.logaddexp(onward[:, 0], onward[:, 1]) * present[at]
-        through = forward[at - 1][:, None] + onward - total
-        counts += np.exp(through[:, :, present[at]]).sum(axis=2)
-    return np.exp(forward[:, 1] + backward[:, 1] - total) * present, counts
+    chance = sigmoid(scores)
+    steps = np.exp(transitions[:, :, None] * continues) * np.stack([1 - chance, chance])
+    edge = np.ones((2, 1))
+    before = np.hstack([edge, _running_products(steps)[0]])[:, :-1]
+    mirrored = _running_products(steps.swapaxes(0, 1)[..., ::-1])
+    after = np.hstack([mirrored.sum(axis=0)[:, ::-1], edge])[:, 1:]
+    pairs = before[:, None] * steps * after
+    pairs /= pairs.sum(axis=(0, 1))
+    return pairs[:, 1].sum(axis=0), (pairs * continues).sum(axis=2)
 
 
 def fit(
@@ -60,30 +69,19 @@ def fit(
 ) -> Parameters:
     """The most probable parameters, given chains of (features, labels) and a Gaussian prior.
 
-    Labels may be `UNKNOWN`; the likelihood then sums over them. Long chains are cut into pieces
-    for training. Without any label the result is the prior.
+    Labels may be `UNKNOWN`; the likelihood then sums over them. Without any label the result is
+    the prior.
     """
-    pieces = [
-        (features[at : at + _TRAINING_LENGTH], labels[at : at + _TRAINING_LENGTH])
-        for features, labels in chains
-        for at in range(0, len(labels), _TRAINING_LENGTH)
-    ]
-    shape = (_TRAINING_LENGTH, len(pieces))
-    inputs = np.zeros((*shape, len(prior["weights"])))
-    known, present = np.full(shape, UNKNOWN), np.zeros(shape, bool)
-    for chain, (features, labels) in enumerate(pieces):
-        place = (slice(len(labels)), chain)
-        inputs[place], known[place], present[place] = features, labels, True
-    ruled_out = _IMPOSSIBLE * np.stack([known == 1, known == 0], axis=1)
+    inputs = np.vstack([np.zeros((0, len(prior["weights"]))), *(chain[0] for chain in chains)])
+    known = np.concatenate([[], *(labels for _, labels in chains)])
+    continues = np.array([at > 0 for _, labels in chains for at in range(len(labels))], bool)
+    fixed = np.where(known == UNKNOWN, 0, _CERTAIN * (2 * known - 1))
 
     def gradient(model: Parameters) -> Parameters:
-        potentials = np.stack([np.zeros(shape), inputs @ model["weights"]], axis=1)
-        free, free_steps = expectations(potentials, present, model["transitions"])
-        seen, seen_steps = expectations(potentials + ruled_out, present, model["transitions"])
-        slopes = {
-            "weights": np.einsum("pc,pcf->f", free - seen, inputs),
-            "transitions": free_steps - seen_steps,
-        }
+        scores = inputs @ model["weights"]
+        free, free_steps = expectations(scores, continues, model["transitions"])
+        seen, seen_steps = expectations(scores + fixed, continues, model["transitions"])
+        slopes = {"weights": (free - seen) @ inputs, "transitions": free_steps - seen_steps}
         return {name: slope + model[name] - prior[name] for name, slope in slopes.items()}
 
     return minimise(gradient, prior, steps, rate=0.2)

@@ -135,9 +135,8 @@ def content_labels(scores: str, model: Parameters) -> Column:
 def _judged(docs: DataFrame, model: Parameters | None, min_content_share: float) -> DataFrame:
     """Every input row as the struct `row`, with its counts and verdicts beside it."""
     model = model or fit_line_model(docs)
-    text, labels = or_empty("row.text"), F.col("is_content")
-    lines = worded_lines(text)
-    rows = docs.select(F.struct("*").alias("row"))
+    text, lines, labels = or_empty("row.text"), F.col("lines"), F.col("is_content")
+    rows = computed_once(docs.select(F.struct("*").alias("row")), {"lines": worded_lines(text)})
     scored = computed_once(rows, {"scores": line_scores(lines, model)})
     labelled = computed_once(
         scored, {"words": word_counts(text), "is_content": content_labels("scores", model)}
