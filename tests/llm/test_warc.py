@@ -15,6 +15,7 @@ from tests.support.builders import read_rows
 from tests.support.compare import assert_same_rows, rows_of, values_of
 from transitloom.llm import queries, warc
 from transitloom.llm.capture_index import CaptureIndex
+from transitloom.llm.fetching import fetch_pages
 from transitloom.llm.urls import url_key
 
 NOON = datetime(2025, 1, 2, 12, tzinfo=UTC)
@@ -117,3 +118,24 @@ def test_searches_equal_a_scan_and_read_only_their_blocks(spark, tmp_path):
             path.write_bytes(b"deliberately spoilt: this shard must not be read")
     subdomains = rows_of(index.under_prefix(column("prefix", "com,example,")))
     assert Counter(row["url"] for row in subdomains) == Counter(u for u in urls if "//a." in u)
+
+
+def test_a_revisit_alone_yields_its_payload(spark, tmp_path):
+    rows = [
+        (1, "http://wanted.example/copy", "same"),
+        (2, "http://wanted.example/own", "own"),
+        (3, "http://wanted.example/orphan", "nameless"),
+        (7, "http://other.example/z", "same"),
+        (7, "http://other.example/a", "same"),
+        (8, "http://other.example/a", "another capture of that URL"),
+        (9, None, "nameless"),
+    ]
+    captures = warc.write_archives(pages(spark, rows), str(tmp_path))
+    index = CaptureIndex.build(captures, f"{tmp_path}/index")
+    site = index.under_prefix(spark.sql("SELECT 'example,wanted' AS prefix"))
+    fetched = fetch_pages(site, index, str(tmp_path))
+    assert values_of(fetched, "page_id", "payload", "refers_to_page") == [
+        (1, b"same", 7),
+        (2, b"own", None),
+        (3, b"nameless", 9),
+    ]

@@ -24,7 +24,7 @@ from transitloom.sources.task_files import Draft, Rows, open_for_ranges, stream_
 _PLACE = "filename string, offset bigint, length bigint"
 CAPTURE = f"url string, date string, record_type string, {_PLACE}"
 RECORD = f"""page_id bigint, url string, date string, record_type string, record_id string,
-    refers_to string, payload_digest string, payload binary, {_PLACE}"""
+    refers_to string, refers_to_url string, payload_digest string, payload binary, {_PLACE}"""
 
 _SUFFIX = ".warc.gz"
 _RECORDS_PER_FILE = 100_000
@@ -63,6 +63,7 @@ def write_archives(
     The payload is the `html` in UTF-8, empty for null. Of equal payloads with at least
     `min_revisit_bytes`, that of the largest `page_id` is the response and the others revisit it; a
     null id is the smallest, and of repeated rows one is the response. A null URL is stored empty.
+    A page of any length is one record, and a task holds only a few at a time.
 
     The captures are also kept as `<folder>/captures`, which is written last and must not exist yet.
     Payloads are shuffled once and by id, so a page with many copies is spread over all tasks.
@@ -75,11 +76,14 @@ def write_archives(
     rows = pages.select(page, target_uri("url"), payload).toDF("page", "url", "payload")
 
     large = rows.where(F.length("payload") >= min_revisit_bytes)
-    digests = materialize(large.select("page.*").distinct())
-    stored = materialize(digests.groupBy("sha1").agg(F.max("page_id").alias("stored_id")))
+    first_url = F.min(F.struct("url")).alias("first")
+    digests = materialize(large.groupBy("page.page_id", "page.sha1").agg(first_url))
+    response = F.max(F.struct("page_id", "first.url")).alias("stored")
+    stored = materialize(digests.groupBy("sha1").agg(response))
     originals = digests.join(stored, "sha1").select(
         F.struct("page_id", "sha1").alias("page"),
-        F.struct(F.col("stored_id").alias("page_id"), "sha1").alias("original"),
+        F.struct("stored.page_id", "sha1").alias("original"),
+        F.col("stored.url").alias("original_url"),
     )
 
     copy = F.row_number().over(Window.partitionBy("page").orderBy("url"))
@@ -93,6 +97,7 @@ def write_archives(
             "url",
             _record_id(date, page, F.col("copy")).alias("record_id"),
             F.when(revisits, _record_id(date, original, F.lit(1))).alias("refers_to"),
+            F.when(revisits, F.col("original_url")).alias("refers_to_url"),
             F.length("payload").alias("payload_bytes"),
             F.when(~revisits, F.col("payload")).alias("payload"),
         )
@@ -147,7 +152,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """Describe each record's full payload, for a revisit by the response that it refers to.
 
     The columns are `page_id`, `payload_bytes`, `payload_digest`, `record_type`, `refers_to` (the
-    response's `page_id`) and `url`. A revisit whose response is missing has a null size.
+    response's `page_id`) and `url`. A revisit whose response isn't among the records has a null
+    size; `fetching.fetch_pages` follows it through the index instead.
     """
     sized = materialize(records.withColumn("payload_bytes", F.length("payload")).drop("payload"))
     responses = sized.where(F.col("record_type") != "revisit").select(

@@ -35,6 +35,8 @@ def format_record(page: dict, date: str) -> bytes:
         "WARC-Page-ID": page["page_id"],
         "WARC-Profile": _IDENTICAL_PAYLOAD if is_revisit else None,
         "WARC-Refers-To": page["refers_to"],
+        "WARC-Refers-To-Target-URI": page["refers_to_url"],
+        "WARC-Refers-To-Date": date if is_revisit else None,
         "WARC-Payload-Digest": f"sha1:{_base32(page['sha1'])}",
         "WARC-Block-Digest": f"sha1:{_base32(hashlib.sha1(block).digest())}",
         "Content-Type": "application/http; msgtype=response",
@@ -72,6 +74,7 @@ def parse_record(record: bytes) -> dict:
         "record_type": fields["warc-type"],
         "record_id": fields["warc-record-id"],
         "refers_to": fields.get("warc-refers-to"),
+        "refers_to_url": fields.get("warc-refers-to-target-uri") or None,
         "payload_digest": digest,
         "payload": payload,
     }
