@@ -21,6 +21,7 @@ SUPPORT, DOUBT = 0.3, 0.2
 _DOUBTING_WORDS = "version|build|serial|order|invoice|isbn|sku|tracking|part|example|sample"
 _CARD_WORDS = "card|visa|mastercard|amex|credit|debit|carte|karte|kreditkarte|tarjeta"
 _PHONE_WORDS = "phone|telephone|tel|call|mobile|cell|fax|telefon|téléphone|tél|teléfono|móvil"
+_SECRET_WORDS = r"(?:\w*_|api|access|auth)?(?:token|key|secret|password|passwd|pwd|bearer)"
 
 # The countries whose IBANs have each length.
 _IBAN_COUNTRIES = {
@@ -140,6 +141,22 @@ FURTHER_RECOGNIZERS = (
         0.4,
         "ssn|social security|taxpayer",
     ),
+    Recognizer(
+        "access_key",
+        "AKIA|ASIA|AIza|xox|_",
+        r"\b(?:A[KS]IA[0-9A-Z]{16}\b|(?:AIza|gh[opsur]_|[rs]k_live_|xox[abpr]-)[\w-]{20,}+)",
+        lambda match: F.lit(True),
+        0.8,
+        _SECRET_WORDS,
+    ),
+    Recognizer(
+        "secret",
+        "[0-9][A-Za-z]|[A-Za-z][0-9]",
+        r"(?<![\w+/-])[\w+/-]{16,}+=?=?",
+        lambda match: F.regexp_count(match, F.lit("[0-9][A-Za-z]|[A-Za-z][0-9]")) >= 2,
+        0.4,
+        _SECRET_WORDS,
+    ),
 )
 
 
