@@ -61,7 +61,7 @@ def test_the_heap_yields_every_cell_once_by_falling_bound():
 def test_certified_windows_spare_most_rows_of_clustered_data():
     random = np.random.default_rng(2)
     centres = random.normal(0, 60, (16, 32))
-    vectors = (centres[random.integers(16, size=8000)] + random.normal(0, 4, (8000, 32))).astype(int)
+    vectors = random.normal(centres[random.integers(16, size=8000)], 4).astype(int)
     labels, ids = random.integers(3, size=8000), np.arange(8000)
     codebooks = tuple(fit_codebook(half[:500], 16) for half in np.hsplit(vectors, 2))
     rows = {"vec_id": ids, "label": labels, "vector": list(vectors)}

@@ -9,10 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents
+from tests.llm.test_byte_pairs import vocabulary_and_encoder
 from tests.support.builders import read_rows
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, rows_of, values_of
 from transitloom.llm import queries
-from transitloom.llm.packing import optimal_borders, pack_batches
+from transitloom.llm.expressions import WORD, count_matches
+from transitloom.llm.packing import optimal_borders, pack_batches, pack_token_ids
 
 
 def padded_tokens(histogram: dict[int, int], borders) -> int:
@@ -33,11 +35,11 @@ def test_no_other_borders_need_less_padding(histogram, buckets):
     assert padded_tokens(histogram, borders) == least
 
 
-def assert_lawful(sequences: list[dict], rows: list[tuple], max_length: int, budget: int) -> None:
+def assert_lawful(sequences, rows, max_length: int, budget: int, tokens_of) -> None:
     cut = [
         (doc_id, start, min(max_length, length - start))
         for doc_id, text in rows
-        for length in [len((text or "").encode().split())]
+        for length in [len(tokens_of(text or ""))]
         for start in range(0, max(length, 1), max_length)
     ]
     packed = [(each["doc_id"], each["first_token"], each["n_tokens"]) for each in sequences]
@@ -58,10 +60,10 @@ def assert_lawful(sequences: list[dict], rows: list[tuple], max_length: int, bud
     assert max(unfilled.values()) <= 1
 
 
-def test_query_packs_every_word_with_little_padding(spark, sample_dir):
+def test_query_packs_every_token_with_little_padding(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(sample_dir, "documents")]
     sequences = rows_of(queries.length_bucketed_batches(spark, sample_dir))
-    assert_lawful(sequences, rows, 2048, 65_536)
+    assert_lawful(sequences, rows, 2048, 65_536, vocabulary_and_encoder("byte_bpe_50k")[1])
     padded, real = (sum(s[name] or 0 for s in sequences) for name in ("padded_length", "n_tokens"))
     assert padded < 1.15 * real
 
@@ -70,11 +72,12 @@ def test_odd_rows_and_a_bucket_that_spans_many_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = [*ODD_ROWS, *((100 + n, "word " * (7 if n % 2 else n % 40)) for n in range(400))]
+    words = count_matches(F.col("text"), WORD)
     packed = [
-        rows_of(pack_batches(documents(each, order), max_length=64, token_budget=200, buckets=3))
+        rows_of(pack_batches(documents(each, order), words, 64, token_budget=200, buckets=3))
         for each, order in [(session, rows), (spark, rows[::-1])]
     ]
-    assert_lawful(packed[0], rows, 64, 200)
+    assert_lawful(packed[0], rows, 64, 200, lambda text: text.encode().split())
     assert_same_rows(*packed)
 
 
@@ -84,7 +87,25 @@ def test_lengths_may_come_from_any_column(spark):
     assert [(s["n_tokens"], s["batch_id"]) for s in sequences] == [(3, 0), (0, None)]
 
 
+def test_sequences_keep_their_own_ids_whatever_the_document_ids(spark):
+    rows = [(1, [1, 2, 3, 4, 5]), (1, [6, 7]), (None, [8]), (None, [9]), (2, None), (3, [])]
+    encoded = spark.createDataFrame(rows, "doc_id bigint, token_ids array<int>").coalesce(2)
+    packed = pack_token_ids(encoded, max_length=2, token_budget=4)
+    assert values_of(packed, "token_ids", "doc_id", "first_token", "padded_length") == [
+        ([], 2, 0, None),
+        ([], 3, 0, None),
+        ([1, 2], 1, 0, 2),
+        ([3, 4], 1, 2, 2),
+        ([5], 1, 4, 1),
+        ([6, 7], 1, 0, 2),
+        ([8], None, 0, 1),
+        ([9], None, 0, 1),
+    ]
+    places = values_of(packed.dropna(subset="slot"), "batch_id", "slot")
+    assert places == [(0, 0), (0, 1), (0, 2), (1, 0), (1, 1), (2, 0)]
+
+
 def test_no_documents_and_a_budget_that_is_too_small(spark):
-    assert pack_batches(documents(spark, [])).isEmpty()
+    assert pack_batches(documents(spark, []), F.length("text")).isEmpty()
     with pytest.raises(ValueError, match="budget"):
-        pack_batches(documents(spark, []), max_length=10, token_budget=9)
+        pack_batches(documents(spark, []), F.length("text"), max_length=10, token_budget=9)

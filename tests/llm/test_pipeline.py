@@ -1,10 +1,18 @@
 """The stages from documents to batches, on planted cases and on no rows."""
 
+from collections import Counter, defaultdict
+from unittest import mock
+
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, by_id, documents, prose
+from tests.llm.test_byte_pairs import vocabulary_and_encoder
+from tests.llm.test_packing import assert_lawful
 from tests.support.compare import rows_of, values_of
+from tests.support.faults import Interruption
 from transitloom.execution import materialize
 
 
@@ -42,7 +50,47 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     assert all(row["n_chars"] == len(row["text"]) for row in final)
 
     batches = rows_of(corpus_pipeline.STAGES[-1][1](spark, docs, "unused"))
-    assert sum(row["n_tokens"] for row in batches) == sum(len(r["text"].split()) for r in final)
+    texts = list(by_id(final, "text").items())
+    assert_lawful(batches, texts, 2048, 65_536, vocabulary_and_encoder("byte_bpe_50k")[1])
+
+
+def test_each_later_stage_meets_the_odd_rows_itself(spark):
+    def left_by(stage) -> Counter:
+        kept = rows_of(stage(spark, documents(spark, ODD_ROWS), "unused"))
+        return Counter((row["doc_id"], row["text"]) for row in kept)
+
+    copies = [(None, None), (None, "one"), (3, "one")]
+    exact = [*copies, (0, None), (4, "Two Words"), (-(2**63), "two words")]
+    near = [*copies, ODD_ROWS[1], ODD_ROWS[2], (4, "Two Words"), (5, "two words")]
+    assert left_by(corpus_pipeline.exact_dedup) == Counter(ODD_ROWS) - Counter(exact)
+    assert left_by(corpus_pipeline.near_dedup) == Counter(ODD_ROWS) - Counter(near)
+    assert left_by(corpus_pipeline.personal_data) == Counter(ODD_ROWS)
+    batches = rows_of(corpus_pipeline.packing(spark, documents(spark, ODD_ROWS), "unused"))
+    assert_lawful(batches, ODD_ROWS, 2048, 65_536, vocabulary_and_encoder("byte_bpe_50k")[1])
+
+
+def test_a_run_goes_on_after_its_last_stage_and_leaves_the_masked_tokens(spark, tmp_path):
+    # The address and the key are made up.
+    private = f'Ask ann@example.org for token = "0a1b2c3d4e5f6a7b8c9d". {prose(1500, 8)}'
+    rows = [(1, private), (2, prose(90, 9)), (3, "too short")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    stages, work_dir = corpus_pipeline.STAGES, tmp_path / "work"
+    failing = [(name, mock.Mock(side_effect=Interruption)) for name, _ in stages]
+    with mock.patch.object(corpus_pipeline, "STAGES", stages[:4] + failing[4:]):
+        with pytest.raises(Interruption):
+            corpus_pipeline.run(spark, str(tmp_path), str(work_dir))
+    with mock.patch.object(corpus_pipeline, "STAGES", failing[:4] + stages[4:]):
+        corpus_pipeline.run(spark, str(tmp_path), str(work_dir))
+
+    assert sorted(path.name.split("-")[0] for path in work_dir.glob("*/")) == ["packing", "pii"]
+    saved = pq.read_table(work_dir / (work_dir / "packing.done").read_text())
+    vocabulary, _ = vocabulary_and_encoder("byte_bpe_50k")
+    spelling = {rank: token for token, rank in vocabulary.ranks.items()}
+    decoded = defaultdict(bytes)
+    for sequence in saved.sort_by("piece").to_pylist():
+        decoded[sequence["doc_id"]] += b"".join(map(spelling.get, sequence["token_ids"]))
+    masked = f'Ask [EMAIL] for token = "[SECRET]". {prose(1500, 8)}'
+    assert decoded == {1: masked.encode(), 2: rows[1][1].encode()}
 
 
 def test_no_documents(spark, tmp_path):

@@ -2,8 +2,8 @@
 
 No row of a centroid scores more on its half than `query · centroid + |query| · radius`, so the sum
 over both halves bounds a whole cell. A heap yields each query's cells by falling bound (Babenko and
-Lempitsky, "The inverted multi-index", 2012). A window of scores is certified once the bound is below
-both its lower end and its k-th best row, and a query stops when all its windows are.
+Lempitsky, "The inverted multi-index", 2012). A window of scores is certified once the bound is
+below both its lower end and its k-th best row, and a query stops when all its windows are.
 """
 
 import heapq

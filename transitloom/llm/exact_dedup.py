@@ -27,6 +27,7 @@ class DigestIndex:
     The index is bucketed and sorted by digest, so a delivery is merged against it bucket by bucket
     and the index itself is never shuffled. `buckets` is fixed when the index is created; it
     defaults to the session's shuffle partitions. An index takes one writer at a time.
+    Texts of any length are digested whole.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):

@@ -74,8 +74,8 @@ class MultiIndex:
 
     Nothing may be null, and shorter vectors count as filled up with zeros. `vectors` is scanned
     several times, so it should be a written table. The codebooks, of `centroids` each, are fitted
-    to at most `sample_rows` rows drawn by a hash of the id. Every row is indexed, and the radii come
-    from all rows, so the sample decides only how much of a search can be skipped.
+    to at most `sample_rows` rows drawn by a hash of the id. Every row is indexed, and the radii
+    come from all rows, so the sample decides only how much of a search can be skipped.
 
     A task holds a shard of about `shard_rows` rows at most. No parameter changes a result.
     """

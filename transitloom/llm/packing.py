@@ -7,9 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitloom.execution import materialize
-from transitloom.llm.expressions import WORD, count_matches
 from transitloom.operators.ordered import number_rows
 
+MAX_LENGTH = 2048
+TOKEN_BUDGET = 65_536
+BUCKETS = 16
+
 
 @dataclass(frozen=True)
 class Bucket:
@@ -63,41 +66,24 @@ def plan_buckets(histogram: dict[int, int], buckets: int, token_budget: int) ->
     return plan
 
 
-def _cut(docs: DataFrame, n_tokens: Column, max_length: int) -> DataFrame:
+def _cut(docs: DataFrame, n_tokens: Column, max_length: int, *carried: str) -> DataFrame:
     total = F.col("total")
-    counted = docs.select("doc_id", F.greatest(n_tokens.cast("bigint"), F.lit(0)).alias("total"))
+    known = F.greatest(n_tokens.cast("bigint"), F.lit(0)).alias("total")
     starts = F.sequence(F.lit(0), F.greatest(total - 1, F.lit(0)), F.lit(max_length))
-    pieces = counted.select("*", F.posexplode(starts).alias("piece", "first_token"))
+    pieces = docs.select("doc_id", known, *carried).select(
+        "*", F.posexplode(starts).alias("piece", "first_token")
+    )
     length = F.least(total - F.col("first_token"), F.lit(max_length))
-    return pieces.select("doc_id", "piece", "first_token", length.alias("n_tokens"))
+    return pieces.select("doc_id", "piece", "first_token", length.alias("n_tokens"), *carried)
 
 
-def pack_batches(
-    docs: DataFrame,
-    n_tokens: Column | None = None,
-    max_length: int = 2048,
-    token_budget: int = 65_536,
-    buckets: int = 16,
-) -> DataFrame:
-    """Place every token of every document in a batch of at most `token_budget` padded tokens.
-
-    `n_tokens` is a document's length, such as the size of its token ids; by default its words are
-    counted. A document longer than `max_length` is cut into several sequences, never truncated.
-
-    The result has one row per sequence: `doc_id`, `piece`, `first_token`, `n_tokens`, `bucket`,
-    `padded_length`, `batch_id` and `slot`. Batches count from 0 without gaps, and only the last of
-    a bucket may be short. Inside a bucket, sequences are in the order of a hash of their id, which
-    mixes sources and is the same in every run. Repeated rows are each packed. A document with no
-    tokens, or a null length, has one row whose last four columns are null.
-
-    Only the histogram, of at most `max_length` rows, is collected. A bucket of any size is numbered
-    by many tasks.
-    """
+def _check(max_length: int, token_budget: int, buckets: int) -> None:
     if not 0 < max_length <= token_budget or buckets < 1:
         raise ValueError("Packing needs a bucket, and a budget that holds the longest sequence.")
-    if n_tokens is None:
-        n_tokens = count_matches(F.col("text"), WORD)
-    sequences = materialize(_cut(docs, n_tokens, max_length))
+
+
+def _placed(sequences: DataFrame, token_budget: int, buckets: int, *further: str) -> DataFrame:
+    """Give each row of a written table its place; the `further` columns break ties of the order."""
     filled = sequences.where(F.col("n_tokens") > 0)
     plan = plan_buckets(dict(filled.groupBy("n_tokens").count().collect()), buckets, token_budget)
 
@@ -105,7 +91,7 @@ def pack_batches(
         return F.lit([getattr(bucket, field) for bucket in plan]).cast("array<bigint>")
 
     too_short = F.filter(planned("padded_length"), lambda border: border < F.col("n_tokens"))
-    order = [F.xxhash64("doc_id", "piece"), "doc_id", "piece", "n_tokens"]
+    order = [F.xxhash64("doc_id", "piece"), "doc_id", "piece", "n_tokens", *further]
     ranked = number_rows(filled.withColumn("bucket", F.size(too_short)), ["bucket"], order, "rank")
     bucket, rank = F.col("bucket"), F.col("rank")
     size = planned("batch_size")[bucket]
@@ -117,3 +103,51 @@ def pack_batches(
         (rank % size).alias("slot"),
     )
     return placed.unionByName(sequences.where(F.col("n_tokens") == 0), allowMissingColumns=True)
+
+
+def pack_batches(
+    docs: DataFrame,
+    n_tokens: Column,
+    max_length: int = MAX_LENGTH,
+    token_budget: int = TOKEN_BUDGET,
+    buckets: int = BUCKETS,
+) -> DataFrame:
+    """Place every token of every document in a batch of at most `token_budget` padded tokens.
+
+    `n_tokens` is a document's length, such as `count_tokens` gives it. A document longer than
+    `max_length` is cut into several sequences, never truncated.
+
+    The result has one row per sequence: `doc_id`, `piece`, `first_token`, `n_tokens`, `bucket`,
+    `padded_length`, `batch_id` and `slot`. Batches count from 0 without gaps, and only the last of
+    a bucket may be short. Inside a bucket, sequences are in the order of a hash of their id, which
+    mixes sources and is the same in every run. Repeated rows are each packed. A document with no
+    tokens, or a null length, has one row whose last four columns are null.
+
+    Only the histogram, of at most `max_length` rows, is collected. A bucket of any size is numbered
+    by many tasks.
+    """
+    _check(max_length, token_budget, buckets)
+    return _placed(materialize(_cut(docs, n_tokens, max_length)), token_budget, buckets)
+
+
+def pack_token_ids(
+    encoded: DataFrame,
+    max_length: int = MAX_LENGTH,
+    token_budget: int = TOKEN_BUDGET,
+    buckets: int = BUCKETS,
+) -> DataFrame:
+    """As `pack_batches` for rows of `doc_id` and `token_ids`, with each sequence's own `token_ids`.
+
+    A trainer needs nothing else. Places are given without moving the ids, which are then shuffled
+    once, by their row in the written table, so null and repeated ids don't mix them up.
+    """
+    _check(max_length, token_budget, buckets)
+    own_ids = F.slice("token_ids", F.col("first_token") + 1, F.col("n_tokens"))
+    cut = _cut(encoded, F.size("token_ids"), max_length, "token_ids").withColumn(
+        "token_ids", F.coalesce(own_ids, F.array())
+    )
+    written = materialize(cut.withColumn("content", F.xxhash64("token_ids")))
+    row = F.concat_ws(":", "_metadata.file_name", "_metadata.row_index")
+    sequences = written.withColumn("row", row)
+    places = _placed(sequences.drop("token_ids"), token_budget, buckets, "content", "row")
+    return places.join(sequences.select("row", "token_ids"), "row").drop("row", "content")

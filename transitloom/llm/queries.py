@@ -49,9 +49,12 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.resolve_revisits(warc.read_records(index.lookup(pages), folder))
 
 
-def length_bucketed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bucket, batch and slot of every sequence of every document."""
-    return pack_batches(read_documents(spark, data_dir))
+def length_bucketed_batches(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The bucket, batch and slot of every sequence of tokens of every document."""
+    path = tokenizer_file(TOKENIZER_FILE, tokenizer_dir)
+    return pack_batches(count_tokens(read_documents(spark, data_dir), path), F.col("n_tokens"))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,7 +103,8 @@ def near_duplicate_groups(
     """Every row's `doc_id`, `fingerprint` and `component_id`, the least id that links lead to.
 
     Texts without words share the fingerprint 0 and link like any other. A null id names a group
-    only if it has no other. `first` is the identity of the row that names the group.
+    only if it has no other. `first` is the identity of the row that names the group. A text of any
+    length is fingerprinted whole, in time and memory linear in it.
     """
     hashed = fingerprint("text", shingle_words).alias("fingerprint")
     rows = materialize(docs.select(identity(), hashed))
