@@ -1,23 +1,30 @@
-"""From raw documents to training batches: filter, deduplicate, mask and pack.
+"""From raw documents to training batches: filter, deduplicate, mask, tokenize and pack.
 
-Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the
-last return the columns of `docs`, whatever they are, and an empty table passes through them all.
+Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept, and on whole
+texts of any length. All but the last return the columns of `docs`, whatever they are, and an empty
+table passes through them all. The last returns the token ids of the masked texts, so its result is
+all that a trainer needs and is never joined back to the raw documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitloom.execution import materialize, scratch_folder
+from transitloom.execution import scratch_folder
+from transitloom.llm import byte_pairs
 from transitloom.llm.exact_dedup import DigestIndex
-from transitloom.llm.packing import pack_batches
+from transitloom.llm.packing import pack_token_ids
 from transitloom.llm.personal_data import mask_personal_data
 from transitloom.llm.quality_rules import drop_low_quality
-from transitloom.llm.queries import read_documents
+from transitloom.llm.queries import RANK_FILE, read_documents, tokenizer_file
 from transitloom.llm.simhash import drop_near_duplicates
+from transitloom.llm.stages import run_stages
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, short, repetitive or mostly boilerplate."""
+    """Drop the documents that are null, short, repetitive or mostly boilerplate.
+
+    Only the text counts, so rows with a null id are judged like others and repeated rows alike.
+    """
     return drop_low_quality(docs)
 
 
@@ -38,7 +45,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and count `n_chars` anew. Every row stays, and so does a null text."""
+    """Mask personal data and secrets, and count `n_chars` anew. Every row and null text stays."""
     masked = mask_personal_data(docs)
     if "n_chars" not in docs.columns:
         return masked
@@ -46,8 +53,12 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every sequence of every row a place in a batch; a text without words gets a null one."""
-    return pack_batches(docs)
+    """Every sequence of every row with its `token_ids` and its place in a batch.
+
+    The vocabulary is that in `$TOKENIZER_DIR`. A null or empty text gets no ids and a null place.
+    """
+    vocabulary = byte_pairs.Vocabulary.from_rank_file(tokenizer_file(RANK_FILE))
+    return pack_token_ids(byte_pairs.encode(docs, vocabulary))
 
 
 STAGES = [
@@ -59,9 +70,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`, with a written table after each."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's `documents`, with a written table after each.
+
+    With a `work_dir`, the batches outlast the session there, and a run that was cut short goes on
+    after its last finished stage.
+    """
+    folder = work_dir or scratch_folder(spark, "pipeline")
+    return run_stages(STAGES, read_documents(spark, sf_dir), sf_dir, folder)
