@@ -1,6 +1,7 @@
 """The recurrent network's gradient, and its accuracy on documents that it never saw."""
 
 import zlib
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -87,6 +88,31 @@ def test_scores_equal_an_unbroken_pass_for_any_window(spark, window_bytes):
         assert by_id(found, "score")[doc_id] == pytest.approx(expected.max(), abs=1e-4)
 
 
+def network_with_memory(keep: float) -> dict:
+    network = gru.initial_network(6, 3, np.random.default_rng(3))
+    network["inputs"][1, :, : gru.BREAK] = keep
+    network["output"] *= 40
+    return network
+
+
+def test_a_long_memory_crosses_every_lane_but_no_break():
+    network, random = network_with_memory(500), np.random.default_rng(4)
+    texts = [random.integers(low, low + 3, 799, np.uint8).tobytes() for low in (10, 90)]
+    tape = np.frombuffer(b"".join(text + bytes([gru.BREAK]) for text in texts), np.uint8)
+    sums = gru.label_sums(network, tape.reshape(-1, 2))
+    for text, part in zip(texts, np.split(sums, 2)):
+        expected = plain_probabilities(network, text)
+        assert part.sum(axis=0) / len(text) == pytest.approx(expected, abs=1e-4)
+
+
+def test_a_short_memory_lets_each_byte_be_labelled_once():
+    windows = np.random.default_rng(5).integers(0, 128, (1200, 16), np.uint8)
+    with mock.patch.object(gru, "_softmax", wraps=gru._softmax) as labelling:
+        sums = gru.label_sums(network_with_memory(-3), windows)
+    assert sum(call.args[-1].size for call in labelling.call_args_list) == windows.size
+    assert sums.sum(axis=1) == pytest.approx(16, abs=1e-4)
+
+
 def test_a_tie_goes_to_the_first_language_and_the_newest_letters_count(spark):
     network = gru.initial_network(2, 2, np.random.default_rng(0))
     undecided = LanguageModel(["aa", "bb"], network | {"output": 0 * network["output"]})

@@ -6,23 +6,32 @@
 
 The softsign, x / (1 + |x|), stands in for tanh, which would take most of the time on a CPU.
 Both directions and many windows advance together. Arrays are indexed in the order position, gate,
-direction, window, unit. A window may end in `PADDING`, which leaves the state as it is. A
-window starts from nothing in training, and in prediction from where the rest of its text left off.
+direction, window, unit. `PADDING` leaves the state as it is, and a `BREAK` between texts clears it.
+A window starts from nothing in training, and in prediction from where its neighbours left off.
 """
 
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 from transitloom.llm.training import Parameters, minimise
 
-# No UTF-8 text contains this byte.
-PADDING = 0xFF
+# No UTF-8 text contains these bytes.
+BREAK, PADDING = 0xFE, 0xFF
 
 _RESET, _KEEP, _PROPOSAL = range(3)
 _BYTES = 256
 _SATURATED = 1e20
+# States lie between -1 and 1, and are equal if they differ only in a float's last few bits.
+_ROUNDING = 1e-6
+
+# These shape the work and its arrays, but change no result.
+_LANE_WINDOWS = 60
+_RUN_UP_WINDOWS = 6
+_LANES_AT_ONCE = 512
+_ODDS_AT_ONCE = 1 << 23
 
 
 class _Step(NamedTuple):
@@ -43,12 +52,14 @@ def initial_network(units: int, labels: int, random: np.random.Generator) -> Par
     }
     network["inputs"][_KEEP] += np.linspace(0, 3, units)
     network["inputs"][_KEEP, :, PADDING] = _SATURATED
+    network["inputs"][:_PROPOSAL, :, BREAK] = -_SATURATED
+    network["inputs"][_PROPOSAL, :, BREAK] = 0
     return {name: values.astype(np.float32) for name, values in network.items()}
 
 
 def _rows_read(forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
     """For each step, the row of the input table that each direction reads in each window."""
-    return np.stack([forward.T, backward.T[::-1].astype(np.intp) + _BYTES], axis=1)
+    return np.stack([forward.T, backward.T[::-1].astype(np.int16) + _BYTES], axis=1).copy()
 
 
 def _softsign_in_place(values: np.ndarray) -> None:
@@ -66,7 +77,7 @@ def _blank_states(network: Parameters, windows: int) -> np.ndarray:
 
 
 def _steps(network: Parameters, rows_read: np.ndarray, state: np.ndarray) -> Iterator[_Step]:
-    inputs = network["inputs"].reshape(3, 2 * _BYTES, -1)
+    inputs, state = network["inputs"].reshape(3, 2 * _BYTES, -1), np.ascontiguousarray(state)
     for rows in rows_read:
         sums, recalled = inputs.take(rows, axis=1), state @ network["recurrent"]
         gates, proposal = sums[:_PROPOSAL], sums[_PROPOSAL]
@@ -83,37 +94,66 @@ def _steps(network: Parameters, rows_read: np.ndarray, state: np.ndarray) -> Ite
         state = after
 
 
-def _softmax(network: Parameters, states: Iterator[np.ndarray]) -> np.ndarray:
-    votes = np.stack([network["output"] @ state.swapaxes(1, 2) for state in states])
-    odds = votes[:, 0] + votes[::-1, 1] + network["bias"]
+def _softmax(
+    network: Parameters, steps: Iterable[_Step], windows: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The probabilities by position, label and window, and the states after the last step."""
+    odds = np.tile(network["bias"], (windows.shape[1], 1, len(windows)))
+    for at, step in enumerate(steps):
+        forward, backward = network["output"] @ step.after.swapaxes(1, 2)
+        odds[at] += forward
+        odds[-1 - at] += backward
     odds -= odds.max(axis=1, keepdims=True)
     np.exp(odds, out=odds)
-    return odds / odds.sum(axis=1, keepdims=True)
+    odds *= (windows.T < BREAK)[:, None] / odds.sum(axis=1, keepdims=True)
+    return odds, step.after
+
 
+def label_positions(network: Parameters, windows: np.ndarray) -> np.ndarray:
+    """The probabilities by position, label and window for rows of bytes; 0 at padding."""
+    steps = _steps(network, _rows_read(windows, windows), _blank_states(network, len(windows)))
+    return _softmax(network, steps, windows)[0]
 
-def entry_states(network: Parameters, windows: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The state in which each direction enters each window, for texts of so many windows each.
 
-    All texts advance together, forward from their first window and backward from their last.
-    """
-    entered, ends = _blank_states(network, len(windows)), np.cumsum(counts)
-    for done in range(counts.max(initial=0) - 1):
-        ends, counts = ends[counts > done + 1], counts[counts > done + 1]
-        ahead, back = ends - counts + done, ends - 1 - done
-        state = np.stack([entered[0, ahead], entered[1, back]])
-        for step in _steps(network, _rows_read(windows[ahead], windows[back]), state):
-            state = step.after
-        entered[0, ahead + 1], entered[1, back - 1] = state
+def _handed_on(left: np.ndarray) -> np.ndarray:
+    """The states in which lanes are entered, given those in which their neighbours were left."""
+    entered = np.zeros_like(left)
+    entered[0, 1:], entered[1, :-1] = left[0, :-1], left[1, 1:]
     return entered
 
 
-def label_positions(
-    network: Parameters, windows: np.ndarray, entered: np.ndarray | None = None
-) -> np.ndarray:
-    """The probabilities by position, label and window for rows of bytes; 0 at padding."""
-    entered = _blank_states(network, len(windows)) if entered is None else entered
-    states = (step.after for step in _steps(network, _rows_read(windows, windows), entered))
-    return _softmax(network, states) * (windows.T != PADDING)[:, None]
+def label_sums(network: Parameters, windows: np.ndarray) -> np.ndarray:
+    """Each window's probabilities by label, summed over its positions, in one unbroken reading.
+
+    The windows follow each other, and are cut into lanes that advance side by side. The network
+    soon forgets, so the state in which a lane is left is first guessed from its last few windows.
+    A lane is read again whenever its neighbour turns out to end in another state. The result thus
+    never rests on a guess, and yet most bytes are read only once.
+    """
+    (count, width), labels = windows.shape, len(network["bias"])
+    filled = np.pad(windows, [(0, -count % _LANE_WINDOWS), (0, 0)], constant_values=BREAK)
+    lanes, run_up = filled.reshape(-1, _LANE_WINDOWS * width), _RUN_UP_WINDOWS * width
+    at_once = np.clip(_ODDS_AT_ONCE // (labels * lanes.shape[1]), 1, _LANES_AT_ONCE)
+
+    def in_turn(chosen: np.ndarray) -> list[np.ndarray]:
+        return np.array_split(chosen, max(-(-len(chosen) // at_once), 1))
+
+    unread, left = np.arange(len(lanes)), _blank_states(network, len(lanes))
+    for some in in_turn(unread):
+        ends = _rows_read(lanes[some, -run_up:], lanes[some, :run_up])
+        left[:, some] = deque(_steps(network, ends, left[:, some]), maxlen=1).pop().after
+
+    entered, sums = np.empty_like(left), np.empty((len(lanes), _LANE_WINDOWS, labels), left.dtype)
+    while len(unread):
+        entered[:, unread] = _handed_on(left)[:, unread]
+        for some in in_turn(unread):
+            read = lanes[some]
+            steps = _steps(network, _rows_read(read, read), entered[:, some])
+            odds, left[:, some] = _softmax(network, steps, read)
+            by_window = odds.reshape(_LANE_WINDOWS, width, labels, -1).sum(axis=1)
+            sums[some] = np.moveaxis(by_window, -1, 0)
+        unread = np.flatnonzero((np.abs(_handed_on(left) - entered) > _ROUNDING).any(axis=(0, 2)))
+    return sums.reshape(-1, labels)[:count]
 
 
 def gradient(network: Parameters, windows: np.ndarray, labels: np.ndarray) -> Parameters:
@@ -121,7 +161,7 @@ def gradient(network: Parameters, windows: np.ndarray, labels: np.ndarray) -> Pa
     rows_read = _rows_read(windows, windows)
     steps = list(_steps(network, rows_read, _blank_states(network, len(windows))))
     real = (windows.T != PADDING)[:, None]
-    errors = _softmax(network, (step.after for step in steps))
+    errors, _ = _softmax(network, steps, windows)
     errors[:, labels, np.arange(len(labels))] -= 1
     errors *= real / real.sum()
     step_errors = np.stack([errors, errors[::-1]], axis=1)

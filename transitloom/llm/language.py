@@ -1,8 +1,8 @@
 """Language identification by a recurrent network that reads every byte of a text.
 
-Texts are cut into short windows so that thousands can advance side by side. A first pass carries
-the state from window to window in both directions, so the cuts change nothing. The network labels
-each position, and a document's probabilities are the mean over all of its positions.
+A task lays its texts end to end and reads hundreds of stretches side by side. The state is carried
+over every cut in both directions, so the cuts change nothing. The network labels each position, and
+a document's probabilities are the mean over all of its positions.
 """
 
 from dataclasses import dataclass
@@ -21,9 +21,8 @@ from transitloom.llm.training import Parameters
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
 
-_PADDING = bytes([gru.PADDING])
+_BREAK, _PADDING = bytes([gru.BREAK]), bytes([gru.PADDING])
 _BYTES_AT_ONCE = 32 << 20
-_WINDOWS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -85,14 +84,9 @@ def fit_language_model(
 
 
 def _pooled(network: Parameters, texts: pa.Array, window_bytes: int) -> np.ndarray:
-    windows, counts = _as_windows(texts.to_pylist(), window_bytes)
-    entered = gru.entry_states(network, windows, counts)
-    owners = np.repeat(np.arange(len(texts)), counts)
-    sums = np.zeros((len(texts), len(network["bias"])))
-    for start in range(0, len(windows), _WINDOWS_AT_ONCE):
-        some = slice(start, start + _WINDOWS_AT_ONCE)
-        labels = gru.label_positions(network, windows[some], entered[:, some])
-        np.add.at(sums, owners[some], labels.sum(axis=0).T)
+    windows, counts = _as_windows([text + _BREAK for text in texts.to_pylist()], window_bytes)
+    starts = np.cumsum(counts) - counts
+    sums = np.add.reduceat(gru.label_sums(network, windows), starts, dtype=np.float64)
     return sums / np.maximum(sums.sum(axis=1, keepdims=True), 0.5)
 
 
