@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import graph_model
 from tests.support.compare import assert_same_rows, rows_of, values_of
 from tests.test_graphs import expected_paths, graphs_of
-from transitloom.operators.graph import loads
+from transitloom.operators.graph import diameter, loads
 from transitloom.operators.graph.frontier import Steps
 
 MESH = ["".join(pair) for pair in combinations("abcd", 2)]
@@ -53,3 +53,22 @@ def test_only_edges_on_cycles_are_searched_for_their_loads(spark):
         rows_of(found.drop("graph").where("src != dst OR load > 0")),
         [{"src": src, "dst": dst, "load": load} for (src, dst), load in expected.items()],
     )
+
+
+def test_farthest_pairs_are_exact_and_need_few_searches_outside_rings(spark):
+    shapes = {
+        "chain with its least name inside": list(pairwise("zmnopqaBCDEFGHIJKLy")),
+        "tied arms": [link for arm in ("amnz", "aopy", "aqrx", "as") for link in pairwise(arm)],
+        "ring": RING,
+        "two pieces": ["ab", "xy", "yz", "zz"],
+    }
+    with mock.patch.object(diameter.paths, "ways_from", wraps=diameter.paths.ways_from) as search:
+        found = graphs_of(spark, 0, shapes).farthest_pairs()
+
+    pairs = expected_paths(shapes)
+    ranked = sorted((-pair["hops"], pair["source"], pair["node"], pair["graph"]) for pair in pairs)
+    best = {graph: (graph, source, node, -hops) for hops, source, node, graph in reversed(ranked)}
+    assert values_of(found, "graph", "source", "node", "hops") == sorted(best.values())
+
+    searched = [row["graph"] for call in search.call_args_list for row in rows_of(call.args[1])]
+    assert searched.count("chain with its least name inside") <= 7

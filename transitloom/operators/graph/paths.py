@@ -108,11 +108,11 @@ def _search_core(start: DataFrame, core: DataFrame, keys: Sequence[str]) -> Data
     return _merged(steps.together().where(way.isNotNull()), state, "way")
 
 
-def shortest_paths(
-    edges: DataFrame, sources: DataFrame, keys: Sequence[str], with_path: bool = False
+def ways_from(
+    contraction: Contraction, sources: DataFrame, keys: Sequence[str], with_path: bool
 ) -> DataFrame:
-    """Hops and path counts from each source, with distances if the edges have a weight."""
-    rounds, core = contract_ways(edges, keys, with_path)
+    """The way from each `source` to each `node` that it reaches. A contraction can be reused."""
+    rounds, core = contraction
     state, is_removed = [*keys, "source", "node"], F.col("links").isNotNull()
     stay = _way(F.lit(0), F.lit(1), F.array("source") if with_path else F.array(), F.lit(0))
     ways = sources.select(*keys, "source", F.col("source").alias("node"), stay.alias("way"))
@@ -130,6 +130,14 @@ def shortest_paths(
         beside = known.together().withColumnRenamed("node", "dst").join(links, [*keys, "dst"])
         known.add(_merged(direct.union(_extended(beside, keys, "back", "node")), state, "way"))
 
-    found = known.together().select(*state, "way.*")
+    return known.together().select(*state, "way.*")
+
+
+def shortest_paths(
+    edges: DataFrame, sources: DataFrame, keys: Sequence[str], with_path: bool = False
+) -> DataFrame:
+    """Hops and path counts from each source, with distances if the edges have a weight."""
+    found = ways_from(contract_ways(edges, keys, with_path), sources, keys, with_path)
     wanted = ["distance"] * ("weight" in edges.columns) + ["path"] * with_path
-    return found.select(*state, "hops", F.col("path_count").try_cast("bigint"), *wanted)
+    path_count = F.col("path_count").try_cast("bigint")
+    return found.select(*keys, "source", "node", "hops", path_count, *wanted)

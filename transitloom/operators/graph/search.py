@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitloom.execution import materialize
-from transitloom.operators.graph import kernels, loads, paths
+from transitloom.operators.graph import diameter, kernels, loads, paths
 from transitloom.operators.graph.components import connected_components
 from transitloom.operators.graph.tasks import rows_per_task, run_kernel
 from transitloom.operators.rows import sorted_rows, sorted_set, split_by_group_size, union_all
@@ -77,15 +77,14 @@ class Graphs:
     def farthest_pairs(self) -> DataFrame:
         """Each graph's least `source` and `node` with the most `hops` between them.
 
-        A task reports only the best pair of its block of sources.
+        A task reports only the best pair of its block of sources. A piece too large for a task is
+        searched only from the nodes that bounds can't rule out.
         """
         edge, returns = ["src", "dst"], "source string, node string, hops int"
         pairs = [self._in_tasks(kernels.farthest_pairs, returns, None, edge)]
         if self._large is not None:
-            pairs.append(self._by_joins(None, edge))
-        best = F.min(F.struct(-F.col("hops"), "source", "node", "hops")).alias("best")
-        farthest = union_all(pairs).groupBy(*self.keys).agg(best)
-        return farthest.select(*self.keys, "best.source", "best.node", "best.hops")
+            pairs.append(diameter.farthest_pairs(self._large, [*self.keys, "piece"]))
+        return diameter.least_farthest(union_all(pairs), self.keys)
 
     def pairs_through(self, is_marked: Column) -> DataFrame:
         """Each graph's number of ordered `pairs` with a fewest-edge path over a marked edge.
