@@ -1,6 +1,7 @@
 """Graphs too large for a task are contracted in few rounds, and only their cycles are searched."""
 
 import math
+from collections import Counter
 from itertools import combinations, pairwise
 from unittest import mock
 
@@ -72,3 +73,24 @@ def test_farthest_pairs_are_exact_and_need_few_searches_outside_rings(spark):
 
     searched = [row["graph"] for call in search.call_args_list for row in rows_of(call.args[1])]
     assert searched.count("chain with its least name inside") <= 7
+
+
+def test_pairs_through_marked_edges_are_searched_for_only_on_cycles(spark):
+    links = [*MESH, *RING, "ae", "ef", "bp", "rt"]
+    marks = {"bridge": ["bp"], "mesh": ["ab"], "ring": ["pq"], "two": ["fe", "ea"], "none": []}
+    named = [f"{graph} {edge}" for graph, edges in marks.items() for edge in edges]
+    is_marked = F.concat("graph", F.lit(" "), "src", "dst").isin(named)
+    with mock.patch.object(loads.paths, "ways_from", wraps=loads.paths.ways_from) as search:
+        found = graphs_of(spark, 0, dict.fromkeys(marks, links)).pairs_through(is_marked)
+
+    neighbours = graph_model.neighbours_of(links)
+    crossed = [
+        {"".join(edge) for path in paths for edge in pairwise(path)}
+        for source in neighbours
+        for paths in graph_model.shortest_paths_from(neighbours, source).values()
+    ]
+    expected = {name: sum(bool(edges & {*marks[name]}) for edges in crossed) for name in marks}
+    assert dict(values_of(found, "graph", "pairs")) == expected
+
+    searched = Counter(row["graph"] for row in rows_of(search.call_args.args[1]))
+    assert searched == {"mesh": 8, "ring": 8, "two": len(neighbours)}

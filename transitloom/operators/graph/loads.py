@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitloom.execution import materialize
+from transitloom.operators.graph import paths
 from transitloom.operators.graph.contraction import contract
 from transitloom.operators.graph.frontier import Steps, leaving
 from transitloom.operators.rows import union_all
@@ -127,24 +128,67 @@ def cycle_loads(edges: DataFrame, masses: DataFrame, keys: Sequence[str]) -> lis
     return loads
 
 
-def edge_loads(edges: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
-    """The edges' shares of the fewest-edge paths from the sources, in parts to be summed.
-
-    Each key is one connected graph. An edge's `source` is null unless its `src` is one.
-    """
-    ends, at_dst = [*keys, "src", "dst"], [*keys, "dst"]
-    masses = materialize(
+def _own_masses(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return materialize(
         edges.groupBy(*keys, F.col("src").alias("node")).agg(
             F.lit(1).cast("bigint").alias("nodes"),
             F.least(F.count("source"), F.lit(1)).alias("sources"),
         )
     )
-    found = materialize(bridges(edges, masses, keys))
-    pairs = F.col("sources").cast("double") * F.col("ahead")
-    over_bridges = found.select(*ends, pairs.alias("load"))
 
+
+def _without_bridges(
+    edges: DataFrame, found: DataFrame, masses: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The other edges, and their nodes. Each `dst` and `node` has the masses that it stands for."""
+    ends, at_dst = [*keys, "src", "dst"], [*keys, "dst"]
     hanging = found.select(*at_dst, *_MASSES).union(masses.select(*keys, "node", *_MASSES))
     on_cycles = edges.select(*ends).join(found, ends, "left_anti")
     cyclic = materialize(on_cycles.join(_summed(hanging, *at_dst), at_dst))
-    standing_for = cyclic.select(*at_dst, *_MASSES).distinct().withColumnRenamed("dst", "node")
+    return cyclic, cyclic.select(*at_dst, *_MASSES).distinct().withColumnRenamed("dst", "node")
+
+
+def edge_loads(edges: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """The edges' shares of the fewest-edge paths from the sources, in parts to be summed.
+
+    Each key is one connected graph. An edge's `source` is null unless its `src` is one.
+    """
+    masses = _own_masses(edges, keys)
+    found = materialize(bridges(edges, masses, keys))
+    pairs = F.col("sources").cast("double") * F.col("ahead")
+    over_bridges = found.select(*keys, "src", "dst", pairs.alias("load"))
+    cyclic, standing_for = _without_bridges(edges, found, masses, keys)
     return [over_bridges, *cycle_loads(cyclic.drop("sources"), standing_for, keys)]
+
+
+def pairs_over_free_edges(edges: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """The ordered `pairs` with a fewest-edge path over a free edge, in parts to be summed.
+
+    Each key is one connected graph, whose edges have the `weight` 0 if free and else 1. A graph's
+    only free edge needs no search if it is a bridge, and else one of the cycles alone. With several
+    free edges a pair could be counted twice that way, so such a graph is searched whole.
+    """
+    keys, ends = list(keys), [*keys, "src", "dst"]
+    masses = _own_masses(edges.withColumn("source", F.col("src")), keys)
+    free = edges.where(F.col("weight") == 0).select(*ends)
+    with_one = free.groupBy(*keys).count().where(F.col("count") == 1)
+    found = materialize(bridges(edges, masses, keys).join(with_one, keys, "left_semi"))
+    pairs = (F.col("sources") * F.col("ahead")).alias("pairs")
+    counts = [
+        masses.select(*keys, F.lit(0).cast("bigint").alias("pairs")),
+        found.join(free, ends, "left_semi").select(*keys, pairs),
+    ]
+
+    unsettled = edges.join(free.join(found, ends, "left_anti"), keys, "left_semi")
+    cyclic, standing_for = _without_bridges(unsettled, found, masses, keys)
+    if cyclic.isEmpty():
+        return counts
+    starts = standing_for.select(*keys, F.col("node").alias("source"), "sources")
+    goals = standing_for.select(*keys, "node", F.col("nodes").alias("ahead"))
+    shortened = (
+        paths.shortest_paths(edges.join(cyclic, ends, "left_semi"), starts, keys)
+        .where(F.col("distance") < F.col("hops"))
+        .join(starts, [*keys, "source"])
+        .join(goals, [*keys, "node"])
+    )
+    return [*counts, shortened.select(*keys, pairs)]

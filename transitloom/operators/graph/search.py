@@ -72,7 +72,8 @@ class Graphs:
         found = self._in_tasks(kernel, returns, sources, edge)
         if self._large is None:
             return found
-        return found.unionByName(self._by_joins(sources, edge, with_path))
+        edges, starts = self._large.select(*self.keys, *edge), self._large_sources(sources)
+        return found.unionByName(paths.shortest_paths(edges, starts, self.keys, with_path))
 
     def farthest_pairs(self) -> DataFrame:
         """Each graph's least `source` and `node` with the most `hops` between them.
@@ -89,14 +90,15 @@ class Graphs:
     def pairs_through(self, is_marked: Column) -> DataFrame:
         """Each graph's number of ordered `pairs` with a fewest-edge path over a marked edge.
 
-        A task reports only the count of its block of sources.
+        A task reports only the count of its block of sources. In a piece too large for a task,
+        what hangs from a bridge is counted rather than searched.
         """
         # With the marked edges free, exactly the pairs whose shortest path can use one get closer.
         edge = ["src", "dst", F.when(is_marked, 0.0).otherwise(1.0).alias("weight")]
         counts = [self._in_tasks(kernels.shortened_pairs, "pairs bigint", None, edge)]
         if self._large is not None:
-            is_shortened = (F.col("distance") < F.col("hops")).cast("bigint")
-            counts.append(self._by_joins(None, edge).withColumn("pairs", is_shortened))
+            piece = [*self.keys, "piece"]
+            counts += loads.pairs_over_free_edges(self._large.select(*piece, *edge), piece)
         return union_all(counts).groupBy(*self.keys).agg(F.sum("pairs").alias("pairs"))
 
     def edge_loads(self, sources: DataFrame | None = None) -> DataFrame:
@@ -122,12 +124,6 @@ class Graphs:
         marked = self._mark_sources(self._large, sources)
         return marked.select(*self.keys, "source").dropna().distinct()
 
-    def _by_joins(
-        self, sources: DataFrame | None, edge: list[Column | str], with_path: bool = False
-    ) -> DataFrame:
-        edges, starts = self._large.select(*self.keys, *edge), self._large_sources(sources)
-        return paths.shortest_paths(edges, starts, self.keys, with_path)
-
     def _in_tasks(
         self, kernel: Callable, returns: str, sources: DataFrame | None, edge: list[Column | str]
     ) -> DataFrame:
