@@ -6,25 +6,34 @@ costs at most that step.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from transitloom.execution import scratch_folder
 
+# A log of improvements is folded after this many steps at the latest, to keep its listing short.
+_STEPS_PER_LOG = 16
+
 
 class Steps(list[DataFrame]):
-    """The written results of successive steps, which one scan can also read all together."""
+    """The written results of successive steps, which one scan can also read all together.
+
+    `sizes` has the number of rows of each, counted while it is written.
+    """
 
     def __init__(self, first: DataFrame):
         self._reader = first.sparkSession.read.schema(first.schema)
         self._folder = scratch_folder(first.sparkSession, "steps")
         self._schema = first.schema
+        self.sizes: list[int] = []
         self.add(first)
 
     def add(self, rows: DataFrame) -> None:
-        folder = f"{self._folder}/{len(self)}"
-        rows.select(*(F.col(f.name).cast(f.dataType) for f in self._schema)).write.parquet(folder)
+        folder, written = f"{self._folder}/{len(self)}", Observation()
+        typed = rows.select(*(F.col(f.name).cast(f.dataType) for f in self._schema))
+        typed.observe(written, F.count("*").alias("rows")).write.parquet(folder)
         self.append(self._reader.parquet(folder))
+        self.sizes.append(written.get["rows"])
 
     def together(self) -> DataFrame:
         return self._reader.parquet(self._folder, recursiveFileLookup=True)
@@ -33,17 +42,25 @@ class Steps(list[DataFrame]):
 def minimize(
     start: DataFrame, state: Sequence[str], cost: str, advance: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """The least `cost` of every reachable state; `advance` gives the offers one step further."""
+    """The least `cost` of every reachable state; `advance` gives the offers one step further.
+
+    Offers are held against a log of improvements, which is folded to one row per state whenever it
+    has doubled. However often states improve, a step compares with at most twice their number.
+    """
 
     def least(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*state).agg(F.min(cost).alias(cost))
 
-    improvements = Steps(start)
-    while not improvements[-1].isEmpty():
-        known = improvements.together().select(F.struct(*state), cost).toDF("at", "by")
-        is_no_better = (F.struct(*state) == F.col("at")) & (F.col(cost) >= F.col("by"))
-        improvements.add(least(advance(improvements[-1])).join(known, is_no_better, "left_anti"))
-    return least(improvements.together())
+    is_no_better = (F.struct(*state) == F.col("at")) & (F.col(cost) >= F.col("by"))
+    log = Steps(start)
+    improved, n_improved = log[-1], log.sizes[-1]
+    while n_improved:
+        if sum(log.sizes) > 2 * log.sizes[0] or len(log) > _STEPS_PER_LOG:
+            log = Steps(least(log.together()))
+        known = log.together().select(F.struct(*state), cost).toDF("at", "by")
+        log.add(least(advance(improved)).join(known, is_no_better, "left_anti"))
+        improved, n_improved = log[-1], log.sizes[-1]
+    return least(log.together())
 
 
 def leaving(states: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFrame:
