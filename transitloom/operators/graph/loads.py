@@ -94,7 +94,7 @@ def _levels(edges: DataFrame, masses: DataFrame, keys: Sequence[str]) -> Steps:
     state = [*keys, "source", "node"]
     start = {"source": F.col("node"), "path_count": F.lit(1.0)}
     levels = Steps(masses.where(F.col("sources") > 0).withColumns(start))
-    while not levels[-1].isEmpty():
+    while levels.sizes[-1]:
         reached = (
             leaving(levels[-1].drop("nodes"), edges, keys)
             .groupBy(*keys, "source", F.col("dst").alias("node"), *_MASSES)
