@@ -81,6 +81,27 @@ def test_files_are_plain_warc_and_a_scan_finds_the_same_captures(spark, tmp_path
         warc.scan_archives(spark, str(folder)).collect()
 
 
+@pytest.mark.parametrize("min_revisit_bytes", [0, 100])
+def test_a_repeated_row_is_written_by_many_tasks(spark, tmp_path, monkeypatch, min_revisit_bytes):
+    stream_rows, tasks = warc.stream_rows, Counter()
+
+    def counting(records, *others):
+        tasks.update(task for (task,) in records.select(F.spark_partition_id()).collect())
+        return stream_rows(records, *others)
+
+    rows = [(None, None, "same")] * 400 + [(None, f"http://{n}.example", "same") for n in range(200)]
+    with monkeypatch.context() as patch:
+        patch.setattr(warc, "_RECORDS_PER_FILE", 7)
+        patch.setattr(warc, "stream_rows", counting)
+        captures = warc.write_archives(pages(spark, rows), str(tmp_path), NOON, min_revisit_bytes)
+    assert len(tasks) > 4 and max(tasks.values()) <= 201
+
+    records = warc.read_records(captures, str(tmp_path))
+    assert records.select("record_id").distinct().count() == len(rows)
+    described = warc.resolve_revisits(records).drop("url")
+    assert_same_rows(rows_of(described), records_by_hand(rows, min_revisit_bytes))
+
+
 def test_url_keys(spark):
     keys = {
         "https://www.Example.com:443/A?y=2&x=1#top": "com,example)/a?x=1&y=2",
@@ -128,6 +149,7 @@ def test_a_revisit_alone_yields_its_payload(spark, tmp_path):
         (7, "http://other.example/z", "same"),
         (7, "http://other.example/a", "same"),
         (8, "http://other.example/a", "another capture of that URL"),
+        (8, "http://other.example/z", "another capture of that URL"),
         (9, None, "nameless"),
     ]
     captures = warc.write_archives(pages(spark, rows), str(tmp_path))

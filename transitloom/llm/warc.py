@@ -26,6 +26,7 @@ CAPTURE = f"url string, date string, record_type string, {_PLACE}"
 RECORD = f"""page_id bigint, url string, date string, record_type string, record_id string,
     refers_to string, refers_to_url string, payload_digest string, payload binary, {_PLACE}"""
 
+_PAGE = "struct<page_id: bigint, url: string, sha1: binary>"
 _SUFFIX = ".warc.gz"
 _RECORDS_PER_FILE = 100_000
 _SECTION_BYTES = 1 << 18
@@ -46,11 +47,21 @@ def _write_files(folder: str, date: str, file_bytes: int, pages: Rows) -> Rows:
 
 def _record_id(date: str, page: Column, copy: Column) -> Column:
     """A name-based UUID, so that a revisit can name its response without looking it up."""
-    name = F.concat_ws(" ", F.lit(date), F.hex(page["sha1"]), copy, page["page_id"])
+    name = F.concat_ws(" ", F.lit(date), F.hex(page["sha1"]), copy, page["url"], page["page_id"])
     groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
     return F.regexp_replace(F.md5(name), groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
+def _further_copies(counted: DataFrame) -> DataFrame:
+    """A row for every `copy` of a page after its first, dealt out to the tasks a file at a time."""
+    copies, start = F.col("copies"), F.col("start")
+    starts = F.sequence(F.lit(2), copies, F.lit(_RECORDS_PER_FILE))
+    blocks = counted.where(copies > 1).withColumn("start", F.explode(starts))
+    dealt = blocks.repartition(shuffle_partitions(counted.sparkSession), "page", "start")
+    numbers = F.sequence(start, F.least(copies, start + (_RECORDS_PER_FILE - 1)))
+    return dealt.withColumn("copy", F.explode(numbers)).drop("start")
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -66,39 +77,35 @@ def write_archives(
     A page of any length is one record, and a task holds only a few at a time.
 
     The captures are also kept as `<folder>/captures`, which is written last and must not exist yet.
-    Payloads are shuffled once and by id, so a page with many copies is spread over all tasks.
+    Payloads are shuffled by id and URL, so a page with many copies is spread over all tasks. Rows
+    that are equal in all three are counted before the shuffle and made again from their number.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = or_empty("html").cast("binary")
-    page = F.struct(
-        F.col("page_id").cast("bigint").alias("page_id"), F.unhex(F.sha1(payload)).alias("sha1")
-    )
-    rows = pages.select(page, target_uri("url"), payload).toDF("page", "url", "payload")
-
-    large = rows.where(F.length("payload") >= min_revisit_bytes)
-    first_url = F.min(F.struct("url")).alias("first")
-    digests = materialize(large.groupBy("page.page_id", "page.sha1").agg(first_url))
-    response = F.max(F.struct("page_id", "first.url")).alias("stored")
-    stored = materialize(digests.groupBy("sha1").agg(response))
-    originals = digests.join(stored, "sha1").select(
-        F.struct("page_id", "sha1").alias("page"),
-        F.struct("stored.page_id", "sha1").alias("original"),
-        F.col("stored.url").alias("original_url"),
-    )
-
-    copy = F.row_number().over(Window.partitionBy("page").orderBy("url"))
-    page, original = F.col("page"), F.col("original")
-    revisits = original.isNotNull() & ((page != original) | (F.col("copy") > 1))
+    key = F.struct("page_id", target_uri("url"), F.unhex(F.sha1(payload))).cast(_PAGE)
+    rows = pages.select(key, payload).toDF("page", "payload")
+    page, original, copy = F.col("page"), F.col("original"), F.col("copy")
+
+    size = F.length("payload")
+    always_stored = F.when(size < min_revisit_bytes, F.col("payload")).alias("payload")
+    alike = rows.groupBy(page, size.alias("payload_bytes"), always_stored)
+    counted = materialize(alike.agg(F.count("*").alias("copies")))
+    large = counted.where(F.col("payload_bytes") >= min_revisit_bytes)
+    stored = materialize(large.groupBy("page.sha1").agg(F.max(page).alias("original")))
+    described = counted.withColumn("sha1", page["sha1"]).join(stored, "sha1", "left")
+
+    place = F.row_number().over(Window.partitionBy(page).orderBy(page))
+    first_copies = rows.withColumn("copy", place).where(copy == 1)
+    revisits = original.isNotNull() & ((page != original) | (copy > 1))
     records = (
-        rows.withColumn("copy", copy)
-        .join(originals, "page", "left")
+        first_copies.join(described.drop("payload"), "page")
+        .unionByName(_further_copies(described))
         .select(
             "page.*",
-            "url",
-            _record_id(date, page, F.col("copy")).alias("record_id"),
+            _record_id(date, page, copy).alias("record_id"),
             F.when(revisits, _record_id(date, original, F.lit(1))).alias("refers_to"),
-            F.when(revisits, F.col("original_url")).alias("refers_to_url"),
-            F.length("payload").alias("payload_bytes"),
+            F.when(revisits, original["url"]).alias("refers_to_url"),
+            "payload_bytes",
             F.when(~revisits, F.col("payload")).alias("payload"),
         )
     )
