@@ -7,7 +7,7 @@ copies a text has.
 """
 
 import math
-from collections.abc import Iterable
+from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -29,6 +29,9 @@ _BITS = 64
 _HASH_SEED = 42
 _HASHES_AT_ONCE = 1 << 15
 _VARIANTS_PER_TASK = 4_000_000
+_TASKS_PER_PASS = 4096
+# With more than 2 ** 8 passes, rereading the fingerprints would cost as much as their variants.
+_MOST_STRIPES = 8
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
@@ -57,44 +60,81 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
     return simhash(or_empty(text).cast("binary"))
 
 
-def _masks(flips: Iterable[int]) -> Column:
-    """A constant array of all masks that have one of the given numbers of bits set."""
-    chosen = (bits for count in flips for bits in combinations(range(_BITS), count))
-    masks = np.array([sum(1 << bit for bit in bits) for bits in chosen], np.uint64)
-    return F.from_json(F.lit(str(masks.view(np.int64).tolist())), "array<bigint>")
+def _stripes(count: int) -> list[int]:
+    """Masks that deal the bits of a fingerprint out to `count` stripes."""
+    return [sum(1 << bit for bit in range(first, _BITS, count)) for first in range(count)]
 
 
-def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Links `src`, `dst` that connect all distinct `fingerprint`s within `max_distance` bits.
+def _signed(bits: int) -> int:
+    return bits - (bits >> (_BITS - 1) << _BITS)
 
-    Each fingerprint emits its whole ball of radius `max_distance // 2`. An odd distance needs one
-    flip more from one side. Of two fingerprints, one has most of the differing bits set, so only
-    the variants that clear bits are needed there, which saves three quarters of them.
 
-    All fingerprints that meet at a variant are near the least one whose ball holds it, so they are
-    paired with that one instead of with each other. This connects exactly the same fingerprints.
+def _masks_by_part(most_flips: int, stripes: list[int]) -> Column:
+    """A constant array that lists, for each part, its masks with at most `most_flips` bits set."""
+    parts = [[] for _ in range(1 << len(stripes))]
+    for flips in range(most_flips + 1):
+        for bits in combinations(range(_BITS), flips):
+            mask = sum(1 << bit for bit in bits)
+            part = sum((mask & stripe).bit_count() % 2 << at for at, stripe in enumerate(stripes))
+            parts[part].append(_signed(mask))
+    return F.from_json(F.lit(str(parts)), "array<array<bigint>>")
+
+
+def _collisions(
+    fingerprints: DataFrame, max_distance: int, tasks: int, stripes: list[int], part: int
+) -> DataFrame:
+    """The distinct pairs `src`, `dst` that meet at the variants of one part.
+
+    A value's part is given by the parities of its stripes. So that of a variant is the exclusive or
+    of those of its fingerprint and mask, and the variants of other parts are never formed.
     """
     radius, odd = divmod(max_distance, 2)
-    emitted = sum(math.comb(_BITS, flips) for flips in range(radius + 1))
-    emitted += odd * math.comb(_BITS // 2, radius + 1)
-    cores = fingerprints.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(fingerprints.count() * emitted / _VARIANTS_PER_TASK))
     own, mask = F.col("fingerprint"), F.col("mask")
+    parities = (F.bit_count(own.bitwiseAND(_signed(stripe))) % 2 for stripe in stripes)
+    own_part = sum((F.shiftleft(parity, at) for at, parity in enumerate(parities)), F.lit(0))
     dealt = fingerprints.select(own).repartition(tasks, own)
 
     def variants(most_flips: int) -> DataFrame:
-        flipped = dealt.select(own, F.explode(_masks(range(most_flips + 1))).alias("mask"))
+        masks = _masks_by_part(most_flips, stripes)[own_part.bitwiseXOR(part)]
+        flipped = dealt.select(own, F.explode(masks).alias("mask"))
         needed = flipped.where((F.bit_count(mask) <= radius) | (own.bitwiseAND(mask) == mask))
         variant = own.bitwiseXOR(mask).alias("variant")
         return needed.select(variant, own).repartition(tasks, "variant")
 
     hubs = variants(radius).groupBy("variant").agg(F.min(own).alias("hub"))
     collisions = variants(radius + odd).join(hubs.hint("shuffle_hash"), "variant")
-    pairs = collisions.where(own != F.col("hub")).select(
-        F.least(own, "hub").alias("src"), F.greatest(own, "hub").alias("dst")
-    )
-    distance = F.bit_count(F.col("src").bitwiseXOR(F.col("dst")))
-    return pairs.distinct().where(distance <= max_distance)
+    ends = F.least(own, "hub").alias("src"), F.greatest(own, "hub").alias("dst")
+    return collisions.where(own != F.col("hub")).select(*ends).distinct()
+
+
+def near_links(
+    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, variants_per_pass: int | None = None
+) -> DataFrame:
+    """Links `src`, `dst` that connect all distinct `fingerprint`s within `max_distance` bits.
+
+    Each fingerprint emits its whole ball of radius `max_distance // 2`. An odd distance needs one
+    flip more from one side. Of two fingerprints, one has most of the differing bits set, so only
+    the variants that clear bits are needed there, which saves three quarters of them.
+
+    All fingerprints that meet at a variant are near the least one whose ball holds it, so they are
+    paired with that one instead of with each other. This connects exactly the same fingerprints.
+
+    The variants are shuffled in up to 256 passes of about `variants_per_pass`, by default enough
+    for a few thousand tasks. Each pass writes its pairs, and their number changes no link.
+    """
+    radius, odd = divmod(max_distance, 2)
+    emitted = sum(math.comb(_BITS, flips) for flips in range(radius + 1))
+    emitted += odd * math.comb(_BITS // 2, radius + 1)
+    total = fingerprints.count() * emitted
+    cores = fingerprints.sparkSession.sparkContext.defaultParallelism
+    per_pass = variants_per_pass or max(_TASKS_PER_PASS, 2 * cores) * _VARIANTS_PER_TASK
+    stripes = _stripes(min((total // per_pass).bit_length(), _MOST_STRIPES))
+    passes = 1 << len(stripes)
+    tasks = max(cores, math.ceil(total / passes / _VARIANTS_PER_TASK))
+
+    found = (_collisions(fingerprints, max_distance, tasks, stripes, at) for at in range(passes))
+    pairs = reduce(DataFrame.union, map(materialize, found)).distinct() if stripes else next(found)
+    return pairs.where(F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_distance)
 
 
 def near_duplicate_groups(
