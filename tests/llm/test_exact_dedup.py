@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from tests.llm.corpus import ODD_ROWS, documents
 from tests.support.compare import assert_same_rows, rows_of, values_of
 from transitloom.execution import materialize
-from transitloom.llm import queries
+from transitloom.llm import exact_dedup, queries
 from transitloom.llm.exact_dedup import DigestIndex, text_digest
 from transitloom.llm.identity import identity, keep_identified
 
@@ -67,6 +67,18 @@ def test_later_deliveries_yield_to_the_stored_index(spark, tmp_path, capsys):
     assert all(bucket == bucket.sort_by("digest") for bucket in buckets)
 
 
+def test_buckets_follow_the_first_delivery_and_grow_by_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_ENTRIES_PER_BUCKET", 10)
+    index = DigestIndex(spark, f"{tmp_path}/index")
+    assert index.buckets is None and index.entries().isEmpty()
+    for distinct in (95, 150):
+        index.admit(spark.range(300).selectExpr("id AS doc_id", f"string(id % {distinct}) AS text"))
+        assert (index.buckets, index.entries().count()) == (10, distinct)
+    copy = index.compacted(f"{tmp_path}/copy")
+    assert copy.buckets == 15
+    assert_same_rows(rows_of(copy.entries()), rows_of(index.entries()))
+
+
 def test_keeping_rows_shuffles_their_texts_once(spark, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

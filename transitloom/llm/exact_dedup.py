@@ -1,6 +1,7 @@
 """Exact deduplication of successive deliveries against a persistent index of text digests."""
 
 import json
+import math
 import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,7 @@ from transitloom.llm.expressions import or_empty
 from transitloom.llm.identity import identity, keep_identified
 
 _ENTRY = "digest binary, owner struct<doc_id: bigint, text_hash: bigint>"
+_ENTRIES_PER_BUCKET = 4_000_000
 
 
 def text_digest(text: Column | str) -> Column:
@@ -21,25 +23,36 @@ def text_digest(text: Column | str) -> Column:
     return F.unhex(F.sha2(lowered, 256))
 
 
+def _buckets_for(entries: DataFrame) -> int:
+    needed = math.ceil(entries.count() / _ENTRIES_PER_BUCKET)
+    return max(needed, shuffle_partitions(entries.sparkSession))
+
+
 class DigestIndex:
     """The digests of all texts admitted so far, each with the document that stands for it.
 
     The index is bucketed and sorted by digest, so a delivery is merged against it bucket by bucket
-    and the index itself is never shuffled. `buckets` is fixed when the index is created; it
-    defaults to the session's shuffle partitions. An index takes one writer at a time.
-    Texts of any length are digested whole.
+    and the index itself is never shuffled. Its buckets are fixed when it is created: `buckets`, or
+    as many as its first delivery needs and at least the session's shuffle partitions. An index
+    takes one writer at a time. Texts of any length are digested whole.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
-        layout = SharedPath(spark, folder) / "layout.json"
-        if not layout.exists():
-            layout.write_text(json.dumps({"buckets": buckets or shuffle_partitions(spark)}))
-        self.buckets: int = json.loads(layout.read_text())["buckets"]
-        self._entries = BucketedFolder(spark, f"{folder}/entries", _ENTRY, "digest", self.buckets)
+        self._spark, self._folder = spark, folder
+        self._layout = SharedPath(spark, folder) / "layout.json"
+        if buckets and self.buckets is None:
+            self._create(buckets)
+
+    @property
+    def buckets(self) -> int | None:
+        """The number of buckets, or None while that is left to the first delivery."""
+        return json.loads(self._layout.read_text())["buckets"] if self._layout.exists() else None
 
     def entries(self) -> DataFrame:
         """One row per distinct text: its `digest` and its `owner`, the document that stays."""
-        return self._entries.read()
+        if self.buckets is None:
+            return self._spark.createDataFrame([], _ENTRY)
+        return self._stored().read()
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose `digest` isn't in the index, by a sort-merge anti-join."""
@@ -71,6 +84,8 @@ class DigestIndex:
                 F.max("owner").alias("owner"), F.sum("repeats").alias("group_size")
             )
         )
+        if self.buckets is None:
+            self._create(_buckets_for(texts))
         self._append(self.unseen(texts))
 
         # Written, because Spark splits a large group of copies only between two plain shuffles.
@@ -87,10 +102,18 @@ class DigestIndex:
         return keep_identified(docs, self.admit(docs).where("kept"))
 
     def compacted(self, folder: str, buckets: int | None = None) -> "DigestIndex":
-        """A copy with one file per bucket; each delivery adds one. It may have more buckets."""
-        copy = DigestIndex(self._entries.spark, folder, buckets or self.buckets)
+        """A copy with one file per bucket, where each delivery adds one, and sized as it now is."""
+        copy = DigestIndex(self._spark, folder, buckets or _buckets_for(self.entries()))
         copy._append(copy.unseen(self.entries()))
         return copy
 
+    def _create(self, buckets: int) -> None:
+        self._layout.write_text(json.dumps({"buckets": buckets}))
+
+    def _stored(self) -> BucketedFolder:
+        folder = f"{self._folder}/entries"
+        return BucketedFolder(self._spark, folder, _ENTRY, "digest", self.buckets)
+
     def _append(self, entries: DataFrame) -> None:
-        self._entries.append(entries.repartition(self.buckets, "digest"))
+        stored = self._stored()
+        stored.append(entries.repartition(stored.buckets, "digest"))
