@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from unittest import mock
 
 import pytest
 import xxhash
@@ -9,6 +10,7 @@ import xxhash
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support.builders import read_rows
 from tests.support.compare import assert_same_rows, rows_of, values_of
+from transitloom.execution import materialize
 from transitloom.llm import queries, simhash
 from transitloom.llm.simhash import near_duplicate_groups, near_links
 
@@ -76,7 +78,7 @@ def test_links_connect_exactly_what_all_near_pairs_would(spark, distance):
 
 
 @pytest.mark.parametrize(("distance", "variants_per_pass"), [(2, 6_000), (3, 30_000)])
-def test_passes_give_the_links_of_a_single_one(spark, monkeypatch, distance, variants_per_pass):
+def test_passes_give_the_links_of_a_single_one(spark, distance, variants_per_pass):
     draw = random.Random(distance)
     centres = [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(58))]
     values = {
@@ -85,12 +87,12 @@ def test_passes_give_the_links_of_a_single_one(spark, monkeypatch, distance, var
         for flips in range(5)
     }
     table = spark.createDataFrame([(signed(value),) for value in values], "fingerprint bigint")
-    table, write, passes = simhash.materialize(table), simhash.materialize, []
+    table = materialize(table.coalesce(1))
     expected = values_of(near_links(table, distance), "src", "dst")
 
-    monkeypatch.setattr(simhash, "materialize", lambda pairs: passes.append(pairs) or write(pairs))
-    assert values_of(near_links(table, distance, variants_per_pass), "src", "dst") == expected
-    assert len(passes) == 2**distance
+    with mock.patch.object(simhash, "materialize", wraps=materialize) as write_pass:
+        assert values_of(near_links(table, distance, variants_per_pass), "src", "dst") == expected
+    assert write_pass.call_count == 2**distance
     links = [(src % 2**64, dst % 2**64) for src, dst in expected]
     assert groups_of(values, links) == groups_by_hand(values, distance)
 

@@ -89,7 +89,8 @@ def test_a_repeated_row_is_written_by_many_tasks(spark, tmp_path, monkeypatch, m
         tasks.update(task for (task,) in records.select(F.spark_partition_id()).collect())
         return stream_rows(records, *others)
 
-    rows = [(None, None, "same")] * 400 + [(None, f"http://{n}.example", "same") for n in range(200)]
+    urls = [None] * 400 + [f"http://{n}.example" for n in range(200)]
+    rows = [(None, url, "same") for url in urls]
     with monkeypatch.context() as patch:
         patch.setattr(warc, "_RECORDS_PER_FILE", 7)
         patch.setattr(warc, "stream_rows", counting)
