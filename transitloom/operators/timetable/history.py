@@ -136,10 +136,14 @@ class HistoryMerge:
     def _profiles(self) -> DataFrame:
         return materialize(patterns.trip_profiles(self._feed.stop_times))
 
+    @shared_step
+    def _distinct_profiles(self) -> DataFrame:
+        return materialize(patterns.distinct_profiles(self._profiles))
+
     @shared_step
     def _patterns(self) -> DataFrame:
         profiles, stops = concurrently(
-            self._spark, lambda: self._profiles, lambda: self._unlinked_stops
+            self._spark, lambda: self._distinct_profiles, lambda: self._unlinked_stops
         )
         return materialize(patterns.snapshot_patterns(profiles, stops))
 
@@ -149,8 +153,8 @@ class HistoryMerge:
 
     @shared_step
     def _timed_patterns(self) -> DataFrame:
-        sequences = self._sequences
-        return materialize(patterns.snapshot_timings(self._profiles, self._patterns, sequences))
+        sequences, profiles = self._sequences, self._distinct_profiles
+        return materialize(patterns.snapshot_timings(profiles, self._patterns, sequences))
 
     @shared_step
     def _timings(self) -> DataFrame:
@@ -167,7 +171,7 @@ class HistoryMerge:
         records, timings = concurrently(
             self._spark, lambda: self._trip_records, lambda: self._timings
         )
-        return patterns.with_schedule_ids(records, self._timed_patterns, timings)
+        return materialize(patterns.with_schedule_ids(records, self._timed_patterns, timings))
 
     @shared_step
     def _trips(self) -> DataFrame:

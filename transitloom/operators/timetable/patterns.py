@@ -1,7 +1,7 @@
 """Stop times reduced to distinct stop sequences and timings, and restored from them.
 
 The stop times, by far the largest file, are shuffled once, into one row per trip. All later steps
-work on the distinct patterns, or on trips that carry digests in place of their lists.
+work on the distinct patterns, or on trips that carry a digest in place of their lists.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from transitloom.functions.clock import clock_text
 from transitloom.functions.codes import BOARDING_RULES, label
-from transitloom.operators.rows import digest, sorted_rows
+from transitloom.operators.gathering import gather_sorted
+from transitloom.operators.rows import digest
 from transitloom.operators.timetable.dimensions import stop_periods
 from transitloom.operators.timetable.stop_times import TRIP, calls_by_trip, timed_calls
 from transitloom.operators.timetable.versions import merge_versions, translate_ids, with_version_id
@@ -18,12 +19,14 @@ from transitloom.sources.gtfs import SNAPSHOT
 SEQUENCE_ATTRIBUTES = ["stop_ids", "pickup_types", "drop_off_types"]
 TIMING_ATTRIBUTES = ["sequence_id", "stopping_times", "between_stop_times"]
 
-_PATTERN = [*SNAPSHOT, "pattern_key"]
-_TIMED_PATTERN = [*_PATTERN, "timing_key"]
+_LISTS = [*SEQUENCE_ATTRIBUTES, "stopping_times", "between_stop_times"]
+# Within its snapshot, a stop pattern is known by the first trip that has it.
+_PATTERN = [*SNAPSHOT, "pattern_trip"]
+_TIMED_PATTERN = [*SNAPSHOT, "profile_key"]
 
 
 def trip_profiles(stop_times: DataFrame) -> DataFrame:
-    """One row per trip: its start time, its lists of stops and durations, and their digests."""
+    """One row per trip: its start time, its lists of stops and durations, and their digest."""
     trips = calls_by_trip(
         timed_calls(stop_times),
         "stop_id",
@@ -44,59 +47,53 @@ def trip_profiles(stop_times: DataFrame) -> DataFrame:
         F.zip_with(departures, next_arrivals, lambda start, end: end - start).alias(
             "between_stop_times"
         ),
-    ).withColumns(
-        {
-            "pattern_key": digest(*SEQUENCE_ATTRIBUTES),
-            "timing_key": digest("stopping_times", "between_stop_times"),
-        }
-    )
+    ).withColumn("profile_key", digest(*_LISTS))
 
 
-def _distinct_lists(profiles: DataFrame, keys: list[str], lists: list[str]) -> DataFrame:
-    """One copy of the lists per digest, with the first trip that has them."""
-    return profiles.groupBy(*keys).agg(
-        F.min("trip_id").alias("first_trip"), *(F.any_value(name).alias(name) for name in lists)
-    )
+def distinct_profiles(profiles: DataFrame) -> DataFrame:
+    """One copy of the lists per digest, with their `first_trip` and that of their stop pattern."""
+    # With the lists ahead of their digest, like rows are shuffled side by side and compress well.
+    alike = profiles.groupBy(*SNAPSHOT, *_LISTS, "profile_key")
+    distinct = alike.agg(F.min("trip_id").alias("first_trip"))
+    same_stops = Window.partitionBy(*SNAPSHOT, *SEQUENCE_ATTRIBUTES)
+    return distinct.withColumn("pattern_trip", F.min("first_trip").over(same_stops))
 
 
-def snapshot_patterns(profiles: DataFrame, stops: DataFrame) -> DataFrame:
+def snapshot_patterns(distinct: DataFrame, stops: DataFrame) -> DataFrame:
     """Each snapshot's distinct stop patterns, in history stop ids and boarding labels."""
     calls = (
-        _distinct_lists(profiles, _PATTERN, SEQUENCE_ATTRIBUTES)
+        distinct.where(F.col("first_trip") == F.col("pattern_trip"))
         .select("*", F.posexplode("stop_ids").alias("call_no", "stop_id"))
         .select(
             *_PATTERN,
-            "first_trip",
             "call_no",
             "stop_id",
             F.get("pickup_types", "call_no").alias("pickup_type"),
             F.get("drop_off_types", "call_no").alias("drop_off_type"),
         )
     )
-    in_order = sorted_rows(
-        "call_no",
-        F.col("stop_id").alias("stop_ids"),
-        label("pickup_type", BOARDING_RULES).alias("pickup_types"),
-        label("drop_off_type", BOARDING_RULES).alias("drop_off_types"),
-    )
-    return (
-        translate_ids(calls, "stop_id", stop_periods(stops))
-        .groupBy(*_PATTERN, "first_trip")
-        .agg(in_order.alias("calls"))
-        .select(*_PATTERN, "first_trip", *(f"calls.{name}" for name in SEQUENCE_ATTRIBUTES))
+    translated = translate_ids(calls, "stop_id", stop_periods(stops))
+    in_order = ["call_no", "stop_id", "pickup_type", "drop_off_type"]
+    return gather_sorted(translated, _PATTERN, in_order, "calls").select(
+        *_PATTERN,
+        F.col("calls.stop_id").alias("stop_ids"),
+        *(
+            F.transform(f"calls.{rule}", lambda code: label(code, BOARDING_RULES)).alias(f"{rule}s")
+            for rule in ("pickup_type", "drop_off_type")
+        ),
     )
 
 
 def merge_sequences(patterns: DataFrame, stored: DataFrame) -> DataFrame:
     """Add a sequence for each stop pattern not seen before."""
-    return merge_versions(patterns, stored, "sequence_id", SEQUENCE_ATTRIBUTES, "first_trip")
+    return merge_versions(patterns, stored, "sequence_id", SEQUENCE_ATTRIBUTES, "pattern_trip")
 
 
-def snapshot_timings(profiles: DataFrame, patterns: DataFrame, sequences: DataFrame) -> DataFrame:
+def snapshot_timings(distinct: DataFrame, patterns: DataFrame, sequences: DataFrame) -> DataFrame:
     """Each snapshot's distinct lists of durations per stop pattern, with its `sequence_id`."""
     identified = with_version_id(patterns, sequences, "sequence_id", SEQUENCE_ATTRIBUTES)
-    durations = _distinct_lists(profiles, _TIMED_PATTERN, ["stopping_times", "between_stop_times"])
-    return durations.join(identified.select(*_PATTERN, "sequence_id"), _PATTERN)
+    ids = identified.select(*_PATTERN, "sequence_id")
+    return distinct.join(ids, _PATTERN).drop("pattern_trip", *SEQUENCE_ATTRIBUTES)
 
 
 def merge_timings(timed_patterns: DataFrame, stored: DataFrame) -> DataFrame:
@@ -105,16 +102,16 @@ def merge_timings(timed_patterns: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def with_profile_keys(records: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add to trip records their `start_time` and the digests of their calls; null without any."""
-    keys = profiles.select(*TRIP, "start_time", "pattern_key", "timing_key")
+    """Add to trip records their `start_time` and the digest of their calls; null without any."""
+    keys = profiles.select(*TRIP, "start_time", "profile_key")
     return records.join(keys, TRIP, "left")
 
 
 def with_schedule_ids(trips: DataFrame, timed_patterns: DataFrame, timings: DataFrame) -> DataFrame:
-    """Replace the digests of each trip's calls by its `timing_id` and `sequence_id`."""
+    """Replace the digest of each trip's calls by its `timing_id` and `sequence_id`."""
     identified = with_version_id(timed_patterns, timings, "timing_id", TIMING_ATTRIBUTES)
     ids = identified.select(*_TIMED_PATTERN, "timing_id", "sequence_id")
-    return trips.join(ids, _TIMED_PATTERN, "left").drop("pattern_key", "timing_key")
+    return trips.join(ids, _TIMED_PATTERN, "left").drop("profile_key")
 
 
 def restore_stop_times(trips: DataFrame, sequences: DataFrame, timings: DataFrame) -> DataFrame:

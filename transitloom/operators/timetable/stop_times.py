@@ -1,11 +1,11 @@
 """Stop times in trip order, as rows or folded into one row per trip."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from transitloom.functions.clock import clock_seconds
 from transitloom.functions.codes import BOARDING_RULES, label
-from transitloom.operators.rows import sorted_rows
+from transitloom.operators.gathering import gather_sorted
 from transitloom.sources.gtfs import SNAPSHOT
 
 TRIP = [*SNAPSHOT, "trip_id"]
@@ -27,9 +27,13 @@ def timed_calls(stop_times: DataFrame) -> DataFrame:
     )
 
 
-def calls_by_trip(calls: DataFrame, *columns: Column | str) -> DataFrame:
+def calls_by_trip(calls: DataFrame, *columns: str) -> DataFrame:
     """One row per trip, whose array `calls` holds the given columns in trip order."""
-    return calls.groupBy(*TRIP).agg(sorted_rows(*CALL_ORDER, *columns).alias("calls"))
+    # Trips whose ids differ only at the end are mostly alike, and compress well if kept together.
+    stem = F.substring("trip_id", 1, F.length("trip_id") - 2)
+    stemmed, by = calls.withColumn("stem", stem), [*SNAPSHOT, "stem"]
+    trips = gather_sorted(stemmed, [*by, "trip_id"], [*CALL_ORDER, *columns], "calls", by)
+    return trips.drop("stem")
 
 
 def stop_time_features(stop_times: DataFrame) -> DataFrame:
