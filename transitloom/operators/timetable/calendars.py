@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from transitloom.execution import computed_once, materialize
 from transitloom.functions.clock import parse_compact_date, utc_date
 from transitloom.functions.numbers import floor_div, floor_to
-from transitloom.operators.rows import set_fingerprint, sorted_rows, union_all
+from transitloom.operators.gathering import gather_sorted
+from transitloom.operators.rows import set_fingerprint, union_all
 from transitloom.operators.timetable.snapshots import first_records
 from transitloom.sources.gtfs import SNAPSHOT, WEEKDAYS, Feed
 
@@ -263,10 +264,18 @@ def daily_trip_lists(types: DayTypes, trips: DataFrame, order: Sequence[str] = (
 
     The days are spelled out last, after each type's eras have been dealt out over all tasks.
     """
+    columns = [*order, "trip_id"]
+    # A service runs on many day types, so its trips are repeated as one row of plain lists.
+    of_service = gather_sorted(trips, SERVICE, columns, "trips").withColumn(
+        "trips", F.struct(*(F.col("trips")[name].alias(name) for name in columns))
+    )
+    running = F.arrays_zip(*(F.flatten(F.col("trips")[name]).alias(name) for name in columns))
     lists = (
-        types.services.join(trips, SERVICE)
+        types.services.join(of_service, SERVICE)
+        .repartition(*DAY_TYPE)
         .groupBy(*DAY_TYPE)
-        .agg(sorted_rows(*order, "trip_id")["trip_id"].alias("trip_ids"))
+        .agg(F.collect_list("trips").alias("trips"))
+        .select(*DAY_TYPE, F.sort_array(running)["trip_id"].alias("trip_ids"))
     )
     eras = (
         _in_eras(types.intervals)
