@@ -44,8 +44,8 @@ def _with_sites(stops: DataFrame) -> DataFrame:
     return keyed.withColumn("site", F.coalesce(F.concat(cell, F.lit(" "), "name_key"), own_site))
 
 
-def _similar_names(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    """In each `cell`, the name keys that are equal, or become so by losing at most one letter each.
+def _similar_names(names: DataFrame) -> DataFrame:
+    """Per `region`, the name keys that are equal, or become so by losing at most one letter each.
 
     Joining on those shortened forms brings only similar names together. Digits must agree, and
     short names must agree whole.
@@ -58,12 +58,11 @@ def _similar_names(probes: DataFrame, targets: DataFrame) -> DataFrame:
         return F.when(may_go, F.overlay(name, F.lit(""), place, 1)).otherwise(name)
 
     forms = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(name) + 1), without_letter))
-    own, other = (
-        sites.select("cell", name).distinct().withColumn("form", F.explode(forms))
-        for sites in (probes, targets)
-    )
-    alike = own.join(other.withColumnRenamed("name_key", "other_key"), ["cell", "form"])
-    return alike.drop("form").distinct()
+    shortened = names.distinct().withColumn("form", F.explode(forms))
+    # Both sides are the very same plan, so they share one shuffle.
+    alike = shortened.alias("own").join(shortened.alias("other"), ["region", "form"])
+    pairs = alike.select("region", "own.name_key", F.col("other.name_key").alias("other_key"))
+    return pairs.distinct()
 
 
 def _namesakes(versions: DataFrame, radius_m: float) -> DataFrame:
@@ -76,10 +75,16 @@ def _namesakes(versions: DataFrame, radius_m: float) -> DataFrame:
     )
     lat, lon, side_m = F.col("stop_lat"), F.col("stop_lon"), 5 * radius_m
     site, around = F.struct("site", lat, lon), grid_cells_within(lat, lon, side_m, radius_m)
-    probes = sites.select(site.alias("a"), "name_key", F.explode(around).alias("cell"))
+    # Names are compared in regions so wide that few sites are near a border and count twice.
+    region_m = 10 * side_m
+    regions = F.explode(grid_cells_within(lat, lon, region_m, radius_m)).alias("region")
+    similar = materialize(_similar_names(sites.select(regions, "name_key")))
+    region = grid_cell(lat, lon, region_m).alias("region")
+    probes = sites.select(site.alias("a"), "name_key", region, around.alias("cell"))
     targets = sites.select(site.alias("b"), "name_key", grid_cell(lat, lon, side_m).alias("cell"))
     return (
-        probes.join(_similar_names(probes, targets), ["cell", "name_key"])
+        probes.join(similar, ["region", "name_key"])
+        .withColumn("cell", F.explode("cell"))
         .join(targets.withColumnRenamed("name_key", "other_key"), ["cell", "other_key"])
         .where((F.col("a.site") < F.col("b.site")) & (distance_between("a", "b") <= radius_m))
     )
