@@ -33,8 +33,10 @@ _PREFIX = "timetable-"
 _CHUNK = "slug string, file string, chunk_no bigint, deflated binary, size bigint, crc bigint"
 
 
-def _cell(name: str) -> Column:
+def _cell(name: str, kind: str) -> Column:
     text = F.coalesce(F.col(name).cast("string"), F.lit(""))
+    if kind != "string":
+        return text
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(text.rlike(r'[",\r\n]|^\s|\s$'), quoted).otherwise(text)
 
@@ -75,7 +77,9 @@ def deflated_chunks(files: Mapping[str, DataFrame]) -> DataFrame:
     """
 
     def lines_of(file: str, records: DataFrame) -> DataFrame:
-        line = F.concat(F.concat_ws(",", *map(_cell, _columns(file))), F.lit("\r\n"))
+        kinds = dict(records.dtypes)
+        cells = [_cell(name, kinds[name]) for name in _columns(file)]
+        line = F.concat(F.concat_ws(",", *cells), F.lit("\r\n"))
         call_no = F.col("stop_sequence") if file == "stop_times" else F.lit(0)
         chosen = records.select("slug", F.lit(file), _columns(file)[0], call_no, line)
         return chosen.toDF("slug", "file", "id", "call_no", "line")
