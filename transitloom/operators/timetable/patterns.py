@@ -4,9 +4,14 @@ The stop times, by far the largest file, are shuffled once, into one row per tri
 work on the distinct patterns, or on trips that carry a digest in place of their lists.
 """
 
+import sys
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitloom.execution import ship_with_tasks
 from transitloom.functions.clock import clock_text
 from transitloom.functions.codes import BOARDING_RULES, label
 from transitloom.operators.gathering import gather_sorted
@@ -16,6 +21,8 @@ from transitloom.operators.timetable.stop_times import TRIP, calls_by_trip, time
 from transitloom.operators.timetable.versions import merge_versions, translate_ids, with_version_id
 from transitloom.sources.gtfs import SNAPSHOT
 
+ship_with_tasks(sys.modules[__name__])
+
 SEQUENCE_ATTRIBUTES = ["stop_ids", "pickup_types", "drop_off_types"]
 TIMING_ATTRIBUTES = ["sequence_id", "stopping_times", "between_stop_times"]
 
@@ -114,28 +121,40 @@ def with_schedule_ids(trips: DataFrame, timed_patterns: DataFrame, timings: Data
     return trips.join(ids, _TIMED_PATTERN, "left").drop("profile_key")
 
 
+def _sums_before(lists: pa.Array) -> pa.Array:
+    """For each number in the lists, the sum of those before it; null if one of them is."""
+    steps, lengths = lists.flatten(), lists.value_lengths().fill_null(0).to_numpy()
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+
+    def before(values: np.ndarray) -> np.ndarray:
+        totals = np.cumsum(values, dtype=np.int64) - values
+        return totals - totals[np.repeat(offsets[:-1], lengths)]
+
+    unknown = before(steps.is_null().to_numpy(zero_copy_only=False)) > 0
+    sums = pa.array(before(steps.fill_null(0).to_numpy()), mask=unknown)
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), sums)
+
+
 def restore_stop_times(trips: DataFrame, sequences: DataFrame, timings: DataFrame) -> DataFrame:
     """Decode the history tables into one row per trip and call.
 
-    Durations are added up once per timing rather than once per trip. After a missing duration,
-    all times of the trip are null.
+    Durations are added up once per timing rather than once per trip, and calls are spelled out only
+    after the last shuffle. After a missing duration, all times of the trip are null.
     """
-    call = F.arrays_zip(*SEQUENCE_ATTRIBUTES, "stopping_times", "between_stop_times")
-    calls = timings.join(sequences, ["slug", "sequence_id"]).select(
-        "slug", "timing_id", F.posexplode(call).alias("call_no", "call")
-    )
-    before = (
-        Window.partitionBy("slug", "timing_id")
-        .orderBy("call_no")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    lists = [*SEQUENCE_ATTRIBUTES, "stopping_times", "elapsed"]
+    steps = F.zip_with("stopping_times", "between_stop_times", lambda stand, run: stand + run)
+    elapsed = F.arrow_udf(_sums_before, "array<bigint>")(steps)
+    schedules = timings.withColumn("elapsed", elapsed).join(sequences, ["slug", "sequence_id"])
+    calls = trips.join(schedules, ["slug", "timing_id"]).select(
+        "slug",
+        "trip_id",
+        "start_time",
+        F.posexplode(F.arrays_zip(*lists)).alias("call_no", "call"),
     )
-    step = F.col("call.stopping_times") + F.col("call.between_stop_times")
-    all_known = F.count(step).over(before) == F.col("call_no")
-    calls = calls.withColumn("elapsed", F.when(all_known, F.zeroifnull(F.sum(step).over(before))))
 
-    arrival = (F.col("start_time") + F.col("elapsed")).cast("int")
+    arrival = (F.col("start_time") + F.col("call.elapsed")).cast("int")
     departure = arrival + F.col("call.stopping_times")
-    return trips.join(calls, ["slug", "timing_id"]).select(
+    return calls.select(
         "slug",
         "trip_id",
         "call_no",
