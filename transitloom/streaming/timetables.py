@@ -14,7 +14,7 @@ from transitloom.operators.timetable.catalog import timetable_resources
 from transitloom.sources.archives import archive_feed, unpack_archives
 from transitloom.sources.day_ranges import replace_days
 from transitloom.sources.gtfs import SNAPSHOT
-from transitloom.sources.store import TableStore
+from transitloom.sources.store import SMALL_PARTITION_ROWS, TableStore
 from transitloom.streaming.runner import start_into_store
 
 LANDED_ARCHIVES = "landed_archives"
@@ -30,7 +30,9 @@ def open_timetable_store(
     spark: SparkSession, folder: str, keep_commits: int | None = None
 ) -> TableStore:
     """The store of day-by-day timetables in `folder`, which needn't exist yet."""
-    return TableStore(spark, folder, "slug", [LANDED_ARCHIVES], keep_commits)
+    return TableStore(
+        spark, folder, "slug", [LANDED_ARCHIVES], keep_commits, share_below=SMALL_PARTITION_ROWS
+    )
 
 
 def update_timetable_days(catalog_rows: DataFrame, store: TableStore) -> None:
