@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from transitloom.execution import concurrently, materialize
 from transitloom.functions.codes import BOARDING_RULES, label
 from transitloom.functions.geo import distance_m, on_globe
-from transitloom.operators.rows import set_fingerprint, union_all
+from transitloom.operators.gathering import gather_sorted
+from transitloom.operators.rows import set_fingerprint, sorted_set, union_all
 from transitloom.operators.timetable import calendars
 from transitloom.operators.timetable.calendars import DAY_TYPE, SERVICE
 from transitloom.operators.timetable.snapshots import first_records
-from transitloom.operators.timetable.stop_times import TRIP, along_trip, timed_calls
+from transitloom.operators.timetable.stop_times import CALL_ORDER, TRIP, along_trip, timed_calls
 from transitloom.sources.gtfs import SNAPSHOT, Feed
 
+_STOP = [*SNAPSHOT, "stop_id"]
+
 
 def route_daily_service(feed: Feed) -> DataFrame:
     """Trips, calls, span and vehicle time per route and day.
@@ -49,14 +52,20 @@ def route_daily_service(feed: Feed) -> DataFrame:
 
 def _departures_per_service(feed: Feed) -> DataFrame:
     """Per service and stop, the number of `departures` and the distinct `seconds` of them."""
-    return (
-        timed_calls(feed.stop_times)
-        .withColumn("goes_on", F.lead("line_no").over(along_trip()).isNotNull())
-        .where(F.col("goes_on") & ~label("pickup_type", BOARDING_RULES).eqNullSafe("forbidden"))
-        .dropna(subset=["stop_id", "departure_s"])
+    details = [*CALL_ORDER, "stop_id", "departure_s", "pickup_type"]
+    all_but_last = F.slice("calls", 1, F.size("calls") - 1)
+    departures = (
+        gather_sorted(timed_calls(feed.stop_times), TRIP, details, "calls")
         .join(calendars.published_trips(feed), TRIP)
-        .groupBy(*SERVICE, "stop_id")
-        .agg(F.count("*").alias("departures"), F.collect_set("departure_s").alias("seconds"))
+        .select(*SERVICE, F.inline(all_but_last))
+        .where(~label("pickup_type", BOARDING_RULES).eqNullSafe("forbidden"))
+        .dropna(subset=["stop_id", "departure_s"])
+    )
+    offer = [*SERVICE, "stop_id"]
+    return gather_sorted(departures, offer, ["departure_s"], "calls", _STOP).select(
+        *offer,
+        F.size("calls").cast("bigint").alias("departures"),
+        F.array_distinct("calls.departure_s").alias("seconds"),
     )
 
 
@@ -65,20 +74,29 @@ def _distinct_days(kind_services: DataFrame, types: calendars.DayTypes) -> DataF
 
     `days` counts the days that have this mix, by weekday.
     """
-    running, weekday = kind_services.join(types.services, SERVICE), F.weekday("first_day")
+    weekday = F.weekday("first_day")
     weekdays = [F.sum(F.col("days") * (weekday == day).cast("int")) for day in range(7)]
     days = types.intervals.groupBy(*DAY_TYPE).agg(F.array(*weekdays).alias("days"))
-    mixes = (
-        running.groupBy(*DAY_TYPE, "kind")
-        .agg(set_fingerprint("service_id").alias("mix"))
-        .join(days, DAY_TYPE)
+    service_types = (
+        types.services.join(days, DAY_TYPE)
+        .groupBy(*SERVICE)
+        .agg(F.collect_list(F.struct("day_type", "days")).alias("day_types"))
+    )
+    # The rows multiply after this shuffle, so its bytes mustn't decide on the number of tasks.
+    tasks = int(kind_services.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        kind_services.join(service_types, SERVICE)
+        .repartition(tasks, *SNAPSHOT, "kind")
+        .select(*SERVICE, "kind", F.inline("day_types"))
+        .groupBy(*DAY_TYPE, "kind", "days")
+        .agg(sorted_set("service_id").alias("mix"))
         .groupBy(*SNAPSHOT, "kind", "mix")
         .agg(
             F.min("day_type").alias("day_type"),
             F.array(*(F.sum(F.get("days", day)) for day in range(7))).alias("days"),
         )
+        .select(*DAY_TYPE, "kind", "days", F.explode("mix").alias("service_id"))
     )
-    return mixes.join(running, [*DAY_TYPE, "kind"])
 
 
 def stop_scheduled_headways(feed: Feed) -> DataFrame:
@@ -88,8 +106,7 @@ def stop_scheduled_headways(feed: Feed) -> DataFrame:
     result is weighted by the number of such days.
     """
     # Stops at which the same services call are of one kind, and share their mixes.
-    stop = [*SNAPSHOT, "stop_id"]
-    kind = set_fingerprint("service_id", over=Window.partitionBy(*stop))
+    kind = set_fingerprint("service_id", over=Window.partitionBy(*_STOP))
     offers, types = concurrently(
         feed.spark,
         lambda: materialize(_departures_per_service(feed).withColumn("kind", kind)),
@@ -102,7 +119,8 @@ def stop_scheduled_headways(feed: Feed) -> DataFrame:
     gaps_s = F.zip_with(seconds, F.slice(seconds, 2, F.size(seconds)), lambda a, b: b - a)
     per_day = (
         offers.join(_distinct_days(kind_services, types), [*SERVICE, "kind"])
-        .groupBy(*stop, "day_type", "days")
+        .repartition("slug", "stop_id")
+        .groupBy(*_STOP, "day_type", "days")
         .agg(
             F.sum("departures").alias("departures"),
             F.sort_array(F.flatten(F.collect_list(seconds))).alias("seconds"),
