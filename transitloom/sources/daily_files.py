@@ -55,7 +55,9 @@ def read_daily_files(
     paths = [f"{SharedPath(spark, folder).qualified}/{name}" for name in sorted(names)]
     scan = spark.read.schema(schema).option("ignoreCorruptFiles", True).parquet(*paths)
     dated = {"file_date": date_in_file_name(), "file_name": F.col("_metadata.file_name")}
-    rows = materialize(scan.withColumns(dated))
+    # One task may read a whole day, and Spark can't split what a single task has shuffled.
+    runs = scan.withColumns(dated | {"run": F.expr("_metadata.row_index DIV 10000")})
+    rows = materialize(runs.repartition("file_name", "run").drop("run"))
     judged = (
         with_footers(dealt_out(spark, "path", paths))
         .withColumn("file_name", F.substring_index("path", "/", -1))
