@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitloom.execution import materialize, ship_with_tasks, spread
+from transitloom.execution import broadcast_if_few, materialize, ship_with_tasks, spread
 from transitloom.functions.codes import UNLISTED_CODE
 from transitloom.functions.numbers import parse_double, parse_int
 from transitloom.sources import unzip
@@ -79,6 +79,20 @@ def records_of(unpacked: DataFrame, file: str) -> DataFrame:
     return unpacked.where((F.col("file") == file) & ~is_header())
 
 
+def write_unpacked(unpacked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Write rows with the declared cells to scratch space; give all of them, and the records alone.
+
+    Each cell of a record gets a column, so that readers of the records decode only those they use.
+    """
+    is_record, places = ~is_header(), range(max(map(len, FILES.values())))
+    columns = {f"cell_{place}": F.when(is_record, F.get("cells", place)) for place in places}
+    others = F.when(is_record, None).otherwise(F.col("cells"))
+    written = materialize(unpacked.withColumns(columns | {"cells": others}), partition_by="file")
+    rows = written.withColumn("cells", F.coalesce("cells", F.array(*columns)))
+    records = written.where(is_record).withColumn("cells", F.array(*columns))
+    return rows.drop(*columns), records.drop(*columns)
+
+
 def raw_cells(file: str) -> dict[str, Column]:
     """A record's text by column: '' for an empty cell, null if the file lacks the column."""
     return {field.name: F.get("cells", place) for place, field in enumerate(FILES[file])}
@@ -92,6 +106,7 @@ def typed_cells(file: str) -> dict[str, Column]:
 
 def archive_feed(unpacked: DataFrame, snapshots: DataFrame) -> Feed:
     """The typed records of those archives to which `snapshots` gives the `SNAPSHOT` columns."""
+    snapshots = broadcast_if_few(snapshots.select("resource_id", *SNAPSHOT))
 
     def load(file: str) -> DataFrame:
         values = typed_cells(file)
