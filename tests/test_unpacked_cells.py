@@ -1,6 +1,8 @@
 """Unpacked records are read by column, and get their snapshot without being shuffled."""
 
+from transitloom.operators.timetable.archives import validate_archives
 from transitloom.sources.archives import archive_feed, write_unpacked
+from transitloom.sources.gtfs import FILES
 
 UNPACKED = "resource_id bigint, file string, line_no bigint, cells array<string>"
 HEADER = [f"column_{place}" for place in range(30)]
@@ -26,3 +28,19 @@ def test_a_reader_decodes_only_its_cells_and_shuffles_no_record(spark, capsys):
     plan = capsys.readouterr().out
     assert "cell_2" in plan and "cell_1" not in plan and ") Exchange" not in plan
     assert stops.collect() == [("town", 48.5)]
+
+
+def test_every_number_is_checked_without_an_interpreted_function(spark, capsys):
+    fields = [(file, field) for file in FILES for field in FILES[file]]
+    rows = []
+    for number, (file, spoilt) in enumerate(fields):
+        rows += [(number, name, 0, [field.name for field in FILES[name]]) for name in FILES]
+        # The unreadable cell is made up for the test.
+        rows += [(number, file, 1, ["4,5" if field == spoilt else "" for field in FILES[file]])]
+        rows += [(number, file, 2, [None] * len(FILES[file]))]
+    archives = spark.range(len(fields)).toDF("resource_id")
+    checked = validate_archives(archives, spark.createDataFrame(rows, UNPACKED))
+    checked.explain("extended")
+    assert "lambdafunction" not in capsys.readouterr().out
+    statuses = [row.status for row in checked.sort("resource_id").collect()]
+    assert statuses == ["ok" if field.kind == "string" else "bad_number" for _, field in fields]

@@ -1,5 +1,6 @@
 """Validating, profiling and reading timetable archives."""
 
+from collections import defaultdict
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -55,6 +56,21 @@ def _bad_numbers() -> Column:
     return F.concat(ints, _bad_places(lambda field: field.kind == "double", parse_double))
 
 
+def _has_bad_number() -> Column:
+    """Whether `_bad_numbers` has any. Unlike a function over a list, this is compiled."""
+    found = F.lit(False)
+    for kind, parse in {"int": parse_int, "double": parse_double}.items():
+        files_by_place = defaultdict(list)
+        for file, fields in FILES.items():
+            for place, field in enumerate(fields):
+                if field.kind == kind:
+                    files_by_place[place].append(file)
+        for place, files in files_by_place.items():
+            text = F.get("cells", place)
+            found |= F.col("file").isin(files) & (text != "") & parse(text).isNull()
+    return F.coalesce(found, F.lit(False))
+
+
 def _missing_columns() -> Column:
     """The required columns that a header lacks."""
     required = {
@@ -71,7 +87,7 @@ def validate_archives(archives: DataFrame, unpacked: DataFrame) -> DataFrame:
     per_file = unpacked.groupBy("resource_id", "file").agg(
         F.count_if(~is_header()).alias("records"),
         F.bool_or(is_header() & (F.size(_missing_columns()) > 0)).alias("missing_column"),
-        F.bool_or(~is_header() & (F.size(_bad_numbers()) > 0)).alias("bad_number"),
+        F.bool_or(~is_header() & _has_bad_number()).alias("bad_number"),
     )
     findings = per_file.groupBy("resource_id").agg(
         sorted_set("file").alias("files"),

@@ -41,7 +41,8 @@ def unpack_archives(
     wanted = {file: None if as_published else _DECLARED[file] for file in files}
     packed = spread(archives.select("resource_id", "archive"), "resource_id")
     if only is not None:
-        packed = packed.join(only, "resource_id", "left_semi")
+        chosen = broadcast_if_few(only.select("resource_id"))
+        packed = packed.join(chosen, "resource_id", "left_semi")
     return packed.mapInArrow(partial(unzip.split_archives, list(FILES), wanted), _UNPACKED)
 
 
