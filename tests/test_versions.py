@@ -35,3 +35,9 @@ def test_lookup_equals_a_scan_of_all_versions(spark, periods, look_ahead):
     found = values_of(translate_ids(rows, "id", periods, look_ahead), "name", "snapshot_no", "id")
     assert len(found) == len(asked)
     assert set(found) == {(name, no, scan(name, no)) for name, no in asked}
+
+
+def test_versions_are_shuffled_once_into_periods(spark, capsys):
+    columns = ["string(id % 2) slug", "string(id % 5) original", "id", "id % 3 snapshot_no"]
+    id_periods(spark.range(20).selectExpr(*columns), "original", "id").explain()
+    assert capsys.readouterr().out.count("Exchange") == 1

@@ -106,22 +106,21 @@ def merge_stops(records: DataFrame, stored: DataFrame) -> DataFrame:
     return append_versions(stored, additions, "stop_id", ["generation", "line_no"])
 
 
-def link_parents(stops: DataFrame, among: DataFrame | None = None) -> DataFrame:
+def link_parents(stops: DataFrame, periods: DataFrame) -> DataFrame:
     """Point each stop version that has no parent yet to its parent's version at that snapshot.
 
     A parent that is published only later is linked as it first appears. Parents are looked for
-    `among` all versions, which by default are the `stops` themselves.
+    in `periods`, the `stop_periods` of all versions.
     """
     wanted = stops.withColumn("parent", F.col("original_parent_station_id"))
-    periods = stop_periods(stops if among is None else among)
     found = translate_ids(wanted, "parent", periods, look_ahead=True)
     linked = found.withColumn("parent_station_id", F.coalesce("parent_station_id", "parent"))
     return linked.drop("parent")
 
 
-def changed_stops(stops: DataFrame) -> DataFrame:
+def changed_stops(stops: DataFrame, periods: DataFrame) -> DataFrame:
     """Of what `merge_stops` gives, the new versions and the stored ones that now get a parent."""
-    linked = link_parents(stops.where(F.isnull("parent_station_id")), among=stops)
+    linked = link_parents(stops.where(F.isnull("parent_station_id")), periods)
     return linked.where((F.col("snapshot_no") != STORED) | F.isnotnull("parent_station_id"))
 
 

@@ -76,7 +76,7 @@ class HistoryMerge:
         if name == "trip_dates":
             rows = self._new_days
         elif name == "stops":
-            rows = dimensions.changed_stops(self._unlinked_stops)
+            rows = dimensions.changed_stops(self._unlinked_stops, self._stop_periods)
         else:
             rows = self._added(name)
         return rows.select(*self._stored(name).columns)
@@ -128,9 +128,13 @@ class HistoryMerge:
     def _unlinked_stops(self) -> DataFrame:
         return dimensions.merge_stops(self._feed.stops, self._stored_versions("stops"))
 
+    @shared_step
+    def _stop_periods(self) -> DataFrame:
+        return materialize(dimensions.stop_periods(self._unlinked_stops))
+
     @shared_step
     def _stops(self) -> DataFrame:
-        return dimensions.link_parents(self._unlinked_stops)
+        return dimensions.link_parents(self._unlinked_stops, self._stop_periods)
 
     @shared_step
     def _profiles(self) -> DataFrame:
@@ -143,7 +147,7 @@ class HistoryMerge:
     @shared_step
     def _patterns(self) -> DataFrame:
         profiles, stops = concurrently(
-            self._spark, lambda: self._distinct_profiles, lambda: self._unlinked_stops
+            self._spark, lambda: self._distinct_profiles, lambda: self._stop_periods
         )
         return materialize(patterns.snapshot_patterns(profiles, stops))
 
@@ -179,7 +183,7 @@ class HistoryMerge:
 
     @shared_step
     def _located_transfers(self) -> DataFrame:
-        stops, routes = self._unlinked_stops, self._routes
+        stops, routes = self._stop_periods, self._routes
         return materialize(trips.locate_transfers(self._feed.transfers, stops, routes))
 
     @shared_step

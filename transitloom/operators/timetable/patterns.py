@@ -18,7 +18,6 @@ from transitloom.execution import ship_with_tasks
 from transitloom.functions.clock import clock_text
 from transitloom.functions.codes import BOARDING_RULES, label
 from transitloom.operators.gathering import gather_sorted
-from transitloom.operators.timetable.dimensions import stop_periods
 from transitloom.operators.timetable.stop_times import TRIP, calls_by_trip, timed_calls
 from transitloom.operators.timetable.versions import merge_versions, translate_ids, with_version_id
 from transitloom.sources.gtfs import SNAPSHOT
@@ -88,7 +87,7 @@ def distinct_profiles(profiles: DataFrame) -> DataFrame:
     return distinct.withColumn("pattern_trip", F.min("first_trip").over(same_stops))
 
 
-def snapshot_patterns(distinct: DataFrame, stops: DataFrame) -> DataFrame:
+def snapshot_patterns(distinct: DataFrame, stop_periods: DataFrame) -> DataFrame:
     """Each snapshot's distinct stop patterns, in history stop ids and boarding labels."""
     calls = (
         distinct.where(F.col("first_trip") == F.col("pattern_trip"))
@@ -101,7 +100,7 @@ def snapshot_patterns(distinct: DataFrame, stops: DataFrame) -> DataFrame:
             F.get("drop_off_types", "call_no").alias("drop_off_type"),
         )
     )
-    translated = translate_ids(calls, "stop_id", stop_periods(stops))
+    translated = translate_ids(calls, "stop_id", stop_periods)
     in_order = ["call_no", "stop_id", "pickup_type", "drop_off_type"]
     return gather_sorted(translated, _PATTERN, in_order, "calls").select(
         *_PATTERN,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from transitloom.execution import materialize
 from transitloom.functions.codes import BIKE_RULES, TRANSFER_TYPES, label
-from transitloom.operators.timetable.dimensions import route_periods, stop_periods
+from transitloom.operators.timetable.dimensions import route_periods
 from transitloom.operators.timetable.versions import (
     merge_versions,
     translate_ids,
@@ -62,12 +62,12 @@ def trip_id_map(encoded: DataFrame, trips: DataFrame) -> DataFrame:
     return identified.select(*SNAPSHOT, "line_no", "original_trip_id", "service_id", "trip_id")
 
 
-def locate_transfers(records: DataFrame, stops: DataFrame, routes: DataFrame) -> DataFrame:
+def locate_transfers(records: DataFrame, stop_periods: DataFrame, routes: DataFrame) -> DataFrame:
     """The transfer records with labelled types, and their stops and routes in history ids."""
     rules = records.withColumn("transfer_type", label("transfer_type", TRANSFER_TYPES))
-    stop_ids, route_ids = stop_periods(stops), route_periods(routes)
+    route_ids = route_periods(routes)
     for end in ("from", "to"):
-        rules = translate_ids(rules, f"{end}_stop_id", stop_ids)
+        rules = translate_ids(rules, f"{end}_stop_id", stop_periods)
         rules = translate_ids(rules, f"{end}_route_id", route_ids)
     return rules
 

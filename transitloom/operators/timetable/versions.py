@@ -66,9 +66,10 @@ def id_periods(versions: DataFrame, original_id: str, id_column: str) -> DataFra
         versions.select("slug", original_id, id_column, "snapshot_no")
         .toDF("slug", "original_id", "history_id", "since")
         .where(F.col("original_id").isNotNull())
-        .groupBy("slug", "original_id", "since")
+        .repartition("original_id", "slug")
+        .groupBy("original_id", "slug", "since")
         .agg(F.max("history_id").alias("history_ids"))
-        .groupBy("slug", "original_id")
+        .groupBy("original_id", "slug")
         .agg(sorted_rows("since", "history_ids").alias("periods"))
         .select("slug", "original_id", "periods.since", "periods.history_ids")
     )
@@ -82,7 +83,10 @@ def _last_at_most(ascending: Column, bound: Column) -> Column:
         return F.when(F.get(ascending, further) <= bound, further).otherwise(place)
 
     powers = F.sequence(F.length(F.bin(F.array_size(ascending))) - 1, F.lit(0), F.lit(-1))
-    return F.aggregate(powers, F.lit(-1), advance)
+    last = F.array_size(ascending) - 1
+    # Most ids never change, or not after the snapshot in question, and so need no search.
+    is_last = ascending.isNull() | (F.get(ascending, last) <= bound)
+    return F.when(is_last, last).otherwise(F.aggregate(powers, F.lit(-1), advance))
 
 
 def translate_ids(
@@ -96,7 +100,7 @@ def translate_ids(
     as_of, period = F.col("snapshot_no"), F.col("period")
     if look_ahead:
         as_of = F.greatest(as_of, F.get(period["since"], 0))
-    same_id = (F.col("slug") == period["slug"]) & (F.col(column) == period["original_id"])
+    same_id = (F.col(column) == period["original_id"]) & (F.col("slug") == period["slug"])
     matched = rows.join(periods.select(F.struct("*").alias("period")), same_id, "left")
     history_id = F.get(period["history_ids"], _last_at_most(period["since"], as_of))
     return matched.withColumn(column, history_id).drop("period")
