@@ -1,12 +1,18 @@
 """The eight history tables, and how merging snapshots into them is wired together."""
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Callable, Mapping
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitloom.execution import concurrently, materialize, shared_step
+from transitloom.execution import (
+    compact_tasks,
+    concurrently,
+    materialize,
+    modest_broadcasts,
+    shared_step,
+)
 from transitloom.operators.rows import union_all
 from transitloom.operators.timetable import calendars, dimensions, patterns, trips
 from transitloom.operators.timetable.versions import STORED
@@ -47,6 +53,17 @@ HISTORY_SCHEMAS = {
 VERSIONED_TABLES = [name for name in HISTORY_SCHEMAS if name != "trip_dates"]
 
 
+def _merge_step(method: Callable[["HistoryMerge"], DataFrame]) -> property:
+    """A shared step whose tasks get no more rows as the input grows."""
+
+    @wraps(method)
+    def run(merge: "HistoryMerge") -> DataFrame:
+        with compact_tasks(merge._spark), modest_broadcasts(merge._spark):
+            return method(merge)
+
+    return shared_step(run)
+
+
 class HistoryMerge:
     """The history tables after merging all snapshots of `feed` into the `stored` ones.
 
@@ -93,12 +110,12 @@ class HistoryMerge:
             .agg(*(F.count_if(F.col("table") == t).alias(f"new_{t}") for t in VERSIONED_TABLES))
         )
 
-    @shared_step
+    @_merge_step
     def trip_id_map(self) -> DataFrame:
         """The history trip that stands for each published trip record."""
         return materialize(trips.trip_id_map(self._encoded_trips, self._trips))
 
-    @shared_step
+    @_merge_step
     def windows(self) -> DataFrame:
         """The days on which each merged snapshot is in force."""
         return calendars.governed_windows(self._feed)
@@ -115,85 +132,85 @@ class HistoryMerge:
     def _stored_versions(self, name: str) -> DataFrame:
         return self._stored(name).withColumn("snapshot_no", F.lit(STORED))
 
-    @shared_step
+    @_merge_step
     def _agencies(self) -> DataFrame:
         return dimensions.merge_agencies(self._feed.agency, self._stored_versions("agencies"))
 
-    @shared_step
+    @_merge_step
     def _routes(self) -> DataFrame:
         stored = self._stored_versions("routes")
         return dimensions.merge_routes(self._feed.routes, stored, self._agencies)
 
-    @shared_step
+    @_merge_step
     def _unlinked_stops(self) -> DataFrame:
         return dimensions.merge_stops(self._feed.stops, self._stored_versions("stops"))
 
-    @shared_step
+    @_merge_step
     def _stop_periods(self) -> DataFrame:
         return materialize(dimensions.stop_periods(self._unlinked_stops))
 
-    @shared_step
+    @_merge_step
     def _stops(self) -> DataFrame:
         return dimensions.link_parents(self._unlinked_stops, self._stop_periods)
 
-    @shared_step
+    @_merge_step
     def _profiles(self) -> DataFrame:
         return materialize(patterns.trip_profiles(self._feed.stop_times))
 
-    @shared_step
+    @_merge_step
     def _distinct_profiles(self) -> DataFrame:
         return materialize(patterns.distinct_profiles(self._profiles))
 
-    @shared_step
+    @_merge_step
     def _patterns(self) -> DataFrame:
         profiles, stops = concurrently(
             self._spark, lambda: self._distinct_profiles, lambda: self._stop_periods
         )
         return materialize(patterns.snapshot_patterns(profiles, stops))
 
-    @shared_step
+    @_merge_step
     def _sequences(self) -> DataFrame:
         return patterns.merge_sequences(self._patterns, self._stored_versions("sequences"))
 
-    @shared_step
+    @_merge_step
     def _timed_patterns(self) -> DataFrame:
         sequences, profiles = self._sequences, self._distinct_profiles
         return materialize(patterns.snapshot_timings(profiles, self._patterns, sequences))
 
-    @shared_step
+    @_merge_step
     def _timings(self) -> DataFrame:
         return patterns.merge_timings(self._timed_patterns, self._stored_versions("timings"))
 
-    @shared_step
+    @_merge_step
     def _trip_records(self) -> DataFrame:
         routes, profiles = concurrently(self._spark, lambda: self._routes, lambda: self._profiles)
         records = patterns.with_profile_keys(self._feed.trips, profiles)
         return materialize(trips.encode_trips(records, routes))
 
-    @shared_step
+    @_merge_step
     def _encoded_trips(self) -> DataFrame:
         records, timings = concurrently(
             self._spark, lambda: self._trip_records, lambda: self._timings
         )
         return materialize(patterns.with_schedule_ids(records, self._timed_patterns, timings))
 
-    @shared_step
+    @_merge_step
     def _trips(self) -> DataFrame:
         return trips.merge_trips(self._encoded_trips, self._stored_versions("trips"))
 
-    @shared_step
+    @_merge_step
     def _located_transfers(self) -> DataFrame:
         stops, routes = self._stop_periods, self._routes
         return materialize(trips.locate_transfers(self._feed.transfers, stops, routes))
 
-    @shared_step
+    @_merge_step
     def _transfers(self) -> DataFrame:
         rules, id_map = concurrently(
             self._spark, lambda: self._located_transfers, lambda: self.trip_id_map
         )
         return trips.merge_transfers(rules, self._stored_versions("transfers"), id_map)
 
-    @shared_step
+    @_merge_step
     def _new_days(self) -> DataFrame:
         types, id_map = concurrently(
             self._spark,
@@ -202,6 +219,6 @@ class HistoryMerge:
         )
         return calendars.daily_trip_lists(types, id_map, order=["line_no"])
 
-    @shared_step
+    @_merge_step
     def _trip_dates(self) -> DataFrame:
         return trips.merge_trip_dates(self._new_days, self.windows, self._stored("trip_dates"))
