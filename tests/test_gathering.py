@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tests.support.builders import timetable, unpacked_tables, utc, write_data
-from transitloom.operators.gathering import gather_sorted
+from transitloom.operators.gathering import gather_scattered, gather_sorted
 from transitloom.operators.timetable.patterns import trip_profiles
 from transitloom.sources.tables import read_feed
 
@@ -26,3 +26,17 @@ def test_calls_are_not_sorted_before_the_shuffle_and_leave_a_short_digest(spark,
     before_shuffle = capsys.readouterr().out.partition("Exchange")[2]
     assert "MapInArrow" in before_shuffle and "Aggregate" not in before_shuffle
     assert [len(value) for value in profiles.first() if isinstance(value, bytes)] == [16]
+
+
+def test_rows_dealt_out_by_a_join_become_lists_only_after_their_shuffle(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    rows = session.range(200, numPartitions=3).selectExpr(
+        "nullif(id % 40, 0) key", "nullif(int(id % 3), 1) place", "string(nullif(id % 7, 2)) text"
+    )
+    plain = rows.groupBy("key").agg(F.expr("sort_array(collect_list(struct(place, text))) rows"))
+    expected = plain.select("key", "rows.place", "rows.text").sort("key").collect()
+    gathered = gather_scattered(rows, ["key"], ["place", "text"])
+    gathered.explain()
+    assert "MapInArrow" not in capsys.readouterr().out.partition("Exchange")[2]
+    assert gathered.sort("key").collect() == expected

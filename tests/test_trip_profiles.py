@@ -2,6 +2,7 @@
 
 import pytest
 
+from transitloom.execution import materialize
 from transitloom.operators.timetable.patterns import distinct_profiles, trip_profiles
 
 CALLS = """
@@ -42,3 +43,14 @@ def test_scattered_calls_with_nulls_give_whole_and_distinct_profiles(spark, batc
     for row in found:
         assert row.pickup_types == [None, 1]
         assert (row.stopping_times, row.between_stop_times) == ([None, None], [300, None])
+
+
+def test_lists_are_shuffled_once_and_sorted_only_after_that(spark, capsys):
+    slower = [("U00", call, 90 + call, f"S{call}", 0, *[f"{call}:00:00"] * 2) for call in range(3)]
+    profiles = materialize(trip_profiles(stop_times(spark, like_trips(4) + slower)))
+    distinct = distinct_profiles(profiles)
+    distinct.explain()
+    _, *before_shuffles = capsys.readouterr().out.split("Exchange")
+    assert len(before_shuffles) == 1 and "Sort" not in before_shuffles[0]
+    firsts = distinct.select("first_trip", "pattern_trip").sort("first_trip")
+    assert firsts.collect() == [("T00", "T00"), ("U00", "T00")]

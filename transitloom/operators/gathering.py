@@ -86,6 +86,24 @@ def _whole_groups(
         rest = [packs[borders[-1] :]]
 
 
+def _as_lists(keys: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, offsets in _whole_groups(keys, batches):
+        groups, borders = rows.select(keys).take(offsets[:-1]), pa.array(offsets, pa.int32())
+        ordered = _sorted_within(rows.drop_columns(keys), offsets)
+        for name in ordered.schema.names:
+            groups = groups.append_column(name, pa.ListArray.from_arrays(borders, ordered[name]))
+        yield groups
+
+
+def gather_scattered(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per group with a list for each column, in the order of `gather_sorted`.
+
+    This is for rows that a join has dealt out over all tasks, where packs would hold one row each.
+    """
+    in_order = df.select(*keys, *columns).repartition(*keys).sortWithinPartitions(*keys)
+    return in_order.mapInArrow(partial(_as_lists, list(keys)), _packed_columns(df, keys, columns))
+
+
 def _unpack(
     keys: list[str], columns: list[str], step: GroupStep, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

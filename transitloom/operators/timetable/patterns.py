@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from transitloom.execution import ship_with_tasks
 from transitloom.functions.clock import clock_text
 from transitloom.functions.codes import BOARDING_RULES, label
-from transitloom.operators.gathering import gather_sorted
+from transitloom.operators.gathering import gather_scattered
 from transitloom.operators.timetable.stop_times import TRIP, calls_by_trip, timed_calls
 from transitloom.operators.timetable.versions import merge_versions, translate_ids, with_version_id
 from transitloom.sources.gtfs import SNAPSHOT
@@ -80,11 +80,23 @@ def trip_profiles(stop_times: DataFrame) -> DataFrame:
 
 def distinct_profiles(profiles: DataFrame) -> DataFrame:
     """One copy of the lists per digest, with their `first_trip` and that of their stop pattern."""
-    # With the lists ahead of their digest, like rows are shuffled side by side and compress well.
-    alike = profiles.where(F.isnotnull("stop_ids")).groupBy(*SNAPSHOT, *_LISTS, "profile_key")
-    distinct = alike.agg(F.min("trip_id").alias("first_trip"))
-    same_stops = Window.partitionBy(*SNAPSHOT, *SEQUENCE_ATTRIBUTES)
-    return distinct.withColumn("pattern_trip", F.min("first_trip").over(same_stops))
+    # The hash spares the sort from comparing the lists of different patterns.
+    same_stops = Window.partitionBy("slug", "stops_hash", *SNAPSHOT[1:], *SEQUENCE_ATTRIBUTES)
+    in_order = same_stops.orderBy("profile_key", "first_trip")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        profiles.where(F.isnotnull("stop_ids"))
+        .select(*SNAPSHOT, *_LISTS, "profile_key", F.col("trip_id").alias("first_trip"))
+        .withColumn("stops_hash", F.hash(*SEQUENCE_ATTRIBUTES))
+        .withColumns(
+            {
+                "pattern_trip": F.min("first_trip").over(whole),
+                "key_before": F.lag("profile_key").over(in_order),
+            }
+        )
+        .where(~F.col("profile_key").eqNullSafe(F.col("key_before")))
+        .drop("stops_hash", "key_before")
+    )
 
 
 def snapshot_patterns(distinct: DataFrame, stop_periods: DataFrame) -> DataFrame:
@@ -102,11 +114,11 @@ def snapshot_patterns(distinct: DataFrame, stop_periods: DataFrame) -> DataFrame
     )
     translated = translate_ids(calls, "stop_id", stop_periods)
     in_order = ["call_no", "stop_id", "pickup_type", "drop_off_type"]
-    return gather_sorted(translated, _PATTERN, in_order, "calls").select(
+    return gather_scattered(translated, _PATTERN, in_order).select(
         *_PATTERN,
-        F.col("calls.stop_id").alias("stop_ids"),
+        F.col("stop_id").alias("stop_ids"),
         *(
-            F.transform(f"calls.{rule}", lambda code: label(code, BOARDING_RULES)).alias(f"{rule}s")
+            F.transform(rule, lambda code: label(code, BOARDING_RULES)).alias(f"{rule}s")
             for rule in ("pickup_type", "drop_off_type")
         ),
     )
