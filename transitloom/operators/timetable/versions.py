@@ -6,10 +6,10 @@ store carry `STORED`, which lies before every snapshot.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitloom.operators.ordered import running_totals
+from transitloom.execution import materialize
 from transitloom.operators.rows import join_null_safe, sorted_rows, union_all
 
 STORED = -(2**63)
@@ -30,13 +30,25 @@ def append_versions(
     stored: DataFrame, additions: DataFrame, id_column: str, order: Sequence[str]
 ) -> DataFrame:
     """The stored versions plus the additions, numbered on from each dataset's last id."""
-    # A dataset's stored versions enter the running count as one row that weighs as much as all.
-    taken = stored.groupBy("slug", "snapshot_no").agg((F.max(id_column) + 1).alias("ids"))
-    weighted = union_all([additions.withColumn("ids", F.lit(1)), taken])
-    numbered = (
-        running_totals(weighted, ["slug"], ["snapshot_no", *order], sums={"used": F.col("ids")})
-        .where(F.col("snapshot_no") != STORED)
-        .withColumns({id_column: F.col("used") - 1, "first_seen": F.col("snapshot_at")})
+    by = ["slug", "snapshot_no", *order]
+    # Slice borders come from a sample, so they are written down before anything relies on them.
+    sliced = materialize(
+        additions.repartitionByRange(*by)
+        .sortWithinPartitions(*by)
+        .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    )
+    runs = sliced.groupBy("slug", "_slice").agg(
+        F.count("*").alias("ids"), F.min("_place").alias("first_place")
+    )
+    # A dataset's stored versions count as one run, which comes first as it has no slice.
+    taken = stored.groupBy("slug").agg((F.max(id_column) + 1).alias("ids"))
+    used = F.sum("ids").over(Window.partitionBy("slug").orderBy("_slice"))
+    shift = (used - F.col("ids") - F.col("first_place")).alias("_shift")
+    shifts = materialize(union_all([runs, taken]).select("slug", "_slice", shift))
+    # This broadcasts one row per dataset, and one more for each border between slices.
+    shifts = F.broadcast(shifts.where(F.isnotnull("_slice")))
+    numbered = join_null_safe(sliced, shifts, ["slug", "_slice"], "left").withColumns(
+        {id_column: F.col("_place") + F.col("_shift"), "first_seen": F.col("snapshot_at")}
     )
     return stored.unionByName(numbered.select(*stored.columns))
 
