@@ -1,6 +1,7 @@
 """What a merge shuffles, sorts and writes on its way."""
 
 from tests.support.builders import timetable, unpacked_tables, utc, write_data
+from transitloom.operators.timetable import history
 from transitloom.operators.timetable.history import HistoryMerge
 from transitloom.sources.tables import read_feed
 
@@ -24,3 +25,15 @@ def test_a_merge_bounds_its_tasks_and_leaves_the_session_as_it_was(spark, tmp_pa
     assert seen == {"16m"}
     assert {name.split(".")[-2] for name in merge.trip_id_map.inputFiles()} == {"zstd"}
     assert session.conf.get(SCAN_BYTES, None) is None
+
+
+def test_trip_records_are_written_once_and_without_digests(spark, tmp_path, monkeypatch):
+    written, write, feed = [], history.materialize, town_feed(spark, tmp_path)
+
+    def noted(df):
+        written.append(df.columns)
+        return write(df)
+
+    monkeypatch.setattr(history, "materialize", noted)
+    assert HistoryMerge(feed).trip_id_map.count() == feed.trips.count()
+    assert ["profile_key" in names for names in written if "trip_headsign" in names] == [False]

@@ -183,16 +183,16 @@ class HistoryMerge:
 
     @_merge_step
     def _trip_records(self) -> DataFrame:
-        routes, profiles = concurrently(self._spark, lambda: self._routes, lambda: self._profiles)
-        records = patterns.with_profile_keys(self._feed.trips, profiles)
-        return materialize(trips.encode_trips(records, routes))
+        return trips.encode_trips(self._feed.trips, self._routes)
 
     @_merge_step
     def _encoded_trips(self) -> DataFrame:
         records, timings = concurrently(
             self._spark, lambda: self._trip_records, lambda: self._timings
         )
-        return materialize(patterns.with_schedule_ids(records, self._timed_patterns, timings))
+        # Digests don't compress, so they give way to ids before they meet the wide records.
+        profiles = patterns.with_schedule_ids(self._profiles, self._timed_patterns, timings)
+        return materialize(patterns.with_profile_keys(records, profiles))
 
     @_merge_step
     def _trips(self) -> DataFrame:

@@ -18,7 +18,7 @@ from transitloom.execution import ship_with_tasks
 from transitloom.functions.clock import clock_text
 from transitloom.functions.codes import BOARDING_RULES, label
 from transitloom.operators.gathering import gather_scattered
-from transitloom.operators.timetable.stop_times import TRIP, calls_by_trip, timed_calls
+from transitloom.operators.timetable.stop_times import calls_by_trip, timed_calls
 from transitloom.operators.timetable.versions import merge_versions, translate_ids, with_version_id
 from transitloom.sources.gtfs import SNAPSHOT
 
@@ -141,12 +141,6 @@ def merge_timings(timed_patterns: DataFrame, stored: DataFrame) -> DataFrame:
     return merge_versions(timed_patterns, stored, "timing_id", TIMING_ATTRIBUTES, "first_trip")
 
 
-def with_profile_keys(records: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add to trip records their `start_time` and the digest of their calls; null without any."""
-    keys = profiles.select(*TRIP, "start_time", "profile_key")
-    return records.join(keys, TRIP, "left")
-
-
 def with_schedule_ids(trips: DataFrame, timed_patterns: DataFrame, timings: DataFrame) -> DataFrame:
     """Replace the digest of each trip's calls by its `timing_id` and `sequence_id`."""
     identified = with_version_id(timed_patterns, timings, "timing_id", TIMING_ATTRIBUTES)
@@ -154,6 +148,12 @@ def with_schedule_ids(trips: DataFrame, timed_patterns: DataFrame, timings: Data
     return trips.join(ids, _TIMED_PATTERN, "left").drop("profile_key")
 
 
+def with_profile_keys(encoded: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add to encoded trips all but the lists of their profiles; null without any calls."""
+    keys = profiles.drop(*_LISTS).withColumnRenamed("trip_id", "original_trip_id")
+    return encoded.join(keys, [*SNAPSHOT, "original_trip_id"], "left")
+
+
 def _sums_before(lists: pa.Array) -> pa.Array:
     """For each number in the lists, the sum of those before it; null if one of them is."""
     steps, lengths = lists.flatten(), lists.value_lengths().fill_null(0).to_numpy()
