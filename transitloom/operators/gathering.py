@@ -70,6 +70,31 @@ def _sorted_within(rows: pa.RecordBatch, offsets: np.ndarray) -> pa.RecordBatch:
     return rows.take(pc.sort_indices(marked, sort_keys=order, null_placement="at_start"))
 
 
+def _from_first(lists: pa.ListArray, combine: Callable[..., pa.Array]) -> pa.Array:
+    """The lists' values, with each integer after its list's first combined with that one."""
+    values = lists.flatten()
+    if not pa.types.is_integer(values.type):
+        return values
+    given = np.flatnonzero(values.is_valid())
+    is_first = np.diff(lists.value_parent_indices().to_numpy()[given], prepend=-1) > 0
+    numbers = values.fill_null(0).to_numpy()
+    firsts = np.zeros_like(numbers)
+    firsts[given] = np.where(is_first, 0, numbers[given[is_first]][np.cumsum(is_first) - 1])
+    return combine(values, firsts)
+
+
+def _pack_alike(keys: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted packs whose integers count from the first, so that like groups compress to little."""
+    for packs in _pack(keys, batches):
+        columns, alike = packs.schema.names[len(keys) :], packs.select(keys)
+        offsets = packs[columns[0]].offsets
+        rows = pa.record_batch({name: packs[name].flatten() for name in columns})
+        for name, values in zip(columns, _sorted_within(rows, offsets.to_numpy()).columns):
+            relative = _from_first(pa.ListArray.from_arrays(offsets, values), pc.subtract)
+            alike = alike.append_column(name, pa.ListArray.from_arrays(offsets, relative))
+        yield alike
+
+
 def _whole_groups(
     keys: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -110,7 +135,7 @@ def _unpack(
     for packs, borders in _whole_groups(keys, batches):
         lengths = packs[columns[0]].value_lengths().to_numpy()
         offsets = np.concatenate([[0], np.cumsum(lengths)])[borders]
-        rows = pa.record_batch({name: packs[name].flatten() for name in columns})
+        rows = pa.record_batch({name: _from_first(packs[name], pc.add) for name in columns})
         yield step(packs.select(keys).take(borders[:-1]), _sorted_within(rows, offsets), offsets)
 
 
@@ -127,7 +152,7 @@ def map_gathered(
     It returns the keys and the columns `returns`. Groups are shuffled `by` values of their keys.
     """
     packed = _packed_columns(df, keys, columns)
-    packs = df.select(*keys, *columns).mapInArrow(partial(_pack, list(keys)), packed)
+    packs = df.select(*keys, *columns).mapInArrow(partial(_pack_alike, list(keys)), packed)
     in_order = packs.repartition(*(by or keys)).sortWithinPartitions(*keys)
     unpack = partial(_unpack, list(keys), list(columns), step)
     return in_order.mapInArrow(unpack, f"{_packed_columns(df, keys, [])}, {returns}")
